@@ -1,0 +1,139 @@
+"""The exact likelihood sums of groups whose covariance matrix is too large for one task.
+
+The matrix is a table of square blocks, bordered by the model columns. Each step of its Cholesky
+factorisation is a pair of joins that eliminates one column of blocks, in all groups at once, and
+what remains of the border at the end is the matrix of whitened cross-products. No task holds more
+than a few blocks, but the work grows with the cube of a group's size, as it must.
+"""
+
+import io
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dustline.runtime.scratch import materialize
+from dustline.runtime.session import ship_library
+from dustline.spatial.kernels.arrays import coordinates
+from dustline.spatial.kernels.conditionals import model_columns
+from dustline.spatial.kernels.sums import Sums
+from dustline.spatial.passes import Trial
+
+BLOCK_SIZE = 1_200
+
+# The block row of the model columns, which follows all others.
+_BORDER = 2**31 - 1
+_BLOCKS = "group long, i int, j int, block binary, logdet double"
+
+
+def blocked_sums(
+    points: DataFrame, trials: Sequence[Trial], sizes: Sequence[int], block_size: int = BLOCK_SIZE
+) -> list[Sums]:
+    """The exact sums of each trial's group, which has the matching number of points in ``sizes``."""
+    spark = points.sparkSession
+    ship_library(spark)
+    by_group = {trial.group: trial for trial in trials}
+    counts = {trial.group: -(-size // block_size) for trial, size in zip(trials, sizes)}
+    tasks = max(spark.sparkContext.defaultParallelism, sum(count**2 for count in counts.values()) // 8)
+
+    remaining = materialize(_initial_blocks(points, by_group, counts, tasks))
+    logdets = dict.fromkeys(by_group, 0.0)
+    for step in range(max(counts.values())):
+        column = remaining.where(F.col("j") == step)
+        pivots = _compute(column.where(F.col("i") == step), _invert_factor, tasks).select(
+            "group", F.col("block").alias("pivot"), "logdet"
+        )
+        below = column.where(F.col("i") > step).drop("logdet").join(pivots.hint("merge"), "group")
+        panel = materialize(_compute(below, _scale_by_pivot, tasks))
+        for group, logdet in panel.where(F.col("i") == _BORDER).select("group", "logdet").collect():
+            logdets[group] += logdet
+
+        rest = remaining.where(F.col("j") > step)
+        for side, index in (("left", "i"), ("right", "j")):
+            factors = panel.select("group", F.col("i").alias(index), F.col("block").alias(side))
+            rest = rest.join(factors.hint("merge"), ["group", index], "left")
+        remaining = materialize(rest.mapInArrow(partial(_each_block, _eliminate), _BLOCKS))
+
+    grams = {row.group: -_decode(row.block) for row in remaining.collect()}
+    return [
+        Sums.without_slopes(size, logdets[trial.group], grams[trial.group]) for trial, size in zip(trials, sizes)
+    ]
+
+
+def _initial_blocks(
+    points: DataFrame, trials: dict[int, Trial], counts: dict[int, int], tasks: int
+) -> DataFrame:
+    count = F.map_from_arrays(F.lit(list(counts)).cast("array<long>"), F.lit(list(counts.values())))[F.col("group")]
+
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        group, strip = (value.as_py() for value in key)
+        rows = rows.sort_by("id")
+        values = np.vstack([coordinates(rows), (model_columns(rows) - trials[group].centre).T])
+        return pa.table({"group": [group], "j": pa.array([strip], pa.int32()), "right": [_encode(values)]})
+
+    strips = (
+        points.where(F.col("group").isin(*trials))
+        .withColumn("strip", F.pmod(F.hash("id"), count))
+        .groupBy("group", "strip")
+        .applyInArrow(pack, "group long, j int, right binary")
+    )
+    rows_below = F.array_append(F.sequence("j", count - 1), _BORDER)
+    lefts = strips.select("group", F.col("j").alias("i"), F.col("right").alias("left"))
+    cells = strips.withColumn("i", F.explode(rows_below)).join(lefts.hint("merge"), ["group", "i"], "left")
+    filled = cells.where(F.col("left").isNotNull() | (F.col("i") == _BORDER))
+    corners = [(group, _BORDER, _BORDER, _encode(np.zeros((1, 1))), None) for group in trials]
+    return _compute(filled, partial(_covariance_block, trials), tasks).unionByName(
+        points.sparkSession.createDataFrame(corners, _BLOCKS)
+    )
+
+
+def _compute(cells: DataFrame, function: Callable[[dict], dict], tasks: int) -> DataFrame:
+    return cells.repartition(tasks, "group", "i", "j").mapInArrow(partial(_each_block, function), _BLOCKS)
+
+
+def _each_block(function: Callable[[dict], dict], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema(
+        {"group": pa.int64(), "i": pa.int32(), "j": pa.int32(), "block": pa.binary(), "logdet": pa.float64()}
+    )
+    for batch in batches:
+        for cell in batch.to_pylist():
+            yield pa.RecordBatch.from_pylist([cell | function(cell)], schema)
+
+
+def _covariance_block(trials: dict[int, Trial], cell: dict) -> dict:
+    covariance = trials[cell["group"]].covariance
+    axes, right = len(covariance.family.axes), _decode(cell["right"])
+    if cell["i"] == _BORDER:
+        return {"block": _encode(right[axes:])}
+    block = covariance.between(_decode(cell["left"])[:axes, :, None] - right[:axes, None])[0]
+    if cell["i"] == cell["j"]:
+        np.fill_diagonal(block, covariance.terms[0, 0, :2].sum())
+    return {"block": _encode(block)}
+
+
+def _invert_factor(cell: dict) -> dict:
+    factor = np.linalg.cholesky(_decode(cell["block"]))
+    return {"block": _encode(np.linalg.inv(factor)), "logdet": 2 * float(np.log(np.diag(factor)).sum())}
+
+
+def _scale_by_pivot(cell: dict) -> dict:
+    return {"block": _encode(_decode(cell["block"]) @ _decode(cell["pivot"]).T)}
+
+
+def _eliminate(cell: dict) -> dict:
+    if cell["left"] is None:
+        return {}
+    return {"block": _encode(_decode(cell["block"]) - _decode(cell["left"]) @ _decode(cell["right"]).T)}
+
+
+def _encode(values: np.ndarray) -> bytes:
+    buffer = io.BytesIO()
+    np.save(buffer, values)
+    return buffer.getvalue()
+
+
+def _decode(content: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(content))

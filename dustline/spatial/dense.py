@@ -1,0 +1,149 @@
+"""The exact Gaussian process in each of many groups, as the baseline for the sparse one.
+
+A group of ordinary size is solved inside one task. A larger one is never gathered: it goes through
+the distributed neighbour search and the blocked factorisation instead.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from dustline.operators.relational import select_present, stack_tables
+from dustline.runtime.scratch import broadcast_if_small
+from dustline.runtime.session import ship_library
+from dustline.spatial.blocks import BLOCK_SIZE, blocked_sums
+from dustline.spatial.fit import MOST_GROUPS, STARTS, Settings, fit_groups
+from dustline.spatial.kernels.arrays import coordinates, group_of
+from dustline.spatial.kernels.ascent import Ascent
+from dustline.spatial.kernels.conditionals import dense_sums, model_columns, vecchia_sums
+from dustline.spatial.kernels.covariance import NUGGET_RATIO_BOUNDS, Covariance, Family
+from dustline.spatial.kernels.geometry import Metric
+from dustline.spatial.kernels.sums import Profile
+from dustline.spatial.likelihood import Matern, vecchia_loglik
+from dustline.spatial.model import FEWEST_SAMPLES, Model
+from dustline.spatial.neighbors import NEIGHBORS, Search, points_of
+from dustline.spatial.passes import Trial
+from dustline.spatial.tiles import as_struct
+
+
+def dense_vs_vecchia(
+    points: DataFrame, model: Matern, m: int = NEIGHBORS, block_size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Each group's exact log-likelihood, and that from its ``m`` nearest earlier neighbours."""
+    points = points.select("group", "id", "loc", "y")
+
+    def compare_large(large: DataFrame, sizes: dict[int, int]) -> list[dict]:
+        trials = [Trial(group, model.covariance, model.centre) for group in sizes]
+        exact = blocked_sums(large, trials, list(sizes.values()), block_size)
+        sparse = dict(vecchia_loglik(large, model, m).groupBy("group").sum("log_density").collect())
+        return [
+            {"dense_loglik": model.loglik(sums), "sparse_loglik": sparse[group]} for group, sums in zip(sizes, exact)
+        ]
+
+    columns = "dense_loglik double, sparse_loglik double"
+    return _by_group(points, columns, partial(_compare_small, model, m), compare_large, block_size)
+
+
+def fit_exact_by_group(
+    points: DataFrame,
+    range_names: Sequence[str],
+    settings: Settings = Settings(),
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
+    """Each group's own exact regression: coefficients, Matern parameters and log-likelihood.
+
+    All are null for a group with too few samples or without a finite best likelihood. A group of
+    more than ``block_size`` samples takes range, smoothness and nugget ratio from its sparse fit;
+    its coefficients, variance and log-likelihood are exact for those.
+    """
+    points = select_present(points, ["group", "id", "loc", "x", "y"])
+
+    def fit_large(large: DataFrame, sizes: dict[int, int]) -> list[dict]:
+        fits = fit_groups(large, settings).by_group
+        trials = [Trial(group, fit.model.covariance, fit.model.centre) for group, fit in fits.items() if fit.model]
+        exact = trials and blocked_sums(large, trials, [sizes[trial.group] for trial in trials], block_size)
+        rows = {trial.group: _estimates(trial, sums.profile(), range_names) for trial, sums in zip(trials, exact)}
+        return [rows.get(group, {}) for group in sizes]
+
+    numbers = ["variance", *range_names, "smoothness", "nugget", "loglik"]
+    columns = ", ".join(["coefficients array<double>", *(f"{name} double" for name in numbers)])
+    return _by_group(points, columns, partial(_fit_small, range_names, settings), fit_large, block_size)
+
+
+def _by_group(
+    points: DataFrame,
+    columns: str,
+    solve_small: Callable[[pa.Table], dict],
+    solve_large: Callable[[DataFrame, dict[int, int]], list[dict]],
+    largest_small: int,
+) -> DataFrame:
+    """A row per group with ``n_samples`` and ``columns``, by the solver that suits its size."""
+    spark = points.sparkSession
+    ship_library(spark)
+    schema = as_struct(f"group long, n_samples long, {columns}")
+    arrow_schema = to_arrow_schema(schema)
+
+    def solve(rows: pa.Table) -> pa.Table:
+        result = {"group": group_of(rows), "n_samples": len(rows), **solve_small(rows.sort_by("id"))}
+        return pa.Table.from_pylist([result], arrow_schema)
+
+    large = broadcast_if_small(points.groupBy("group").count().where(F.col("count") > largest_small))
+    # The work per row is heavy, so the number of tasks must not be left to the rows' small size.
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    small = points.join(large, "group", "left_anti").repartition(tasks, "group")
+    results = [small.groupBy("group").applyInArrow(solve, schema)]
+    for batch in batched(large.toLocalIterator(), MOST_GROUPS):
+        sizes = dict(batch)
+        solved = solve_large(points.where(F.col("group").isin(*sizes)), sizes)
+        rows = [{"group": group, "n_samples": size, **row} for (group, size), row in zip(sizes.items(), solved)]
+        results.append(spark.createDataFrame(pa.Table.from_pylist(rows, arrow_schema)))
+    return stack_tables(*results)
+
+
+def _compare_small(model: Matern, m: int, rows: pa.Table) -> dict:
+    covariance, columns = model.covariance, model_columns(rows) - model.centre
+    neighbors, _ = Search(m=m).run(model.space.metric, points_of(rows), rows)
+    sparse = vecchia_sums(covariance, rows, np.arange(len(rows)), neighbors, columns, slopes=False)
+    exact = dense_sums(covariance, coordinates(rows), columns, slopes=False)
+    return {"dense_loglik": model.loglik(exact), "sparse_loglik": model.loglik(sparse)}
+
+
+def _fit_small(range_names: Sequence[str], settings: Settings, rows: pa.Table) -> dict:
+    if len(rows) < FEWEST_SAMPLES:
+        return {}
+    family, coords, columns = Family(settings.axes), coordinates(rows), model_columns(rows)
+    centre = np.append(0.0, np.median(columns[:, 1:], axis=0))
+
+    def profile_at(theta: np.ndarray, slopes: bool = True) -> Profile | None:
+        return dense_sums(Covariance(family, theta), coords, columns - centre, slopes).profile()
+
+    _, distances = Search().run(Metric(settings.axes, settings.scales), points_of(rows), rows)
+    apart = distances[np.isfinite(distances) & (distances > 0)]
+    ranges = (np.median(apart) if len(apart) else 1.0) * np.array(settings.scales)
+
+    independent = family.at(ranges, 0.5, NUGGET_RATIO_BOUNDS[1]).theta
+    peaks = [(independent, profile_at(independent, slopes=False))]
+    for factor, smoothness, nugget in STARTS:
+        ascent = Ascent(family.at(factor * ranges, smoothness, nugget).theta, family.bounds(ranges), settings.tolerance)
+        for _ in range(settings.max_iterations):
+            if ascent.converged or (profile := profile_at(ascent.proposal)) is None:
+                break
+            ascent.observe(profile)
+        peaks.append((ascent.theta, ascent.best))
+    if any(profile is None for _, profile in peaks):
+        return {}
+    theta, best = max(peaks, key=lambda peak: peak[1].loglik)
+    return _estimates(Trial(group_of(rows), Covariance(family, theta), centre), best, range_names)
+
+
+def _estimates(trial: Trial, profile: Profile | None, range_names: Sequence[str]) -> dict:
+    if profile is None:
+        return {}
+    model = Model(trial.covariance, profile.scale, profile.coefficients, trial.centre)
+    return {"coefficients": model.coefficients(), **model.matern_terms(range_names), "loglik": profile.loglik}
