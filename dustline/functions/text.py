@@ -23,7 +23,9 @@ def is_digits(text: ColumnLike) -> Column:
 def pad_code(code: ColumnLike, width: int = SITE_CODE_WIDTH) -> Column:
     """Restore the leading zeros of an all-digit code. Longer and other codes are unchanged."""
     code = as_column(code)
-    return F.when((F.length(code) < width) & is_digits(code), F.lpad(code, width, "0")).otherwise(code)
+    # The two cheap tests spare most codes the pattern; the colon is the character after 9.
+    short_number = (F.octet_length(code) < width) & (code < ":") & is_digits(code)
+    return F.when(short_number, F.lpad(code, width, "0")).otherwise(code)
 
 
 def to_code(value: ColumnLike) -> Column:

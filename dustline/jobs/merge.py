@@ -7,22 +7,20 @@ the ledger and replaced. Both steps overwrite what they wrote before, so a load
 also after a stop, loses and doubles nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dustline.functions import year_of
-from dustline.operators.filters import null_sentinels
-from dustline.operators.harmonize import FEED_COLUMNS, normalize_feed, place_measurements
+from dustline.operators.harmonize import FEED_COLUMNS, clean_measurements
 from dustline.operators.lookups import Lookups, attach_params
 from dustline.operators.relational import join_null_safe
-from dustline.operators.replicates import instrument_means, lowest_instrument
 from dustline.runtime.scratch import broadcast_if_small
-from dustline.schema import MEASUREMENT_KEY, MEASUREMENTS, PARTITION_KEY
+from dustline.schema import MEASUREMENTS, PARTITION_KEY
 from dustline.sources.release import read_release, write_measurements
 
 # The numbers of the earliest and the latest load that brought a reading for a clean row's key.
-LOAD_COLUMNS = ("first_load", "last_load")
+LOAD_COLUMNS = {"first_load": F.min, "last_load": F.max}
 _STORED = StructType([*MEASUREMENTS, *(StructField(name, LongType()) for name in LOAD_COLUMNS)])
 
 
@@ -34,7 +32,7 @@ def merge_load(feed: DataFrame, lookups: Lookups, store: str, load: int) -> None
     spark = feed.sparkSession
     codes = lookups.params.select("network", "feed_code", "aqs_param_code")
     entries = (
-        normalize_feed(feed.select(*FEED_COLUMNS))
+        feed.select(*FEED_COLUMNS)
         .join(codes, ["network", "feed_code"])
         .withColumn("fact_year", year_of("fact_date"))
     )
@@ -55,7 +53,8 @@ def merge_load(feed: DataFrame, lookups: Lookups, store: str, load: int) -> None
     ledger_schema = StructType([*entries.schema, StructField("load", LongType())])
     ledger = spark.read.schema(ledger_schema).parquet(f"{store}/ledger").where(in_years)
     affected = join_null_safe(ledger, touched, PARTITION_KEY, "left_semi")
-    write_measurements(_clean_ledger(affected, lookups), f"{store}/measurements")
+    labelled = affected.withColumns(dict.fromkeys(LOAD_COLUMNS, F.col("load")))
+    write_measurements(clean_measurements(labelled, lookups, LOAD_COLUMNS), f"{store}/measurements")
 
 
 def touched_partitions(feed: DataFrame, lookups: Lookups) -> DataFrame:
@@ -67,15 +66,3 @@ def touched_partitions(feed: DataFrame, lookups: Lookups) -> DataFrame:
 def read_merged(spark: SparkSession, store: str) -> DataFrame:
     """The store's clean table, with each row's ``first_load`` and ``last_load``."""
     return read_release(spark, f"{store}/measurements", _STORED)
-
-
-def _clean_ledger(ledger: DataFrame, lookups: Lookups) -> DataFrame:
-    first, last = LOAD_COLUMNS
-    distinct = ledger.groupBy(*FEED_COLUMNS).agg(F.min("load").alias(first), F.max("load").alias(last))
-    named = attach_params(null_sentinels(distinct), lookups.params)
-    instruments = instrument_means(
-        named, MEASUREMENT_KEY, F.min(first).alias(first), F.max(last).alias(last)
-    )
-    key = Window.partitionBy(*MEASUREMENT_KEY)
-    spanned = instruments.withColumns({first: F.min(first).over(key), last: F.max(last).over(key)})
-    return place_measurements(lowest_instrument(spanned), lookups, keep=LOAD_COLUMNS)

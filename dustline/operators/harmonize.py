@@ -1,15 +1,15 @@
 """From the raw feeds of both networks to readings in one schema."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.functions import blank_to_null, finite, pad_code, year_of
+from dustline.functions import blank_to_null, finite, is_sentinel, pad_code, without_sentinel, year_of
 from dustline.operators.filters import null_sentinels
 from dustline.operators.lookups import Lookups, attach_params, attach_sites
 from dustline.operators.relational import distinct_rows
-from dustline.operators.replicates import collapse_replicates
+from dustline.operators.replicates import AVERAGED, Extreme, collapse_replicates
 from dustline.schema import FEED_CODE_COLUMN, MEASUREMENTS, READINGS
 
 # Two feed rows that agree in these columns are copies of one reading.
@@ -36,7 +36,7 @@ def normalize_feed(feed: DataFrame) -> DataFrame:
 
 
 def listed_readings(feed: DataFrame, lookups: Lookups) -> DataFrame:
-    """The feed rows of parameters that the lookups know. Run before a shuffle, it halves the work."""
+    """The feed rows of parameters that the lookups know. Applied early, it spares the shuffle."""
     return feed.join(lookups.params, ["network", "feed_code"], "left_semi")
 
 
@@ -59,17 +59,25 @@ def harmonize(feed: DataFrame, lookups: Lookups) -> DataFrame:
     return harmonize_scrubbed(scrub_feed(listed_readings(feed, lookups)), lookups)
 
 
-def place_measurements(collapsed: DataFrame, lookups: Lookups, keep: Sequence[str] = ()) -> DataFrame:
-    """Finish collapsed readings as rows of the clean table."""
-    placed = attach_sites(collapsed, lookups.sites).withColumn("fact_year", year_of("fact_date"))
-    return placed.select(*MEASUREMENTS.names, *keep)
-
-
-def clean_measurements(feed: DataFrame, lookups: Lookups) -> DataFrame:
+def clean_measurements(
+    feed: DataFrame, lookups: Lookups, extremes: Mapping[str, Extreme] | None = None
+) -> DataFrame:
     """The clean table: one reading per site, day, parameter, units and network.
 
-    Names join after copies are removed and coordinates after replicates are, which keeps both
-    out of the shuffles that don't need them.
+    The result is that of :func:`harmonize` followed by :func:`collapse_replicates`, which also
+    explains ``extremes``. Copies and replicates are resolved in the same shuffle, and coordinates
+    join after it.
     """
-    named = attach_params(scrub_feed(listed_readings(feed, lookups)), lookups.params)
-    return place_measurements(collapse_replicates(named), lookups)
+    extremes = extremes or {}
+    # Rows that differ in a sentinel, or in whether they name their units, are not copies of each
+    # other even if they look alike afterwards.
+    sentinels = (F.when(is_sentinel(name), F.col(name)).otherwise(0.0) for name in AVERAGED)
+    marked = normalize_feed(feed.select(*FEED_COLUMNS, *extremes)).withColumns(
+        {
+            "spelling": F.xxhash64(F.isnull("units"), *sentinels),
+            **{name: without_sentinel(name) for name in AVERAGED},
+        }
+    )
+    collapsed = collapse_replicates(attach_params(marked, lookups.params), distinct=True, extremes=extremes)
+    placed = attach_sites(collapsed, lookups.sites).withColumn("fact_year", year_of("fact_date"))
+    return placed.select(*MEASUREMENTS.names, *extremes)

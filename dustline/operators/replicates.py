@@ -5,16 +5,19 @@ value, and its readings are averaged. Where no POC is a number, a single row is
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dustline.functions import to_double
-from dustline.operators.relational import first_per_key, join_null_safe
+from dustline.operators.relational import first_per_key, join_null_safe, sort_keys, stack_tables
+from dustline.operators.skew import HOT_KEY_ROWS, split_hot_keys
 from dustline.runtime.scratch import broadcast_if_small
 from dustline.schema import MEASUREMENT_KEY
 
+Extreme = Callable[[str], Column]
+
 AVERAGED = ("fact_value", "mdl")
 COORDINATES = ("longitude", "latitude")
 
@@ -24,7 +27,8 @@ FALLBACK_ORDER = (*AVERAGED, "poc", *COORDINATES)
 
 def instrument_number() -> Column:
     """The POC as a number, so that 2 comes before 10 and 01 equals 1.0; infinite if it is none."""
-    return F.coalesce(to_double("poc"), F.lit(math.inf))
+    # Most readings come from instrument 1, which needs no parsing.
+    return F.when(F.col("poc") == "1", 1.0).otherwise(F.coalesce(to_double("poc"), F.lit(math.inf)))
 
 
 def _fallback_order(readings: DataFrame) -> list[str]:
@@ -51,38 +55,68 @@ def lowest_poc(readings: DataFrame, keys: Sequence[str] = MEASUREMENT_KEY) -> Da
     return winners.where(has_number).unionByName(fallbacks).select(readings.columns)
 
 
-def instrument_means(
-    readings: DataFrame, keys: Sequence[str] = MEASUREMENT_KEY, *extra: Column
+def collapse_replicates(
+    readings: DataFrame,
+    keys: Sequence[str] = MEASUREMENT_KEY,
+    *,
+    distinct: bool = False,
+    extremes: Mapping[str, Extreme] | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
-    """One row per key and instrument, with its mean value and limit and its ``n_replicates``.
+    """One row per key: the mean of the rows that :func:`lowest_poc` keeps, and their number.
 
-    Rows without a numeric POC are not averaged: each distinct one stands alone. ``extra`` adds
-    aggregates of the caller's own.
+    With ``distinct``, rows that agree in all columns count once. ``extremes`` maps further columns
+    to ``F.min`` or ``F.max``, taken over all rows of the key; they do not tell copies apart.
+
+    Nearly every key has a single row, so aggregating before the shuffle would save nothing, and
+    one shuffle and one sort do all the work. Only hot keys are aggregated first, down to a row per
+    instrument.
     """
-    unnumbered = F.col("instrument") == math.inf
-    smallest = [name for name in ("poc", *COORDINATES) if name in readings.columns]
-    return (
-        readings.withColumn("instrument", instrument_number())
-        .withColumn("fallback", F.when(unnumbered, F.struct(*_fallback_order(readings))))
-        .groupBy(*keys, "instrument", "fallback")
-        .agg(
-            *(F.coalesce(F.col("fallback")[name], F.avg(name)).alias(name) for name in AVERAGED),
-            *(F.min(name).alias(name) for name in smallest),
-            F.when(unnumbered, 1).otherwise(F.count("*")).alias("n_replicates"),
-            *extra,
-        )
-        .drop("fallback")
+    extremes = extremes or {}
+    order = ["instrument", *_fallback_order(readings)]
+    others = [name for name in readings.columns if name not in {*keys, *order, *extremes}]
+    rows, hot = split_hot_keys(readings.withColumn("instrument", instrument_number()), keys, hot_rows)
+    rows = rows.withColumn("n_replicates", F.lit(1))
+    if hot is not None:
+        rows = stack_tables(rows, _reduce_by_instrument(hot, keys, distinct, extremes))
+
+    # Leading with a hash of the key lets the sort decide almost every comparison on one number.
+    key = Window.partitionBy("_key", *keys)
+    ranked = key.orderBy(*sort_keys([*order, *others] if distinct else order))
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    position = F.row_number().over(ranked)
+    kept = (F.col("instrument") < math.inf) | (position == 1)
+    if distinct:
+        kept &= position == F.rank().over(ranked)
+    rows = rows.withColumn("_key", F.xxhash64(*keys)).withColumns(
+        {"_kept": kept, **{name: extreme(name).over(whole) for name, extreme in extremes.items()}}
     )
 
+    # The frame of a key's first row holds exactly the rows of the same, lowest instrument.
+    peers = key.orderBy(*sort_keys(["instrument"]))
+    merged = {name: _merge(name).over(peers) for name in order[1:]}
+    merged["n_replicates"] = F.sum("n_replicates").over(peers)
+    first = rows.where("_kept").withColumns({**merged, "_first": F.row_number().over(peers) == 1})
+    return first.where("_first").select(*keys, *merged, *extremes)
 
-def lowest_instrument(means: DataFrame, keys: Sequence[str] = MEASUREMENT_KEY) -> DataFrame:
-    """The winning row of each key among those of :func:`instrument_means`."""
-    return first_per_key(means, keys, ["instrument", *_fallback_order(means)]).drop("instrument")
 
+def _merge(name: str) -> Column:
+    return F.avg(name) if name in AVERAGED else F.min(name)
 
-def collapse_replicates(readings: DataFrame, keys: Sequence[str] = MEASUREMENT_KEY) -> DataFrame:
-    """One row per key: the mean of the rows that :func:`lowest_poc` keeps, and their number.
 
-    Both steps reduce inside each task before they shuffle, however many rows a key has.
-    """
-    return lowest_instrument(instrument_means(readings, keys), keys)
+def _reduce_by_instrument(
+    rows: DataFrame, keys: Sequence[str], distinct: bool, extremes: Mapping[str, Extreme]
+) -> DataFrame:
+    """One row per key and instrument that stands for all its rows, by mergeable aggregates."""
+    carried = [extreme(name).alias(name) for name, extreme in extremes.items()]
+    if distinct:
+        rows = rows.groupBy(rows.drop(*extremes).columns).agg(F.count("*"), *carried)
+    order = _fallback_order(rows)
+    numbered = F.col("instrument") < math.inf
+    nulls_last = F.struct(*(part for name in order for part in (F.isnull(name), name)))
+    fallback = F.min(F.when(~numbered, nulls_last))
+    return rows.groupBy(*keys, "instrument").agg(
+        *(F.when(numbered, _merge(name)).otherwise(fallback[name]).alias(name) for name in order),
+        F.when(numbered, F.count("*")).otherwise(1).alias("n_replicates"),
+        *carried,
+    )

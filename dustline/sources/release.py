@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,6 +12,7 @@ from dustline.functions.text import NULL_PARTITION
 from dustline.operators.filters import NoRowsError, null_non_finite, require_rows
 from dustline.operators.relational import select_present
 from dustline.runtime import files
+from dustline.runtime.session import session_settings
 from dustline.schema import MEASUREMENTS, PARTITION_KEY
 
 # What an audit of one parameter and year needs.
@@ -21,13 +22,18 @@ SLICE_COLUMNS = (
 
 _CODE_PREFIX = "aqs_param_code="
 
+# Opening a file costs more than a megabyte of rows, so a small release is not merged into few tasks.
+_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
-def _partitioned(readings: DataFrame) -> DataFrameWriter:
-    """A writer that gives each folder a few well-sized files, and a very large folder many tasks."""
+
+def _write(readings: DataFrame, path: str, overwrite_mode: str) -> None:
+    """Give each folder a few well-sized files, and a very large folder many tasks."""
     keyed = null_non_finite(readings).withColumns(
         {"aqs_param_code": blank_to_null("aqs_param_code"), "fact_year": year_of("fact_date")}
     )
-    return keyed.hint("rebalance", *PARTITION_KEY).write.partitionBy(*PARTITION_KEY).mode("overwrite")
+    writer = keyed.hint("rebalance", *PARTITION_KEY).write.option("partitionOverwriteMode", overwrite_mode)
+    with session_settings(readings.sparkSession, _MANY_FOLDERS):
+        writer.parquet(path, mode="overwrite", partitionBy=PARTITION_KEY)
 
 
 def write_measurements(readings: DataFrame, path: str) -> str:
@@ -37,14 +43,14 @@ def write_measurements(readings: DataFrame, path: str) -> str:
     writing twice, or again after a stop, ends in the same release.
     """
     files.make_folder(readings.sparkSession, path)
-    _partitioned(readings).option("partitionOverwriteMode", "dynamic").parquet(path)
+    _write(readings, path, "dynamic")
     return path
 
 
 def rebuild_release(readings: DataFrame, folder: str, name: str) -> str:
     """Make the release ``name`` in ``folder`` hold exactly these readings, and return its path."""
     path = f"{folder}/{name}"
-    _partitioned(readings).option("partitionOverwriteMode", "static").parquet(path)
+    _write(readings, path, "static")
     return path
 
 
