@@ -110,7 +110,7 @@ def _covariance_block(trials: dict[int, Trial], cell: dict) -> dict:
         return {"block": _encode(right[axes:])}
     block = covariance.between(_decode(cell["left"])[:axes, :, None] - right[:axes, None])[0]
     if cell["i"] == cell["j"]:
-        np.fill_diagonal(block, covariance.terms[0, 0, :2].sum())
+        np.fill_diagonal(block, covariance.total(0))
     return {"block": _encode(block)}
 
 

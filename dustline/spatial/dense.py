@@ -18,7 +18,7 @@ from dustline.operators.relational import select_present, stack_tables
 from dustline.runtime.scratch import broadcast_if_small
 from dustline.runtime.session import ship_library
 from dustline.spatial.blocks import BLOCK_SIZE, blocked_sums
-from dustline.spatial.fit import MOST_GROUPS, STARTS, Settings, fit_groups
+from dustline.spatial.fit import MOST_GROUPS, Settings, fit_groups
 from dustline.spatial.kernels.arrays import coordinates, group_of
 from dustline.spatial.kernels.ascent import Ascent
 from dustline.spatial.kernels.conditionals import dense_sums, model_columns, vecchia_sums
@@ -129,7 +129,7 @@ def _fit_small(range_names: Sequence[str], settings: Settings, rows: pa.Table) -
 
     independent = family.at(ranges, 0.5, NUGGET_RATIO_BOUNDS[1]).theta
     peaks = [(independent, profile_at(independent, slopes=False))]
-    for factor, smoothness, nugget in STARTS:
+    for factor, smoothness, nugget in settings.starts:
         ascent = Ascent(family.at(factor * ranges, smoothness, nugget).theta, family.bounds(ranges), settings.tolerance)
         for _ in range(settings.max_iterations):
             if ascent.converged or (profile := profile_at(ascent.proposal)) is None:

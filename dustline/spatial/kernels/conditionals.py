@@ -13,8 +13,8 @@ from dustline.spatial.kernels.arrays import coordinates, matrix, vector
 from dustline.spatial.kernels.covariance import Covariance
 from dustline.spatial.kernels.sums import Sums
 
-# Matrix entries per batch: few enough for a batch to stay in the processor's cache.
-_BATCH_ENTRIES = 50_000
+# Pairs of samples per batch: few enough for a batch to stay in the processor's cache.
+_BATCH_PAIRS = 25_000
 
 
 def model_columns(part: pa.Table) -> np.ndarray:
@@ -39,18 +39,14 @@ def vecchia_sums(
     neighbors: np.ndarray,
     columns: np.ndarray,
     slopes: bool,
-    uncertainty: np.ndarray | None = None,
 ) -> Sums:
-    """What ``rows`` add to the sums. ``uncertainty`` holds the variances of imputed outcomes."""
+    """What ``rows`` add to the sums."""
     width, count = columns.shape[1], slopes * len(covariance.theta)
     logdet, logdet_slopes = 0.0, np.zeros(count)
     products, information = np.zeros((1 + count, width, width)), np.zeros((count, count))
     for members, weights, scores in _whitening(covariance, part, rows, neighbors, slopes):
         whitened = np.ascontiguousarray(weights.transpose(2, 0, 1)) @ columns[members.T]
         products += np.tensordot(whitened, whitened[:, 0], axes=(0, 0))
-        if uncertainty is not None:
-            outcome = np.arange(width - uncertainty.shape[1], width)
-            products[:, outcome, outcome] += np.tensordot(weights * weights[0], uncertainty[members])
         logdet -= 2 * np.log(weights[0, -1]).sum()
         logdet_slopes += scores[:, -1].sum(axis=1)
         flat = scores.reshape(count, members.size)
@@ -62,7 +58,11 @@ def vecchia_sums(
 def dense_sums(covariance: Covariance, coords: np.ndarray, columns: np.ndarray, slopes: bool) -> Sums:
     """The exact sums of samples few enough for their whole covariance matrix to be held."""
     size = len(columns)
-    matrices = covariance.matrices(coords[..., None], np.zeros((size, 1), dtype=int), slopes)[..., 0]
+    row, column = np.tril_indices(size, -1)
+    pairs = covariance.between(coords.take(row, axis=1) - coords.take(column, axis=1), slopes=slopes)
+    layout = np.full((size, size), len(row))
+    layout[row, column] = layout[column, row] = np.arange(len(row))
+    matrices = np.hstack([pairs, covariance.total([0], slopes)]).take(layout, axis=1)
     logdet = 2 * np.log(np.diag(np.linalg.cholesky(matrices[0]))).sum()
     if not slopes:
         return Sums.without_slopes(size, logdet, columns.T @ np.linalg.solve(matrices[0], columns))
@@ -87,33 +87,41 @@ def _whitening(
     followed by their derivatives. With L the set's Cholesky factor and A a derivative of its
     covariance, a score is L^-1 A times the weights.
     """
-    coords = coordinates(part)
-    outcomes = vector(part, "outcome") if covariance.family.outcomes > 1 else np.zeros(len(part), np.int8)
+    coords, stacked = coordinates(part), covariance.family.outcomes > 1
     size = neighbors.shape[1] + 1
-    step = max(_BATCH_ENTRIES // size**2, 1)
+    # Only the pairs below the diagonal are held, column after column.
+    column, row = np.triu_indices(size, 1)
+    below = [slice(*np.searchsorted(column, [j, j + 1])) for j in range(size)]
+    step = max(_BATCH_PAIRS // len(row), 1)
     for start in range(0, len(rows), step):
         members = np.vstack([neighbors[start : start + step].T, rows[start : start + step]])
-        matrices = covariance.matrices(coords.take(members, axis=1), outcomes[members], slopes)
+        places = coords.take(members, axis=1)
+        outcomes = vector(part, "outcome")[members] if stacked else np.zeros((size, 1), dtype=int)
+        offsets = places.take(row, axis=1) - places.take(column, axis=1)
+        pairs = covariance.between(offsets, outcomes[row], outcomes[column], slopes)
+        diagonal = covariance.total(outcomes, slopes)
         # A missing neighbour is made independent of all others, which gives it no weight.
-        short = np.flatnonzero(members[-2] < 0)
-        present = members[:, short] >= 0
-        matrices[..., short] *= (present[:, None] & present) | np.eye(size, dtype=bool)[..., None]
-
-        factor = _cholesky(matrices[0])
+        if len(short := np.flatnonzero(members[-2] < 0)):
+            present = members[:, short] >= 0
+            pairs[..., short] *= present[row] & present[column]
+
+        factor = np.empty((size, *members.shape))
+        for j in range(size):
+            factor[j, j], factor[j + 1 :, j] = diagonal[0, j], pairs[0, below[j]]
+            factor[j:, j] -= np.einsum("ikb,kb->ib", factor[j:, :j], factor[j, :j])
+            factor[j:, j] /= np.sqrt(factor[j, j])
         last = np.zeros((1, *members.shape))
         last[0, -1] = 1.0
         weights = _solve_upper(factor, last)
-        scores = _solve_lower(factor, np.einsum("jikb,kb->jib", matrices[1:], weights[0]))
-        weight_slopes = _solve_upper(factor, scores * (last / 2 - 1))
-        yield members, np.vstack([weights, weight_slopes]), scores
-
 
-def _cholesky(matrices: np.ndarray) -> np.ndarray:
-    """Overwrite the lower triangles with their Cholesky factors."""
-    for j in range(len(matrices)):
-        matrices[j:, j] -= np.einsum("ikb,kb->ib", matrices[j:, :j], matrices[j, :j])
-        matrices[j:, j] /= np.sqrt(matrices[j, j])
-    return matrices
+        scores = diagonal[1:] * weights
+        if slopes:
+            for j in range(size - 1):
+                scores[:, j] += np.einsum("pib,ib->pb", pairs[1:, below[j]], weights[0, j + 1 :])
+                scores[:, j + 1 :] += pairs[1:, below[j]] * weights[0, j]
+            scores = _solve_lower(factor, scores)
+            weights = np.vstack([weights, _solve_upper(factor, scores * (last / 2 - 1))])
+        yield members, weights, scores
 
 
 def _solve_lower(factor: np.ndarray, sides: np.ndarray) -> np.ndarray:

@@ -17,6 +17,8 @@ SMOOTHNESS_BOUNDS = (0.5, 2.5)
 # covariance singular; it sits a hair above a thousandth so that rounding never undercuts that.
 NUGGET_RATIO_BOUNDS = (1.000001e-3, 1e6)
 
+_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+
 
 class Parameters(NamedTuple):
     """The parts of a parameter vector. The first three have an entry per outcome."""
@@ -49,7 +51,7 @@ class Family:
 
     def unpack(self, theta: np.ndarray) -> Parameters:
         ends = np.cumsum(self._sizes).tolist()
-        return Parameters(*(theta[start:end] for start, end in zip([0, *ends], ends)))
+        return Parameters(*(theta[..., start:end] for start, end in zip([0, *ends], ends)))
 
     def at(self, ranges: Sequence[float], smoothness: float, nugget_ratio: float) -> "Covariance":
         """The member in which all outcomes have these parameters and are uncorrelated."""
@@ -64,6 +66,32 @@ class Family:
             for side, smoothness, nugget in zip((-1, 1), SMOOTHNESS_BOUNDS, NUGGET_RATIO_BOUNDS)
         )
 
+    def terms(self, thetas: np.ndarray) -> np.ndarray:
+        """For each parameter vector and each two outcomes: nugget, sill, smoothness, log range and log stretches.
+
+        Two outcomes meet at their mean smoothness and their mean squared inverse range, and their
+        sill is cut to what keeps the whole positive definite (Apanasovich, Genton and Sun, 2012).
+        """
+        p, same = self.unpack(thetas), np.eye(self.outcomes)
+
+        def meet(values: np.ndarray) -> np.ndarray:
+            return (values[:, :, None] + values[:, None, :]) / 2
+
+        # Rounding brings values such as 1.5 back exactly from their logarithm.
+        smoothness = meet(np.exp(p.log_smoothness).round(14))
+        log_range = -np.log(meet(np.exp(-2 * p.log_range))) / 2
+        log_weight = _log_gamma(smoothness) + 2 * smoothness * log_range
+        log_variance = 2 * np.insert(p.log_relative_sd, 0, 0.0, axis=1)
+
+        root = np.tile(same, (len(thetas), 1, 1))
+        root[:, np.tri(self.outcomes, k=-1, dtype=bool)] = p.partial_correlation
+        root[..., 1:] *= np.cumprod(np.sqrt(1 - root[..., :-1] ** 2), axis=2)
+        log_sill = log_weight + meet(log_variance - np.diagonal(log_weight, axis1=1, axis2=2))
+        sill = root @ root.transpose(0, 2, 1) * np.exp(log_sill)
+        nugget = same * sill * np.exp(meet(p.log_nugget_ratio))
+        stretches = [np.broadcast_to(value[:, None, None], sill.shape) for value in p.log_stretch.T]
+        return np.stack([nugget, sill, smoothness, log_range, *stretches], axis=-1)
+
 
 @dataclass(frozen=True)
 class Covariance:
@@ -82,85 +110,62 @@ class Covariance:
         return (1.0, *np.exp(self.parameters.log_stretch).tolist())
 
     @cached_property
-    def terms(self) -> np.ndarray:
-        """For each two outcomes: nugget, sill, smoothness, log range and the log stretches.
+    def _terms_and_slopes(self) -> tuple[np.ndarray, np.ndarray]:
+        step, count = 1e-7, len(self.theta)
+        terms = self.family.terms(self.theta + step * np.eye(count + 1, count, -1))
+        return terms[0], (terms[1:] - terms[0]) / step
 
-        Two outcomes meet at their mean smoothness and their mean squared inverse range, and their
-        sill is cut to what keeps the whole positive definite (Apanasovich, Genton and Sun, 2012).
-        """
-        p, size = self.parameters, self.family.outcomes
-        # Rounding brings values such as 1.5 back exactly from their logarithm.
-        own_smoothness = np.exp(p.log_smoothness).round(14)
-        smoothness = (own_smoothness[:, None] + own_smoothness) / 2
-        log_range = (math.log(2) - np.logaddexp(-2 * p.log_range[:, None], -2 * p.log_range)) / 2
-        log_weight = np.vectorize(math.lgamma)(smoothness) + 2 * smoothness * log_range
-        log_scale = np.append(0.0, p.log_relative_sd) - np.diag(log_weight) / 2
-
-        partial = np.eye(size)
-        partial[np.tril_indices(size, -1)] = p.partial_correlation
-        left_over = np.cumprod(np.sqrt(1 - partial**2), axis=1)
-        root = partial * np.hstack([np.ones((size, 1)), left_over[:, :-1]])
-        sill = root @ root.T * np.exp(log_weight + log_scale[:, None] + log_scale)
-        nugget = np.diag(np.diag(sill) * np.exp(p.log_nugget_ratio))
-        stretches = [np.full((size, size), value) for value in p.log_stretch]
-        return np.stack([nugget, sill, smoothness, log_range, *stretches], axis=-1)
+    @property
+    def terms(self) -> np.ndarray:
+        """See :meth:`Family.terms`."""
+        return self._terms_and_slopes[0]
 
     def is_positive_definite(self) -> bool:
         """Whether the matrix of spectral densities is positive definite at all frequencies tried."""
         _, sill, smoothness, log_range = np.moveaxis(self.terms[..., :4], -1, 0)
-        power, log_gamma = smoothness + len(self.family.axes) / 2, np.vectorize(math.lgamma)
+        power = smoothness + len(self.family.axes) / 2
         log_frequency = np.linspace(-log_range.max() - 8, -log_range.min() + 8, 100)[:, None, None]
         log_density = (
-            log_gamma(power) - log_gamma(smoothness) - 2 * smoothness * log_range
+            _log_gamma(power) - _log_gamma(smoothness) - 2 * smoothness * log_range
             - power * np.logaddexp(-2 * log_range, 2 * log_frequency)
         )
         own = (np.diagonal(log_density, axis1=1, axis2=2) + np.log(np.diag(sill))) / 2
         coherence = sill * np.exp(log_density - own[:, :, None] - own[:, None, :])
         return bool(np.linalg.eigvalsh(coherence).min() > 0)
 
-    @cached_property
-    def _term_slopes(self) -> np.ndarray:
-        step = 1e-7
-        moved = [Covariance(self.family, theta).terms for theta in self.theta + step * np.eye(len(self.theta))]
-        return (np.stack(moved, axis=2) - self.terms[:, :, None]) / step
+    def total(self, outcomes: np.ndarray, slopes: bool = False) -> np.ndarray:
+        """A sample's own variance by its outcome, followed by the derivatives if asked for."""
+        terms, term_slopes = self._terms_and_slopes
+        stacked = np.concatenate([terms[None], term_slopes[: slopes * len(term_slopes)]])
+        return np.diagonal(stacked[..., 0] + stacked[..., 1], axis1=1, axis2=2).take(outcomes, axis=1)
 
-    def matrices(self, coords: np.ndarray, outcomes: np.ndarray, slopes: bool = False) -> np.ndarray:
-        """Covariance matrices of many sets of samples, followed by their derivatives if asked.
+    def between(self, offsets: np.ndarray, first=0, second=0, slopes: bool = False) -> np.ndarray:
+        """The covariance of different samples, followed by its derivatives if asked for.
 
-        ``coords`` is (axes, samples, sets), ``outcomes`` is (samples, sets), and the result is
-        (1 + parameters, samples, samples, sets).
+        ``offsets`` has a row per axis; ``first`` and ``second`` are the samples' outcomes.
         """
-        size = len(outcomes)
-        i, j = np.tril_indices(size, -1)
-        between = self.between(coords[:, i] - coords[:, j], outcomes[i], outcomes[j], slopes)
-        totals = np.diagonal(self.terms[..., :2].sum(axis=-1))[None]
-        if slopes:
-            totals = np.vstack([totals, np.diagonal(self._term_slopes[..., :2].sum(axis=-1))])
-        full = np.empty((len(between), size, *outcomes.shape))
-        full[:, i, j] = full[:, j, i] = between
-        full[:, range(size), range(size)] = totals[:, outcomes]
-        return full
-
-    def between(self, offsets: np.ndarray, first=0, second=0, slopes: bool = False) -> np.ndarray:
-        """The covariance of different samples of the outcomes ``first`` and ``second``."""
-        if self.family.outcomes == 1:
-            return self._between(offsets, 0, 0, slopes)
-        result = np.empty((1 + slopes * len(self.theta), *offsets.shape[1:]))
-        high, low = np.maximum(first, second), np.minimum(first, second)
-        for a, b in zip(*np.tril_indices(self.family.outcomes)):
-            chosen = (high == a) & (low == b)
-            result[:, chosen] = self._between(offsets[:, chosen], a, b, slopes)
-        return result
+        flat, count = offsets.reshape(len(offsets), -1), self.family.outcomes
+        if count == 1:
+            result = self._between(flat, 0, 0, slopes)
+        else:
+            kinds = (np.maximum(first, second) * count + np.minimum(first, second)).ravel().astype(np.int16)
+            order = np.argsort(kinds, kind="stable")
+            runs = np.split(flat.take(order, axis=1), np.cumsum(np.bincount(kinds))[:-1], axis=1)
+            pieces = [self._between(run, *divmod(kind, count), slopes) for kind, run in enumerate(runs) if run.size]
+            back = np.empty_like(order)
+            back[order] = np.arange(len(order))
+            result = np.hstack(pieces).take(back, axis=1)
+        return result.reshape(len(result), *offsets.shape[1:])
 
     def _between(self, offsets: np.ndarray, a: int, b: int, slopes: bool) -> np.ndarray:
-        _, sill, smoothness, log_range = self.terms[a, b, :4].tolist()
+        terms, term_slopes = self._terms_and_slopes
+        _, sill, smoothness, log_range = terms[a, b, :4].tolist()
         first, *others = Metric(self.family.axes, self.stretch).squares(offsets)
         square = sum(others, first)
-        t = np.sqrt(square) / math.exp(log_range)
         if not slopes:
-            return sill * correlation(t, smoothness)[None]
-        value, by_log_t, by_smoothness = correlation_with_slopes(t, smoothness)
-        by_stretch = [by_log_t * share / np.maximum(square, 1e-300) for share in others]
+            return sill * correlation(np.sqrt(square) / math.exp(log_range), smoothness)[None]
+        square += 1e-300
+        value, by_log_t, by_smoothness = correlation_with_slopes(np.log(square) / 2 - log_range, smoothness)
+        parts = np.stack([value, by_smoothness, by_log_t, *(by_log_t * share / square for share in others)])
         factors = [1.0, sill] + [-sill] * (1 + len(others))
-        mixing = np.vstack([sill * np.eye(1, len(factors)), self._term_slopes[a, b, :, 1:] * factors])
-        return np.tensordot(mixing, np.stack([value, by_smoothness, by_log_t, *by_stretch]), axes=1)
+        return np.vstack([sill * np.eye(1, len(factors)), term_slopes[:, a, b, 1:] * factors]) @ parts

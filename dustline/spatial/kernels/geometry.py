@@ -11,7 +11,7 @@ import numpy as np
 
 _CELLS_PER_UNIT = 2.0**20
 _CANDIDATES_PER_LEAF = 64
-_SEEKERS_PER_BLOCK = 128
+_SEEKERS_PER_BLOCK = 192
 
 
 @dataclass(frozen=True)
@@ -26,10 +26,13 @@ class Metric:
 
     def squares(self, offsets: Iterable[np.ndarray]) -> list[np.ndarray]:
         """Each scale's share of the squared distance."""
-        shares = [0.0] * len(self.scales)
+        shares = {}
         for label, offset in zip(self.axes, offsets):
-            shares[label] += offset * offset
-        return [share if scale == 1 else share / scale**2 for share, scale in zip(shares, self.scales)]
+            if label in shares:
+                shares[label] += offset * offset
+            else:
+                shares[label] = offset * offset
+        return [shares[k] if scale == 1 else shares[k] / scale**2 for k, scale in enumerate(self.scales)]
 
     def length(self, offsets: Iterable[np.ndarray]) -> np.ndarray:
         first, *others = self.squares(offsets)
@@ -48,7 +51,7 @@ class Points(NamedTuple):
     coords: np.ndarray
 
     def take(self, rows: np.ndarray) -> "Points":
-        return Points(self.ids[rows], self.coords[:, rows])
+        return Points(self.ids[rows], self.coords.take(rows, axis=1))
 
     def box(self) -> tuple[np.ndarray, np.ndarray]:
         return self.coords.min(axis=1, keepdims=True), self.coords.max(axis=1, keepdims=True)
@@ -84,36 +87,27 @@ def nearest(
     if not len(seekers.ids) or not len(candidates.ids):
         return rows, distances
 
-    useful = _first_at_each_place(candidates, m + 1)
-    leaves = list(_split(metric.rescale(candidates.coords), useful, _CANDIDATES_PER_LEAF))
-    starts = np.cumsum([0, *map(len, leaves[:-1])])
-    in_leaves = candidates.coords[:, np.concatenate(leaves)]
-    boxes = [extreme.reduceat(in_leaves, starts, axis=1) for extreme in (np.minimum, np.maximum)]
-
-    bounds = np.broadcast_to(reach, len(rows)).astype(float)
+    leaves = _Leaves.of(metric, candidates, m)
+    best = np.repeat(np.broadcast_to(reach, len(rows))[:, None].astype(float), m, axis=1)
     found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
     for block in _split(metric.rescale(seekers.coords), np.arange(len(rows)), _SEEKERS_PER_BLOCK):
-        gaps = metric.gap(*seekers.take(block).box(), *boxes)
-        order = np.argsort(gaps)
-        best, seen = np.repeat(bounds[block, None], m, axis=1), 0
-        while seen < len(order) and (active := bounds[block] * thoroughness >= gaps[order[seen]]).any():
-            block, batch = block[active], order[seen : 3 * seen + 6]
-            seen += len(batch)
-            own = seekers.take(block)
-            met = np.concatenate([leaves[leaf] for leaf in batch])
+        for active, met in leaves.visit(metric, seekers, block, best[:, -1], thoroughness):
+            own = seekers.take(active)
             if earlier_only:
                 met = met[candidates.ids[met] < own.ids.max()]
             other = candidates.take(met)
             lengths = metric.length(a[:, None] - b for a, b in zip(own.coords, other.coords))
-            allowed = other.ids < own.ids[:, None] if earlier_only else other.ids != own.ids[:, None]
-            best = np.hstack([best[active], np.where(allowed, lengths, np.inf)])
-            best.partition(m - 1, axis=1)
-            best, bounds[block] = best[:, :m], best[:, m - 1]
-            i, j = np.nonzero(allowed & (lengths <= best[:, -1:]))
-            found.append((block[i], met[j], lengths[i, j]))
+            barred = other.ids >= own.ids[:, None] if earlier_only else other.ids == own.ids[:, None]
+            np.putmask(lengths, barred, np.inf)
+            merged = np.hstack([best[active], lengths])
+            merged.partition(m - 1, axis=1)
+            best[active] = merged[:, :m]
+            hits = np.flatnonzero((lengths <= merged[:, m - 1, None]) & ~barred)
+            i, j = np.unravel_index(hits, lengths.shape)
+            found.append((active[i], met[j], lengths.take(hits)))
 
     seeker, row, length = map(np.concatenate, zip(*found))
-    close = np.flatnonzero(length <= bounds[seeker])
+    close = np.flatnonzero(length <= best[seeker, -1])
     close = close[np.lexsort((candidates.ids[row[close]], length[close], seeker[close]))]
     rank = np.arange(len(close)) - np.searchsorted(seeker[close], seeker[close])
     close, rank = close[rank < m], rank[rank < m]
@@ -121,6 +115,38 @@ def nearest(
     return rows, distances
 
 
+class _Leaves(NamedTuple):
+    """Candidates in small compact sets, with the corners of each set's bounding box."""
+
+    members: list[np.ndarray]
+    lows: np.ndarray
+    highs: np.ndarray
+
+    @classmethod
+    def of(cls, metric: Metric, candidates: Points, m: int) -> "_Leaves":
+        useful = _first_at_each_place(candidates, m + 1)
+        members = list(_split(metric.rescale(candidates.coords), useful, _CANDIDATES_PER_LEAF))
+        starts = np.cumsum([0, *map(len, members[:-1])])
+        coords = candidates.coords[:, np.concatenate(members)]
+        return cls(members, *(side.reduceat(coords, starts, axis=1) for side in (np.minimum, np.maximum)))
+
+    def visit(
+        self, metric: Metric, seekers: Points, block: np.ndarray, bounds: np.ndarray, thoroughness: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Seekers of the block with candidates to meet. The caller tightens ``bounds`` in between."""
+        gaps = metric.gap(*seekers.take(block).box(), self.lows, self.highs)
+        order, seen = np.argsort(gaps), 0
+        while seen < len(order) and len(block := block[bounds[block] * thoroughness >= gaps[order[seen]]]):
+            batch = order[seen : 3 * seen + 6]
+            seen += len(batch)
+            places = seekers.coords[:, block, None]
+            lengths = metric.gap(places, places, self.lows[:, None, batch], self.highs[:, None, batch])
+            near = lengths <= bounds[block, None] * thoroughness
+            if near.any():
+                met = [self.members[leaf] for leaf in batch[near.any(axis=0)]]
+                yield block[near.any(axis=1)], np.concatenate(met)
+
+
 def _first_at_each_place(points: Points, count: int) -> np.ndarray:
     """Later points at a crowded place lose every tie to these, so they are nobody's neighbour."""
     order = np.lexsort((points.ids, *points.coords))

@@ -22,18 +22,24 @@ def correlation(t: np.ndarray, smoothness: float) -> np.ndarray:
     """The correlation at distance ``t``, measured in ranges."""
     if smoothness in _POLYNOMIALS:
         return np.polyval(_POLYNOMIALS[smoothness], t) * np.exp(-t)
-    return correlation_with_slopes(t, smoothness)[0]
+    return correlation_with_slopes(np.log(t + 1e-300), smoothness)[0]
 
 
-def correlation_with_slopes(t: np.ndarray, smoothness: float) -> tuple[np.ndarray, ...]:
+def correlation_with_slopes(log_t: np.ndarray, smoothness: float) -> tuple[np.ndarray, ...]:
     """The correlation, and its derivatives by log t and by the smoothness."""
-    steps = (np.log(np.clip(t, math.exp(_LOG_START), math.exp(_LOG_GRID[-2]))) - _LOG_START) / _LOG_STEP
-    cell = steps.astype(np.intp)
-    s = steps - cell
-    a, b, c, d, by_smoothness, its_rise = (row.take(cell) for row in _table(smoothness))
-    curve = c + s * d
-    rise = b + s * curve
-    return a + s * rise, (rise + s * (curve + s * d)) / _LOG_STEP, by_smoothness + s * its_rise
+    s = (np.clip(log_t, _LOG_START, _LOG_GRID[-2]) - _LOG_START) * (1 / _LOG_STEP)
+    cell = s.astype(np.intp)
+    s -= cell
+    value, rise, curve, slope, by_smoothness, its_rise = (row.take(cell, mode="clip") for row in _table(smoothness))
+    # Horner's rule for the cubic and its derivative, in place.
+    slope *= s
+    curve += slope
+    slope += curve
+    curve *= s
+    rise += curve
+    slope *= s
+    slope += rise
+    return value + s * rise, slope * (1 / _LOG_STEP), by_smoothness + s * its_rise
 
 
 @cache

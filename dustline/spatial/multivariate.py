@@ -73,13 +73,15 @@ def _as_one_regression(
     stacked: DataFrame, outcomes: Sequence[str], width: int, means: list[float], sds: list[float]
 ) -> DataFrame:
     """Standardised outcomes, each with its own block of an intercept and the covariates."""
-    number = (F.array_position(F.lit(list(outcomes)), F.col("outcome")) - 1).cast("int")
-    own_block, zeros = F.concat(F.lit([1.0]), "x"), F.lit([0.0] * (width + 1))
-    rows = stacked.where((number >= 0) & F.col("y").isNotNull()).select(
+    numbers = (F.when(F.col("outcome") == name, k) for k, name in enumerate(outcomes))
+    numbered = stacked.withColumn("outcome", F.coalesce(*numbers)).dropna(subset=["outcome", "y"])
+    outcome, terms = F.col("outcome"), [F.lit(1.0), *(F.col("x")[j] for j in range(width))]
+    blocks = [F.when(outcome == k, term).otherwise(0.0) for k in range(len(outcomes)) for term in terms]
+    rows = numbered.select(
         F.col("id").alias("sample"),
-        number.alias("outcome"),
+        "outcome",
         "loc",
-        F.concat(*(F.when(number == k, own_block).otherwise(zeros) for k in range(len(outcomes)))).alias("x"),
-        ((F.col("y") - F.lit(means)[number]) / F.lit(sds)[number]).alias("y"),
+        F.array(*blocks).alias("x"),
+        ((F.col("y") - F.lit(means)[outcome]) / F.lit(sds)[outcome]).alias("y"),
     )
     return with_ordered_ids(rows, ["sample", "outcome"])

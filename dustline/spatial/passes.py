@@ -66,7 +66,6 @@ def sums_of_part(
     trials: Sequence[Trial],
     slopes: bool,
     part: pa.Table,
-    uncertainty: np.ndarray | None = None,
     extra: Sequence[float] = (),
 ) -> pa.Table | None:
     """The part's sums for each trial of its group, one row per number, followed by ``extra``."""
@@ -74,7 +73,7 @@ def sums_of_part(
     for number, trial in enumerate(trials):
         if trial.group == group:
             columns = model_columns(part) - trial.centre
-            sums = vecchia_sums(trial.covariance, part, rows, matrix(part, EARLIER)[rows], columns, slopes, uncertainty)
+            sums = vecchia_sums(trial.covariance, part, rows, matrix(part, EARLIER)[rows], columns, slopes)
             flat = np.append(sums.flatten(), extra)
             results.append(pa.table({"trial": np.full(len(flat), number), "position": np.arange(len(flat)), "value": flat}))
     return pa.concat_tables(results) if results else None
