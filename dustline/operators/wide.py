@@ -13,7 +13,9 @@ from dustline.schema import ELEMENT_COLUMNS
 
 SITE_DAY = ("site_code", "fact_date")
 
-_MOMENTS = ("n", "mean_1", "mean_2", "squares_1", "squares_2", "products", "min_1", "max_1")
+_MOMENTS = (
+    "n", "mean_1", "mean_2", "squares_1", "squares_2", "products", "min_1", "min_2", "max_1", "max_2",
+)
 
 
 def pivot_params(readings: DataFrame, columns: Mapping[str, str] = ELEMENT_COLUMNS) -> DataFrame:
@@ -97,53 +99,48 @@ def pairwise_corr(wide: DataFrame, columns: Mapping[str, str] = ELEMENT_COLUMNS)
             F.try_divide(
                 F.sum("products"), F.sqrt(F.sum("squares_1")) * F.sqrt(F.sum("squares_2"))
             ).alias("ratio"),
-            F.coalesce(F.min("min_1") < F.max("max_1"), F.lit(False)).alias("varies"),
+            ((F.min("min_1") < F.max("max_1")) & (F.min("min_2") < F.max("max_2"))).alias("defined"),
         )
     )
     return _label_matrix(pooled, list(columns))
 
 
-def _label_matrix(pooled: DataFrame, labels: list[str]) -> DataFrame:
-    """Drop the rows and columns of constant variables. The matrix has one cell per two labels."""
-    size = len(labels)
-    matrix = pooled.agg(F.sort_array(F.collect_list(F.struct(*pooled.columns))).alias("cells"))
-    cells = matrix.select(F.col("cells.varies").alias("flags"), F.inline("cells"))
+def _label_matrix(triangle: DataFrame, labels: list[str]) -> DataFrame:
+    """Mirror the cells of the varying columns. There is a cell per two labels, so this is tiny."""
     first, second = F.col("first"), F.col("second")
-
-    def varies(column, on_rows_of):
-        return F.col("flags")[column * size + on_rows_of]
-
+    varying = F.collect_list(F.when((first == second) & F.col("defined"), first)).alias("varying")
+    cells = triangle.agg(varying, F.collect_list(F.struct("*")).alias("cells")).select(
+        "varying", F.inline("cells")
+    )
+    kept = cells.where(
+        (F.size("varying") > 1) & F.array_contains("varying", first) & F.array_contains("varying", second)
+    )
+    names = [F.lit(labels)[position] for position in (first, second)]
+    both_ways = (F.struct(a.alias("var1"), b.alias("var2")) for a, b in (names, names[::-1]))
     bounded = F.when(F.abs("ratio") > 1, F.signum("ratio")).otherwise(F.col("ratio"))
-    defined = varies(first, second) & varies(second, first)
-    return cells.where(varies(first, first) & varies(second, second)).select(
-        F.lit(labels)[first].alias("var1"),
-        F.lit(labels)[second].alias("var2"),
+    return kept.select(
+        F.inline(F.array_distinct(F.array(*both_ways))),
         "n_pairs",
-        F.when(first == second, 1.0).when(defined, bounded).alias("correlation"),
+        F.when(first == second, 1.0).when(F.col("defined"), bounded).alias("correlation"),
     )
 
 
 def _batch_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each two columns, the centred moments of the batch's rows that have both."""
+    """For each column with itself and each later one, the moments of the rows that have both."""
     for batch in batches:
         values = np.stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
         present = np.isfinite(values)
-        size = len(values)
-        moments = np.concatenate(
-            [_moments_against(values[i, rows], values[:, rows]) for i, rows in enumerate(present)],
-            axis=1,
-        )
-        first, second = np.divmod(np.arange(size * size, dtype=np.int32), size)
-        yield pa.record_batch([first, second, *moments], names=["first", "second", *_MOMENTS])
+        moments = [_moments(values[i, rows], values[i:, rows]) for i, rows in enumerate(present)]
+        positions = np.array(np.triu_indices(len(values)), dtype=np.int32)
+        yield pa.record_batch([*positions, *np.hstack(moments)], names=["first", "second", *_MOMENTS])
 
 
-def _moments_against(own: np.ndarray, others: np.ndarray) -> np.ndarray:
-    shared = np.isfinite(others)
-    own = np.broadcast_to(own, others.shape)
+def _moments(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    sides, shared = np.broadcast_arrays(own, others), np.isfinite(others)
     n = shared.sum(axis=1)
-    means = [side.sum(axis=1, where=shared) / np.maximum(n, 1) for side in (own, others)]
-    a, b = (np.where(shared, side - mean[:, None], 0.0) for side, mean in zip((own, others), means))
+    means = [side.sum(axis=1, where=shared) / np.maximum(n, 1) for side in sides]
+    a, b = (np.where(shared, side - mean[:, None], 0.0) for side, mean in zip(sides, means))
     sums = [np.einsum("ij,ij->i", left, right) for left, right in ((a, a), (b, b), (a, b))]
-    low = own.min(axis=1, where=shared, initial=np.inf)
-    high = own.max(axis=1, where=shared, initial=-np.inf)
-    return np.stack([n, *means, *sums, low, high])
+    lows = [side.min(axis=1, where=shared, initial=np.inf) for side in sides]
+    highs = [side.max(axis=1, where=shared, initial=-np.inf) for side in sides]
+    return np.stack([n, *means, *sums, *lows, *highs])
