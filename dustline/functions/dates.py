@@ -9,14 +9,18 @@ _MONTHS = (
     "january", "february", "march", "april", "may", "june",
     "july", "august", "september", "october", "november", "december",
 )
-_MONTH_NAME = "|".join(f"{name[:3]}(?:{name[3:]})?" for name in _MONTHS)
+_MONTH_NAME = "|".join(f"{name[:3]}|{name}" for name in _MONTHS)
 _MONTH_DAY_YEAR = (
-    rf"(?i)\A[ \t]*([0-9]{{1,2}}|{_MONTH_NAME})"
-    r"[-/., ]+([0-9]{1,2})[-/., ]+([0-9]{4}|[0-9]{2})[ \t]*\z"
+    rf"\A[ \t]*(?:([0-9]{{1,2}})|(?=([a-z]{{3}}))(?:{_MONTH_NAME}))"
+    r"[-/., ]+([0-9]{1,2})[-/., ]+((?!0000)[0-9]{4}|[0-9]{2})[ \t]*\z"
 )
 
-# Two-digit years from this one on belong to the twentieth century.
-_CENTURY_PIVOT = 69
+# The rewrites that turn such a text into year-month-day. Two-digit years from 69 on mean 19xx.
+_TO_YEAR_FIRST = (
+    (_MONTH_DAY_YEAR, "$4-$1$2-$3"),
+    (r"\A(69|[7-9][0-9])-", "19$1-"),
+    (r"\A([0-9]{2})-", "20$1-"),
+)
 
 _SECONDS_PER_DAY = 86_400
 
@@ -29,18 +33,12 @@ def parse_iso_date(text: ColumnLike) -> Column:
 
 def parse_mdy(text: ColumnLike) -> Column:
     """A hand-typed month, day and year, such as ``3/4/88`` or ``Mar 4, 1988``; otherwise null."""
-    month, day, year = (F.regexp_extract(as_column(text), _MONTH_DAY_YEAR, part) for part in (1, 2, 3))
-    short_names = ",".join(name[:3] for name in _MONTHS)
-    month_number = F.coalesce(
-        month.try_cast("int"), F.find_in_set(F.lower(F.substring(month, 1, 3)), F.lit(short_names))
-    )
-    century = (
-        F.when(F.length(year) == 4, "")
-        .when(year.try_cast("int") >= _CENTURY_PIVOT, "19")
-        .otherwise("20")
-    )
-    date = F.concat_ws("-", F.concat(century, year), month_number.cast("string"), day)
-    return F.when(~year.isin("", "0000"), date.try_cast("date"))
+    date = F.regexp_substr(F.lower(text), F.lit(_MONTH_DAY_YEAR))
+    for pattern, replacement in _TO_YEAR_FIRST:
+        date = F.regexp_replace(date, pattern, replacement)
+    for number, name in enumerate(_MONTHS, start=1):
+        date = F.replace(date, F.lit(name[:3]), F.lit(str(number)))
+    return date.try_cast("date")
 
 
 def year_of(date: ColumnLike) -> Column:

@@ -40,8 +40,7 @@ def merge_load(feed: DataFrame, lookups: Lookups, store: str, load: int) -> None
     # a file for every parameter-year of every load.
     load_path = f"{store}/ledger/load={load}"
     (
-        entries.hint("rebalance", "fact_year")
-        .sortWithinPartitions("fact_year", "aqs_param_code")
+        entries.sortWithinPartitions("fact_year", "aqs_param_code")
         .write.option("partitionOverwriteMode", "static")
         .parquet(load_path, mode="overwrite", partitionBy="fact_year")
     )

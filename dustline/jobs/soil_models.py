@@ -14,8 +14,8 @@ from dustline.runtime.session import local_table, run_together
 from dustline.sources.outputs import save_table
 from dustline.sources.tables import ACIDITY_TABLE, MOISTURE_TABLE, read_table, table_path
 from dustline.spatial import dense, frames, multivariate
-from dustline.spatial.fit import Settings, fit_groups, fit_vecchia
-from dustline.spatial.model import Fit
+from dustline.spatial.fit import fit_groups, fit_vecchia
+from dustline.spatial.model import Fit, Settings
 
 PLACE = ("x_m", "y_m")
 MOISTURE_COVARIATES = ("nitrate", "total_nitrogen", "ammonium", "carbon", "nitrous_oxide")

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from dustline.functions import year_of
 from dustline.functions.text import MISSING_TEXT
-from dustline.operators.harmonize import normalize_feed, scrub_feed
-from dustline.operators.lookups import attach_params, attach_sites
+from dustline.operators.harmonize import normalize_feed, resolve_feed
+from dustline.operators.lookups import attach_sites
 from dustline.operators.relational import distinct_rows, sort_keys, sort_report, stack_tables
 from dustline.operators.replicates import instrument_number
 from dustline.schema import AUDIT_KEY, MEASUREMENT_KEY
@@ -154,40 +154,34 @@ def site_match_audit(feed: DataFrame, sites: DataFrame) -> DataFrame:
 
 def cleaning_funnel(feed: DataFrame, params: DataFrame) -> DataFrame:
     """Raw rows per network and year, how many each cleaning rule removes, and what is left."""
-    instruments = (
-        attach_params(scrub_feed(feed), params, how="left")
-        .groupBy(*MEASUREMENT_KEY, instrument_number().alias("instrument"))
-        .agg(F.sum("n_copies").alias("raw"), F.count("*").alias("scrubbed"))
-    )
-    kept = F.when(F.min("instrument") < math.inf, F.min_by("scrubbed", "instrument")).otherwise(1)
-    keys = instruments.groupBy(*MEASUREMENT_KEY).agg(
-        F.sum("raw").alias("raw"), F.sum("scrubbed").alias("scrubbed"), kept.alias("kept")
-    )
+    keys = resolve_feed(feed.withColumn("n_raw", F.lit(1)), params, {"n_raw": F.sum}, keep_unlisted=True)
+    raw, distinct, kept = map(F.col, ("n_raw", "n_readings", "n_replicates"))
     listed = F.col("param_name").isNotNull()
     return keys.groupBy("network", year_of("fact_date").alias("fact_year")).agg(
-        _total("raw").alias("n_raw"),
-        _total(F.col("raw") - F.col("scrubbed")).alias("n_copies"),
-        _total(F.when(~listed, F.col("scrubbed"))).alias("n_other_params"),
-        _total(F.when(listed, F.col("scrubbed") - F.col("kept"))).alias("n_other_pocs"),
-        _total(F.when(listed, F.col("kept") - 1)).alias("n_averaged"),
+        _total(raw).alias("n_raw"),
+        _total(raw - distinct).alias("n_copies"),
+        _total(F.when(~listed, distinct)).alias("n_other_params"),
+        _total(F.when(listed, distinct - kept)).alias("n_other_pocs"),
+        _total(F.when(listed, kept - 1)).alias("n_averaged"),
         F.count_if(listed).alias("n_clean"),
     )
 
 
 def release_coverage(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per parameter and year, the site-days that both releases, only the old or only the new have."""
-    observation = ["network", "site_code", "fact_date", "aqs_param_code"]
-    both = stack_tables(
-        old.select(*observation, F.lit(False).alias("is_new")),
-        new.select(*observation, F.lit(True).alias("is_new")),
-    )
-    seen = both.groupBy(*observation).agg(
-        F.bool_or(~F.col("is_new")).alias("in_old"), F.bool_or("is_new").alias("in_new")
-    )
-    return seen.groupBy("aqs_param_code", year_of("fact_date").alias("fact_year")).agg(
-        F.count_if(F.col("in_old") & F.col("in_new")).alias("n_both"),
-        F.count_if(~F.col("in_new")).alias("n_only_old"),
-        F.count_if(~F.col("in_old")).alias("n_only_new"),
+    # A site's days travel as bits, 64 to a row. Bit 0 of a null year stands for the null date.
+    day = F.coalesce(F.dayofyear("fact_date"), F.lit(0))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), day % 64)
+    both = stack_tables(old.withColumn("old", bit), new.withColumn("new", bit))
+    calendars = both.groupBy(
+        "aqs_param_code", year_of("fact_date").alias("fact_year"), "network", "site_code", F.floor(day / 64)
+    ).agg(*(F.coalesce(F.bit_or(release), F.lit(0)).alias(release) for release in ("old", "new")))
+
+    shared = F.bit_count(F.col("old").bitwiseAND(F.col("new")))
+    return calendars.groupBy("aqs_param_code", "fact_year").agg(
+        F.sum(shared).alias("n_both"),
+        F.sum(F.bit_count("old") - shared).alias("n_only_old"),
+        F.sum(F.bit_count("new") - shared).alias("n_only_new"),
     )
 
 

@@ -13,6 +13,14 @@ from dustline.schema import PARAM_DIMENSION, SITE_DIMENSION
 # A version is dated by the first of these that it has, which need not be the latest of them.
 RECENCY_DATES = ("data_end_date", "end_date", "data_start_date", "start_date")
 
+_IDENTIFIERS = ("site_id", "site_code", "param_id", "param_code", "aqs_code")
+
+
+def _codes_as_text(sheet: DataFrame) -> DataFrame:
+    """A sheet that came through type inference may hold its ids and codes as numbers."""
+    numeric = [name for name, kind in sheet.dtypes if name in _IDENTIFIERS and kind != "string"]
+    return sheet.withColumns({name: to_code(name) for name in numeric})
+
 
 def parse_site_dates(sheet: DataFrame) -> DataFrame:
     """Replace the four lifetime texts by dates, and add the ``recency_date`` that ranks versions."""
@@ -32,17 +40,17 @@ def clean_sites(
 
     Codes are compared as typed. ``keep`` names further columns to take from the winning row.
     """
-    versions = parse_site_dates(sheets).withColumn("site_code", clean_cell(to_code("site_code")))
+    versions = parse_site_dates(_codes_as_text(sheets)).withColumn("site_code", clean_cell("site_code"))
     latest = latest_site_version(require_key(versions, "site_code"), position)
     tidied = latest.withColumns(
         {
-            "site_id": clean_cell(to_code("site_id")),
+            "site_id": clean_cell("site_id"),
             "site_name": squish("site_name"),
             "state_code": clean_cell("state_code"),
             "county": clean_cell("county"),
             "latitude": to_double(clean_cell("latitude")),
             "longitude": to_double(clean_cell("longitude")),
-            "aqs_site_code": clean_cell(to_code("aqs_code")),
+            "aqs_site_code": clean_cell("aqs_code"),
         }
     )
     return tidied.select("network", *SITE_DIMENSION.names, *keep)
@@ -56,13 +64,13 @@ def valid_params(params: DataFrame) -> DataFrame:
 
 def clean_params(sheet: DataFrame) -> DataFrame:
     """The parameter dimension: the first valid row of the sheet for each pair of codes."""
-    tidied = sheet.withColumns(
+    tidied = _codes_as_text(sheet).withColumns(
         {
-            "param_id": clean_cell(to_code("param_id")),
-            "param_code": clean_cell(to_code("param_code")),
+            "param_id": clean_cell("param_id"),
+            "param_code": clean_cell("param_code"),
             "param_name": squish("param_name"),
             "units": clean_cell("units"),
-            "aqs_param_code": clean_cell(to_code("aqs_code")),
+            "aqs_param_code": clean_cell("aqs_code"),
         }
     ).select(PARAM_DIMENSION.names)
     return first_per_key(valid_params(tidied), ["param_code", "aqs_param_code"], ["sheet_row"])

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustline.operators.profile import median_mdl, within_sd
-from dustline.operators.quantiles import exact_quantiles
+from dustline.operators.quantiles import quantiles_of_tally, tally
 from dustline.operators.relational import join_null_safe
 from dustline.runtime.scratch import broadcast_if_small, materialize
 
@@ -30,21 +30,8 @@ def density(
     fewer than two different values have none. ``limits`` supplies ``median_mdl`` per group, which
     by default is that of ``readings``.
     """
-    limits = median_mdl(readings, by) if limits is None else limits.select(*by, "median_mdl")
-    values = readings.where(F.col("fact_value").isNotNull()).select(*by, "fact_value")
-    curves = broadcast_if_small(_curve_settings(values, limits, by, points))
-    grid = curves.withColumn("point_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-    x = F.col("start") + F.col("point_index") * F.col("step")
-    scale = F.col("n_values") * F.col("bandwidth") * math.sqrt(2 * math.pi)
-    sums = _kernel_sums(join_null_safe(values, curves, by), by, points)
-    return join_null_safe(grid, sums, [*by, "point_index"], "left").select(
-        *by,
-        "point_index",
-        F.when(F.col("point_index") == points - 1, F.col("stop")).otherwise(x).alias("x"),
-        (F.coalesce("kernel_sum", F.lit(0.0)) / scale).alias("density"),
-        "bandwidth",
-        "median_mdl",
-    )
+    limits = median_mdl(readings, by) if limits is None else limits
+    return density_of_tally(tally(readings, by, "fact_value"), limits, by, points)
 
 
 def density_zoomed(
@@ -58,39 +45,55 @@ def density_zoomed(
     return density(within_sd(readings, by), by, points, limits)
 
 
-def _curve_settings(values: DataFrame, limits: DataFrame, by: Sequence[str], points: int) -> DataFrame:
+def density_of_tally(counts: DataFrame, limits: DataFrame, by: Sequence[str], points: int) -> DataFrame:
+    curves = broadcast_if_small(_curve_settings(counts, limits.select(*by, "median_mdl"), by, points))
+    sums = _kernel_sums(join_null_safe(counts, curves, by), by, points)
+    grid = curves.withColumn("point_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    x = F.col("start") + F.col("point_index") * F.col("step")
+    scale = F.col("n_values") * F.col("bandwidth") * math.sqrt(2 * math.pi)
+    return join_null_safe(grid, sums, [*by, "point_index"], "left").select(
+        *by,
+        "point_index",
+        F.when(F.col("point_index") == points - 1, F.col("stop")).otherwise(x).alias("x"),
+        (F.coalesce("kernel_sum", F.lit(0.0)) / scale).alias("density"),
+        "bandwidth",
+        "median_mdl",
+    )
+
+
+def _curve_settings(counts: DataFrame, limits: DataFrame, by: Sequence[str], points: int) -> DataFrame:
     """Each group's grid, and its bandwidth by Silverman's rule of thumb."""
-    spread = values.groupBy(*by).agg(
-        F.stddev_samp("fact_value").alias("sd"),
-        F.min("fact_value").alias("lowest"),
-        F.max("fact_value").alias("highest"),
+    quartiles = broadcast_if_small(quantiles_of_tally(counts, by, {"q25": 0.25, "q75": 0.75}))
+    # Measuring from a quartile keeps the sums of the variance from cancelling.
+    offset, weight, n = F.col("value") - F.col("q25"), F.col("count"), F.col("n_values")
+    squares = F.sum(weight * offset * offset) - F.sum(weight * offset) ** 2 / n
+    varying = (
+        join_null_safe(counts, quartiles, by)
+        .groupBy(*by, "n_values", (F.col("q75") - F.col("q25")).alias("iqr"))
+        .agg(F.sqrt(F.try_divide(squares, n - 1)).alias("sd"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .where(F.col("low") < F.col("high"))
     )
-    quartiles = exact_quantiles(values, by, "fact_value", {"q25": 0.25, "q75": 0.75})
-    varying = spread.where(F.col("lowest") < F.col("highest"))
-    groups = join_null_safe(join_null_safe(varying, quartiles, by), limits, by, "left")
-
-    quartile_range = F.col("q75") - F.col("q25")
-    robust_sd = F.least("sd", F.when(quartile_range > 0, quartile_range / 1.34))
-    start, stop = F.least("lowest", "median_mdl"), F.greatest("highest", "median_mdl")
-    return groups.select(
+    robust_sd = F.least("sd", F.when(F.col("iqr") > 0, F.col("iqr") / 1.34))
+    start, stop = F.least("low", "median_mdl"), F.greatest("high", "median_mdl")
+    return join_null_safe(varying, limits, by, "left").select(
         *by,
         "n_values",
         "median_mdl",
-        (0.9 * robust_sd * F.pow("n_values", -0.2)).alias("bandwidth"),
+        (0.9 * robust_sd * F.pow(n, -0.2)).alias("bandwidth"),
         start.alias("start"),
         stop.alias("stop"),
         ((stop - start) / (points - 1)).alias("step"),
     )
 
 
-def _kernel_sums(values: DataFrame, by: Sequence[str], points: int) -> DataFrame:
+def _kernel_sums(counts: DataFrame, by: Sequence[str], points: int) -> DataFrame:
     """Sum the kernel at each grid point, over narrow bins of values that lie within its reach."""
-    offset = (F.col("fact_value") - F.col("start")) / F.col("bandwidth")
-    bins = values.groupBy(
+    offset = (F.col("value") - F.col("start")) / F.col("bandwidth")
+    bins = counts.groupBy(
         *by,
         (F.col("step") / F.col("bandwidth")).alias("spacing"),
         F.rint(offset * BINS_PER_BANDWIDTH),
-    ).agg(F.avg(offset).alias("centre"), F.count("*").alias("weight"))
+    ).agg((F.sum(offset * F.col("count")) / F.sum("count")).alias("centre"), F.sum("count").alias("weight"))
 
     first = F.greatest(F.ceil((F.col("centre") - KERNEL_REACH) / F.col("spacing")), F.lit(0))
     last = F.least(F.floor((F.col("centre") + KERNEL_REACH) / F.col("spacing")), F.lit(points - 1))

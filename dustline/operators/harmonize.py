@@ -9,8 +9,9 @@ from dustline.functions import blank_to_null, finite, is_sentinel, pad_code, wit
 from dustline.operators.filters import null_sentinels
 from dustline.operators.lookups import Lookups, attach_params, attach_sites
 from dustline.operators.relational import distinct_rows
-from dustline.operators.replicates import AVERAGED, Extreme, collapse_replicates
-from dustline.schema import FEED_CODE_COLUMN, MEASUREMENTS, READINGS
+from dustline.operators.replicates import AVERAGED, Aggregate, collapse_replicates
+from dustline.operators.skew import HotKeys
+from dustline.schema import FEED_CODE_COLUMN, MEASUREMENTS, READINGS, SITE_DAY
 
 # Two feed rows that agree in these columns are copies of one reading.
 FEED_COLUMNS = ("network", "site_code", "poc", "fact_date", "feed_code", "units", "fact_value", "mdl")
@@ -59,25 +60,34 @@ def harmonize(feed: DataFrame, lookups: Lookups) -> DataFrame:
     return harmonize_scrubbed(scrub_feed(listed_readings(feed, lookups)), lookups)
 
 
-def clean_measurements(
-    feed: DataFrame, lookups: Lookups, extremes: Mapping[str, Extreme] | None = None
+def resolve_feed(
+    feed: DataFrame, params: DataFrame, carry: Mapping[str, Aggregate], keep_unlisted: bool = False
 ) -> DataFrame:
-    """The clean table: one reading per site, day, parameter, units and network.
+    """Scrub and name a raw feed and collapse its replicates, all in one shuffle.
 
-    The result is that of :func:`harmonize` followed by :func:`collapse_replicates`, which also
-    explains ``extremes``. Copies and replicates are resolved in the same shuffle, and coordinates
-    join after it.
+    See :func:`collapse_replicates` for the result and for ``carry``.
     """
-    extremes = extremes or {}
     # Rows that differ in a sentinel, or in whether they name their units, are not copies of each
     # other even if they look alike afterwards.
     sentinels = (F.when(is_sentinel(name), F.col(name)).otherwise(0.0) for name in AVERAGED)
-    marked = normalize_feed(feed.select(*FEED_COLUMNS, *extremes)).withColumns(
+    marked = normalize_feed(feed.select(*FEED_COLUMNS, *carry)).withColumns(
         {
             "spelling": F.xxhash64(F.isnull("units"), *sentinels),
             **{name: without_sentinel(name) for name in AVERAGED},
         }
     )
-    collapsed = collapse_replicates(attach_params(marked, lookups.params), distinct=True, extremes=extremes)
-    placed = attach_sites(collapsed, lookups.sites).withColumn("fact_year", year_of("fact_date"))
-    return placed.select(*MEASUREMENTS.names, *extremes)
+    named = attach_params(marked, params, "left" if keep_unlisted else "inner")
+    # Site and day reveal every hot key, and finding those reads two columns and joins nothing.
+    return collapse_replicates(named, distinct=True, carry=carry, hot_keys=HotKeys.find(marked, SITE_DAY))
+
+
+def clean_measurements(
+    feed: DataFrame, lookups: Lookups, carry: Mapping[str, Aggregate] | None = None
+) -> DataFrame:
+    """The clean table: one reading per site, day, parameter, units and network.
+
+    The rows are those of :func:`harmonize` with their replicates collapsed. Coordinates join last,
+    which keeps them out of the shuffle.
+    """
+    placed = attach_sites(resolve_feed(feed, lookups.params, carry or {}), lookups.sites)
+    return placed.withColumn("fact_year", year_of("fact_date")).select(*MEASUREMENTS.names, *carry or ())

@@ -117,15 +117,17 @@ def prop_below_mdl(readings: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def sampling_interval(readings: DataFrame, by: Sequence[str]) -> DataFrame:
     """The number of sample days of each group, and the median and longest gap between them."""
-    return (
-        distinct_rows(readings, [*by, "fact_date"])
-        .withColumn("gap", _gap_days(by))
-        .groupBy(*by)
-        .agg(
-            F.count("fact_date").alias("n_dates"),
-            F.median("gap").alias("time_res_days"),
-            F.max("gap").alias("max_gap_days"),
-        )
+    # Each task reduces a group to its distinct days, and the calendar bounds how many there are.
+    calendars = readings.groupBy(*by).agg(F.sort_array(F.collect_set("fact_date")).alias("days"))
+    following = F.slice("days", 2, F.size("days"))
+    gaps = F.array_compact(F.zip_with(following, "days", lambda later, day: F.datediff(later, day)))
+    last = F.size("gaps") - 1
+    middle = [F.get("gaps", rounded(last / 2).cast("int")) for rounded in (F.floor, F.ceil)]
+    return calendars.withColumn("gaps", F.sort_array(gaps)).select(
+        *by,
+        F.size("days").cast("long").alias("n_dates"),
+        ((middle[0] + middle[1]) / 2).alias("time_res_days"),
+        F.array_max("gaps").alias("max_gap_days"),
     )
 
 

@@ -1,8 +1,8 @@
 """Exact quantiles of groups of any size.
 
-Spark's exact ``percentile`` holds all distinct values of a group in the memory of one task. Here a
-mergeable sketch first brackets each wanted rank. A second pass counts values, with everything
-outside the brackets folded onto their ends, so that only a sliver of each group is ever sorted.
+Spark's exact ``percentile`` holds all distinct values of a group in the memory of one task. Here
+the values are first tallied, which shrinks instrument readings enormously, and ranks are running
+totals over the tally. A tally that is still long is cut into ranges that are ranked in parallel.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,43 +12,27 @@ from pyspark.sql import functions as F
 
 from dustline.functions import is_finite
 from dustline.operators.relational import join_null_safe
-from dustline.runtime.scratch import broadcast_if_small
+from dustline.runtime.scratch import broadcast_if_small, materialize
 
-# The sketch misplaces a rank by at most one part in this many of the group.
-SKETCH_ACCURACY = 10_000
+# One task ranks at most about this many distinct values.
+VALUES_PER_TASK = 2_000_000
+
+
+def tally(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
+    """How often each finite ``value`` of ``column`` occurs in each group, as ``count``; stored."""
+    counted = df.where(is_finite(column)).groupBy(*by, F.col(column).alias("value")).count()
+    return materialize(counted)
 
 
 def exact_quantiles(
-    df: DataFrame,
-    by: Sequence[str],
-    column: str,
-    probabilities: Mapping[str, float],
-    accuracy: int = SKETCH_ACCURACY,
+    df: DataFrame, by: Sequence[str], column: str, probabilities: Mapping[str, float]
 ) -> DataFrame:
     """Linearly interpolated quantiles of the finite values of ``column``.
 
     Returns ``by``, ``n_values`` and a column for each name in ``probabilities``. Groups without a
     finite value are absent.
     """
-    keys = list(by) or ["_whole"]
-    values = (
-        df.where(is_finite(column))
-        .withColumn("_whole", F.lit(0))
-        .select(*keys, F.col(column).alias("_value"))
-    )
-    counts = _fold_onto_brackets(values, keys, list(probabilities.values()), accuracy)
-    ordered = Window.partitionBy(*keys).orderBy("_value")
-    ranked = counts.withColumns(
-        {
-            "_through": F.sum("count").over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
-            "n_values": F.sum("count").over(Window.partitionBy(*keys)),
-        }
-    )
-    return (
-        ranked.groupBy(*keys, "n_values")
-        .agg(*(_interpolate(probability).alias(name) for name, probability in probabilities.items()))
-        .drop("_whole")
-    )
+    return quantiles_of_tally(tally(df, by, column), by, probabilities)
 
 
 def quantile(df: DataFrame, column: str, probability: float) -> float | None:
@@ -57,37 +41,37 @@ def quantile(df: DataFrame, column: str, probability: float) -> float | None:
     return row["quantile"] if row else None
 
 
-def _fold_onto_brackets(
-    values: DataFrame, keys: list[str], probabilities: list[float], accuracy: int
+def quantiles_of_tally(
+    counts: DataFrame,
+    by: Sequence[str],
+    probabilities: Mapping[str, float],
+    values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
-    """Counts of a monotone image of the values that leaves the wanted order statistics in place."""
-    # One part covers the sketch's error. The others cover the rounding of ranks and the upper
-    # neighbour in the interpolation, once a group has at least `accuracy` values.
-    margin = 4 / accuracy
-    edges = [min(max(p + side, 0.0), 1.0) for p in probabilities for side in (-margin, margin)]
-    sketch = F.percentile_approx("_value", edges, accuracy)
-    brackets = values.groupBy(*keys).agg(
-        F.count("*").alias("_size"), *(sketch[i].alias(f"_edge_{i}") for i in range(len(edges)))
-    )
+    """Like :func:`exact_quantiles`, from a :func:`tally`."""
 
-    value = F.col("_value")
-    lows = [F.col(f"_edge_{i}") for i in range(0, len(edges), 2)]
-    highs = [F.col(f"_edge_{i}") for i in range(1, len(edges), 2)]
-    folded = F.greatest(
-        F.array_min(F.array(*lows)),
-        *(F.when(value >= low, F.least(value, high)) for low, high in zip(lows, highs)),
-    )
-    return (
-        join_null_safe(values, broadcast_if_small(brackets), keys)
-        .groupBy(*keys, F.when(F.col("_size") < accuracy, value).otherwise(folded).alias("_value"))
-        .count()
+    def running_total(group: Sequence[str], order: str) -> Column:
+        window = Window.partitionBy(*group).orderBy(order)
+        return F.sum("count").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    n_values = F.sum("count").over(Window.partitionBy(*by))
+    tasks = -(-counts.count() // values_per_task)
+    if tasks <= 1:
+        ranked = counts.withColumns({"through": running_total(by, "value"), "n_values": n_values})
+    else:
+        ranges = counts.repartitionByRange(tasks, *by, "value")
+        ranges = materialize(ranges.withColumn("range", F.spark_partition_id()))
+        totals = ranges.groupBy(*by, "range").agg(F.sum("count").alias("count"))
+        before = running_total(by, "range") - F.col("count")
+        starts = totals.select(*by, "range", before.alias("before"), n_values.alias("n_values"))
+        ranked = join_null_safe(ranges, broadcast_if_small(starts), [*by, "range"]).withColumn(
+            "through", F.col("before") + running_total([*by, "range"], "value")
+        )
+    return ranked.groupBy(*by, "n_values").agg(
+        *(_interpolate(probability).alias(name) for name, probability in probabilities.items())
     )
 
 
 def _interpolate(probability: float) -> Column:
-    position = (F.col("n_values") - 1) * probability
-    lower, upper = (
-        F.min(F.when(F.col("_through") > rank, F.col("_value")))
-        for rank in (F.floor(position), F.ceil(position))
-    )
+    position, value, through = (F.col("n_values") - 1) * probability, F.col("value"), F.col("through")
+    lower, upper = (F.min(F.when(through > rank(position), value)) for rank in (F.floor, F.ceil))
     return lower + (position - F.floor(position)) * (upper - lower)

@@ -2,27 +2,32 @@
 
 A POC tells the instruments of one site apart. The lowest-numbered instrument wins, even without a
 value, and its readings are averaged. Where no POC is a number, a single row is kept.
+
+Nearly every key has a single row, so aggregating before the shuffle would save nothing: one shuffle
+and one sort do all the work. Hot keys are the exception. They are split off and aggregated first, so
+that their rows never meet in one task.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dustline.functions import to_double
-from dustline.operators.relational import first_per_key, join_null_safe, sort_keys, stack_tables
-from dustline.operators.skew import HOT_KEY_ROWS, split_hot_keys
+from dustline.operators.relational import first_per_key, join_null_safe, stack_tables
+from dustline.operators.skew import HotKeys
 from dustline.runtime.scratch import broadcast_if_small
 from dustline.schema import MEASUREMENT_KEY
 
-Extreme = Callable[[str], Column]
+Aggregate = Callable[[str], Column]
 
 AVERAGED = ("fact_value", "mdl")
-COORDINATES = ("longitude", "latitude")
 
 # Ranks the rows without a numeric POC, so that the one that is kept never depends on row order.
-FALLBACK_ORDER = (*AVERAGED, "poc", *COORDINATES)
+FALLBACK_ORDER = (*AVERAGED, "poc", "longitude", "latitude")
+
+_RANK = ("instrument", "fallback")
 
 
 def instrument_number() -> Column:
@@ -31,28 +36,19 @@ def instrument_number() -> Column:
     return F.when(F.col("poc") == "1", 1.0).otherwise(F.coalesce(to_double("poc"), F.lit(math.inf)))
 
 
-def _fallback_order(readings: DataFrame) -> list[str]:
-    return [name for name in FALLBACK_ORDER if name in readings.columns]
-
-
-def lowest_poc(readings: DataFrame, keys: Sequence[str] = MEASUREMENT_KEY) -> DataFrame:
-    """Keep, unchanged, all rows of each key's lowest-numbered instrument.
-
-    Only the few keys with rival instruments are joined back, so no key's rows meet in one task.
-    """
-    numbered = readings.withColumn("_instrument", instrument_number())
-    contested = (
-        numbered.groupBy(*keys)
-        .agg(F.min("_instrument").alias("_lowest"), F.max("_instrument").alias("_highest"))
-        .where(F.col("_lowest") < F.col("_highest"))
-        .drop("_highest")
-    )
-    winners = join_null_safe(numbered, broadcast_if_small(contested), keys, "left").where(
-        F.col("_lowest").isNull() | (F.col("_lowest") == F.col("_instrument"))
-    )
-    has_number = F.col("_instrument") < math.inf
-    fallbacks = first_per_key(winners.where(~has_number), keys, _fallback_order(readings))
-    return winners.where(has_number).unionByName(fallbacks).select(readings.columns)
+def lowest_poc(
+    readings: DataFrame, keys: Sequence[str] = MEASUREMENT_KEY, hot_keys: HotKeys | None = None
+) -> DataFrame:
+    """Keep, unchanged, all rows of each key's lowest-numbered instrument."""
+    rows, hot = (hot_keys or HotKeys.find(readings, keys)).split(_with_rank(readings))
+    numbered, ranked = F.isnull("fallback"), _key_window(keys).orderBy(*_RANK)
+    kept = F.when(numbered, F.rank().over(ranked)).otherwise(F.row_number().over(ranked)) == 1
+    winners = [_with_sort_key(rows, keys).withColumn("_kept", kept).where("_kept")]
+    if hot is not None:
+        lowest = broadcast_if_small(hot.groupBy(*keys).agg(F.min("instrument").alias("instrument")))
+        contenders = join_null_safe(hot, lowest, lowest.columns, "left_semi")
+        winners += [contenders.where(numbered), first_per_key(contenders.where(~numbered), keys, _RANK)]
+    return stack_tables(*winners).select(readings.columns)
 
 
 def collapse_replicates(
@@ -60,44 +56,66 @@ def collapse_replicates(
     keys: Sequence[str] = MEASUREMENT_KEY,
     *,
     distinct: bool = False,
-    extremes: Mapping[str, Extreme] | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
+    carry: Mapping[str, Aggregate] | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
-    """One row per key: the mean of the rows that :func:`lowest_poc` keeps, and their number.
-
-    With ``distinct``, rows that agree in all columns count once. ``extremes`` maps further columns
-    to ``F.min`` or ``F.max``, taken over all rows of the key; they do not tell copies apart.
+    """One row per key: the mean of the ``n_replicates`` rows, out of ``n_readings``, that win.
 
-    Nearly every key has a single row, so aggregating before the shuffle would save nothing, and
-    one shuffle and one sort do all the work. Only hot keys are aggregated first, down to a row per
-    instrument.
+    With ``distinct``, rows that agree in all columns count once. ``carry`` maps further columns to
+    ``F.min``, ``F.max`` or ``F.sum``, taken over all rows of the key; they don't tell copies apart.
+    ``hot_keys``, over any of the keys, is for callers that can find them more cheaply.
     """
-    extremes = extremes or {}
-    order = ["instrument", *_fallback_order(readings)]
-    others = [name for name in readings.columns if name not in {*keys, *order, *extremes}]
-    rows, hot = split_hot_keys(readings.withColumn("instrument", instrument_number()), keys, hot_rows)
-    rows = rows.withColumn("n_replicates", F.lit(1))
+    carry, values, numbered = carry or {}, _value_columns(readings), F.isnull("fallback")
+    rows, hot = (hot_keys or HotKeys.find(readings, keys)).split(_with_rank(readings))
+    rows = rows.withColumn("n_readings", F.lit(1))
     if hot is not None:
-        rows = stack_tables(rows, _reduce_by_instrument(hot, keys, distinct, extremes))
-
-    # Leading with a hash of the key lets the sort decide almost every comparison on one number.
-    key = Window.partitionBy("_key", *keys)
-    ranked = key.orderBy(*sort_keys([*order, *others] if distinct else order))
-    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    position = F.row_number().over(ranked)
-    kept = (F.col("instrument") < math.inf) | (position == 1)
+        rows = stack_tables(rows, _reduce_by_instrument(hot, keys, distinct, carry))
+    rows = _with_sort_key(rows, keys)
+
+    totals = {"n_readings": F.sum}
     if distinct:
-        kept &= position == F.rank().over(ranked)
-    rows = rows.withColumn("_key", F.xxhash64(*keys)).withColumns(
-        {"_kept": kept, **{name: extreme(name).over(whole) for name, extreme in extremes.items()}}
-    )
+        in_full = _key_window(keys).orderBy(*_RANK, *readings.drop(*keys, *carry).columns)
+        is_original = F.rank().over(in_full) == F.row_number().over(in_full)
+        rows = rows.withColumns({"_kept": is_original, **_over_whole_key(in_full, carry)}).where("_kept")
+    else:
+        totals |= carry
+
+    # In this order, the peers of a key's first row are exactly the rows that it is averaged with.
+    peers = _key_window(keys).orderBy(*_RANK)
+    merged = {name: F.when(numbered, _merge(name).over(peers)).otherwise(F.col(name)) for name in values}
+    merged["n_replicates"] = F.when(numbered, F.sum("n_readings").over(peers)).otherwise(1)
+    merged |= _over_whole_key(peers, totals)
+    firsts = rows.withColumns({**merged, "_kept": F.row_number().over(peers) == 1}).where("_kept")
+    return firsts.select(*keys, *values, "n_replicates", "n_readings", *carry)
+
+
+def _value_columns(readings: DataFrame) -> list[str]:
+    return [name for name in FALLBACK_ORDER if name in readings.columns]
+
+
+def _with_rank(readings: DataFrame) -> DataFrame:
+    """Add the ``instrument`` and, only where it has no number, the ``fallback`` that ranks the row."""
+    nulls_last = F.struct(*(part for name in _value_columns(readings) for part in (F.isnull(name), name)))
+    numbered = readings.withColumn("instrument", instrument_number())
+    return numbered.withColumn("fallback", F.when(F.col("instrument") == math.inf, nulls_last))
+
+
+def _with_sort_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add one number that settles almost every comparison of a sort by key.
+
+    Its upper half keeps the rows of a site together, so that they compress well afterwards.
+    """
+    site, whole = (F.hash(*columns).cast("long") for columns in (keys[:1], keys))
+    return rows.withColumn("_sort_key", F.shiftleft(site, 32).bitwiseOR(whole + 2**31))
+
+
+def _key_window(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy("_sort_key", *keys)
+
 
-    # The frame of a key's first row holds exactly the rows of the same, lowest instrument.
-    peers = key.orderBy(*sort_keys(["instrument"]))
-    merged = {name: _merge(name).over(peers) for name in order[1:]}
-    merged["n_replicates"] = F.sum("n_replicates").over(peers)
-    first = rows.where("_kept").withColumns({**merged, "_first": F.row_number().over(peers) == 1})
-    return first.where("_first").select(*keys, *merged, *extremes)
+def _over_whole_key(window: WindowSpec, aggregates: Mapping[str, Aggregate]) -> dict[str, Column]:
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {name: aggregate(name).over(whole) for name, aggregate in aggregates.items()}
 
 
 def _merge(name: str) -> Column:
@@ -105,18 +123,19 @@ def _merge(name: str) -> Column:
 
 
 def _reduce_by_instrument(
-    rows: DataFrame, keys: Sequence[str], distinct: bool, extremes: Mapping[str, Extreme]
+    rows: DataFrame, keys: Sequence[str], distinct: bool, carry: Mapping[str, Aggregate]
 ) -> DataFrame:
     """One row per key and instrument that stands for all its rows, by mergeable aggregates."""
-    carried = [extreme(name).alias(name) for name, extreme in extremes.items()]
+    carried = [aggregate(name).alias(name) for name, aggregate in carry.items()]
     if distinct:
-        rows = rows.groupBy(rows.drop(*extremes).columns).agg(F.count("*"), *carried)
-    order = _fallback_order(rows)
-    numbered = F.col("instrument") < math.inf
-    nulls_last = F.struct(*(part for name in order for part in (F.isnull(name), name)))
-    fallback = F.min(F.when(~numbered, nulls_last))
+        rows = rows.groupBy(rows.drop(*carry).columns).agg(F.count("*"), *carried)
+    fallback = F.min("fallback")
     return rows.groupBy(*keys, "instrument").agg(
-        *(F.when(numbered, _merge(name)).otherwise(fallback[name]).alias(name) for name in order),
-        F.when(numbered, F.count("*")).otherwise(1).alias("n_replicates"),
+        *(
+            F.when(fallback.isNull(), _merge(name)).otherwise(fallback[name]).alias(name)
+            for name in _value_columns(rows)
+        ),
+        fallback.alias("fallback"),
+        F.count("*").alias("n_readings"),
         *carried,
     )

@@ -1,6 +1,7 @@
 """Finding the keys that hold too many rows for one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,18 +15,26 @@ HOT_KEY_ROWS = 5_000
 _HITS_WHEN_HOT = 10
 
 
-def split_hot_keys(
-    df: DataFrame, keys: Sequence[str], hot_rows: int = HOT_KEY_ROWS
-) -> tuple[DataFrame, DataFrame | None]:
-    """All rows, parted into those of ordinary keys and those of hot ones, which may be None.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of the hot values of ``columns``, or None if there are none.
 
-    A sample only decides on which side a key falls; every key has all its rows on that side.
+    They come from a sample, which only decides how a key is processed and never what becomes of it.
     """
-    hashed = df.withColumn("_key", F.xxhash64(*keys))
-    hits = hashed.sample(min(_HITS_WHEN_HOT / hot_rows, 1.0), DEFAULT_SEED).groupBy("_key").count()
-    hot = hits.where(F.col("count") >= min(_HITS_WHEN_HOT, hot_rows)).select("_key")
-    if hot.isEmpty():
-        return df, None
-    hot = broadcast_if_small(hot)
-    ordinary, crowded = (hashed.join(hot, "_key", how).drop("_key") for how in ("left_anti", "left_semi"))
-    return ordinary, crowded
+
+    columns: Sequence[str]
+    hashes: DataFrame | None
+
+    @classmethod
+    def find(cls, df: DataFrame, columns: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> "HotKeys":
+        sample = df.sample(min(_HITS_WHEN_HOT / hot_rows, 1.0), DEFAULT_SEED)
+        hits = sample.groupBy(F.xxhash64(*columns).alias("_hot_hash")).count()
+        hot = hits.where(F.col("count") >= min(_HITS_WHEN_HOT, hot_rows)).drop("count")
+        return cls(columns, None if hot.isEmpty() else broadcast_if_small(hot))
+
+    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """All rows, parted into those of ordinary keys and those of hot ones."""
+        if self.hashes is None:
+            return df, None
+        is_hot = F.xxhash64(*self.columns) == F.col("_hot_hash")
+        return df.join(self.hashes, is_hot, "left_anti"), df.join(self.hashes, is_hot, "left_semi")

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from dustline.operators.relational import distinct_rows, numeric_columns
 from dustline.runtime.session import ship_library
-from dustline.schema import ELEMENT_COLUMNS
-
-SITE_DAY = ("site_code", "fact_date")
+from dustline.schema import ELEMENT_COLUMNS, SITE_DAY
 
 _MOMENTS = (
     "n", "mean_1", "mean_2", "squares_1", "squares_2", "products", "min_1", "min_2", "max_1", "max_2",
@@ -23,13 +21,12 @@ def pivot_params(readings: DataFrame, columns: Mapping[str, str] = ELEMENT_COLUM
 
     Where instruments, networks or units disagree, a cell is the mean of the distinct values.
     """
-    values = distinct_rows(readings, [*SITE_DAY, "param_name", "fact_value"])
+    position = F.array_position(F.lit(list(columns)), F.col("param_name"))
+    values = distinct_rows(readings.withColumn("position", position), [*SITE_DAY, "position", "fact_value"])
     # Conditional means need one shuffle fewer than `pivot`.
+    position, value = F.col("position"), F.col("fact_value")
     return values.groupBy(*SITE_DAY).agg(
-        *(
-            F.avg(F.when(F.col("param_name") == name, F.col("fact_value"))).alias(column)
-            for name, column in columns.items()
-        )
+        *(F.avg(F.when(position == k, value)).alias(name) for k, name in enumerate(columns.values(), 1))
     )
 
 

@@ -43,9 +43,10 @@ CHLORINE_NAME = "Chlorine (Fine)"
 CHLORINE_CODE = "88115"
 STUDY_YEAR = 2021
 
-MEASUREMENT_KEY = ("site_code", "fact_date", "param_name", "aqs_param_code", "units", "network")
+SITE_DAY = ("site_code", "fact_date")
+MEASUREMENT_KEY = (*SITE_DAY, "param_name", "aqs_param_code", "units", "network")
 PARTITION_KEY = ("aqs_param_code", "fact_year")
-AUDIT_KEY = ("site_code", "fact_date", "aqs_param_code", "poc")
+AUDIT_KEY = (*SITE_DAY, "aqs_param_code", "poc")
 
 
 def _schema(**types: DataType) -> StructType:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from dustline.functions import na_to_null
+from dustline.functions.text import MISSING_TEXT
 
 # Standard quoting instead of Spark's backslashes, and no trimming, so that all text survives.
 _DIALECT = {
@@ -28,6 +28,7 @@ def read_dimension_csv(spark: SparkSession, path: str, schema: StructType) -> Da
     """Read a dimension whose header must match ``schema``. Empty fields and ``NA`` are null."""
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
     texts = spark.read.options(**_DIALECT).csv(path, as_text, multiLine=True, enforceSchema=False)
-    return texts.select(
-        *(na_to_null(field.name).try_cast(field.dataType).alias(field.name) for field in schema)
+    typed = "try_cast(if(`{0}` IN ('', '{1}'), NULL, `{0}`) AS {2}) AS `{0}`"
+    return texts.selectExpr(
+        *(typed.format(field.name, MISSING_TEXT, field.dataType.simpleString()) for field in schema)
     )

@@ -10,7 +10,7 @@ names, are its consecutive parts.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dustline.functions import na_to_null, parse_iso_date, partition_value, percent_decode, to_double
@@ -103,7 +103,7 @@ def _part_layouts(lines: DataFrame) -> DataFrame:
     named = openings.withColumn(
         "file_name", F.coalesce(partition_value(path, "file_name"), F.substring_index(path, "/", -1))
     )
-    headers = first_per_key(named, ["file_name"], [F.col("line") == "", F.length("path"), "path"])
+    in_order = Window.partitionBy("file_name").orderBy(F.col("line") == "", F.length("path"), "path")
 
     def position_of(header: str) -> Column:
         return F.array_position(_split("header"), header).cast("int")
@@ -113,8 +113,8 @@ def _part_layouts(lines: DataFrame) -> DataFrame:
     positions["feed_code_at"] = F.when(is_improve, position_of(CODE_HEADERS[IMPROVE])).otherwise(
         position_of(CODE_HEADERS[CSN])
     )
-    layouts = (
-        headers.select("file_name", F.col("line").alias("header"))
+    return (
+        named.select("path", "file_name", F.first("line").over(in_order).alias("header"))
         .withColumns(positions)
         .withColumns(
             {
@@ -124,7 +124,6 @@ def _part_layouts(lines: DataFrame) -> DataFrame:
             }
         )
     )
-    return named.select("path", "file_name").join(layouts, "file_name")
 
 
 def _split(line: str) -> Column:
@@ -134,8 +133,7 @@ def _split(line: str) -> Column:
 def _judge(lines: DataFrame) -> DataFrame:
     """Add the typed columns, and the ``reason`` for rejecting the line if there is one."""
     parsers = {"fact_date": parse_iso_date, "fact_value": to_double, "mdl": to_double}
-    # Passing the fields through a generator keeps later filters from splitting the line again.
-    fields = lines.withColumn("fields", F.explode(F.array(_split("line")))).withColumns(
+    fields = lines.withColumn("fields", _split("line")).withColumns(
         {
             column: na_to_null(F.trim(F.get("fields", F.col(f"{column}_at") - 1)))
             for column in (*FEED_HEADERS, "feed_code")
@@ -157,7 +155,8 @@ def _judge(lines: DataFrame) -> DataFrame:
         unreadable("fact_date"),
         unreadable("fact_value") | unreadable("mdl"),
     )
-    return typed.withColumn("reason", F.coalesce(*map(F.when, faults, REASONS)))
+    # A filter on a plain column would be pushed down with a copy of all the parsing that it rests on.
+    return typed.withColumn("reason", F.explode(F.array(F.coalesce(*map(F.when, faults, REASONS)))))
 
 
 def _account(judged: DataFrame, downloads: DataFrame) -> DataFrame:

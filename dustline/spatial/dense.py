@@ -18,18 +18,18 @@ from dustline.operators.relational import select_present, stack_tables
 from dustline.runtime.scratch import broadcast_if_small
 from dustline.runtime.session import ship_library
 from dustline.spatial.blocks import BLOCK_SIZE, blocked_sums
-from dustline.spatial.fit import MOST_GROUPS, Settings, fit_groups
+from dustline.spatial.climb import Climb
+from dustline.spatial.fit import fit_groups
 from dustline.spatial.kernels.arrays import coordinates, group_of
-from dustline.spatial.kernels.ascent import Ascent
 from dustline.spatial.kernels.conditionals import dense_sums, model_columns, vecchia_sums
-from dustline.spatial.kernels.covariance import NUGGET_RATIO_BOUNDS, Covariance, Family
+from dustline.spatial.kernels.covariance import NUGGET_RATIO_BOUNDS, Family
 from dustline.spatial.kernels.geometry import Metric
 from dustline.spatial.kernels.sums import Profile
 from dustline.spatial.likelihood import Matern, vecchia_loglik
-from dustline.spatial.model import FEWEST_SAMPLES, Model
+from dustline.spatial.model import FEWEST_SAMPLES, Model, Settings
 from dustline.spatial.neighbors import NEIGHBORS, Search, points_of
-from dustline.spatial.passes import Trial
-from dustline.spatial.tiles import as_struct
+from dustline.spatial.passes import Overview, Trial
+from dustline.spatial.tiles import MOST_GROUPS, as_struct
 
 
 def dense_vs_vecchia(
@@ -68,7 +68,7 @@ def fit_exact_by_group(
         fits = fit_groups(large, settings).by_group
         trials = [Trial(group, fit.model.covariance, fit.model.centre) for group, fit in fits.items() if fit.model]
         exact = trials and blocked_sums(large, trials, [sizes[trial.group] for trial in trials], block_size)
-        rows = {trial.group: _estimates(trial, sums.profile(), range_names) for trial, sums in zip(trials, exact)}
+        rows = {trial.group: _exact_estimates(trial, sums.profile(), range_names) for trial, sums in zip(trials, exact)}
         return [rows.get(group, {}) for group in sizes]
 
     numbers = ["variance", *range_names, "smoothness", "nugget", "loglik"]
@@ -118,32 +118,28 @@ def _fit_small(range_names: Sequence[str], settings: Settings, rows: pa.Table) -
     if len(rows) < FEWEST_SAMPLES:
         return {}
     family, coords, columns = Family(settings.axes), coordinates(rows), model_columns(rows)
-    centre = np.append(0.0, np.median(columns[:, 1:], axis=0))
-
-    def profile_at(theta: np.ndarray, slopes: bool = True) -> Profile | None:
-        return dense_sums(Covariance(family, theta), coords, columns - centre, slopes).profile()
-
     _, distances = Search().run(Metric(settings.axes, settings.scales), points_of(rows), rows)
-    apart = distances[np.isfinite(distances) & (distances > 0)]
-    ranges = (np.median(apart) if len(apart) else 1.0) * np.array(settings.scales)
-
-    independent = family.at(ranges, 0.5, NUGGET_RATIO_BOUNDS[1]).theta
-    peaks = [(independent, profile_at(independent, slopes=False))]
-    for factor, smoothness, nugget in settings.starts:
-        ascent = Ascent(family.at(factor * ranges, smoothness, nugget).theta, family.bounds(ranges), settings.tolerance)
-        for _ in range(settings.max_iterations):
-            if ascent.converged or (profile := profile_at(ascent.proposal)) is None:
-                break
-            ascent.observe(profile)
-        peaks.append((ascent.theta, ascent.best))
-    if any(profile is None for _, profile in peaks):
+    seen = Overview.of(columns, 1, distances)
+    climb, centred = Climb(group_of(rows), seen, family, settings), columns - seen.centre
+    while climb.is_active and climb.fit.iterations < settings.max_iterations:
+        climb.observe([dense_sums(trial.covariance, coords, centred, slopes=True) for trial in climb.trials()])
+    if not climb.is_possible:
         return {}
-    theta, best = max(peaks, key=lambda peak: peak[1].loglik)
-    return _estimates(Trial(group_of(rows), Covariance(family, theta), centre), best, range_names)
+
+    # Without any spatial structure the likelihood only levels off, and an ascent may stop short.
+    independent = family.at(seen.spacing * np.array(settings.scales), 0.5, NUGGET_RATIO_BOUNDS[1])
+    plain = dense_sums(independent, coords, centred, slopes=False).profile()
+    if plain is None or plain.loglik > climb.fit.loglik:
+        return _exact_estimates(Trial(climb.group, independent, seen.centre), plain, range_names)
+    return _estimates(climb.fit.model, climb.fit.loglik, range_names)
 
 
-def _estimates(trial: Trial, profile: Profile | None, range_names: Sequence[str]) -> dict:
+def _exact_estimates(trial: Trial, profile: Profile | None, range_names: Sequence[str]) -> dict:
     if profile is None:
         return {}
     model = Model(trial.covariance, profile.scale, profile.coefficients, trial.centre)
-    return {"coefficients": model.coefficients(), **model.matern_terms(range_names), "loglik": profile.loglik}
+    return _estimates(model, profile.loglik, range_names)
+
+
+def _estimates(model: Model, loglik: float, range_names: Sequence[str]) -> dict:
+    return {"coefficients": model.coefficients(), **model.matern_terms(range_names), "loglik": loglik}

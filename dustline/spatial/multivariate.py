@@ -7,9 +7,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.spatial.fit import Settings, fit_groups
+from dustline.spatial.fit import fit_groups
 from dustline.spatial.frames import with_ordered_ids
-from dustline.spatial.model import FEWEST_SAMPLES, Fit, FitError
+from dustline.spatial.model import FEWEST_SAMPLES, Fit, FitError, Settings
 
 
 @dataclass(frozen=True)

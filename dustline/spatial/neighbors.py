@@ -39,6 +39,7 @@ from dustline.spatial.tiles import (
     conform_table,
     cut_into_tiles,
     own_rows,
+    tile_of,
 )
 
 NEIGHBORS = 10
@@ -181,7 +182,7 @@ def _bounding_boxes(searches: Sequence[Search], part: pa.Table) -> pa.Table:
         points = points_of(part).take(_flagged(part, search.candidates))
         if len(points.ids):
             low, high = (corner.ravel() for corner in points.box())
-            place = {"search": number, "group": group_of(part), "tile": part["tile"][0].as_py()}
+            place = {"search": number, "group": group_of(part), "tile": tile_of(part)}
             boxes.append({**place, "size": len(points.ids), "first_id": points.ids.min(), "low": low, "high": high})
     return pa.Table.from_pylist(boxes)
 
@@ -203,7 +204,7 @@ def _requests_of(
         boxes = directory.value.get((number, group_of(part)))
         asking = part.take(_open_rows(part, search))
         if boxes is not None and len(asking):
-            boxes = boxes.filter(vector(boxes, "tile") != part["tile"][0].as_py())
+            boxes = boxes.filter(vector(boxes, "tile") != tile_of(part))
             for rows, targets in _boxes_in_reach(search, space.of(group_of(part)), asking, boxes):
                 asked = asking.take(rows)
                 address = {"search": np.full(len(rows), number), "tile": vector(boxes, "tile")[targets]}

@@ -13,7 +13,7 @@ from dustline.spatial.kernels.arrays import coordinates, group_of, matrix, vecto
 from dustline.spatial.kernels.conditionals import model_columns, vecchia_sums
 from dustline.spatial.kernels.covariance import Covariance
 from dustline.spatial.kernels.sums import Sums
-from dustline.spatial.tiles import Space, Tiles, own_rows
+from dustline.spatial.tiles import MOST_GROUPS, Space, Tiles, own_rows, tile_of
 
 # The column with each row's nearest earlier neighbours.
 EARLIER = "earlier"
@@ -41,18 +41,31 @@ class Overview(NamedTuple):
     centre: np.ndarray
     spacing: float
 
+    @classmethod
+    def of(cls, columns: np.ndarray, outcomes: int, distances: np.ndarray) -> "Overview":
+        """From the model columns, of which the last are the outcomes, and the neighbours' distances."""
+        # A median leaves a constant column exactly zero, so that it is recognised as empty.
+        known = [column[np.isfinite(column)] for column in columns.T[1:]]
+        centre = np.array([0.0, *(np.median(column) if len(column) else 0.0 for column in known)])
+        apart = distances[np.isfinite(distances) & (distances > 0)]
+        observed = int(np.isfinite(columns[:, -outcomes:]).any(axis=1).sum())
+        return cls(len(columns), observed, outcomes, centre, float(np.median(apart)) if len(apart) else 1.0)
+
 
 def overview(tiles: Tiles, space: Space) -> dict[int, Overview]:
     """Describe each group. Typical values only steady the arithmetic, so its fullest tile gives them."""
-    schema = "group long, tile int, n long, observed long, outcomes int, centre array<double>, spacing double"
-    groups = (
-        tiles.map(partial(_describe, space), schema)
-        .groupBy("group")
-        .agg(F.sum("n"), F.sum("observed"), F.max(F.struct("observed", "tile", "outcomes", "centre", "spacing")))
+    schema = (
+        "group long, tile int, n_samples long, n_observed long, n_outcomes int, centre array<double>, "
+        "spacing double"
     )
+    fullest = F.max(F.struct("n_observed", "tile", "n_outcomes", "centre", "spacing"))
+    parts = tiles.map(partial(_describe, space), schema)
+    groups = parts.groupBy("group").agg(F.sum("n_samples"), F.sum("n_observed"), fullest).take(MOST_GROUPS + 1)
+    if len(groups) > MOST_GROUPS:
+        raise ValueError(f"Work on at most {MOST_GROUPS} groups at a time.")
     return {
-        group: Overview(n, observed, fullest.outcomes, np.array(fullest.centre), fullest.spacing)
-        for group, n, observed, fullest in groups.collect()
+        group: Overview(n, observed, tile.n_outcomes, np.array(tile.centre), tile.spacing)
+        for group, n, observed, tile in groups
     }
 
 
@@ -99,19 +112,6 @@ def as_sums(trial: Trial, total: np.ndarray, slopes: bool) -> Sums:
 
 def _describe(space: Space, part: pa.Table) -> pa.Table:
     rows, coords, slots = own_rows(part), coordinates(part), matrix(part, EARLIER)
-    outcomes = matrix(part, "y")[rows]
     distances = space.of(group_of(part)).length(coords[:, slots] - coords[:, :, None])
-    apart = distances[(slots >= 0) & (distances > 0)]
-    # A median leaves a constant column exactly zero, so that it is recognised as empty.
-    centre = np.ma.median(np.ma.masked_invalid(model_columns(part)[rows]), axis=0).filled(0.0)
-    centre[0] = 0.0
-    figures = {
-        "group": group_of(part),
-        "tile": vector(part, "tile")[0],
-        "n": len(rows),
-        "observed": np.isfinite(outcomes).any(axis=1).sum(),
-        "outcomes": outcomes.shape[1],
-        "centre": centre,
-        "spacing": np.median(apart) if len(apart) else 1.0,
-    }
-    return pa.Table.from_pylist([figures])
+    seen = Overview.of(model_columns(part)[rows], matrix(part, "y").shape[1], distances[slots >= 0])
+    return pa.Table.from_pylist([{"group": group_of(part), "tile": tile_of(part), **seen._asdict()}])

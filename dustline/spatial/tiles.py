@@ -24,6 +24,9 @@ SMALLEST_TILE = 2_500
 # Bounds the list of tiles that searches share. Beyond a hundred billion points, tiles grow instead.
 MOST_TILES = 1_000_000
 
+# The application keeps some figures for every group, so jobs with more groups work in batches.
+MOST_GROUPS = 512
+
 PartFunction = Callable[[pa.Table], pa.Table | None]
 
 
@@ -78,6 +81,10 @@ def conform_table(table: pa.Table, schema: pa.Schema) -> pa.Table:
     return pa.table(columns, schema=schema)
 
 
+def tile_of(part: pa.Table) -> int:
+    return part["tile"][0].as_py()
+
+
 def own_rows(part: pa.Table) -> np.ndarray:
     return np.flatnonzero(vector(part, "home") == vector(part, "tile"))
 

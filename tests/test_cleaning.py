@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from dustline.operators import dimensions, harmonize, lookups, replicates
 from dustline.operators.filters import null_non_finite
+from dustline.operators.skew import HotKeys
 from dustline.runtime.session import local_table
+from dustline.schema import MEASUREMENT_KEY
 from dustline.sources.tables import read_archive
 from dustline.sources.workbooks import SITE_HEADERS
 from tests import builders
@@ -60,13 +62,18 @@ def test_every_spelling_of_a_missing_field_weighs_separately(spark):
 def test_hot_keys_collapse_like_all_others(spark, damaged_dir, distinct):
     archive = null_non_finite(read_archive(spark, damaged_dir))
     archive = archive.withColumn("latest", F.monotonically_increasing_id()).checkpoint()
-    options = dict(distinct=distinct, extremes={"latest": F.max})
+    options = dict(distinct=distinct, carry={"latest": F.max})
     assert_same_rows(
-        replicates.collapse_replicates(archive, hot_rows=2, **options),
+        replicates.collapse_replicates(archive, hot_keys=HotKeys.find(archive, MEASUREMENT_KEY, 2), **options),
         replicates.collapse_replicates(archive.repartition(5), **options),
     )
 
 
+def test_hot_keys_keep_the_same_rows_as_all_others(spark, damaged_dir):
+    archive = null_non_finite(read_archive(spark, damaged_dir))
+    assert_same_rows(replicates.lowest_poc(archive, hot_keys=HotKeys.find(archive, MEASUREMENT_KEY, 2)), replicates.lowest_poc(archive))
+
+
 def test_a_version_is_dated_by_its_first_date_not_its_latest(spark):
     sheet = site_sheet(
         spark,

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dustline.jobs import soil_models
 from dustline.plans import models
 from dustline.spatial import dense, fit, multivariate
-from dustline.spatial.model import FitError
+from dustline.spatial.model import FitError, Settings
 from tests import brute_force, soil
 from tests.brute_force import Process, Samples
 from tests.builders import bag, points
@@ -121,7 +121,7 @@ def test_a_finished_study_is_reported_and_not_repeated(spark, study, study_dir,
 
 def test_known_parameters_are_recovered_whatever_the_tiling(spark, simulated):
     table = points(spark, simulated.loc, x=simulated.x, y=simulated.y)
-    whole, tiled = (fit.fit_vecchia(table, fit.Settings(tile_size=size)) for size in (None, 100))
+    whole, tiled = (fit.fit_vecchia(table, Settings(tile_size=size)) for size in (None, 100))
     assert whole.converged and tiled.converged and tiled.loglik == pytest.approx(whole.loglik, abs=0.1)
     terms = tiled.terms(["a", "b"], ["range"])
     assert (terms["a"], terms["b"]) == pytest.approx((2.0, -0.03), rel=0.05)
@@ -132,7 +132,7 @@ def test_censored_values_settle_across_tiles(spark, simulated):
     limit = np.quantile(simulated.y, 0.35)
     upper = np.where(simulated.y <= limit, limit, np.nan)
     table = points(spark, simulated.loc, x=simulated.x, y=np.where(simulated.y > limit, simulated.y, np.nan), limit=upper)
-    fits = fit.fit_groups(table, fit.Settings(tile_size=100), impute=True)
+    fits = fit.fit_groups(table, Settings(tile_size=100), impute=True)
     completed = replace(simulated, y=soil.by_id(fits.completed, "id").y.to_numpy())
     model = fits.only.require_model()
     process = process_of(model.matern_terms(["range_m"]))

@@ -17,8 +17,8 @@ def values(spark, **by_name: list):
     return readings(spark, [dict(param_name=name, fact_value=v) for name, vs in by_name.items() for v in vs])
 
 
-@pytest.mark.parametrize("accuracy", [20, 200, quantiles.SKETCH_ACCURACY])
-def test_quantiles_are_exact_however_rough_the_sketch(spark, accuracy):
+@pytest.mark.parametrize("per_task", [700, quantiles.VALUES_PER_TASK])
+def test_quantiles_are_exact_however_the_values_are_cut(spark, per_task):
     random = np.random.default_rng(1)
     groups = {
         "skewed": random.lognormal(size=25_000),
@@ -31,7 +31,8 @@ def test_quantiles_are_exact_however_rough_the_sketch(spark, accuracy):
     rows = [(name, value) for name, group in groups.items() for value in [*group, None, math.nan]]
     table = local_table(spark, [*rows, ("empty", None)], "name string, value double")
     probabilities = {"low": 0.0, "tenth": 0.1, "third": 1 / 3, "half": 0.5, "high": 0.999, "top": 1.0}
-    result = quantiles.exact_quantiles(table, ["name"], "value", probabilities, accuracy).collect()
+    counts = quantiles.tally(table, ["name"], "value")
+    result = quantiles.quantiles_of_tally(counts, ["name"], probabilities, per_task).collect()
     assert {row.name: row.n_values for row in result} == {name: len(group) for name, group in groups.items()}
     for row in result:
         expected = np.quantile(groups[row.name], list(probabilities.values()))
