@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dustline.functions import year_of
-from dustline.jobs.dimensions import dimensions_from_sheets
 from dustline.operators import audit
 from dustline.operators.filters import coded_readings, null_non_finite
 from dustline.operators.harmonize import normalize_feed

@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,20 +18,34 @@ SMOOTHNESS_BOUNDS = (0.5, 2.5)
 # covariance singular; it sits a hair above a thousandth so that rounding never undercuts that.
 NUGGET_RATIO_BOUNDS = (1.000001e-3, 1e6)
 
+_LARGEST_CORRELATION = 0.999
+
+# How far the logarithms of ranges and relative deviations may move from where they start.
+_LEEWAY = 10.0
+
 _log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
 
 class Parameters(NamedTuple):
     """The parts of a parameter vector. The first three have an entry per outcome."""
 
-    log_range: np.ndarray
-    log_smoothness: np.ndarray
-    log_nugget_ratio: np.ndarray
+    log_range: np.ndarray | float = 0.0
+    log_smoothness: np.ndarray | float = 0.0
+    log_nugget_ratio: np.ndarray | float = 0.0
     # The range of each further kind of axis, relative to the first.
-    log_stretch: np.ndarray
+    log_stretch: np.ndarray | float = 0.0
     # The standard deviation of each further outcome's spatial effect, relative to the first.
-    log_relative_sd: np.ndarray
-    partial_correlation: np.ndarray
+    log_relative_sd: np.ndarray | float = 0.0
+    partial_correlation: np.ndarray | float = 0.0
+
+
+class Terms(NamedTuple):
+    """What the parameters mean for each two outcomes, which index the last two axes."""
+
+    nugget: np.ndarray
+    sill: np.ndarray
+    smoothness: np.ndarray
+    log_range: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -45,29 +60,31 @@ class Family:
         k = self.outcomes
         return [k, k, k, max(self.axes), k - 1, k * (k - 1) // 2]
 
-    def pack(self, *parts) -> np.ndarray:
-        """The vector of the parts of :class:`Parameters`; a number stands for all its entries."""
-        return np.concatenate([np.broadcast_to(part, size) for part, size in zip(parts, self._sizes)], dtype=float)
+    @cached_property
+    def is_stretch(self) -> np.ndarray:
+        return self.pack(Parameters(log_stretch=1.0)) > 0
+
+    def pack(self, parameters: Parameters) -> np.ndarray:
+        """The parameter vector. A part that is a number stands for all its entries."""
+        return np.concatenate([part + np.zeros(size) for part, size in zip(parameters, self._sizes)])
 
     def unpack(self, theta: np.ndarray) -> Parameters:
-        ends = np.cumsum(self._sizes).tolist()
-        return Parameters(*(theta[..., start:end] for start, end in zip([0, *ends], ends)))
+        spans = pairwise(accumulate(self._sizes, initial=0))
+        return Parameters(*(theta[..., start:end] for start, end in spans))
 
     def at(self, ranges: Sequence[float], smoothness: float, nugget_ratio: float) -> "Covariance":
         """The member in which all outcomes have these parameters and are uncorrelated."""
-        logs = np.log(ranges)
-        return Covariance(self, self.pack(logs[0], math.log(smoothness), math.log(nugget_ratio), logs[1:] - logs[0], 0, 0))
+        logs = np.log([ranges[0], smoothness, nugget_ratio])
+        return Covariance(self, self.pack(Parameters(*logs, np.log(ranges[1:]) - logs[0])))
 
     def bounds(self, ranges: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest and highest admissible parameters; ranges get a wide margin around ``ranges``."""
-        start = self.at(ranges, 1.0, 1.0).parameters
-        return tuple(
-            self.pack(start.log_range + 10 * side, math.log(smoothness), math.log(nugget), start.log_stretch + 10 * side, 10 * side, 0.999 * side)
-            for side, smoothness, nugget in zip((-1, 1), SMOOTHNESS_BOUNDS, NUGGET_RATIO_BOUNDS)
-        )
+        """The lowest and highest admissible parameters, with a wide margin around ``ranges``."""
+        leeway = self.pack(Parameters(_LEEWAY, 0.0, 0.0, _LEEWAY, _LEEWAY, _LARGEST_CORRELATION))
+        low, high = (self.at(ranges, *ends).theta for ends in zip(SMOOTHNESS_BOUNDS, NUGGET_RATIO_BOUNDS))
+        return low - leeway, high + leeway
 
-    def terms(self, thetas: np.ndarray) -> np.ndarray:
-        """For each parameter vector and each two outcomes: nugget, sill, smoothness, log range and log stretches.
+    def terms(self, thetas: np.ndarray) -> Terms:
+        """The terms of several parameter vectors.
 
         Two outcomes meet at their mean smoothness and their mean squared inverse range, and their
         sill is cut to what keeps the whole positive definite (Apanasovich, Genton and Sun, 2012).
@@ -88,9 +105,7 @@ class Family:
         root[..., 1:] *= np.cumprod(np.sqrt(1 - root[..., :-1] ** 2), axis=2)
         log_sill = log_weight + meet(log_variance - np.diagonal(log_weight, axis1=1, axis2=2))
         sill = root @ root.transpose(0, 2, 1) * np.exp(log_sill)
-        nugget = same * sill * np.exp(meet(p.log_nugget_ratio))
-        stretches = [np.broadcast_to(value[:, None, None], sill.shape) for value in p.log_stretch.T]
-        return np.stack([nugget, sill, smoothness, log_range, *stretches], axis=-1)
+        return Terms(same * sill * np.exp(meet(p.log_nugget_ratio)), sill, smoothness, log_range)
 
 
 @dataclass(frozen=True)
@@ -101,46 +116,40 @@ class Covariance:
     theta: np.ndarray
 
     @cached_property
-    def parameters(self) -> Parameters:
-        return self.family.unpack(self.theta)
-
-    @property
     def stretch(self) -> tuple[float, ...]:
         """The range of each kind of axis relative to the first."""
-        return (1.0, *np.exp(self.parameters.log_stretch).tolist())
+        return (1.0, *np.exp(self.family.unpack(self.theta).log_stretch).tolist())
+
+    @property
+    def terms(self) -> Terms:
+        return Terms(*(term[0] for term in self._terms_then_slopes))
 
     @cached_property
-    def _terms_and_slopes(self) -> tuple[np.ndarray, np.ndarray]:
+    def _terms_then_slopes(self) -> Terms:
         step, count = 1e-7, len(self.theta)
-        terms = self.family.terms(self.theta + step * np.eye(count + 1, count, -1))
-        return terms[0], (terms[1:] - terms[0]) / step
-
-    @property
-    def terms(self) -> np.ndarray:
-        """See :meth:`Family.terms`."""
-        return self._terms_and_slopes[0]
+        moved = np.array(self.family.terms(self.theta + step * np.eye(count + 1, count, -1)))
+        moved[:, 1:] = (moved[:, 1:] - moved[:, :1]) / step
+        return Terms(*moved)
 
     def is_positive_definite(self) -> bool:
-        """Whether the matrix of spectral densities is positive definite at all frequencies tried."""
-        _, sill, smoothness, log_range = np.moveaxis(self.terms[..., :4], -1, 0)
+        """Whether the matrix of spectral densities is so, over a wide band of frequencies."""
+        _, sill, smoothness, log_range = self.terms
         power = smoothness + len(self.family.axes) / 2
         log_frequency = np.linspace(-log_range.max() - 8, -log_range.min() + 8, 100)[:, None, None]
-        log_density = (
-            _log_gamma(power) - _log_gamma(smoothness) - 2 * smoothness * log_range
-            - power * np.logaddexp(-2 * log_range, 2 * log_frequency)
-        )
+        log_density = _log_gamma(power) - _log_gamma(smoothness) - 2 * smoothness * log_range
+        log_density = log_density - power * np.logaddexp(-2 * log_range, 2 * log_frequency)
         own = (np.diagonal(log_density, axis1=1, axis2=2) + np.log(np.diag(sill))) / 2
         coherence = sill * np.exp(log_density - own[:, :, None] - own[:, None, :])
         return bool(np.linalg.eigvalsh(coherence).min() > 0)
 
     def total(self, outcomes: np.ndarray, slopes: bool = False) -> np.ndarray:
         """A sample's own variance by its outcome, followed by the derivatives if asked for."""
-        terms, term_slopes = self._terms_and_slopes
-        stacked = np.concatenate([terms[None], term_slopes[: slopes * len(term_slopes)]])
-        return np.diagonal(stacked[..., 0] + stacked[..., 1], axis1=1, axis2=2).take(outcomes, axis=1)
+        terms = self._terms_then_slopes
+        own = np.diagonal(terms.nugget + terms.sill, axis1=1, axis2=2)
+        return own[: None if slopes else 1].take(outcomes, axis=1)
 
     def between(self, offsets: np.ndarray, first=0, second=0, slopes: bool = False) -> np.ndarray:
-        """The covariance of different samples, followed by its derivatives if asked for.
+        """The covariance of different samples, followed by the derivatives if asked for.
 
         ``offsets`` has a row per axis; ``first`` and ``second`` are the samples' outcomes.
         """
@@ -148,24 +157,28 @@ class Covariance:
         if count == 1:
             result = self._between(flat, 0, 0, slopes)
         else:
-            kinds = (np.maximum(first, second) * count + np.minimum(first, second)).ravel().astype(np.int16)
-            order = np.argsort(kinds, kind="stable")
-            runs = np.split(flat.take(order, axis=1), np.cumsum(np.bincount(kinds))[:-1], axis=1)
-            pieces = [self._between(run, *divmod(kind, count), slopes) for kind, run in enumerate(runs) if run.size]
-            back = np.empty_like(order)
-            back[order] = np.arange(len(order))
-            result = np.hstack(pieces).take(back, axis=1)
+            kinds = (np.maximum(first, second) * count + np.minimum(first, second)).ravel()
+            result = np.empty((1 + slopes * len(self.theta), len(kinds)))
+            for kind in np.flatnonzero(np.bincount(kinds)):
+                pairs = np.flatnonzero(kinds == kind)
+                values = self._between(flat.take(pairs, axis=1), *divmod(kind, count), slopes)
+                for row, filling in zip(result, values):
+                    row[pairs] = filling
         return result.reshape(len(result), *offsets.shape[1:])
 
     def _between(self, offsets: np.ndarray, a: int, b: int, slopes: bool) -> np.ndarray:
-        terms, term_slopes = self._terms_and_slopes
-        _, sill, smoothness, log_range = terms[a, b, :4].tolist()
+        _, sills, smoothness, log_range = (term[:, a, b] for term in self._terms_then_slopes)
         first, *others = Metric(self.family.axes, self.stretch).squares(offsets)
-        square = sum(others, first)
+        sill, square = sills[0], sum(others, first)
         if not slopes:
-            return sill * correlation(np.sqrt(square) / math.exp(log_range), smoothness)[None]
+            return sill * correlation(np.sqrt(square) / math.exp(log_range[0]), smoothness[0])[None]
+
         square += 1e-300
-        value, by_log_t, by_smoothness = correlation_with_slopes(np.log(square) / 2 - log_range, smoothness)
+        log_t = np.log(square) / 2 - log_range[0]
+        value, by_log_t, by_smoothness = correlation_with_slopes(log_t, smoothness[0])
         parts = np.stack([value, by_smoothness, by_log_t, *(by_log_t * share / square for share in others)])
-        factors = [1.0, sill] + [-sill] * (1 + len(others))
-        return np.vstack([sill * np.eye(1, len(factors)), term_slopes[:, a, b, 1:] * factors]) @ parts
+        # The chain rule, from these parts to the parameters.
+        mixing = np.zeros((len(sills), len(parts)))
+        mixing[:, 0], mixing[1:, 1], mixing[1:, 2] = sills, sill * smoothness[1:], -sill * log_range[1:]
+        mixing[1:][self.family.is_stretch, 3:] = -sill * np.eye(len(others))
+        return mixing @ parts

@@ -65,7 +65,7 @@ def fit_multivariate(
             **{term: sds[k] ** 2 * matern[term] for term in ("variance", "nugget")},
             "n_samples": float(moments[name].n),
         }
-    sill = model.covariance.terms[..., 1]
+    sill = model.covariance.terms.sill
     return JointFit(terms, sill / np.sqrt(np.outer(np.diag(sill), np.diag(sill))), fit.iterations, fit.converged)
 
 

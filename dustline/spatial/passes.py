@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.spatial.kernels.arrays import coordinates, group_of, matrix, vector
+from dustline.spatial.kernels.arrays import coordinates, group_of, matrix
 from dustline.spatial.kernels.conditionals import model_columns, vecchia_sums
 from dustline.spatial.kernels.covariance import Covariance
 from dustline.spatial.kernels.sums import Sums

@@ -3,7 +3,7 @@ import math
 import pytest
 
 from dustline.operators import filters, relational
-from dustline.operators.skew import split_hot_keys
+from dustline.operators.skew import HotKeys
 from dustline.runtime.session import local_table
 from tests.builders import bag
 
@@ -49,7 +49,7 @@ def test_filters(table):
 
 def test_hot_keys_are_split_off_whole(spark):
     rows = spark.range(150_000).selectExpr("if(id % 3 = 0, null, id) AS key")
-    ordinary, hot = split_hot_keys(rows, ["key"])
+    ordinary, hot = HotKeys.find(rows, ["key"]).split(rows)
     assert bag(hot.groupBy("key").count()) == {(None, 50_000): 1}
     assert ordinary.count() == 100_000
-    assert split_hot_keys(ordinary, ["key"])[1] is None
+    assert HotKeys.find(ordinary, ["key"]).hashes is None
