@@ -130,9 +130,13 @@ def _exact_moisture_run(samples: DataFrame) -> ModelRun:
 def joint_nitrogen(samples: DataFrame) -> ModelRun:
     """Nitrate and ammonium in one process, with the correlation of their spatial effects."""
     points = nitrogen_frame(samples).withColumnRenamed("sample_id", "id")
-    fit = multivariate.fit_multivariate(points, NITROGEN_OUTCOMES, NITROGEN_COVARIATES, PLANE_RANGE)
-    shared = {"cross_correlation": float(fit.cross_correlation[0, 1])}
-    summary = model_summary(samples.sparkSession, {name: terms | shared for name, terms in fit.terms.items()})
+    fit = multivariate.fit_multivariate(points, NITROGEN_OUTCOMES)
+    shared = {"cross_correlation": fit.cross_correlation.item(0, 1)}
+    terms = {
+        name: fit.terms(k, NITROGEN_COVARIATES, PLANE_RANGE) | shared
+        for k, name in enumerate(NITROGEN_OUTCOMES)
+    }
+    summary = model_summary(samples.sparkSession, terms)
     return ModelRun(points, summary, fit.iterations, fit.converged)
 
 

@@ -131,6 +131,19 @@ class Covariance:
         moved[:, 1:] = (moved[:, 1:] - moved[:, :1]) / step
         return Terms(*moved)
 
+    def with_cross_correlation(self, wanted: np.ndarray) -> "Covariance":
+        """The same outcomes, with their spatial effects as near to ``wanted`` as is valid."""
+        parameters, same = self.family.unpack(self.theta), np.eye(len(wanted))
+
+        def having(partial: np.ndarray | float) -> Covariance:
+            return Covariance(self.family, self.family.pack(parameters._replace(partial_correlation=partial)))
+
+        attainable = having(_LARGEST_CORRELATION).terms.sill
+        share = wanted * np.sqrt(np.outer(np.diag(attainable), np.diag(attainable))) / attainable - same
+        root = np.linalg.cholesky(same + share / max(-np.linalg.eigvalsh(share)[0] / _LARGEST_CORRELATION, 1))
+        unexplained = np.sqrt(1 - np.cumsum(root**2, axis=1) + root**2, where=root != 0, out=np.ones_like(root))
+        return having((root / unexplained)[np.tril_indices(len(root), -1)])
+
     def is_positive_definite(self) -> bool:
         """Whether the matrix of spectral densities is so, over a wide band of frequencies."""
         _, sill, smoothness, log_range = self.terms

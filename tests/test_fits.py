@@ -179,6 +179,19 @@ def test_outcomes_at_different_places_can_oppose_each_other(spark):
     table = points(
         spark, loc, outcome=np.where(first, "a", "b"), x=random.normal(size=(600, 1)), y=np.where(first, effect, 50 - 9 * effect)
     )
-    joint = multivariate.fit_multivariate(table, ["a", "b"], ["noise"], ["range"])
+    joint = multivariate.fit_multivariate(table, ["a", "b"])
     assert joint.converged and joint.cross_correlation[0, 1] < -0.9
-    assert joint.terms["b"]["variance"] / joint.terms["a"]["variance"] == pytest.approx(81, rel=0.3)
+    a, b = (joint.terms(k, ["noise"], ["range"])["variance"] for k in range(2))
+    assert b / a == pytest.approx(81, rel=0.3)
+
+
+def test_related_noise_does_not_distort_the_outcomes_own_terms(spark, rows):
+    crowded = rows.dropna().copy()
+    crowded.loc[crowded.index[::2], ["x_m", "y_m"]] = 0.0
+    crowded["ammonium"] += crowded.nitrate
+    summary = soil_models.joint_nitrogen(spark.createDataFrame(crowded)).summary
+    for outcome in soil_models.NITROGEN_OUTCOMES:
+        terms = dict(summary.where(F.col("outcome") == outcome).select("term", "estimate").collect())
+        samples = soil.moisture(crowded, outcome, soil_models.NITROGEN_COVARIATES)
+        assert_maximum(samples, process_of(terms), terms, soil_models.NITROGEN_COVARIATES)
+        assert 0.8 < terms["cross_correlation"] < 1
