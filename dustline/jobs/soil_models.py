@@ -37,6 +37,7 @@ CENSORED_SHARE = 0.1
 STUDY = "soil_study"
 
 _SUMMARY = "field_id long, outcome string, term string, estimate double"
+_FACTS = "model string, n_rows long, n_covariates int, n_coordinates int, iterations int, converged boolean"
 
 
 @dataclass(frozen=True)
@@ -89,9 +90,8 @@ def _imputed_moisture(points: DataFrame, flags: list[Column | str]) -> ModelRun:
     fits = fit_groups(points, impute=True)
     model = fits.only.require_model()
     estimates = {"coefficients": model.coefficients(), **model.matern_terms(PLANE_RANGE)}
-    completed = fits.completed.select(
-        F.col("id").alias("sample_id"), *flags, "y", *(F.lit(value).alias(name) for name, value in estimates.items())
-    )
+    constants = (F.lit(value).alias(name) for name, value in estimates.items())
+    completed = fits.completed.select(F.col("id").alias("sample_id"), *flags, "y", *constants)
     return _moisture_run(points, fits.only, completed)
 
 
@@ -109,6 +109,42 @@ def moisture_with_censored(samples: DataFrame) -> ModelRun:
     return _imputed_moisture(points, ["censored", "lod"])
 
 
+def imputation_accuracy(samples: DataFrame) -> DataFrame:
+    """How close the two imputing models come to the outcomes that were hidden from them.
+
+    Each is set beside the usual shortcut: the observed mean for a missing outcome, and the limit for
+    a censored one.
+    """
+    runs = run_together(
+        samples.sparkSession,
+        {
+            "missing": lambda: moisture_with_missing(samples).completed,
+            "censored": lambda: moisture_with_censored(samples).completed,
+        },
+    )
+    observed_mean = runs["missing"].where(~F.col("imputed")).agg(F.avg("y")).first()[0]
+    hidden = {
+        "missing": runs["missing"].where("imputed").withColumn("substitution", F.lit(observed_mean)),
+        "censored": runs["censored"].where("censored").withColumn("substitution", F.col("lod")),
+    }
+    guesses = (
+        stack_tables(*(rows.withColumn("hidden_as", F.lit(kind)) for kind, rows in hidden.items()))
+        .withColumnRenamed("y", "model")
+        .unpivot(["sample_id", "hidden_as"], ["model", "substitution"], "method", "guess")
+    )
+    truth = moisture_points(samples).select(F.col("id").alias("sample_id"), "y")
+    error = F.col("guess") - F.col("y")
+    return (
+        guesses.join(truth, "sample_id")
+        .groupBy("hidden_as", "method")
+        .agg(
+            F.count("*").alias("n_hidden"),
+            F.avg(error).alias("bias"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+        )
+    )
+
+
 def exact_moisture_by_field(samples: DataFrame) -> DataFrame:
     """The dense moisture model of every field, one row each."""
     points = moisture_points(samples).withColumnRenamed("field_id", "group")
@@ -124,7 +160,8 @@ def _exact_moisture_run(samples: DataFrame) -> ModelRun:
         .withColumn("outcome", F.lit("moisture"))
         .drop("coefficients")
     )
-    return ModelRun(moisture_points(samples), fitted.unpivot(["field_id", "outcome"], None, "term", "estimate"))
+    summary = fitted.unpivot(["field_id", "outcome"], None, "term", "estimate")
+    return ModelRun(moisture_points(samples), summary)
 
 
 def joint_nitrogen(samples: DataFrame) -> ModelRun:
@@ -177,8 +214,7 @@ def run_soil_study(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     def study() -> None:
         runs = run_together(spark, {name: lambda name=name: run_model(name) for name in _MODELS})
         summaries, facts = zip(*runs.values())
-        schema = "model string, n_rows long, n_covariates int, n_coordinates int, iterations int, converged boolean"
-        save_table(local_table(spark, facts, schema).coalesce(1), folder, "fits")
+        save_table(local_table(spark, facts, _FACTS).coalesce(1), folder, "fits")
         save_table(stack_tables(*summaries).hint("rebalance"), folder, "summary")
 
     inputs = [table_path(input_dir, name) for name in (MOISTURE_TABLE, ACIDITY_TABLE)]

@@ -67,10 +67,11 @@ def _curve_settings(counts: DataFrame, limits: DataFrame, by: Sequence[str], poi
     # Measuring from a quartile keeps the sums of the variance from cancelling.
     offset, weight, n = F.col("value") - F.col("q25"), F.col("count"), F.col("n_values")
     squares = F.sum(weight * offset * offset) - F.sum(weight * offset) ** 2 / n
+    sd = F.sqrt(F.try_divide(squares, n - 1))
     varying = (
         join_null_safe(counts, quartiles, by)
         .groupBy(*by, "n_values", (F.col("q75") - F.col("q25")).alias("iqr"))
-        .agg(F.sqrt(F.try_divide(squares, n - 1)).alias("sd"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .agg(sd.alias("sd"), F.min("value").alias("low"), F.max("value").alias("high"))
         .where(F.col("low") < F.col("high"))
     )
     robust_sd = F.least("sd", F.when(F.col("iqr") > 0, F.col("iqr") / 1.34))

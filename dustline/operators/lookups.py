@@ -15,6 +15,7 @@ from dustline.functions.text import MISSING_TEXT
 from dustline.operators.filters import allow_params, require_key
 from dustline.operators.relational import first_per_key
 from dustline.runtime.scratch import broadcast_if_small
+from dustline.runtime.session import run_together
 from dustline.schema import CSN, ELEMENT_NAMES, FEED_CODE_COLUMN
 
 OWN_CODE = "site"
@@ -28,16 +29,17 @@ class Lookups:
     sites: DataFrame
     params: DataFrame
 
-    def materialized(self) -> "Lookups":
-        """The lookups computed and measured once, for jobs that match many loads against them."""
-        return Lookups(broadcast_if_small(self.sites), broadcast_if_small(self.params))
 
+def lookup_tables(sites: DataFrame, params: DataFrame, names: Sequence[str] = ELEMENT_NAMES) -> Lookups:
+    """The lookups of the site and parameter dimensions, limited to the parameters in ``names``.
 
-def lookup_tables(
-    sites: DataFrame, params: DataFrame, names: Sequence[str] = ELEMENT_NAMES
-) -> Lookups:
-    """The lookups of the site and parameter dimensions, limited to the parameters in ``names``."""
-    return Lookups(site_coordinates(sites), param_lookups(params, names))
+    Each is computed once and measured, and marked for broadcast only if it is small.
+    """
+    builders = {
+        "sites": lambda: broadcast_if_small(site_coordinates(sites)),
+        "params": lambda: broadcast_if_small(param_lookups(params, names)),
+    }
+    return Lookups(**run_together(sites.sparkSession, builders))
 
 
 def _site_keys(sites: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from dustline.operators.lookups import attach_params, site_coordinates
 from dustline.operators.sampling import preview
 from dustline.plans.cleaning import clean_sites, param_lookups
 from dustline.plans.releases import store_archive, store_clean_table
-from dustline.runtime.scratch import scratch_folder
+from dustline.runtime.scratch import broadcast_if_small, scratch_folder
 from dustline.runtime.session import run_together
 from dustline.schema import CHLORINE_CODE, MEASUREMENT_KEY, MEASUREMENTS, PARTITION_KEY, STUDY_YEAR
 from dustline.sources.outputs import save_table
@@ -90,17 +90,19 @@ def chlorine_year_check(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def site_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each site of the raw feeds matches the site sheets, and how many rows depend on it."""
-    sites = site_coordinates(clean_sites(spark, data_dir))
+    sites = broadcast_if_small(site_coordinates(clean_sites(spark, data_dir)))
     return audit.site_match_audit(read_feeds(spark, data_dir), sites)
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows each cleaning rule removes, per network and year."""
-    return audit.cleaning_funnel(read_feeds(spark, data_dir), param_lookups(spark, data_dir))
+    params = broadcast_if_small(param_lookups(spark, data_dir))
+    return audit.cleaning_funnel(read_feeds(spark, data_dir), params)
 
 
 def release_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The site-days that each parameter and year gains or loses from the archive to a new build."""
+    params = broadcast_if_small(param_lookups(spark, data_dir))
     # Cleaning never drops a site-day of a listed parameter, so the feeds can stand for the build.
-    new = attach_params(normalize_feed(read_feeds(spark, data_dir)), param_lookups(spark, data_dir))
+    new = attach_params(normalize_feed(read_feeds(spark, data_dir)), params)
     return audit.release_coverage(read_archive(spark, data_dir), new)

@@ -24,7 +24,11 @@ log = logging.getLogger(__name__)
 # Working models, for the queries that take their covariance as given.
 MOISTURE_MODEL = Matern(variance=6.0, ranges=(20.0,), smoothness=1.5, nugget=1.0, mean=25.0)
 ACIDITY_MODEL = Matern(
-    variance=0.1, ranges=soil_models.TERRAIN_SCALES, smoothness=0.5, nugget=0.01, axes=soil_models.TERRAIN_AXES
+    variance=0.1,
+    ranges=soil_models.TERRAIN_SCALES,
+    smoothness=0.5,
+    nugget=0.01,
+    axes=soil_models.TERRAIN_AXES,
 )
 
 CANDIDATE_RANGES = (10.0, 20.0, 40.0)
@@ -146,6 +150,11 @@ def fit_impute_censored(spark: SparkSession, data_dir: str) -> DataFrame:
     return soil_models.moisture_with_censored(_samples(spark, data_dir)).completed
 
 
+def imputation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bias and error of both imputing models on the hidden outcomes, beside plain substitution."""
+    return soil_models.imputation_accuracy(_samples(spark, data_dir))
+
+
 def fit_exact_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact, dense regression of moisture in every field."""
     return soil_models.exact_moisture_by_field(_samples(spark, data_dir))

@@ -48,6 +48,11 @@ def prop_below_mdl(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.prop_below_mdl(dated, ["param_name", "network", "fact_year"])
 
 
+def median_mdl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median detection limit of each parameter that has one."""
+    return profile.median_mdl(_readings(spark, data_dir))
+
+
 def value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each parameter's mean, standard deviation and median detection limit."""
     return profile.value_stats(_readings(spark, data_dir))

@@ -77,9 +77,9 @@ def _add_sources(archive: zipfile.ZipFile, folder, prefix: str) -> None:
             archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A few result rows as a DataFrame. Passing them as Arrow needs no Python task to read them."""
-    fields = StructType.fromDDL(schema)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     named = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(fields)), fields)
 

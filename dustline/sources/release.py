@@ -12,7 +12,7 @@ from dustline.functions.text import NULL_PARTITION
 from dustline.operators.filters import NoRowsError, null_non_finite, require_rows
 from dustline.operators.relational import select_present
 from dustline.runtime import files
-from dustline.runtime.session import session_settings
+from dustline.runtime.session import local_table, session_settings
 from dustline.schema import MEASUREMENTS, PARTITION_KEY
 
 # What an audit of one parameter and year needs.
@@ -81,7 +81,7 @@ def read_partition(
     """One parameter-year, in those ``columns`` that the release has. No other folder is opened."""
     folder = _code_folders(spark, path).get(code)
     if folder is None or not files.child_names(spark, f"{folder}/fact_year={year}"):
-        return select_present(spark.createDataFrame([], MEASUREMENTS), columns)
+        return select_present(local_table(spark, [], MEASUREMENTS), columns)
     stored = spark.read.parquet(f"{folder}/fact_year={year}")
     return select_present(
         stored.withColumns({"aqs_param_code": F.lit(code), "fact_year": F.lit(year)}), columns

@@ -55,14 +55,21 @@ def vecchia_sums(
     return Sums(len(rows), logdet, products[0], logdet_slopes, gram_slopes, information)
 
 
-def dense_sums(covariance: Covariance, coords: np.ndarray, columns: np.ndarray, slopes: bool) -> Sums:
-    """The exact sums of samples few enough for their whole covariance matrix to be held."""
+def dense_sums(
+    covariance: Covariance,
+    coords: np.ndarray,
+    columns: np.ndarray,
+    slopes: bool,
+    repeats: np.ndarray | int = 1,
+) -> Sums:
+    """The exact sums of few enough rows to hold their matrix, each the mean of ``repeats`` samples."""
     size = len(columns)
     row, column = np.tril_indices(size, -1)
     pairs = covariance.between(coords.take(row, axis=1) - coords.take(column, axis=1), slopes=slopes)
-    layout = np.full((size, size), len(row))
+    layout = np.diag(len(row) + np.arange(size))
     layout[row, column] = layout[column, row] = np.arange(len(row))
-    matrices = np.hstack([pairs, covariance.total([0], slopes)]).take(layout, axis=1)
+    diagonal = covariance.total(np.zeros(size, dtype=int), slopes, repeats)
+    matrices = np.hstack([pairs, diagonal]).take(layout, axis=1)
     logdet = 2 * np.log(np.diag(np.linalg.cholesky(matrices[0]))).sum()
     if not slopes:
         return Sums.without_slopes(size, logdet, columns.T @ np.linalg.solve(matrices[0], columns))

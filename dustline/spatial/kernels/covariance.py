@@ -141,8 +141,8 @@ class Covariance:
         attainable = having(_LARGEST_CORRELATION).terms.sill
         share = wanted * np.sqrt(np.outer(np.diag(attainable), np.diag(attainable))) / attainable - same
         root = np.linalg.cholesky(same + share / max(-np.linalg.eigvalsh(share)[0] / _LARGEST_CORRELATION, 1))
-        unexplained = np.sqrt(1 - np.cumsum(root**2, axis=1) + root**2, where=root != 0, out=np.ones_like(root))
-        return having((root / unexplained)[np.tril_indices(len(root), -1)])
+        unexplained, below = 1 - np.cumsum(root**2, axis=1) + root**2, np.tril_indices(len(root), -1)
+        return having(root[below] / np.sqrt(unexplained[below]))
 
     def is_positive_definite(self) -> bool:
         """Whether the matrix of spectral densities is so, over a wide band of frequencies."""
@@ -155,11 +155,10 @@ class Covariance:
         coherence = sill * np.exp(log_density - own[:, :, None] - own[:, None, :])
         return bool(np.linalg.eigvalsh(coherence).min() > 0)
 
-    def total(self, outcomes: np.ndarray, slopes: bool = False) -> np.ndarray:
-        """A sample's own variance by its outcome, followed by the derivatives if asked for."""
-        terms = self._terms_then_slopes
-        own = np.diagonal(terms.nugget + terms.sill, axis1=1, axis2=2)
-        return own[: None if slopes else 1].take(outcomes, axis=1)
+    def total(self, outcomes: np.ndarray, slopes: bool = False, repeats: np.ndarray | int = 1) -> np.ndarray:
+        """The variance of a mean of ``repeats`` samples at one place, and its derivatives if asked for."""
+        nugget, sill = (term[: None if slopes else 1] for term in self._terms_then_slopes[:2])
+        return sill[:, outcomes, outcomes] + nugget[:, outcomes, outcomes] / repeats
 
     def between(self, offsets: np.ndarray, first=0, second=0, slopes: bool = False) -> np.ndarray:
         """The covariance of different samples, followed by the derivatives if asked for.

@@ -25,7 +25,8 @@ def solve_lasso(gram: np.ndarray, target: np.ndarray, penalties: np.ndarray) ->
             pull = target[j] - gram[j] @ b + gram[j, j] * b[j]
             b[j] = (max(pull - penalties[j], 0.0) + min(pull + penalties[j], 0.0)) / gram[j, j]
         active, exact = np.flatnonzero(b), np.zeros(len(b))
-        exact[active] = np.linalg.lstsq(gram[np.ix_(active, active)], (target - penalties * np.sign(b))[active])[0]
+        net_target = target - penalties * np.sign(b)
+        exact[active] = np.linalg.lstsq(gram[np.ix_(active, active)], net_target[active])[0]
         for candidate in (exact, b):
             if is_optimal(candidate):
                 return candidate

@@ -30,7 +30,8 @@ def correlation_with_slopes(log_t: np.ndarray, smoothness: float) -> tuple[np.nd
     s = (np.clip(log_t, _LOG_START, _LOG_GRID[-2]) - _LOG_START) * (1 / _LOG_STEP)
     cell = s.astype(np.intp)
     s -= cell
-    value, rise, curve, slope, by_smoothness, its_rise = (row.take(cell, mode="clip") for row in _table(smoothness))
+    entries = (row.take(cell, mode="clip") for row in _table(smoothness))
+    value, rise, curve, slope, by_smoothness, its_rise = entries
     # Horner's rule for the cubic and its derivative, in place.
     slope *= s
     curve += slope

@@ -64,12 +64,13 @@ class Sums(NamedTuple):
         scale = squares / n
         square_slopes = self._residual_squares(self.gram_slopes, coefficients)
         fit_slopes = np.einsum("ab,jab->j", np.linalg.inv(scale), square_slopes)
+        lost_to_scale = np.outer(self.logdet_slopes, self.logdet_slopes) / (2 * n)
         return Profile(
             loglik=self.loglik(coefficients, scale),
             coefficients=coefficients,
             scale=scale,
             gradient=-(outcomes * self.logdet_slopes + fit_slopes) / 2,
-            information=outcomes * (self.information - np.outer(self.logdet_slopes, self.logdet_slopes) / (2 * n)),
+            information=outcomes * (self.information - lost_to_scale),
             log_scale_slopes=-self.logdet_slopes / n,
         )
 

@@ -17,10 +17,13 @@ from dustline.spatial.kernels.covariance import Covariance, Family
 from dustline.spatial.kernels.geometry import Metric
 from dustline.spatial.kernels.lasso import solve_lasso
 from dustline.spatial.kernels.sums import Sums, pseudo_inverse, uncentre
-from dustline.spatial.neighbors import NEIGHBORS, Search, find_neighbors
-from dustline.spatial.passes import EARLIER, Trial, evaluate
+from dustline.spatial.neighbors import find_neighbors
+from dustline.spatial.passes import Trial, evaluate
+from dustline.spatial.search import EARLIER, NEIGHBORS, Search
 from dustline.spatial.tiles import Space, own_rows
 
+_CONDITIONALS = "group long, id long, y double, cond_mean double, cond_variance double"
+
 
 @dataclass(frozen=True)
 class Matern:
@@ -65,7 +68,7 @@ def vecchia_loglik(
     The log densities sum to the model's log-likelihood.
     """
     tiles = find_neighbors(_outcomes(points), [Search(EARLIER, m)], model.space, tile_size=tile_size)
-    conditionals = tiles.map(partial(_conditionals, model, EARLIER, None), _CONDITIONALS)
+    conditionals = tiles.map(partial(_conditionals, model, Search(EARLIER, m)), _CONDITIONALS)
     error, variance = F.col("y") - F.col("cond_mean"), F.col("cond_variance")
     density = -0.5 * (F.log(2 * math.pi * variance) + error * error / variance)
     return conditionals.withColumn("log_density", density).drop("y")
@@ -78,7 +81,7 @@ def predict_missing(
     flagged = _outcomes(points).withColumns({"missing": F.col("y").isNull(), "seen": F.col("y").isNotNull()})
     search = Search("observed", m, earlier_only=False, seekers="missing", candidates="seen")
     tiles = find_neighbors(flagged, [search], model.space, tile_size=tile_size)
-    return tiles.map(partial(_conditionals, model, search.name, "missing"), _CONDITIONALS).drop("y")
+    return tiles.map(partial(_conditionals, model, search), _CONDITIONALS).drop("y")
 
 
 def compare_likelihoods(
@@ -126,28 +129,24 @@ def fit_penalized(
     design = _whiten(points, model, m, tile_size)
     if design is None:
         return {}
-    moments = design.gram / design.n
-    solutions = (solve_lasso(moments[:-1, :-1], moments[:-1, -1], penalty * design.sd[:-1]) for penalty in penalties)
-    return {
-        penalty: uncentre(solution[:, None], design.centre).ravel() for penalty, solution in zip(penalties, solutions)
-    }
-
-
-_CONDITIONALS = "group long, id long, y double, cond_mean double, cond_variance double"
+    moments, path = design.gram / design.n, {}
+    for penalty in penalties:
+        solution = solve_lasso(moments[:-1, :-1], moments[:-1, -1], penalty * design.sd[:-1])
+        path[penalty] = uncentre(solution[:, None], design.centre).ravel()
+    return path
 
 
 def _outcomes(points: DataFrame) -> DataFrame:
     return points.select(*(name for name in ("group", "id", "loc", "y") if name in points.columns))
 
 
-def _conditionals(model: Matern, column: str, only: str | None, part: pa.Table) -> pa.Table:
-    rows = own_rows(part)
-    if only:
-        rows = rows[vector(part, only)[rows]]
-    neighbors = matrix(part, column)[rows]
+def _conditionals(model: Matern, search: Search, part: pa.Table) -> pa.Table:
+    rows = np.intersect1d(own_rows(part), search.seeker_rows(part), assume_unique=True)
+    neighbors = matrix(part, search.name)[rows]
     weights, variance = kriging(model.covariance, part, rows, neighbors)
     residuals = np.append(vector(part, "y") - model.mean, 0.0)[neighbors]
-    moments = {"cond_mean": model.mean + (weights * residuals).sum(axis=1), "cond_variance": model.variance * variance}
+    mean = model.mean + (weights * residuals).sum(axis=1)
+    moments = {"cond_mean": mean, "cond_variance": model.variance * variance}
     return with_columns(part.select(["group", "id", "y"]).take(rows), moments)
 
 

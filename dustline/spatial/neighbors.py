@@ -1,86 +1,27 @@
 """Exact nearest neighbours of every point, without comparing all pairs.
 
 1. Each tile searches its own points. A point whose search ball lies inside the tile's stretch of
-   the Z-order curve is done, and in tiles of any size nearly all are.
-2. The others ask just the tiles whose bounding boxes their ball touches. Tiles that are asked a
-   lot are served by several tasks.
+   the Z-order curve is done, and in large tiles nearly all are.
+2. The others ask the tiles that their ball touches; see :mod:`dustline.spatial.exchange`.
 3. The points that come back join the asking tile as copies, and its open points search again.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructField, StructType
 
 from dustline.operators.relational import select_present, stack_tables
-from dustline.runtime.scratch import materialize
-from dustline.spatial.kernels.arrays import (
-    coordinates,
-    group_of,
-    lists,
-    matrix,
-    split_groups,
-    vector,
-    with_columns,
-)
-from dustline.spatial.kernels.geometry import Metric, Points, nearest, z_order
-from dustline.spatial.tiles import (
-    LARGEST_TILE,
-    PLANE,
-    Space,
-    Tiles,
-    conform_table,
-    cut_into_tiles,
-    own_rows,
-    tile_of,
-)
+from dustline.spatial.exchange import fetch_copies
+from dustline.spatial.kernels.arrays import group_of, lists, matrix, vector, with_columns
+from dustline.spatial.kernels.geometry import z_order
+from dustline.spatial.search import NEIGHBORS, Search, points_of
+from dustline.spatial.tiles import PLANE, Space, Tiles, cut_into_tiles, own_rows
 
-NEIGHBORS = 10
-
-_BOXES = "search int, group long, tile int, size long, first_id long, low array<double>, high array<double>"
-_REQUESTS = "search int, group long, tile int, asked_by int, id long, loc array<double>, reach double"
-
-
-@dataclass(frozen=True)
-class Search:
-    """One kind of neighbours, to be stored in the column ``name``.
-
-    ``seekers`` and ``candidates`` name boolean columns that pick who looks and who may be found;
-    by default all do. With ``thoroughness`` below 1 a search ends early, and its distances may
-    exceed the true ones by a factor of up to ``1 / thoroughness``.
-    """
-
-    name: str = "earlier"
-    m: int = NEIGHBORS
-    earlier_only: bool = True
-    seekers: str | None = None
-    candidates: str | None = None
-    thoroughness: float = 1.0
-
-    @property
-    def reach(self) -> str:
-        return f"{self.name}_reach"
-
-    def run(
-        self, metric: Metric, seekers: Points, part: pa.Table, reach: np.ndarray | float = np.inf
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows of ``part`` nearest to each seeker, and their distances."""
-        eligible = _flagged(part, self.candidates)
-        rows, distances = nearest(
-            metric, seekers, points_of(part).take(eligible), self.m, self.earlier_only, reach, self.thoroughness
-        )
-        return np.append(eligible, -1).astype(np.int32)[rows], distances
-
-
-def points_of(part: pa.Table) -> Points:
-    return Points(vector(part, "id"), coordinates(part))
+_EDGES = "id long, neighbor_rank int, neighbor_id long, distance double"
 
 
 def find_neighbors(
@@ -98,20 +39,14 @@ def find_neighbors(
     cut = cut_into_tiles(points, space, size, tile_size)
     found = [StructField(search.name, ArrayType(IntegerType())) for search in searches]
     final = StructType([*cut.frame.schema, StructField("slot", IntegerType()), *found])
-    interim = StructType(list(final))
-    for search in searches:
-        interim.add(search.reach, "double")
-
-    local = Tiles(cut.map(partial(_search_own_tile, searches, space), interim), cut.count)
     if cut.count == 1:
-        return Tiles(local.frame.select(final.names), 1)
-    local = local.materialized()
-    requests = _address_requests(local, searches, space)
-    copies = _answer_requests(
-        requests, Tiles(local.frame.select(cut.frame.columns), cut.count), searches, space, tile_size
-    )
+        return cut.rewritten(partial(_search_own_tile, searches, space), final)
+
+    interim = StructType([*final, *(StructField(search.reach, DoubleType()) for search in searches)])
+    local = cut.rewritten(partial(_search_own_tile, searches, space), interim).materialized()
+    copies = fetch_copies(local, cut.frame.columns, searches, space, tile_size)
     gathered = Tiles.gather(stack_tables(local.frame, copies), cut.count)
-    return Tiles(gathered.map(partial(_search_with_copies, searches, space), final), cut.count)
+    return gathered.rewritten(partial(_search_with_copies, searches, space), final)
 
 
 def ordered_neighbors(
@@ -125,175 +60,46 @@ def ordered_neighbors(
 
     Ties go to the lower id. The result is exact unless ``thoroughness`` is lowered.
     """
-    search = Search(m=m, thoroughness=thoroughness)
-    tiles = find_neighbors(select_present(points, ["group", "id", "loc"]), [search], space, tile_size=tile_size)
-    return tiles.map(partial(_list_edges, search, space), "id long, neighbor_rank int, neighbor_id long, distance double")
-
-
-def _flagged(part: pa.Table, column: str | None) -> np.ndarray:
-    return np.arange(len(part)) if column is None else np.flatnonzero(vector(part, column))
-
-
-def _open_rows(part: pa.Table, search: Search) -> np.ndarray:
-    return np.flatnonzero(~np.isnan(vector(part, search.reach)))
+    search, places = Search(m=m, thoroughness=thoroughness), select_present(points, ["group", "id", "loc"])
+    tiles = find_neighbors(places, [search], space, tile_size=tile_size)
+    return tiles.map(partial(_list_edges, search, space), _EDGES)
 
 
 def _search_own_tile(searches: Sequence[Search], space: Space, part: pa.Table) -> pa.Table:
-    """Add each search's result so far, and the ``reach`` of those points that must ask elsewhere."""
+    """Add each search's result so far, and the reach of those points that must ask elsewhere."""
     metric, points = space.of(group_of(part)), points_of(part)
     scaled = metric.rescale(points.coords)
     keys = z_order(scaled)
     first, last = keys[keys.argmin()], keys[keys.argmax()]
     added = {"slot": np.arange(len(part))}
     for search in searches:
-        seekers = _flagged(part, search.seekers)
+        seekers = search.seeker_rows(part)
         slots = np.full((len(part), search.m), -1, dtype=np.int32)
         slots[seekers], distances = search.run(metric, points.take(seekers), part)
-        centre = scaled[:, seekers]
-        radius = distances[:, -1] * search.thoroughness
-        radius = radius + 1e-12 * (radius + np.abs(centre))
-        inside = (z_order(centre - radius) > first) & (z_order(centre + radius) < last)
+
+        centre, radius = scaled[:, seekers], distances[:, -1] * search.thoroughness
+        safe_radius = radius + 1e-12 * (radius + np.abs(centre))
+        inside = (z_order(centre - safe_radius) > first) & (z_order(centre + safe_radius) < last)
         reach = np.full(len(part), np.nan)
         reach[seekers[~inside]] = distances[~inside, -1]
         added |= {search.name: lists(slots), search.reach: reach}
     return with_columns(part, added)
 
 
-def _address_requests(local: Tiles, searches: Sequence[Search], space: Space) -> DataFrame:
-    """A row for each open point and each other tile that may hold one of its neighbours."""
-    flags = {search.candidates for search in searches} - {None}
-    slim = Tiles(local.frame.select("group", "tile", "id", "loc", *flags, *(s.reach for s in searches)), local.count)
-    # One box for each search and part of a tile, so MOST_TILES bounds what is shared here.
-    boxes = slim.map(partial(_bounding_boxes, searches), _BOXES).toArrow()
-    directory = {
-        (number, group_of(part)): _without_repeated_places(part, search.m)
-        for number, search in enumerate(searches)
-        for part in split_groups(boxes.filter(vector(boxes, "search") == number))
-    }
-    shared = local.frame.sparkSession.sparkContext.broadcast(directory)
-    requests = materialize(slim.map(partial(_requests_of, searches, space, shared), _REQUESTS))
-    shared.unpersist()
-    return requests
-
-
-def _bounding_boxes(searches: Sequence[Search], part: pa.Table) -> pa.Table:
-    boxes = []
-    for number, search in enumerate(searches):
-        points = points_of(part).take(_flagged(part, search.candidates))
-        if len(points.ids):
-            low, high = (corner.ravel() for corner in points.box())
-            place = {"search": number, "group": group_of(part), "tile": tile_of(part)}
-            boxes.append({**place, "size": len(points.ids), "first_id": points.ids.min(), "low": low, "high": high})
-    return pa.Table.from_pylist(boxes)
-
-
-def _without_repeated_places(boxes: pa.Table, m: int) -> pa.Table:
-    """Of the tiles that one crowded place fills, only the first can hold anybody's neighbour."""
-    boxes = boxes.sort_by("tile")
-    low, high = matrix(boxes, "low"), matrix(boxes, "high")
-    single = (low == high).all(axis=1)
-    repeated = single[1:] & single[:-1] & (low[1:] == low[:-1]).all(axis=1) & (vector(boxes, "size")[:-1] > m)
-    return boxes.filter(np.append(True, ~repeated))
-
-
-def _requests_of(
-    searches: Sequence[Search], space: Space, directory: Broadcast, part: pa.Table
-) -> pa.Table | None:
-    requests = []
-    for number, search in enumerate(searches):
-        boxes = directory.value.get((number, group_of(part)))
-        asking = part.take(_open_rows(part, search))
-        if boxes is not None and len(asking):
-            boxes = boxes.filter(vector(boxes, "tile") != tile_of(part))
-            for rows, targets in _boxes_in_reach(search, space.of(group_of(part)), asking, boxes):
-                asked = asking.take(rows)
-                address = {"search": np.full(len(rows), number), "tile": vector(boxes, "tile")[targets]}
-                requests.append(with_columns(asked, {**address, "asked_by": asked["tile"], "reach": asked[search.reach]}))
-    return pa.concat_tables(requests) if requests else None
-
-
-def _boxes_in_reach(
-    search: Search, metric: Metric, asking: pa.Table, boxes: pa.Table
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of ``asking`` with the rows of ``boxes`` that they must ask, a few thousand at a time."""
-    if not len(boxes):
-        return
-    seekers, reach = points_of(asking), vector(asking, search.reach) * search.thoroughness
-    lows, highs, first_ids = matrix(boxes, "low").T, matrix(boxes, "high").T, vector(boxes, "first_id")
-    gaps = metric.gap(*seekers.box(), lows, highs)
-    by_gap = np.argsort(gaps)
-    last_id = seekers.ids if search.earlier_only else np.full(len(reach), np.iinfo(np.int64).max)
-
-    # A point that is short of neighbours is sure to find enough in any m boxes with one for it.
-    short = np.isinf(reach)
-    for limit in np.unique(last_id[short]):
-        enough = by_gap[first_ids[by_gap] <= limit][: search.m]
-        if len(enough) == search.m:
-            rows = short & (last_id == limit)
-            place = seekers.coords[:, rows, None]
-            farthest = np.maximum(place - lows[:, None, enough], highs[:, None, enough] - place)
-            reach[rows] = metric.length(farthest).max(axis=1)
-
-    counts = np.searchsorted(gaps[by_gap], reach, side="right")
-    for chunk in np.array_split(np.arange(len(reach)), counts.sum() // LARGEST_TILE + 1):
-        rows = np.repeat(chunk, counts[chunk])
-        targets = by_gap[np.arange(len(rows)) - np.searchsorted(rows, rows)]
-        place = seekers.coords[:, rows]
-        near = metric.gap(place, place, lows[:, targets], highs[:, targets]) <= reach[rows]
-        wanted = near & (first_ids[targets] <= last_id[rows])
-        yield rows[wanted], targets[wanted]
-
-
-def _answer_requests(
-    requests: DataFrame, tiles: Tiles, searches: Sequence[Search], space: Space, tile_size: int | None
-) -> DataFrame:
-    """Copies of the points that answer the requests, addressed to the tiles that asked."""
-    # One row per tile, so MOST_TILES bounds the broadcast.
-    shares = F.broadcast(
-        requests.groupBy("tile").agg(F.ceil(F.count("*") / (tile_size or LARGEST_TILE)).alias("shares"))
-    )
-    asking = requests.join(shares, "tile").withColumn("share", F.pmod(F.xxhash64("id"), "shares"))
-    asked = tiles.frame.join(shares, "tile").withColumn(
-        "share", F.explode(F.sequence(F.lit(0).cast("long"), F.col("shares") - 1))
-    )
-    schema = tiles.frame.schema.toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def answer(wanted: pa.Table, held: pa.Table) -> pa.Table:
-        parts = {group_of(part): part for part in split_groups(held)}
-        copies = [
-            conform_table(_copies_for(searches, space, group, parts[group_of(group)]), arrow_schema)
-            for group in split_groups(wanted)
-        ]
-        return pa.concat_tables([arrow_schema.empty_table(), *copies]).combine_chunks()
-
-    asking, asked = (side.drop("shares").repartition(tiles.count, "tile", "share").groupBy("tile", "share") for side in (asking, asked))
-    return asking.cogroup(asked).applyInArrow(answer, schema)
-
-
-def _copies_for(searches: Sequence[Search], space: Space, requests: pa.Table, part: pa.Table) -> pa.Table:
-    deliveries = []
-    for number, search in enumerate(searches):
-        asking = requests.filter(vector(requests, "search") == number)
-        rows, _ = search.run(space.of(group_of(part)), points_of(asking), part, vector(asking, "reach"))
-        askers = vector(asking, "asked_by").astype(np.int64)[:, None]
-        deliveries.append((askers * len(part) + rows)[rows >= 0])
-    tile, row = np.divmod(np.unique(np.concatenate(deliveries)), len(part))
-    return with_columns(part.take(row), {"tile": tile})
-
-
 def _search_with_copies(searches: Sequence[Search], space: Space, part: pa.Table) -> pa.Table:
     """Finish the open points, and drop the copies that turn out to be nobody's neighbour."""
-    # Copies have no slot and so follow the tile's own rows. Several shares may have sent the same.
+    # Copies have no slot and so follow the tile's own rows. Several tasks may have sent the same.
     part = part.take(np.sort(np.unique(vector(part, "id"), return_index=True)[1]))
+    metric, own = space.of(group_of(part)), own_rows(part)
+    # The extra last entry here and below takes the slot -1 of missing neighbours.
     needed = np.zeros(len(part) + 1, dtype=bool)
-    needed[own_rows(part)] = True
+    needed[own] = True
     results = {}
     for search in searches:
         slots = np.full((len(part), search.m), -1, dtype=np.int32)
-        slots[own_rows(part)] = matrix(part.select([search.name]).drop_null(), search.name)
-        rows = _open_rows(part, search)
-        slots[rows], _ = search.run(space.of(group_of(part)), points_of(part).take(rows), part)
+        slots[own] = matrix(part.select([search.name]).take(own), search.name)
+        rows = search.open_rows(part)
+        slots[rows], _ = search.run(metric, points_of(part).take(rows), part)
         needed[slots] = True
         results[search.name] = slots
     renumbered = np.append(np.cumsum(needed[:-1]) - 1, -1).astype(np.int32)
@@ -305,5 +111,7 @@ def _list_edges(search: Search, space: Space, part: pa.Table) -> pa.Table:
     points, slots = points_of(part), matrix(part, search.name)
     rows, ranks = np.nonzero(slots >= 0)
     own, other = points.take(rows), points.take(slots[rows, ranks])
-    distance = space.of(group_of(part)).length(own.coords - other.coords)
-    return pa.table({"id": own.ids, "neighbor_rank": ranks + 1, "neighbor_id": other.ids, "distance": distance})
+    lengths = space.of(group_of(part)).length(own.coords - other.coords)
+    return pa.table(
+        {"id": own.ids, "neighbor_rank": ranks + 1, "neighbor_id": other.ids, "distance": lengths}
+    )

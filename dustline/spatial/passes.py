@@ -13,11 +13,9 @@ from dustline.spatial.kernels.arrays import coordinates, group_of, matrix
 from dustline.spatial.kernels.conditionals import model_columns, vecchia_sums
 from dustline.spatial.kernels.covariance import Covariance
 from dustline.spatial.kernels.sums import Sums
+from dustline.spatial.search import EARLIER
 from dustline.spatial.tiles import MOST_GROUPS, Space, Tiles, own_rows, tile_of
 
-# The column with each row's nearest earlier neighbours.
-EARLIER = "earlier"
-
 SUMS_SCHEMA = "trial int, position int, value double"
 
 # The sums of more tiles than this are added up on the cluster before they are fetched.
@@ -59,8 +57,8 @@ def overview(tiles: Tiles, space: Space) -> dict[int, Overview]:
         "spacing double"
     )
     fullest = F.max(F.struct("n_observed", "tile", "n_outcomes", "centre", "spacing"))
-    parts = tiles.map(partial(_describe, space), schema)
-    groups = parts.groupBy("group").agg(F.sum("n_samples"), F.sum("n_observed"), fullest).take(MOST_GROUPS + 1)
+    parts = tiles.map(partial(_describe, space), schema).groupBy("group")
+    groups = parts.agg(F.sum("n_samples"), F.sum("n_observed"), fullest).take(MOST_GROUPS + 1)
     if len(groups) > MOST_GROUPS:
         raise ValueError(f"Work on at most {MOST_GROUPS} groups at a time.")
     return {
@@ -72,7 +70,8 @@ def overview(tiles: Tiles, space: Space) -> dict[int, Overview]:
 def evaluate(tiles: Tiles, trials: Sequence[Trial], slopes: bool = False) -> list[Sums]:
     """The likelihood sums of all trials, from a single pass."""
     rows = tiles.map(partial(sums_of_part, trials, slopes), SUMS_SCHEMA)
-    return [as_sums(trial, total, slopes) for trial, total in zip(trials, add_up(rows, tiles.count, len(trials)))]
+    totals = add_up(rows, tiles.count, len(trials))
+    return [as_sums(trial, total, slopes) for trial, total in zip(trials, totals)]
 
 
 def sums_of_part(
@@ -88,7 +87,8 @@ def sums_of_part(
             columns = model_columns(part) - trial.centre
             sums = vecchia_sums(trial.covariance, part, rows, matrix(part, EARLIER)[rows], columns, slopes)
             flat = np.append(sums.flatten(), extra)
-            results.append(pa.table({"trial": np.full(len(flat), number), "position": np.arange(len(flat)), "value": flat}))
+            labels = {"trial": np.full(len(flat), number), "position": np.arange(len(flat))}
+            results.append(pa.table({**labels, "value": flat}))
     return pa.concat_tables(results) if results else None
 
 

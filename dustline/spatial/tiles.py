@@ -64,6 +64,9 @@ class Tiles:
         schema = as_struct(schema)
         return self.frame.mapInArrow(partial(_map_tile, function, to_arrow_schema(schema)), schema)
 
+    def rewritten(self, function: PartFunction, schema: StructType) -> "Tiles":
+        return Tiles(self.map(function, schema), self.count)
+
     def materialized(self) -> "Tiles":
         return Tiles(materialize(self.frame), self.count)
 

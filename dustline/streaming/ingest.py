@@ -51,7 +51,6 @@ def stream_harmonize(
     feed: DataFrame, lookups: Lookups, store: str, every: str | None = None
 ) -> StreamingQuery:
     """Append each distinct reading once, in the common schema, however often it is resent."""
-    lookups = lookups.materialized()
     unseen = (
         stamp_batches(normalize_feed(listed_readings(feed, lookups)))
         .groupBy(*FEED_COLUMNS)
@@ -73,7 +72,6 @@ def stream_measurements(
     feed: DataFrame, lookups: Lookups, store: str, every: str | None = None
 ) -> StreamingQuery:
     """Merge each batch into the clean table; read it with :func:`dustline.jobs.merge.read_merged`."""
-    lookups = lookups.materialized()
     return start_stream(
         feed, store, lambda batch, number: merge_load(batch, lookups, store, number), every=every
     )

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from dustline.runtime import files
-from dustline.runtime.session import session_settings
+from dustline.runtime.session import local_table, session_settings
 from dustline.sources.outputs import save_table
 
 _BATCH_PREFIX = "batch="
@@ -49,7 +49,7 @@ def write_batch(rows: DataFrame, table: str, batch: int) -> DataFrame:
 def read_batches(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
     """The rows of all batches of an append-only table."""
     if not files.exists(spark, table):
-        return spark.createDataFrame([], schema)
+        return local_table(spark, [], schema)
     return spark.read.schema(schema).parquet(table).drop("batch")
 
 
@@ -69,4 +69,4 @@ def read_snapshot(
         path = f"{table}/{_BATCH_PREFIX}{number}"
         if (before is None or number < before) and files.exists(spark, f"{path}/_SUCCESS"):
             return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    return local_table(spark, [], schema)

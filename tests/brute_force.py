@@ -93,7 +93,8 @@ class Samples:
 
     def loglik(self, process: Process, coefficients) -> float:
         design, outcome, logdet = self.whiten(process)
-        return -(len(outcome) * np.log(2 * np.pi) + logdet + ((outcome - design @ coefficients) ** 2).sum()) / 2
+        errors = outcome - design @ coefficients
+        return -(len(errors) * np.log(2 * np.pi) + logdet + errors @ errors) / 2
 
     def best_loglik(self, near: Process, steps: int = 25) -> float:
         """The highest likelihood that simplex searches from ``near`` and from a rough model find."""

@@ -66,7 +66,7 @@ def lookups(spark) -> Lookups:
         ],
         "sheet_row long, param_code string, param_name string, units string, aqs_param_code string",
     )
-    return lookup_tables(sites, params).materialized()
+    return lookup_tables(sites, params)
 
 
 def points(spark, loc: np.ndarray, **columns: np.ndarray) -> DataFrame:

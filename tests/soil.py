@@ -18,7 +18,9 @@ def by_id(result: DataFrame, key: str = "sample_id") -> pd.DataFrame:
 
 
 def moisture(rows: pd.DataFrame, outcome: str = "moisture", covariates=MOISTURE_COVARIATES) -> Samples:
-    return Samples(rows[["x_m", "y_m"]].to_numpy(), rows[list(covariates)].to_numpy(), rows[outcome].to_numpy())
+    return Samples(
+        rows[["x_m", "y_m"]].to_numpy(), rows[list(covariates)].to_numpy(), rows[outcome].to_numpy()
+    )
 
 
 def acidity(data_dir: str, ranges: tuple[float, float]) -> Samples:

@@ -38,6 +38,10 @@ def site_sheet(spark, *versions: dict):
     return local_table(spark, rows, "network string, sheet_row long, " + " string, ".join(names) + " string")
 
 
+def repeated_keys(readings) -> HotKeys:
+    return HotKeys.find(readings, MEASUREMENT_KEY, hot_rows=2)
+
+
 def test_replicate_rules(spark):
     rows = [
         dict(site_code=case, poc=poc, fact_value=value, mdl=limit)
@@ -64,14 +68,16 @@ def test_hot_keys_collapse_like_all_others(spark, damaged_dir, distinct):
     archive = archive.withColumn("latest", F.monotonically_increasing_id()).checkpoint()
     options = dict(distinct=distinct, carry={"latest": F.max})
     assert_same_rows(
-        replicates.collapse_replicates(archive, hot_keys=HotKeys.find(archive, MEASUREMENT_KEY, 2), **options),
+        replicates.collapse_replicates(archive, hot_keys=repeated_keys(archive), **options),
         replicates.collapse_replicates(archive.repartition(5), **options),
     )
 
 
 def test_hot_keys_keep_the_same_rows_as_all_others(spark, damaged_dir):
     archive = null_non_finite(read_archive(spark, damaged_dir))
-    assert_same_rows(replicates.lowest_poc(archive, hot_keys=HotKeys.find(archive, MEASUREMENT_KEY, 2)), replicates.lowest_poc(archive))
+    assert_same_rows(
+        replicates.lowest_poc(archive, hot_keys=repeated_keys(archive)), replicates.lowest_poc(archive)
+    )
 
 
 def test_a_version_is_dated_by_its_first_date_not_its_latest(spark):

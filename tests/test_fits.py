@@ -70,7 +70,8 @@ def test_scaled_fit_agrees_with_the_neighbors_of_its_own_ranges(study, small_dir
 def test_joint_fit_suits_each_outcome_and_their_correlation(study, rows):
     covariates, residuals, signal = soil_models.NITROGEN_COVARIATES, [], 1.0
     for outcome in soil_models.NITROGEN_OUTCOMES:
-        terms, samples = study["fit_multivariate", None, outcome], soil.moisture(rows.dropna(), outcome, covariates)
+        terms = study["fit_multivariate", None, outcome]
+        samples = soil.moisture(rows.dropna(), outcome, covariates)
         assert_maximum(samples, process_of(terms), terms, covariates, slack=2.0)
         residuals.append(samples.y - samples.x @ [terms[name] for name in covariates])
         signal *= terms["variance"] / (terms["variance"] + terms["nugget"])
@@ -107,7 +108,18 @@ def test_imputed_values_and_model_agree(spark, study, study_dir, rows, model):
     terms, samples = study[model, None, "moisture"], soil.moisture(completed, "y")
     assert process_of(terms) == process_of(completed.iloc[0])
     assert_maximum(samples, process_of(terms), terms, soil_models.MOISTURE_COVARIATES)
-    assert brute_force.imputation_errors(samples, process_of(terms), completed.coefficients[0], upper).max() < 0.02
+    errors = brute_force.imputation_errors(samples, process_of(terms), completed.coefficients[0], upper)
+    assert errors.max() < 0.02
+
+
+def test_imputing_beats_substitution(spark, small_dir):
+    scores = {
+        (row.hidden_as, row.method): row for row in models.imputation_accuracy(spark, small_dir).collect()
+    }
+    assert len(scores) == 4 and scores["missing", "model"].n_hidden == 20
+    assert scores["censored", "substitution"].bias > abs(scores["censored", "model"].bias)
+    for kind in ("missing", "censored"):
+        assert scores[kind, "model"].rmse < scores[kind, "substitution"].rmse
 
 
 def test_a_finished_study_is_reported_and_not_repeated(spark, study, study_dir, small_dir):
@@ -131,7 +143,9 @@ def test_known_parameters_are_recovered_whatever_the_tiling(spark, simulated):
 def test_censored_values_settle_across_tiles(spark, simulated):
     limit = np.quantile(simulated.y, 0.35)
     upper = np.where(simulated.y <= limit, limit, np.nan)
-    table = points(spark, simulated.loc, x=simulated.x, y=np.where(simulated.y > limit, simulated.y, np.nan), limit=upper)
+    table = points(
+        spark, simulated.loc, x=simulated.x, y=np.where(simulated.y > limit, simulated.y, np.nan), limit=upper
+    )
     fits = fit.fit_groups(table, Settings(tile_size=100), impute=True)
     completed = replace(simulated, y=soil.by_id(fits.completed, "id").y.to_numpy())
     model = fits.only.require_model()
@@ -149,7 +163,11 @@ def test_groups_without_a_maximum_stay_unfitted(spark, simulated):
     assert {group for group, result in fits.items() if result.model} == {3}
     assert set(fits[0].terms([], ["range"]).values()) == {None, 19.0}
     exact = dense.fit_exact_by_group(table.where("id < 300"), ["range"])
-    assert bag(exact.select("n_samples", F.isnull("loglik"))) == {(19, True): 1, (100, True): 2, (81, False): 1}
+    assert bag(exact.select("n_samples", F.isnull("loglik"))) == {
+        (19, True): 1,
+        (100, True): 2,
+        (81, False): 1,
+    }
 
 
 def test_too_few_outcomes_are_refused(spark, small_dir):
@@ -165,10 +183,15 @@ def test_too_few_outcomes_are_refused(spark, small_dir):
 
 
 def test_a_large_group_is_fitted_in_blocks(spark, simulated):
-    table = points(spark, simulated.loc, group=np.zeros(700, int), x=simulated.x, y=simulated.y).where("id < 300")
-    in_one_task, in_blocks = (dense.fit_exact_by_group(table, ["range_m"], block_size=size).first() for size in (300, 110))
+    table = points(spark, simulated.loc, group=np.zeros(700, int), x=simulated.x, y=simulated.y)
+    table = table.where("id < 300")
+    in_one_task, in_blocks = (
+        dense.fit_exact_by_group(table, ["range_m"], block_size=size).first() for size in (300, 110)
+    )
     residual = (simulated.y - simulated.design @ in_blocks.coefficients)[:300]
-    assert in_blocks.loglik == pytest.approx(process_of(in_blocks).dense_loglik(simulated.loc[:300], residual), abs=1e-5)
+    assert in_blocks.loglik == pytest.approx(
+        process_of(in_blocks).dense_loglik(simulated.loc[:300], residual), abs=1e-5
+    )
     assert in_blocks.loglik == pytest.approx(in_one_task.loglik, abs=1.0)
 
 
@@ -176,9 +199,8 @@ def test_outcomes_at_different_places_can_oppose_each_other(spark):
     random = np.random.default_rng(12)
     loc, first = random.random((600, 2)) * 60, random.random(600) < 0.5
     effect = Process(1.0, (6.0,), 1.0, 0.05).draw(loc, random)
-    table = points(
-        spark, loc, outcome=np.where(first, "a", "b"), x=random.normal(size=(600, 1)), y=np.where(first, effect, 50 - 9 * effect)
-    )
+    y = np.where(first, effect, 50 - 9 * effect)
+    table = points(spark, loc, outcome=np.where(first, "a", "b"), x=random.normal(size=(600, 1)), y=y)
     joint = multivariate.fit_multivariate(table, ["a", "b"])
     assert joint.converged and joint.cross_correlation[0, 1] < -0.9
     a, b = (joint.terms(k, ["noise"], ["range"])["variance"] for k in range(2))

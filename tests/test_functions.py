@@ -12,7 +12,9 @@ def check(spark, function, cases: dict, kind: str = "string"):
 
 
 def test_is_digits(spark):
-    check(spark, fn.is_digits, {"007": True, "": False, None: False, "12\n": False, "١٢": False, "1.0": False})
+    check(
+        spark, fn.is_digits, {"007": True, "": False, None: False, "12\n": False, "١٢": False, "1.0": False}
+    )
 
 
 def test_pad_code_never_cuts_or_trims(spark):
@@ -46,7 +48,9 @@ def test_parse_mdy(spark):
     spellings = ["1/2/2020", "01-02-2020", " jan. 2, 20\t", "JANUARY 02 2020", "1 // 2 -20"]
     refused = ["2/30/2020", "2020-01-02", "n/a", "Sept 1 2020", "13/1/2020", "0/1/2020", "1/2/020", "", None]
     centuries = {"1/2/69": date(1969, 1, 2), "1/2/68": date(2068, 1, 2), "Feb 29 00": date(2000, 2, 29)}
-    check(spark, fn.parse_mdy, dict.fromkeys(spellings, date(2020, 1, 2)) | dict.fromkeys(refused) | centuries)
+    check(
+        spark, fn.parse_mdy, dict.fromkeys(spellings, date(2020, 1, 2)) | dict.fromkeys(refused) | centuries
+    )
 
 
 def test_parse_iso_date(spark):

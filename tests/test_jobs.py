@@ -84,7 +84,9 @@ def test_merge_revises_keys_and_survives_a_stop(spark, tmp_path):
     for _ in range(2):
         merge.merge_load(builders.feed(spark, second), lookups, store, 2)
 
-    assert sorted(bag(merge.read_merged(spark, store), "site_code", "fact_value", *merge.LOAD_COLUMNS).elements()) == [
+    assert sorted(
+        bag(merge.read_merged(spark, store), "site_code", "fact_value", *merge.LOAD_COLUMNS).elements()
+    ) == [
         ("displaced", 7.0, 1, 2),
         ("iron", 1.0, 1, 1),
         ("kept", 1.0, 1, 1),

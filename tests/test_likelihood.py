@@ -1,9 +1,12 @@
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from dustline.plans import models
 from dustline.spatial import dense, likelihood
+from dustline.spatial.dense import patches
 from dustline.spatial.kernels import conditionals, matern
 from dustline.spatial.kernels.arrays import lists
 from dustline.spatial.kernels.covariance import Covariance, Family
@@ -24,7 +27,9 @@ def samples(damaged_dir) -> Samples:
 @pytest.mark.parametrize("smoothness", [0.5, 0.50001, 0.8, 1.0, 1.5, 2.0, 2.5])
 def test_matern_correlation(smoothness):
     t = np.append(0.0, np.geomspace(1e-9, 1e4, 500))
-    np.testing.assert_allclose(matern.correlation(t, smoothness), brute_force.matern(t, smoothness), atol=1e-9)
+    np.testing.assert_allclose(
+        matern.correlation(t, smoothness), brute_force.matern(t, smoothness), atol=1e-9
+    )
 
 
 def test_truncated_mean():
@@ -45,7 +50,9 @@ def test_gradient_matches_differences(family):
     def profile(at: np.ndarray):
         covariance = Covariance(family, at)
         assert covariance.is_positive_definite()
-        return conditionals.vecchia_sums(covariance, part, np.arange(size), all_earlier, columns, True).profile()
+        return conditionals.vecchia_sums(
+            covariance, part, np.arange(size), all_earlier, columns, True
+        ).profile()
 
     steps = 1e-4 * np.eye(len(theta))
     differences = [(profile(theta + step).loglik - profile(theta - step).loglik) / 2e-4 for step in steps]
@@ -69,7 +76,9 @@ def test_likelihood_grid(spark, damaged_dir, samples):
     assert len(grid) == 12
     for length, smoothness, n_samples, loglik in grid:
         assert n_samples == len(samples.y)
-        assert loglik == pytest.approx(samples.loglik(Process(6, (length,), smoothness, 1), FLAT_MEAN), rel=1e-9)
+        assert loglik == pytest.approx(
+            samples.loglik(Process(6, (length,), smoothness, 1), FLAT_MEAN), rel=1e-9
+        )
 
 
 def test_sums_of_many_tiles_are_added_on_the_cluster(spark, samples):
@@ -112,22 +121,34 @@ def test_penalized_coefficients_are_optimal(spark, damaged_dir):
 @pytest.mark.parametrize("hidden", ["scattered", "a whole region", "all but three", "all"])
 def test_predictions_use_the_nearest_observed_samples(spark, samples, hidden):
     rows, east = np.arange(len(samples.y)), samples.loc[:, 0] > np.median(samples.loc[:, 0])
-    missing = {"scattered": rows % 7 == 0, "a whole region": east, "all but three": rows > 2, "all": rows >= 0}[hidden]
-    table = points(spark, samples.loc, y=samples.y, hide=missing).selectExpr("id", "loc", "if(hide, null, y) y")
+    missing = {
+        "scattered": rows % 7 == 0,
+        "a whole region": east,
+        "all but three": rows > 2,
+        "all": rows >= 0,
+    }[hidden]
+    table = points(spark, samples.loc, y=samples.y, hide=missing).selectExpr(
+        "id", "loc", "if(hide, null, y) y"
+    )
     result = soil.by_id(likelihood.predict_missing(table, models.MOISTURE_MODEL, tile_size=20), "id")
     expected = [
-        WORKING.conditional(samples.loc, samples.y - 25, row, brute_force.nearest(samples.loc, row, rows[~missing]))
+        WORKING.conditional(
+            samples.loc, samples.y - 25, row, brute_force.nearest(samples.loc, row, rows[~missing])
+        )
         for row in rows[missing]
     ]
     np.testing.assert_allclose(result[["cond_mean", "cond_variance"]], np.add(expected, [25, 0]), rtol=1e-11)
 
 
-@pytest.mark.parametrize("block_size", [1_200, 30])
-def test_dense_and_sparse_likelihood_per_group(spark, block_size):
+@pytest.mark.parametrize(("block_size", "steps"), [(1_200, 25), (30, 25), (60, 1)])
+def test_dense_and_sparse_likelihood_per_group(spark, block_size, steps):
     random = np.random.default_rng(4)
     groups = random.permutation(np.repeat([3, 5, 8, 2**40], [1, 11, 31, 100]))
     loc, y = random.integers(0, 20, (len(groups), 2)) * 5.0, random.normal(25, 2, len(groups))
-    result = dense.dense_vs_vecchia(points(spark, loc, group=groups, y=y), models.MOISTURE_MODEL, 10, block_size)
+    loc[::3] += random.choice([150, 700, 3_000], (len(loc[::3]), 2))
+    table = points(spark, loc, group=groups, y=y)
+    with mock.patch.object(patches, "_LABELLING_STEPS", steps):
+        result = dense.dense_vs_vecchia(table, models.MOISTURE_MODEL, block_size=block_size)
     rows = sorted(result.collect())
     assert [row.n_samples for row in rows] == [1, 11, 31, 100]
     for group, size, exact, sparse in rows:

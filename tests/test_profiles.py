@@ -52,7 +52,10 @@ def test_within_sd_includes_the_ends_and_equal_values(spark):
 def test_sampling_interval(spark):
     days = {"a": [0, 0, 3, 9], "b": [5]}
     table = readings(spark, [dict(site_code=s, fact_date=epoch_day(d)) for s in days for d in days[s]])
-    assert set(bag(profile.sampling_interval(table, ["site_code"]))) == {("a", 3, 4.5, 6), ("b", 1, None, None)}
+    assert set(bag(profile.sampling_interval(table, ["site_code"]))) == {
+        ("a", 3, 4.5, 6),
+        ("b", 1, None, None),
+    }
 
 
 def test_instruments_are_listed_as_text_with_the_missing_one_last(spark):
@@ -130,7 +133,8 @@ def test_density_matches_the_exact_kernel_mean(spark, request, folder, query, ro
         spread = min(v.std(ddof=1), np.ptp(np.quantile(v, [0.25, 0.75])) / 1.34 or np.inf)
         bandwidth = 0.9 * spread * len(v) ** -0.2
         x = np.linspace(min(v.min(), limit), max(v.max(), limit), 512)
-        exact = np.exp(-(((x[:, None] - v) / bandwidth) ** 2) / 2).mean(axis=1) / bandwidth / (2 * np.pi) ** 0.5
+        z = (x[:, None] - v) / bandwidth
+        exact = np.exp(-z * z / 2).mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
         np.testing.assert_allclose(curve[["bandwidth", "median_mdl"]], [[bandwidth, limit]] * 512, rtol=1e-9)
         np.testing.assert_allclose(curve.x, x, rtol=1e-9, atol=1e-12)
         np.testing.assert_allclose(curve.density, exact, rtol=1e-3, atol=1e-6 / spread)

@@ -35,7 +35,11 @@ def test_null_keys_are_equal(table):
 def test_stack_tables_keeps_copies_and_fills_missing_columns(table):
     stacked = relational.stack_tables(table.select("key", "n"), table.select("n"), table.select("n"))
     assert bag(stacked)[None, 3] == 3
-    assert bag(relational.distinct_rows(stacked, ["key"], "count")) == {("a", 2): 1, ("", 1): 1, (None, 12): 1}
+    assert bag(relational.distinct_rows(stacked, ["key"], "count")) == {
+        ("a", 2): 1,
+        ("", 1): 1,
+        (None, 12): 1,
+    }
 
 
 def test_filters(table):

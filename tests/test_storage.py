@@ -40,7 +40,9 @@ def test_release_keeps_codes_as_text_and_nulls_in_folders_of_their_own(spark, tm
 
 
 def test_writing_replaces_only_the_folders_that_it_fills(spark, tmp_path):
-    path = release.write_measurements(readings(spark, [{}, {}, dict(fact_date=date(2020, 1, 1))]), str(tmp_path))
+    path = release.write_measurements(
+        readings(spark, [{}, {}, dict(fact_date=date(2020, 1, 1))]), str(tmp_path)
+    )
     other_year = file_states(tmp_path / "aqs_param_code=88115" / "fact_year=2020")
     for _ in range(2):
         release.write_measurements(readings(spark, [dict(fact_value=5.0)]), path)
@@ -49,7 +51,9 @@ def test_writing_replaces_only_the_folders_that_it_fills(spark, tmp_path):
 
 
 def test_reading_a_partition_opens_nothing_else(spark, tmp_path):
-    path = release.write_measurements(readings(spark, [{}, dict(aqs_param_code="1")]).drop("poc"), str(tmp_path))
+    path = release.write_measurements(
+        readings(spark, [{}, dict(aqs_param_code="1")]).drop("poc"), str(tmp_path)
+    )
     for file in file_states(tmp_path / "aqs_param_code=1"):
         file.write_text("corrupted for the test")
     chlorine = release.read_partition(spark, path, "88115", 2021)

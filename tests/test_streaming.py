@@ -42,7 +42,9 @@ class Inbox:
             Path(self.path, "downloads", name).write_bytes("\n".join(file.line_text).encode())
 
     def feeds(self, spark):
-        folders = {network: tables.table_path(self.path, name) for network, name in tables.FEED_TABLES.items()}
+        folders = {
+            network: tables.table_path(self.path, name) for network, name in tables.FEED_TABLES.items()
+        }
         return sources.watch_feeds(spark, folders, files_per_batch=1)
 
 
@@ -53,7 +55,7 @@ def inbox(damaged_dir, tmp_path) -> Inbox:
 
 @pytest.fixture(scope="module")
 def lookups(spark, damaged_dir):
-    return dimensions_from_sheets(spark, damaged_dir).lookups().materialized()
+    return dimensions_from_sheets(spark, damaged_dir).lookups()
 
 
 def start_crashing(stream, store, on_batch, **options):

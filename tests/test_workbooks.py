@@ -37,12 +37,20 @@ def test_cell_kinds_addresses_and_repeated_headers(spark):
 def test_unusable_workbooks_are_set_aside_whole(spark):
     # The broken files are corrupted on purpose.
     good = text_rows(["Name", "Code"], ["a & b", "007"], ["a & b", "007"])
-    contents = [workbook(good), workbook(good)[:-40], workbook(good + "<row>"), b"", workbook(text_rows(["Name"]))]
+    contents = [
+        workbook(good),
+        workbook(good)[:-40],
+        workbook(good + "<row>"),
+        b"",
+        workbook(text_rows(["Name"])),
+    ]
     sheets = read(spark, *contents, workbook(text_rows(["Code", "Name"])))
     assert bag(sheets.rows, "book", "code", "name") == {(0, "007", "a & b"): 2}
     reasons = dict(sheets.rejected.collect())
     assert reasons.pop(4) == "missing headers: Code"
-    assert sorted(reasons) == [1, 2, 3] and all(reason.startswith("unreadable") for reason in reasons.values())
+    assert sorted(reasons) == [1, 2, 3] and all(
+        reason.startswith("unreadable") for reason in reasons.values()
+    )
 
 
 def test_every_workbook_with_data_is_either_read_or_listed(spark, medium_dir, tmp_path):
