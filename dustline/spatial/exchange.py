@@ -18,7 +18,7 @@ from dustline.runtime.scratch import materialize
 from dustline.spatial.kernels.arrays import group_of, matrix, split_groups, vector, with_columns
 from dustline.spatial.kernels.geometry import Metric
 from dustline.spatial.search import Search, points_of
-from dustline.spatial.tiles import LARGEST_TILE, Space, Tiles, conform_table, tile_of
+from dustline.spatial.tiles import LARGEST_TILE, Space, Tiles, combine_tables, tile_of
 
 _ADDRESS = "search int, group long, tile int"
 _BOXES = f"{_ADDRESS}, size long, first_id long, low array<double>, high array<double>"
@@ -45,7 +45,7 @@ def fetch_copies(
     def answer(asking: pa.Table, held: pa.Table) -> pa.Table:
         parts = {group_of(part): part for part in split_groups(held)}
         copies = (_copies_for(searches, space, own, parts[group_of(own)]) for own in split_groups(asking))
-        return pa.concat_tables(conform_table(table, arrow_schema) for table in copies).combine_chunks()
+        return combine_tables(copies, arrow_schema)
 
     dealt_out = by_share(requests, "pmod(xxhash64(id), shares)")
     repeated = by_share(points, "explode(sequence(0L, shares - 1))")

@@ -1,7 +1,7 @@
 """Points cut into spatially compact tiles of bounded size, one per Spark partition."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -75,7 +75,7 @@ def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 
 
-def conform_table(table: pa.Table, schema: pa.Schema) -> pa.Table:
+def _conform(table: pa.Table, schema: pa.Schema) -> pa.Table:
     """The table in the columns and types of ``schema``; columns that it lacks are null."""
     columns = [
         table[entry.name] if entry.name in table.column_names else pa.nulls(len(table), entry.type)
@@ -84,6 +84,12 @@ def conform_table(table: pa.Table, schema: pa.Schema) -> pa.Table:
     return pa.table(columns, schema=schema)
 
 
+def combine_tables(tables: Iterable[pa.Table | None], schema: pa.Schema) -> pa.Table:
+    """Any number of results, including none, as one table in ``schema``."""
+    conformed = [_conform(table, schema) for table in tables if table is not None]
+    return pa.concat_tables([schema.empty_table(), *conformed]).combine_chunks()
+
+
 def tile_of(part: pa.Table) -> int:
     return part["tile"][0].as_py()
 
@@ -132,4 +138,4 @@ def _map_tile(
     if batches := list(batches):
         for part in split_groups(pa.Table.from_batches(batches)):
             if (result := function(part)) is not None:
-                yield from conform_table(result, schema).to_batches()
+                yield from _conform(result, schema).to_batches()
