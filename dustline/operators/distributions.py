@@ -31,21 +31,7 @@ def density(
     by default is that of ``readings``.
     """
     limits = median_mdl(readings, by) if limits is None else limits
-    return density_of_tally(tally(readings, by, "fact_value"), limits, by, points)
-
-
-def density_zoomed(
-    readings: DataFrame,
-    by: Sequence[str] = ("param_name",),
-    points: int = 512,
-    limits: DataFrame | None = None,
-) -> DataFrame:
-    """The density of the values within one standard deviation; the limit is still that of all."""
-    limits = median_mdl(readings, by) if limits is None else limits
-    return density(within_sd(readings, by), by, points, limits)
-
-
-def density_of_tally(counts: DataFrame, limits: DataFrame, by: Sequence[str], points: int) -> DataFrame:
+    counts = tally(readings, by, "fact_value")
     curves = broadcast_if_small(_curve_settings(counts, limits.select(*by, "median_mdl"), by, points))
     sums = _kernel_sums(join_null_safe(counts, curves, by), by, points)
     grid = curves.withColumn("point_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
@@ -61,6 +47,17 @@ def density_of_tally(counts: DataFrame, limits: DataFrame, by: Sequence[str], po
     )
 
 
+def density_zoomed(
+    readings: DataFrame,
+    by: Sequence[str] = ("param_name",),
+    points: int = 512,
+    limits: DataFrame | None = None,
+) -> DataFrame:
+    """The density of the values within one standard deviation; the limit is still that of all."""
+    limits = median_mdl(readings, by) if limits is None else limits
+    return density(within_sd(readings, by), by, points, limits)
+
+
 def _curve_settings(counts: DataFrame, limits: DataFrame, by: Sequence[str], points: int) -> DataFrame:
     """Each group's grid, and its bandwidth by Silverman's rule of thumb."""
     quartiles = broadcast_if_small(quantiles_of_tally(counts, by, {"q25": 0.25, "q75": 0.75}))

@@ -79,6 +79,7 @@ def _reach(covariance: Covariance) -> list[float]:
 def _merge_places(points: DataFrame, trials: Sequence[Trial]) -> DataFrame:
     """Per place: its samples' number, the means and scatter of their columns, and its grid cell."""
     settings = [(trial.group, trial.centre, _reach(trial.covariance)) for trial in trials]
+    # One row per trial, so MOST_GROUPS bounds the broadcast.
     known = local_table(
         points.sparkSession, settings, "group long, centre array<double>, reach array<double>"
     )
