@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from dustline.functions import year_of
 from dustline.functions.text import MISSING_TEXT
+from dustline.operators.filters import drop_missing
 from dustline.operators.harmonize import normalize_feed, resolve_feed
 from dustline.operators.lookups import attach_sites
 from dustline.operators.relational import distinct_rows, sort_keys, sort_report, stack_tables
 from dustline.operators.replicates import instrument_number
-from dustline.schema import AUDIT_KEY, MEASUREMENT_KEY
+from dustline.operators.skew import colocate
+from dustline.schema import AUDIT_KEY, MEASUREMENT_KEY, SITE_DAY
 
 
 def _total(amount: Column | str) -> Column:
@@ -55,7 +57,7 @@ def compare_duplicates(datasets: Mapping[str, DataFrame]) -> DataFrame:
 def duplicate_keys(readings: DataFrame, keys: Sequence[str] = AUDIT_KEY) -> DataFrame:
     """The repeated keys. ``n_values`` above one marks a conflict rather than harmless copies."""
     return (
-        distinct_rows(readings, [*keys, "fact_value"], count_as="n")
+        distinct_rows(colocate(readings, keys), [*keys, "fact_value"], count_as="n")
         .groupBy(*keys)
         .agg(
             F.sum("n").alias("n_rows"),
@@ -103,8 +105,8 @@ def single_reading_share(readings: DataFrame) -> DataFrame:
     """How often a site-day has one reading, repeats of one instrument, or several instruments."""
     by = ["network", "param_name"]
     site_days = (
-        distinct_rows(readings, [*by, "site_code", "fact_date", "poc"], count_as="n")
-        .groupBy(*by, "site_code", "fact_date")
+        distinct_rows(colocate(readings, SITE_DAY), [*by, *SITE_DAY, "poc"], count_as="n")
+        .groupBy(*by, *SITE_DAY)
         .agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_pocs"))
     )
     kinds = site_days.groupBy(*by).agg(
@@ -119,7 +121,7 @@ def single_reading_share(readings: DataFrame) -> DataFrame:
 def colocated_agreement(readings: DataFrame) -> DataFrame:
     """How far each further instrument of a site and day is from the lowest-numbered one."""
     instruments = (
-        readings.dropna(subset=["site_code", "fact_date", "fact_value"])
+        colocate(drop_missing(readings, [*SITE_DAY, "fact_value"]), SITE_DAY)
         .groupBy(*MEASUREMENT_KEY, instrument_number().alias("instrument"))
         .agg(F.avg("fact_value").alias("other"))
         .where(F.col("instrument") < math.inf)

@@ -27,9 +27,7 @@ class HotKeys:
 
     @classmethod
     def find(cls, df: DataFrame, columns: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> "HotKeys":
-        sample = df.sample(min(_HITS_WHEN_HOT / hot_rows, 1.0), DEFAULT_SEED)
-        hits = sample.groupBy(F.xxhash64(*columns).alias("_hot_hash")).count()
-        hot = hits.where(F.col("count") >= min(_HITS_WHEN_HOT, hot_rows)).drop("count")
+        hot = _sampled_hot_keys(df, columns, hot_rows)
         return cls(columns, None if hot.isEmpty() else broadcast_if_small(hot))
 
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -38,3 +36,17 @@ class HotKeys:
             return df, None
         is_hot = F.xxhash64(*self.columns) == F.col("_hot_hash")
         return df.join(self.hashes, is_hot, "left_anti"), df.join(self.hashes, is_hot, "left_semi")
+
+
+def colocate(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Shuffle once by ``columns``, so that a chain of finer aggregations needs no further shuffle.
+
+    If a key is hot the rows stay where they are, and each aggregation reduces before it shuffles.
+    """
+    return df.repartition(*columns) if _sampled_hot_keys(df, columns, HOT_KEY_ROWS).isEmpty() else df
+
+
+def _sampled_hot_keys(df: DataFrame, columns: Sequence[str], hot_rows: int) -> DataFrame:
+    sample = df.sample(min(_HITS_WHEN_HOT / hot_rows, 1.0), DEFAULT_SEED)
+    hits = sample.groupBy(F.xxhash64(*columns).alias("_hot_hash")).count()
+    return hits.where(F.col("count") >= min(_HITS_WHEN_HOT, hot_rows)).drop("count")

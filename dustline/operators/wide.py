@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dustline.operators.relational import distinct_rows, numeric_columns
+from dustline.operators.skew import colocate
 from dustline.runtime.session import ship_library
 from dustline.schema import ELEMENT_COLUMNS, SITE_DAY
 
@@ -22,8 +23,9 @@ def pivot_params(readings: DataFrame, columns: Mapping[str, str] = ELEMENT_COLUM
     Where instruments, networks or units disagree, a cell is the mean of the distinct values.
     """
     position = F.array_position(F.lit(list(columns)), F.col("param_name"))
-    values = distinct_rows(readings.withColumn("position", position), [*SITE_DAY, "position", "fact_value"])
-    # Conditional means need one shuffle fewer than `pivot`.
+    numbered = colocate(readings.withColumn("position", position), SITE_DAY)
+    values = distinct_rows(numbered, [*SITE_DAY, "position", "fact_value"])
+    # Conditional means need one aggregation fewer than `pivot`.
     position, value = F.col("position"), F.col("fact_value")
     return values.groupBy(*SITE_DAY).agg(
         *(F.avg(F.when(position == k, value)).alias(name) for k, name in enumerate(columns.values(), 1))

@@ -43,16 +43,20 @@ def build_session(
 
 
 @contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not chosen, for the length of the block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
+def session_settings(spark: SparkSession, settings: Mapping[str, str], force: bool = False) -> Iterator[None]:
+    """Apply settings for the length of the block; without ``force``, only those that are unset."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    changed = [key for key, value in before.items() if force or value is None]
+    for key in changed:
         spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key in changed:
+            if before[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, before[key])
 
 
 def ship_library(spark: SparkSession) -> None:

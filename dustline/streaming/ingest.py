@@ -15,7 +15,7 @@ from dustline.operators.lookups import Lookups
 from dustline.schema import READINGS
 from dustline.sources.feed_files import parse_feed
 from dustline.streaming.sightings import is_new, stamp_batches
-from dustline.streaming.store import read_batches, start_stream, write_batch
+from dustline.streaming.store import LARGE_STATE, read_batches, start_stream, write_batch
 
 _ACCEPTED = (
     "file_name string, network string, site_code string, poc string, fact_date date, "
@@ -61,7 +61,7 @@ def stream_harmonize(
     def append(batch: DataFrame, number: int) -> None:
         write_batch(harmonize_scrubbed(null_sentinels(batch), lookups), f"{store}/readings", number)
 
-    return start_stream(unseen, store, append, mode="update", every=every, large_state=True)
+    return start_stream(unseen, store, append, mode="update", every=every, settings=LARGE_STATE)
 
 
 def read_harmonized(spark: SparkSession, store: str) -> DataFrame:

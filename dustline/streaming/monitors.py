@@ -9,8 +9,12 @@ from dustline.operators.filters import coded_readings
 from dustline.operators.harmonize import normalize_feed
 from dustline.operators.profile import monthly_profile
 from dustline.operators.relational import stack_tables
+from dustline.runtime.session import session_settings
 from dustline.streaming.sightings import is_new, is_newly_repeated, stamp_batches
-from dustline.streaming.store import read_snapshot, start_stream, write_batch
+from dustline.streaming.store import LARGE_STATE, read_snapshot, start_stream, write_batch
+
+# A summary has a few thousand rows however many it sums up, and every state partition costs files.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
 _MONTHLY_MEANS = (
     "param_name string, year_month date, n_obs bigint, mean_value double, prop_below_mdl double"
@@ -33,7 +37,8 @@ def _keep_current(summary: DataFrame, store: str, every: str | None) -> Streamin
     def save(snapshot: DataFrame, number: int) -> None:
         write_batch(snapshot, _snapshots(store), number)
 
-    return start_stream(summary, store, save, mode="complete", every=every)
+    with session_settings(summary.sparkSession, _SMALL_STATE, force=True):
+        return start_stream(summary, store, save, mode="complete", every=every)
 
 
 def stream_monthly_means(readings: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
@@ -96,7 +101,7 @@ def stream_duplicate_summary(feed: DataFrame, store: str, every: str | None = No
         summary = totals.withColumn("extra_rows", F.col("n_rows") - F.col("distinct_keys"))
         write_batch(summary, _snapshots(store), number)
 
-    return start_stream(updates, store, advance, mode="update", every=every, large_state=True)
+    return start_stream(updates, store, advance, mode="update", every=every, settings=LARGE_STATE)
 
 
 def read_duplicate_summary(spark: SparkSession, store: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Every batch writes into a folder that bears its number, replacing what a failed attempt left there.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +16,7 @@ from dustline.sources.outputs import save_table
 _BATCH_PREFIX = "batch="
 
 # State with a row per reading outgrows the heap, so it is kept on disk and saved as changes.
-_LARGE_STATE = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -32,12 +32,15 @@ def start_stream(
     *,
     mode: str = "append",
     every: str | None = None,
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
-    """Start a query that polls ``every`` so often, or else takes in what has landed and ends."""
+    """Start a query that polls ``every`` so often, or else takes in what has landed and ends.
+
+    The query keeps the ``settings`` that the session has not chosen otherwise.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**trigger)
-    with session_settings(stream.sparkSession, _LARGE_STATE if large_state else {}):
+    with session_settings(stream.sparkSession, settings or {}):
         return writer.start(checkpointLocation=f"{store}/checkpoint")
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from dustline.jobs import soil_models
 from dustline.plans import models
 from dustline.spatial import dense, fit, multivariate
+from dustline.spatial.imputation import Imputer
 from dustline.spatial.model import FitError, Settings
 from tests import brute_force, soil
 from tests.brute_force import Process, Samples
 from tests.builders import bag, points
+from tests.comparison import assert_same_rows
 
 
 def process_of(terms, range_names=("range_m",)) -> Process:
@@ -154,6 +156,20 @@ def test_censored_values_settle_across_tiles(spark, simulated):
     assert brute_force.imputation_errors(completed, process, model.coefficients(), upper).max() < 0.03
 
 
+def test_imputation_survives_losing_its_cached_tiles(spark, simulated):
+    table = points(spark, simulated.loc, y=np.where(np.arange(700) % 5, simulated.y, np.nan))
+    settings, evaluate = Settings(tile_size=250, max_iterations=3), Imputer.evaluate
+
+    def evaluate_after_loss(*arguments):
+        spark.catalog.clearCache()
+        return evaluate(*arguments)
+
+    with mock.patch.object(Imputer, "evaluate", evaluate_after_loss):
+        disturbed = fit.fit_groups(table, settings, impute=True)
+    assert not disturbed.only.converged and disturbed.only.iterations == 3
+    assert_same_rows(disturbed.completed, fit.fit_groups(table, settings, impute=True).completed)
+
+
 def test_groups_without_a_maximum_stay_unfitted(spark, simulated):
     groups = np.repeat([0, 1, 2, 3], [19, 100, 100, 481])
     y = np.select([groups == 1, groups == 2], [0.1, simulated.x @ [0.0, 0.3] + 1], simulated.y)

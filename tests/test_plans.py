@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dustline.jobs.dimensions import dimensions_from_sheets
 from dustline.operators.harmonize import clean_measurements
 from dustline.operators.replicates import collapse_replicates
+from dustline.operators.skew import colocate
 from dustline.plans import audits, cleaning, profiles
 from dustline.runtime.scratch import broadcast_if_small, scratch_folder, scratch_root
 from dustline.runtime.session import session_settings
@@ -43,6 +44,9 @@ def test_the_clean_table_takes_one_shuffle_and_one_sort(spark, small_dir, plan_o
         (cleaning.lowest_poc, 1),
         (cleaning.collapse_replicates, 1),
         (audits.duplicate_summary, 2),
+        (audits.duplicate_keys, 1),
+        (audits.colocated_agreement, 2),
+        (profiles.pivot_params, 1),
         (profiles.summary_by_param, 2),
         (profiles.sampling_interval, 1),
         (profiles.within_sd, 0),
@@ -64,6 +68,7 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
 def test_a_hot_key_is_aggregated_before_any_shuffle(spark, plan_of):
     hot = readings(spark, [{}]).withColumn("fact_value", F.explode(F.sequence(F.lit(1), F.lit(99_999))))
     collapsed = collapse_replicates(hot)
+    assert colocate(hot, ["site_code"]) is hot
     assert "partial_avg(fact_value" in plan_of(collapsed)
     assert collapsed.select("fact_value", "n_replicates").collect() == [(50_000, 99_999)]
 
