@@ -17,6 +17,7 @@ from dustline.operators.lookups import Lookups, attach_params
 from dustline.operators.relational import join_null_safe
 from dustline.runtime.scratch import broadcast_if_small
 from dustline.schema import MEASUREMENTS, PARTITION_KEY
+from dustline.sources.outputs import table_to_replace
 from dustline.sources.release import read_release, write_measurements
 
 # The numbers of the earliest and the latest load that brought a reading for a clean row's key.
@@ -38,7 +39,7 @@ def merge_load(feed: DataFrame, lookups: Lookups, store: str, load: int) -> None
     )
     # Folders by year and rows sorted by code let later loads skip what they don't touch, without
     # a file for every parameter-year of every load.
-    load_path = f"{store}/ledger/load={load}"
+    load_path = table_to_replace(spark, f"{store}/ledger", f"load={load}")
     (
         entries.sortWithinPartitions("fact_year", "aqs_param_code")
         .write.option("partitionOverwriteMode", "static")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from dustline.functions.text import MISSING_TEXT
+from dustline.sources.outputs import table_to_replace
 
 # Standard quoting instead of Spark's backslashes, and no trimming, so that all text survives.
 _DIALECT = {
@@ -19,7 +20,7 @@ def write_dimension_csv(dimension: DataFrame, folder: str, name: str) -> str:
 
     Nulls become empty fields, and only fields that need it are quoted.
     """
-    path = f"{folder}/{name}"
+    path = table_to_replace(dimension.sparkSession, folder, name)
     dimension.write.options(**_DIALECT).csv(path, mode="overwrite", compression="gzip")
     return path
 

@@ -1,10 +1,28 @@
 """Result tables that a job names itself and keeps inside its output folder."""
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dustline.runtime import files
+
+# What Spark leaves in a table's folder, finished or not, and the report's notice.
+_TABLE_ENTRY = re.compile(
+    r"part-|(aqs_param_code|fact_year)=|_(SUCCESS|temporary|started|committed|NOTICE)|\.spark-|\..*\.crc$"
+)
+
+
+def table_to_replace(spark: SparkSession, folder: str, name: str) -> str:
+    """The path of the table ``name``. Fails if it holds anything that no earlier run wrote."""
+    path = f"{folder}/{name}"
+    foreign = [entry for entry in files.child_names(spark, path) if not _TABLE_ENTRY.match(entry)]
+    if foreign:
+        raise FileExistsError(f"Refusing to replace {path}, which holds {foreign[0]}.")
+    return path
 
 
 def save_table(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``df`` as the Parquet table ``name``, replacing an earlier run's; return it as stored."""
-    path = f"{folder}/{name}"
+    path = table_to_replace(df.sparkSession, folder, name)
     df.write.parquet(path, mode="overwrite")
     return df.sparkSession.read.schema(df.schema).parquet(path)

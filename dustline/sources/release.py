@@ -14,6 +14,7 @@ from dustline.operators.relational import select_present
 from dustline.runtime import files
 from dustline.runtime.session import local_table, session_settings
 from dustline.schema import MEASUREMENTS, PARTITION_KEY
+from dustline.sources.outputs import table_to_replace
 
 # What an audit of one parameter and year needs.
 SLICE_COLUMNS = (
@@ -49,7 +50,7 @@ def write_measurements(readings: DataFrame, path: str) -> str:
 
 def rebuild_release(readings: DataFrame, folder: str, name: str) -> str:
     """Make the release ``name`` in ``folder`` hold exactly these readings, and return its path."""
-    path = f"{folder}/{name}"
+    path = table_to_replace(readings.sparkSession, folder, name)
     _write(readings, path, "static")
     return path
 

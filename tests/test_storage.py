@@ -9,6 +9,7 @@ from dustline.operators.filters import NoRowsError
 from dustline.runtime.session import local_table
 from dustline.sources import release
 from dustline.sources.dimension_csv import read_dimension_csv, write_dimension_csv
+from dustline.sources.outputs import save_table
 from tests.builders import bag, file_states, readings
 
 
@@ -50,6 +51,16 @@ def test_writing_replaces_only_the_folders_that_it_fills(spark, tmp_path):
     assert other_year.items() < file_states(path).items()
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
+    notes = tmp_path / "measurements" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    for write in (release.rebuild_release, write_dimension_csv, save_table):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write(readings(spark, [{}]), str(tmp_path), "measurements")
+    assert notes.read_text() == "keep"
+
+
 def test_reading_a_partition_opens_nothing_else(spark, tmp_path):
     path = release.write_measurements(
         readings(spark, [{}, dict(aqs_param_code="1")]).drop("poc"), str(tmp_path)
