@@ -10,7 +10,7 @@ from dustline.spatial.dense import patches
 from dustline.spatial.kernels import conditionals, matern
 from dustline.spatial.kernels.arrays import lists
 from dustline.spatial.kernels.covariance import Covariance, Family
-from dustline.spatial.kernels.truncation import truncated_mean
+from dustline.spatial.kernels.truncation import settle, truncated_mean
 from tests import brute_force, soil
 from tests.brute_force import Process, Samples
 from tests.builders import points
@@ -38,6 +38,14 @@ def test_truncated_mean():
     np.testing.assert_allclose(truncated_mean(np.ones(8), np.full(8, 2.0), limits), expected, atol=1e-4)
 
 
+def test_unknown_outcomes_that_push_each_other_away_are_stopped():
+    residuals, each_other = np.zeros((2, 1)), np.array([[1], [0]])
+    system = (np.zeros((2, 1)), each_other, np.full((2, 1), 1.1), np.ones(2), np.eye(1), np.array([6.0]))
+    settle(residuals, np.arange(2), *system)
+    np.testing.assert_allclose(residuals, -6.0, atol=0.01)
+    assert settle(residuals, np.arange(2), *system).max() < 0.01
+
+
 @pytest.mark.parametrize("family", [Family((0, 0, 0)), Family((0, 0, 1)), Family((0, 1, 2), outcomes=3)])
 def test_gradient_matches_differences(family):
     random, size = np.random.default_rng(2), 14
