@@ -142,6 +142,12 @@ def test_known_parameters_are_recovered_whatever_the_tiling(spark, simulated):
     assert (terms["variance"], terms["nugget"]) == pytest.approx((4.0, 0.25), rel=0.5)
 
 
+def test_missing_outcomes_are_left_out_unless_imputed(spark, simulated):
+    y = np.where(np.arange(700) % 7, simulated.y, np.nan)
+    result = fit.fit_vecchia(points(spark, simulated.loc, x=simulated.x, y=y))
+    assert result.converged and result.n_samples == 600
+
+
 def test_censored_values_settle_across_tiles(spark, simulated):
     limit = np.quantile(simulated.y, 0.35)
     upper = np.where(simulated.y <= limit, limit, np.nan)
