@@ -8,9 +8,9 @@ import shutil
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
@@ -40,18 +40,36 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spool(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder, and return it as stored.
+
+    Unlike a checkpoint, the table is compressed, and its readers skip the columns they don't need.
+    """
+    path = scratch_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Compute a flat table, and mark it for broadcast only if its measured size allows that.
+    """Compute a table, and mark it for broadcast only if its measured size allows that.
 
     Spark sizes an aggregate by its input, so it would shuffle a whole fact table before finding
     out that the other side has twenty rows. A table over the limit is joined by shuffle, where
     adaptive execution splits hot keys.
     """
     df = materialize(df)
-    texts = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
-    row_bytes = sum(
-        (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts),
-        F.lit(16 * len(df.columns)).cast("long"),
-    )
-    size = df.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(df) if size <= limit_bytes else df
+    return F.broadcast(df) if size_in_bytes(df) <= limit_bytes else df
+
+
+def size_in_bytes(df: DataFrame) -> int:
+    """A generous measure of a table of scalars, texts and arrays of numbers."""
+    row_bytes = sum(map(_field_bytes, df.schema), F.lit(0).cast("long"))
+    return df.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def _field_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return 16 + F.coalesce(F.octet_length(field.name), F.lit(0))
+    if isinstance(field.dataType, ArrayType):
+        return 32 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+    return F.lit(16)
