@@ -3,16 +3,32 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.llm import byte_bpe, packing, repetition
+from dustline.llm import (
+    byte_bpe,
+    embedding_dedup,
+    jaccard_join,
+    language,
+    line_dedup,
+    packing,
+    repetition,
+    toxicity,
+)
+from dustline.llm.pitman_yor import scoring
 from dustline.llm.support.vocabulary import tokenizer_file
 from dustline.llm.warc import salvage, writer
 from dustline.runtime.scratch import scratch_folder
 from dustline.sources.tables import read_table
 
 BYTE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+LANGUAGE_PIECES_FILE = "piece_bpe_32k.model"
 PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 
+# The fold that each model does not learn from, and the number of folds.
+_TOXICITY_HELD_OUT = (0, 5)
+_LANGUAGE_MODEL_HELD_OUT = (2, 7)
+_LANGUAGE_HELD_OUT = (1, 3)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """A table of the input folder. One with fewer splits than there are cores is dealt out to them all."""
@@ -20,6 +36,55 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
     return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
 
 
+def in_fold(fold: int, n_folds: int) -> Column:
+    """Whether a row's ``doc_id`` falls in one of some folds. A null id falls in none."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds == fold, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being toxic. A fifth of the labels is held out of training."""
+    docs = read_corpus_table(spark, data_dir)
+    scored = toxicity.score_toxicity(docs, toxicity_model(docs, data_dir))
+    return _with_held_out(scored, in_fold(*_TOXICITY_HELD_OUT))
+
+
+def toxicity_model(docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
+    labels = read_table(docs.sparkSession, data_dir, "labels")
+    return toxicity.fit_toxicity(docs, labels.where(~in_fold(*_TOXICITY_HELD_OUT)))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to near duplicates, its component, and whether it is the one to keep."""
+    return embedding_dedup.link_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability and perplexity. A seventh of the documents is held out of training."""
+    held_out = in_fold(*_LANGUAGE_MODEL_HELD_OUT)
+    return _with_held_out(scoring.score_documents(read_corpus_table(spark, data_dir), ~held_out), held_out)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language. A third of the documents is held out of training."""
+    docs = read_corpus_table(spark, data_dir)
+    return _with_held_out(language.identify_languages(docs, language_model(docs)), in_fold(*_LANGUAGE_HELD_OUT))
+
+
+def language_model(docs: DataFrame) -> language.LanguageModel:
+    pieces = language.Pieces.read(tokenizer_file(LANGUAGE_PIECES_FILE))
+    return language.fit_languages(docs.where(~in_fold(*_LANGUAGE_HELD_OUT)), pieces)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, its number of links, and whether it is the one to keep."""
+    return jaccard_join.link_documents(read_corpus_table(spark, data_dir))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that, give or take a few characters, occur earlier."""
+    return line_dedup.drop_repeated_lines(read_corpus_table(spark, data_dir).select("doc_id", "text"))
+
+
 def repetition_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures of repetition, and whether it passes the quality rules."""
     return repetition.judge_repetition(read_corpus_table(spark, data_dir))
@@ -56,3 +121,7 @@ def packing_plan(docs: DataFrame) -> DataFrame:
     pieces = packing.cut_documents(docs, packing.DocumentTokenizer(path, END_OF_DOCUMENT_ID, by_word=True))
     checksum = F.crc32("ids").alias("ids_crc32")
     return packing.place_pieces(pieces.select("doc_id", "start", "length", checksum, "doc_tokens"))
+
+
+def _with_held_out(results: DataFrame, held_out: Column) -> DataFrame:
+    return results.select("doc_id", held_out.alias("held_out"), *results.drop("doc_id").columns)
