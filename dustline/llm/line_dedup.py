@@ -29,7 +29,7 @@ from dustline.runtime.scratch import broadcast_if_small, spool
 
 _SMALL_BUCKET = 64
 _STRANGERS_PER_BUCKET = 4
-_MOST_TABLES = 100
+_MOST_TABLES = 256
 _ONE_PER_BYTE = np.uint64(0x0101010101010101)
 
 
@@ -41,7 +41,7 @@ class FuzzyLines:
     fewer than ``min_bytes`` bytes is never removed.
     """
 
-    max_bits: int = 3
+    max_bits: int = 4
     min_similarity: float = 0.8
     min_bytes: int = 1
     block_nodes: int = linking.BLOCK_NODES
