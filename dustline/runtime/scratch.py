@@ -57,8 +57,14 @@ def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES)
     out that the other side has twenty rows. A table over the limit is joined by shuffle, where
     adaptive execution splits hot keys.
     """
+    return measured(df, limit_bytes)[0]
+
+
+def measured(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> tuple[DataFrame, bool]:
+    """The result of :func:`broadcast_if_small`, and whether the table is small."""
     df = materialize(df)
-    return F.broadcast(df) if size_in_bytes(df) <= limit_bytes else df
+    is_small = size_in_bytes(df) <= limit_bytes
+    return F.broadcast(df) if is_small else df, is_small
 
 
 def size_in_bytes(df: DataFrame) -> int:

@@ -33,6 +33,10 @@ DEFAULT_SETTINGS = {
 _shipped_to = weakref.WeakSet()
 _shipping = Lock()
 
+# By session and setting: how many blocks want it, and the value to go back to.
+_holds = weakref.WeakKeyDictionary()
+_adjusting = Lock()
+
 
 def build_session(
     name: str = "dustline", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,19 +48,31 @@ def build_session(
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str], force: bool = False) -> Iterator[None]:
-    """Apply settings for the length of the block; without ``force``, only those that are unset."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    changed = [key for key, value in before.items() if force or value is None]
-    for key in changed:
-        spark.conf.set(key, settings[key])
+    """Apply settings for the length of the block; without ``force``, only those that are unset.
+
+    Threads that want the same setting share it, and the last of them to finish takes it back.
+    """
+    with _adjusting:
+        holds, held = _holds.setdefault(spark, {}), []
+        for setting in settings.items():
+            before = spark.conf.get(setting[0], None)
+            if setting in holds or force or before is None:
+                holders, before = holds.get(setting, (0, before))
+                holds[setting] = holders + 1, before
+                spark.conf.set(*setting)
+                held.append(setting)
     try:
         yield
     finally:
-        for key in changed:
-            if before[key] is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, before[key])
+        with _adjusting:
+            for setting in held:
+                holders, before = holds.pop(setting)
+                if holders > 1:
+                    holds[setting] = holders - 1, before
+                elif before is None:
+                    spark.conf.unset(setting[0])
+                else:
+                    spark.conf.set(setting[0], before)
 
 
 def ship_library(spark: SparkSession) -> None:

@@ -1,7 +1,9 @@
 """Exact likelihoods and exact fits, group by group."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,13 +16,20 @@ from dustline.spatial.dense.patches import exact_sums
 from dustline.spatial.fit import fit_groups
 from dustline.spatial.kernels.arrays import coordinates, group_of
 from dustline.spatial.kernels.conditionals import dense_sums, model_columns, vecchia_sums
-from dustline.spatial.kernels.covariance import NUGGET_RATIO_BOUNDS, Family
+from dustline.spatial.kernels.covariance import NUGGET_RATIO_BOUNDS, Covariance, Family
 from dustline.spatial.kernels.geometry import Metric
 from dustline.spatial.kernels.sums import Sums
 from dustline.spatial.likelihood import Matern, vecchia_loglik
 from dustline.spatial.model import FEWEST_SAMPLES, Model, Settings
-from dustline.spatial.passes import Overview, Trial
+from dustline.spatial.neighbors import find_neighbors
+from dustline.spatial.passes import Overview, Trial, evaluate, overview
 from dustline.spatial.search import NEIGHBORS, Search, points_of
+from dustline.spatial.tiles import Space
+
+# A baseline should be closer to its optimum than what it is compared with.
+THOROUGH = Settings(tolerance=0.003, tolerance_per_sample=1e-6)
+
+_DIFFERENCE_STEP = 1e-4
 
 
 def dense_vs_vecchia(
@@ -40,20 +49,23 @@ def dense_vs_vecchia(
 def fit_exact_by_group(
     points: DataFrame,
     range_names: Sequence[str],
-    settings: Settings = Settings(),
+    settings: Settings = THOROUGH,
     block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Each group's own exact regression: coefficients, Matern parameters and log-likelihood.
 
-    All are null for a group with too few samples or without a finite best likelihood. A group of
-    more than ``block_size`` samples takes range, smoothness and nugget ratio from its sparse fit;
-    its coefficients, variance and log-likelihood are exact for those.
+    All are null for a group with too few samples or without a finite best likelihood. Also returns
+    whether the fit ``converged``, and the log-likelihood after each iteration as ``trace``.
+
+    Every group maximises its dense likelihood. ``block_size`` only decides whether that is computed in
+    one task or across the cluster.
     """
     numbers = ["variance", *range_names, "smoothness", "nugget", "loglik"]
+    columns = ["coefficients array<double>", *(f"{name} double" for name in numbers)]
     return solve_by_size(
         select_present(points, ["group", "id", "loc", "x", "y"]),
         "group",
-        ", ".join(["coefficients array<double>", *(f"{name} double" for name in numbers)]),
+        ", ".join([*columns, "converged boolean", "trace array<double>"]),
         partial(_fit_small, range_names, settings),
         partial(_fit_large, range_names, settings, block_size),
         block_size,
@@ -75,7 +87,7 @@ def _compare_large(
     sparse = dict(vecchia_loglik(points, model, m).groupBy("group").sum("log_density").collect())
     return {
         group: {"dense_loglik": model.loglik(sums), "sparse_loglik": sparse[group]}
-        for group, sums in exact_sums(points, trials, block_size).items()
+        for group, sums in zip(sizes, exact_sums(points, trials, block_size))
     }
 
 
@@ -87,35 +99,65 @@ def _fit_small(range_names: Sequence[str], settings: Settings, rows: pa.Table) -
     _, distances = Search().run(Metric(settings.axes, settings.scales), points_of(rows), rows)
     seen = Overview.of(columns, 1, distances)
     climb, centred = Climb(group_of(rows), seen, family, settings), columns - seen.centre
-    while climb.is_active and climb.fit.iterations < settings.max_iterations:
+    while climb.is_active:
         climb.observe([dense_sums(trial.covariance, coords, centred, True) for trial in climb.trials()])
-    if not climb.is_possible:
-        return {}
-
-    # Without any spatial structure the likelihood only levels off, and an ascent may stop short.
-    independent = family.at(seen.spacing * np.array(settings.scales), 0.5, NUGGET_RATIO_BOUNDS[1])
-    sums = dense_sums(independent, coords, centred, slopes=False)
-    plain = _best_at(Trial(climb.group, independent, seen.centre), sums, range_names)
-    spatial = _estimates(climb.fit.model, climb.fit.loglik, range_names)
-    return plain and max(spatial, plain, key=lambda estimates: estimates["loglik"])
+    plain = _independent_errors(climb.group, seen, settings)
+    return _best_of(climb, plain, dense_sums(plain.covariance, coords, centred, False), range_names)
 
 
 def _fit_large(
-    range_names: Sequence[str], settings: Settings, block_size: int, points: DataFrame, _: dict[int, int]
+    range_names: Sequence[str], settings: Settings, block_size: int, points: DataFrame, sizes: dict[int, int]
 ) -> dict[int, dict]:
-    models = {group: fit.model for group, fit in fit_groups(points, settings).by_group.items() if fit.model}
-    trials = [Trial(group, model.covariance, model.centre) for group, model in models.items()]
-    sums = exact_sums(points, trials, block_size) if trials else {}
-    return {trial.group: _best_at(trial, sums[trial.group], range_names) for trial in trials}
+    """The sparse model supplies a start and the curvature, which speed the climb but do not move its peak."""
+    family, space = Family(settings.axes), Space(Metric(settings.axes, settings.scales))
+    starts = {group: fit.model for group, fit in fit_groups(points, settings).by_group.items() if fit.model}
+    if not starts:
+        return {}
+    tiles = find_neighbors(points, [Search(m=settings.neighbors)], space, sizes).materialized()
+    seen = overview(tiles, space)
+    climbs = [Climb(group, seen[group], family, settings, start.covariance) for group, start in starts.items()]
+    while active := [climb for climb in climbs if climb.is_active]:
+        trials = [trial for climb in active for trial in climb.trials()]
+        nudged = [own for trial in trials for own in _with_nudges(trial)]
+        exact = batched(exact_sums(points, nudged, block_size), len(nudged) // len(trials))
+        for climb, own, sparse in zip(active, exact, evaluate(tiles, trials, slopes=True)):
+            climb.observe([_with_slopes(own, sparse)])
+
+    plain = [_independent_errors(group, seen[group], settings) for group in starts]
+    return {
+        climb.group: _best_of(climb, trial, sums, range_names)
+        for climb, trial, sums in zip(climbs, plain, exact_sums(points, plain, block_size))
+    }
 
 
-def _best_at(trial: Trial, sums: Sums, range_names: Sequence[str]) -> dict:
-    profile = sums.profile()
-    if profile is None:
-        return {}
-    model = Model(trial.covariance, profile.scale, profile.coefficients, trial.centre)
-    return _estimates(model, profile.loglik, range_names)
+def _with_nudges(trial: Trial) -> list[Trial]:
+    """The trial itself, and then with a small step in each parameter."""
+    family, theta = trial.covariance.family, trial.covariance.theta
+    steps = _DIFFERENCE_STEP * np.eye(len(theta) + 1, len(theta), -1)
+    return [trial._replace(covariance=Covariance(family, theta + step)) for step in steps]
+
+
+def _with_slopes(exact: Sequence[Sums], sparse: Sums) -> Sums:
+    here, *nudged = exact
+    logdet_slopes = np.array([sums.logdet - here.logdet for sums in nudged]) / _DIFFERENCE_STEP
+    gram_slopes = np.array([sums.gram - here.gram for sums in nudged]) / _DIFFERENCE_STEP
+    # The profile takes the scale's share off the information, and must be left with the sparse curvature.
+    shares = [np.outer(slopes, slopes) / (2 * here.n) for slopes in (logdet_slopes, sparse.logdet_slopes)]
+    return Sums(*here[:3], logdet_slopes, gram_slopes, sparse.information + shares[0] - shares[1])
 
 
-def _estimates(model: Model, loglik: float, range_names: Sequence[str]) -> dict:
-    return {"coefficients": model.coefficients(), **model.matern_terms(range_names), "loglik": loglik}
+def _independent_errors(group: int, seen: Overview, settings: Settings) -> Trial:
+    ranges = seen.spacing * np.array(settings.scales)
+    return Trial(group, Family(settings.axes).at(ranges, 0.5, NUGGET_RATIO_BOUNDS[1]), seen.centre)
+
+
+def _best_of(climb: Climb, plain: Trial, sums: Sums, range_names: Sequence[str]) -> dict:
+    """Without any spatial structure the likelihood only levels off, and an ascent may stop short."""
+    fit, profile = climb.fit, sums.profile()
+    if fit.model is None or profile is None:
+        return {}
+    if profile.loglik > fit.loglik:
+        model = Model(plain.covariance, profile.scale, profile.coefficients, plain.centre)
+        fit = replace(fit, model=model, trace=(*fit.trace, profile.loglik))
+    estimates = {"coefficients": fit.model.coefficients(), **fit.model.matern_terms(range_names)}
+    return {**estimates, "loglik": fit.loglik, "converged": climb.at_peak, "trace": fit.trace}

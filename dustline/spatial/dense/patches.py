@@ -32,9 +32,9 @@ _NEGLIGIBLE_CORRELATION = 1e-14
 _LABELLING_STEPS = 25
 
 
-def exact_sums(points: DataFrame, trials: Sequence[Trial], block_size: int) -> dict[int, Sums]:
-    """The dense likelihood sums of each trial's group."""
-    covariances = {trial.group: trial.covariance for trial in trials}
+def exact_sums(points: DataFrame, trials: Sequence[Trial], block_size: int) -> list[Sums]:
+    """The dense likelihood sums of each trial, for which its points make a ``group`` of their own."""
+    covariances = {number: trial.covariance for number, trial in enumerate(trials)}
     width, axes = len(trials[0].centre), len(trials[0].covariance.family.axes)
     places = materialize(_merge_places(points, trials))
     placed = places.join(_label_cells(places, axes), ["group", "cell"])
@@ -65,7 +65,7 @@ def exact_sums(points: DataFrame, trials: Sequence[Trial], block_size: int) -> d
         squares[np.triu_indices(width)] = squares.T[np.triu_indices(width)] = triangle
         logdet = of_means.logdet + (n - of_means.n) * math.log(nugget) + log_repeats
         results[group] = Sums.without_slopes(n, logdet, of_means.gram + squares / nugget)
-    return results
+    return [results[number] for number in covariances]
 
 
 def _reach(covariance: Covariance) -> list[float]:
@@ -78,10 +78,10 @@ def _reach(covariance: Covariance) -> list[float]:
 
 def _merge_places(points: DataFrame, trials: Sequence[Trial]) -> DataFrame:
     """Per place: its samples' number, the means and scatter of their columns, and its grid cell."""
-    settings = [(trial.group, trial.centre, _reach(trial.covariance)) for trial in trials]
-    # One row per trial, so MOST_GROUPS bounds the broadcast.
+    settings = [(trial.group, n, trial.centre, _reach(trial.covariance)) for n, trial in enumerate(trials)]
+    # A group has a handful of trials, so MOST_GROUPS bounds the broadcast.
     known = local_table(
-        points.sparkSession, settings, "group long, centre array<double>, reach array<double>"
+        points.sparkSession, settings, "group long, trial long, centre array<double>, reach array<double>"
     )
     raw = F.concat(F.lit([1.0]), *(["x"] if "x" in points.columns else []), F.array("y"))
     columns = [F.col("raw")[k] - F.col("centre")[k] for k in range(len(trials[0].centre))]
@@ -89,6 +89,7 @@ def _merge_places(points: DataFrame, trials: Sequence[Trial]) -> DataFrame:
     return (
         points.withColumn("raw", raw)
         .join(F.broadcast(known), "group")
+        .withColumn("group", F.col("trial"))
         .groupBy("group", "loc", F.zip_with("loc", "reach", lambda at, reach: at / reach).alias("scaled"))
         .agg(
             F.count("*").alias("repeats"),

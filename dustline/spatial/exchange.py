@@ -2,37 +2,44 @@
 
 An open point sends a request to each tile whose bounding box its search ball touches, and gets
 back copies of its nearest points there. A tile that is asked a lot is served by several tasks.
+
+The boxes are a table. Consecutive tiles lie close together, so runs of them have small boxes too, and
+so have runs of such runs. A request is joined to these from the coarsest down, and meets only a few
+boxes on each level however many tiles there are.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from dustline.runtime.scratch import materialize
-from dustline.spatial.kernels.arrays import group_of, matrix, split_groups, vector, with_columns
-from dustline.spatial.kernels.geometry import Metric
+from dustline.runtime.scratch import broadcast_if_small, materialize
+from dustline.spatial.kernels.arrays import group_of, lists, split_groups, vector, with_columns
 from dustline.spatial.search import Search, points_of
 from dustline.spatial.tiles import LARGEST_TILE, Space, Tiles, combine_tables, tile_of
 
-_ADDRESS = "search int, group long, tile int"
-_BOXES = f"{_ADDRESS}, size long, first_id long, low array<double>, high array<double>"
-_REQUESTS = f"{_ADDRESS}, asked_by int, id long, loc array<double>, reach double"
+_BOXES_PER_RUN = 16
+_ROUNDING_MARGIN = 1 + 1e-9
+
+_KIND = ["search", "group"]
+_BOXES = "search int, group long, tile int, size long, first_id long, low array<double>, high array<double>"
+_REQUESTS = (
+    "search int, group long, asked_by int, id long, loc array<double>, reach double, "
+    "last_id long, scales array<double>, thoroughness double"
+)
 
 
 def fetch_copies(
     tiles: Tiles, columns: Sequence[str], searches: Sequence[Search], space: Space, tile_size: int | None
 ) -> DataFrame:
     """The ``columns`` of all points that another tile may need, with that tile as their ``tile``."""
-    requests = _address_requests(tiles, searches, space)
+    requests = address_requests(tiles, searches, space)
     load = F.ceil(F.count("*") / (tile_size or LARGEST_TILE))
-    # One row per tile, so MOST_TILES bounds the broadcast.
-    shares = F.broadcast(requests.groupBy("tile").agg(load.alias("shares")))
+    shares = broadcast_if_small(requests.groupBy("tile").agg(load.alias("shares")))
 
     def by_share(rows: DataFrame, share: str) -> GroupedData:
         shared = rows.join(shares, "tile").withColumn("share", F.expr(share)).drop("shares")
@@ -52,21 +59,66 @@ def fetch_copies(
     return dealt_out.cogroup(repeated).applyInArrow(answer, schema)
 
 
-def _address_requests(tiles: Tiles, searches: Sequence[Search], space: Space) -> DataFrame:
+def address_requests(tiles: Tiles, searches: Sequence[Search], space: Space) -> DataFrame:
     """A row for each open point and each other tile that may hold one of its neighbours."""
     wanted = {"group", "tile", "id", "loc", *(name for s in searches for name in (s.candidates, s.reach))}
     slim = Tiles(tiles.frame.select(*(name for name in tiles.frame.columns if name in wanted)), tiles.count)
-    # One box per search and part of a tile, so MOST_TILES and MOST_GROUPS bound what is shared here.
-    boxes = slim.map(partial(_bounding_boxes, searches), _BOXES).toArrow()
-    directory = {
-        (number, group_of(part)): _without_repeated_places(part, search.m)
-        for number, search in enumerate(searches)
-        for part in split_groups(boxes.filter(vector(boxes, "search") == number))
-    }
-    shared = tiles.frame.sparkSession.sparkContext.broadcast(directory)
-    requests = materialize(slim.map(partial(_requests_of, searches, space, shared), _REQUESTS))
-    shared.unpersist()
-    return requests
+    axes = range(len(space.metric.axes))
+    most_neighbors = max(search.m for search in searches)
+    boxes = _without_repeated_places(slim.map(partial(_bounding_boxes, searches), _BOXES), most_neighbors)
+    levels = [broadcast_if_small(boxes)]
+    while _BOXES_PER_RUN ** len(levels) < tiles.count:
+        levels.append(broadcast_if_small(_boxes_of_runs(levels[-1], axes)))
+
+    requests = slim.map(partial(_requests_of, searches, space), _REQUESTS)
+    requests = requests.withColumns({"tile": F.lit(0), "is_short": F.col("reach") == np.inf})
+    requests = _step_down(requests, levels.pop(), axes)
+    while levels:
+        requests = materialize(_step_down(requests, levels.pop(), axes))
+        requests = requests.where("not is_short").union(_narrowed(requests.where("is_short"), most_neighbors, axes))
+    elsewhere = requests.where(F.col("tile") != F.col("asked_by"))
+    reach = F.when(F.col("is_short"), np.inf).otherwise(F.col("reach")).alias("reach")
+    return materialize(elsewhere.select(*_KIND, "tile", "asked_by", "id", "loc", reach))
+
+
+def _run() -> Column:
+    return (F.col("tile") / _BOXES_PER_RUN).cast("int")
+
+
+def _boxes_of_runs(boxes: DataFrame, axes: range) -> DataFrame:
+    corners = (
+        F.array(*(extreme(F.col(name)[k]) for k in axes)).alias(name)
+        for name, extreme in (("low", F.min), ("high", F.max))
+    )
+    return boxes.groupBy(*_KIND, _run().alias("tile")).agg(F.min("first_id").alias("first_id"), *corners)
+
+
+def _step_down(requests: DataFrame, boxes: DataFrame, axes: range) -> DataFrame:
+    """Pass requests to a run on to those of its boxes that they reach, and that hold a point for them."""
+    requests = requests.drop("first_id", "low", "high").withColumnRenamed("tile", "run")
+    met = requests.join(boxes.withColumn("run", _run()), [*_KIND, "run"]).drop("run")
+    return met.where((F.col("first_id") <= F.col("last_id")) & _is_in_reach(axes))
+
+
+def _narrowed(requests: DataFrame, m: int, axes: range) -> DataFrame:
+    """A point that is short of neighbours is sure to find ``m`` in any so many boxes besides its own."""
+    loc, low, high = map(F.col, ("loc", "low", "high"))
+    farthest = _length([F.greatest(loc[k] - low[k], high[k] - loc[k]) for k in axes])
+    all_boxes = Window.partitionBy(*_KIND, "id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    enough = F.nth_value(farthest, m + 1).over(all_boxes.orderBy(farthest)) * _ROUNDING_MARGIN
+    return requests.withColumn("reach", F.least("reach", enough)).where(_is_in_reach(axes))
+
+
+def _is_in_reach(axes: range) -> Column:
+    """A quick search cuts corners only where a point already has all its neighbours."""
+    loc, low, high = map(F.col, ("loc", "low", "high"))
+    gap = _length([F.greatest(low[k] - loc[k], loc[k] - high[k], F.lit(0.0)) for k in axes])
+    return gap <= F.col("reach") * F.when(F.col("is_short"), 1.0).otherwise(F.col("thoroughness")) * _ROUNDING_MARGIN
+
+
+def _length(offsets: list[Column]) -> Column:
+    scaled = [offset / F.col("scales")[k] for k, offset in enumerate(offsets)]
+    return F.sqrt(sum(offset * offset for offset in scaled))
 
 
 def _bounding_boxes(searches: Sequence[Search], part: pa.Table) -> pa.Table:
@@ -80,62 +132,28 @@ def _bounding_boxes(searches: Sequence[Search], part: pa.Table) -> pa.Table:
     return pa.Table.from_pylist(boxes)
 
 
-def _without_repeated_places(boxes: pa.Table, m: int) -> pa.Table:
+def _without_repeated_places(boxes: DataFrame, m: int) -> DataFrame:
     """Of the tiles that one crowded place fills, only the first can hold anybody's neighbour."""
-    boxes = boxes.sort_by("tile")
-    low, high = matrix(boxes, "low"), matrix(boxes, "high")
-    single = (low == high).all(axis=1)
-    same_as_last = single[1:] & single[:-1] & (low[1:] == low[:-1]).all(axis=1)
-    return boxes.filter(np.append(True, ~same_as_last | (vector(boxes, "size")[:-1] <= m)))
+    earlier = F.sum("size").over(Window.partitionBy(*_KIND, "low", "high").orderBy("first_id")) - F.col("size")
+    useful = (F.col("low") != F.col("high")) | (earlier <= m)
+    return boxes.withColumn("useful", useful).where("useful").drop("useful", "size")
 
 
-def _requests_of(
-    searches: Sequence[Search], space: Space, directory: Broadcast, part: pa.Table
-) -> pa.Table | None:
-    requests = []
+def _requests_of(searches: Sequence[Search], space: Space, part: pa.Table) -> pa.Table:
+    metric, requests = space.of(group_of(part)), []
     for number, search in enumerate(searches):
-        boxes = directory.value.get((number, group_of(part)))
         asking = part.take(search.open_rows(part))
-        if boxes is None or not len(asking):
-            continue
-        boxes = boxes.filter(vector(boxes, "tile") != tile_of(part))
-        letter = {"search": np.full(len(asking), number), "asked_by": asking["tile"]}
-        asking = with_columns(asking, {**letter, "reach": asking[search.reach]})
-        for rows, targets in _boxes_in_reach(search, space.of(group_of(part)), asking, boxes):
-            requests.append(with_columns(asking.take(rows), {"tile": vector(boxes, "tile")[targets]}))
-    return pa.concat_tables(requests) if requests else None
-
-
-def _boxes_in_reach(
-    search: Search, metric: Metric, asking: pa.Table, boxes: pa.Table
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of ``asking`` with the rows of ``boxes`` that they must ask, in chunks of bounded size."""
-    if not len(boxes):
-        return
-    seekers, reach = points_of(asking), vector(asking, "reach") * search.thoroughness
-    lows, highs, first_ids = matrix(boxes, "low").T, matrix(boxes, "high").T, vector(boxes, "first_id")
-    gaps = metric.gap(*seekers.box(), lows, highs)
-    by_gap = np.argsort(gaps)
-    last_id = seekers.ids if search.earlier_only else np.full(len(reach), np.iinfo(np.int64).max)
-
-    # A point that is short of neighbours is sure to find enough in any m boxes with one for it.
-    short = np.isinf(reach)
-    for limit in np.unique(last_id[short]):
-        enough = by_gap[first_ids[by_gap] <= limit][: search.m]
-        if len(enough) == search.m:
-            rows = short & (last_id == limit)
-            place = seekers.coords[:, rows, None]
-            farthest = np.maximum(place - lows[:, None, enough], highs[:, None, enough] - place)
-            reach[rows] = metric.length(farthest).max(axis=1)
-
-    counts = np.searchsorted(gaps[by_gap], reach, side="right")
-    for chunk in np.array_split(np.arange(len(reach)), counts.sum() // LARGEST_TILE + 1):
-        rows = np.repeat(chunk, counts[chunk])
-        targets = by_gap[np.arange(len(rows)) - np.searchsorted(rows, rows)]
-        place = seekers.coords[:, rows]
-        near = metric.gap(place, place, lows[:, targets], highs[:, targets]) <= reach[rows]
-        wanted = near & (first_ids[targets] <= last_id[rows])
-        yield rows[wanted], targets[wanted]
+        size = len(asking)
+        letter = {
+            "search": np.full(size, number),
+            "asked_by": asking["tile"],
+            "reach": asking[search.reach],
+            "last_id": asking["id"] if search.earlier_only else np.full(size, np.iinfo(np.int64).max),
+            "scales": lists(np.tile(np.take(metric.scales, metric.axes), (size, 1))),
+            "thoroughness": np.full(size, search.thoroughness),
+        }
+        requests.append(with_columns(asking, letter))
+    return pa.concat_tables(requests)
 
 
 def _copies_for(searches: Sequence[Search], space: Space, requests: pa.Table, part: pa.Table) -> pa.Table:

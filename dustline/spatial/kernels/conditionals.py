@@ -106,6 +106,10 @@ def _whitening(
         outcomes = vector(part, "outcome")[members] if stacked else np.zeros((size, 1), dtype=int)
         offsets = places.take(row, axis=1) - places.take(column, axis=1)
         pairs = covariance.between(offsets, outcomes[row], outcomes[column], slopes)
+        if stacked:
+            samples = vector(part, "sample")[members]
+            twins = samples[row] == samples[column]
+            pairs[:, twins] += covariance.shared_noise(outcomes[row][twins], outcomes[column][twins], slopes)
         diagonal = covariance.total(outcomes, slopes)
         # A missing neighbour is made independent of all others, which gives it no weight.
         if len(short := np.flatnonzero(members[-2] < 0)):

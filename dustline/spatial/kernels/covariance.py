@@ -36,7 +36,9 @@ class Parameters(NamedTuple):
     log_stretch: np.ndarray | float = 0.0
     # The standard deviation of each further outcome's spatial effect, relative to the first.
     log_relative_sd: np.ndarray | float = 0.0
+    # Between the outcomes' spatial effects, and between their noise within one sample.
     partial_correlation: np.ndarray | float = 0.0
+    partial_noise_correlation: np.ndarray | float = 0.0
 
 
 class Terms(NamedTuple):
@@ -58,7 +60,7 @@ class Family:
     @property
     def _sizes(self) -> list[int]:
         k = self.outcomes
-        return [k, k, k, max(self.axes), k - 1, k * (k - 1) // 2]
+        return [k, k, k, max(self.axes), k - 1, math.comb(k, 2), math.comb(k, 2)]
 
     @cached_property
     def is_stretch(self) -> np.ndarray:
@@ -79,7 +81,7 @@ class Family:
 
     def bounds(self, ranges: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and highest admissible parameters, with a wide margin around ``ranges``."""
-        leeway = self.pack(Parameters(_LEEWAY, 0.0, 0.0, _LEEWAY, _LEEWAY, _LARGEST_CORRELATION))
+        leeway = self.pack(Parameters(_LEEWAY, 0.0, 0.0, _LEEWAY, _LEEWAY, *[_LARGEST_CORRELATION] * 2))
         low, high = (self.at(ranges, *ends).theta for ends in zip(SMOOTHNESS_BOUNDS, NUGGET_RATIO_BOUNDS))
         return low - leeway, high + leeway
 
@@ -89,7 +91,7 @@ class Family:
         Two outcomes meet at their mean smoothness and their mean squared inverse range, and their
         sill is cut to what keeps the whole positive definite (Apanasovich, Genton and Sun, 2012).
         """
-        p, same = self.unpack(thetas), np.eye(self.outcomes)
+        p = self.unpack(thetas)
 
         def meet(values: np.ndarray) -> np.ndarray:
             return (values[:, :, None] + values[:, None, :]) / 2
@@ -100,12 +102,16 @@ class Family:
         log_weight = _log_gamma(smoothness) + 2 * smoothness * log_range
         log_variance = 2 * np.insert(p.log_relative_sd, 0, 0.0, axis=1)
 
-        root = np.tile(same, (len(thetas), 1, 1))
-        root[:, np.tri(self.outcomes, k=-1, dtype=bool)] = p.partial_correlation
-        root[..., 1:] *= np.cumprod(np.sqrt(1 - root[..., :-1] ** 2), axis=2)
+        def correlations(partial: np.ndarray) -> np.ndarray:
+            root = np.tile(np.eye(self.outcomes), (len(thetas), 1, 1))
+            root[:, np.tri(self.outcomes, k=-1, dtype=bool)] = partial
+            root[..., 1:] *= np.cumprod(np.sqrt(1 - root[..., :-1] ** 2), axis=2)
+            return root @ root.transpose(0, 2, 1)
+
         log_sill = log_weight + meet(log_variance - np.diagonal(log_weight, axis1=1, axis2=2))
-        sill = root @ root.transpose(0, 2, 1) * np.exp(log_sill)
-        return Terms(same * sill * np.exp(meet(p.log_nugget_ratio)), sill, smoothness, log_range)
+        sill = correlations(p.partial_correlation) * np.exp(log_sill)
+        nugget = correlations(p.partial_noise_correlation) * np.exp(meet(log_variance + p.log_nugget_ratio))
+        return Terms(nugget, sill, smoothness, log_range)
 
 
 @dataclass(frozen=True)
@@ -131,19 +137,6 @@ class Covariance:
         moved[:, 1:] = (moved[:, 1:] - moved[:, :1]) / step
         return Terms(*moved)
 
-    def with_cross_correlation(self, wanted: np.ndarray) -> "Covariance":
-        """The same outcomes, with their spatial effects as near to ``wanted`` as is valid."""
-        parameters, same = self.family.unpack(self.theta), np.eye(len(wanted))
-
-        def having(partial: np.ndarray | float) -> Covariance:
-            return Covariance(self.family, self.family.pack(parameters._replace(partial_correlation=partial)))
-
-        attainable = having(_LARGEST_CORRELATION).terms.sill
-        share = wanted * np.sqrt(np.outer(np.diag(attainable), np.diag(attainable))) / attainable - same
-        root = np.linalg.cholesky(same + share / max(-np.linalg.eigvalsh(share)[0] / _LARGEST_CORRELATION, 1))
-        unexplained, below = 1 - np.cumsum(root**2, axis=1) + root**2, np.tril_indices(len(root), -1)
-        return having(root[below] / np.sqrt(unexplained[below]))
-
     def is_positive_definite(self) -> bool:
         """Whether the matrix of spectral densities is so, over a wide band of frequencies."""
         _, sill, smoothness, log_range = self.terms
@@ -160,6 +153,10 @@ class Covariance:
         nugget, sill = (term[: None if slopes else 1] for term in self._terms_then_slopes[:2])
         return sill[:, outcomes, outcomes] + nugget[:, outcomes, outcomes] / repeats
 
+    def shared_noise(self, first: np.ndarray, second: np.ndarray, slopes: bool = False) -> np.ndarray:
+        """What two outcomes of one sample have in common beyond their place, and its derivatives."""
+        return self._terms_then_slopes.nugget[: None if slopes else 1, first, second]
+
     def between(self, offsets: np.ndarray, first=0, second=0, slopes: bool = False) -> np.ndarray:
         """The covariance of different samples, followed by the derivatives if asked for.
 

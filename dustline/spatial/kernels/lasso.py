@@ -30,4 +30,4 @@ def solve_lasso(gram: np.ndarray, target: np.ndarray, penalties: np.ndarray) ->
         for candidate in (exact, b):
             if is_optimal(candidate):
                 return candidate
-    return b
+    raise ArithmeticError(f"The lasso did not converge in {_MAX_SWEEPS} sweeps.")

@@ -1,7 +1,7 @@
 """Likelihoods, predictions and regressions under a covariance that is given rather than fitted."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.spatial.kernels.arrays import matrix, vector, with_columns
+from dustline.spatial.kernels.arrays import group_of, matrix, vector, with_columns
 from dustline.spatial.kernels.conditionals import kriging
 from dustline.spatial.kernels.covariance import Covariance, Family
 from dustline.spatial.kernels.geometry import Metric
@@ -20,7 +20,7 @@ from dustline.spatial.kernels.sums import Sums, pseudo_inverse, uncentre
 from dustline.spatial.neighbors import find_neighbors
 from dustline.spatial.passes import Trial, evaluate
 from dustline.spatial.search import EARLIER, NEIGHBORS, Search
-from dustline.spatial.tiles import Space, own_rows
+from dustline.spatial.tiles import PLANE, Space, own_rows, with_group
 
 _CONDITIONALS = "group long, id long, y double, cond_mean double, cond_variance double"
 
@@ -78,10 +78,21 @@ def predict_missing(
     points: DataFrame, model: Matern, m: int = NEIGHBORS, tile_size: int | None = None
 ) -> DataFrame:
     """The distribution of each null outcome, given the ``m`` nearest observed ones."""
-    flagged = _outcomes(points).withColumns({"missing": F.col("y").isNull(), "seen": F.col("y").isNotNull()})
+    return predict_missing_by_group(with_group(points.drop("group")), {0: model}, m, tile_size)
+
+
+def predict_missing_by_group(
+    points: DataFrame, models: Mapping[int, Matern], m: int = NEIGHBORS, tile_size: int | None = None
+) -> DataFrame:
+    """Like :func:`predict_missing`, in each ``group`` that has a model. All have the same axes."""
+    modelled = _outcomes(points).where(F.col("group").isin(list(models)))
+    flagged = modelled.withColumns({"missing": F.col("y").isNull(), "seen": F.col("y").isNotNull()})
+    metrics = {group: model.space.metric for group, model in models.items()}
+    scales = {group: metric.scales for group, metric in metrics.items()}
+    space = Space(next(iter(metrics.values()), PLANE.metric), scales)
     search = Search("observed", m, earlier_only=False, seekers="missing", candidates="seen")
-    tiles = find_neighbors(flagged, [search], model.space, tile_size=tile_size)
-    return tiles.map(partial(_conditionals, model, search), _CONDITIONALS).drop("y")
+    tiles = find_neighbors(flagged, [search], space, tile_size=tile_size)
+    return tiles.map(lambda part: _conditionals(models[group_of(part)], search, part), _CONDITIONALS).drop("y")
 
 
 def compare_likelihoods(
@@ -171,6 +182,6 @@ def _whiten(points: DataFrame, model: Matern, m: int, tile_size: int | None) ->
         return None
     _, counts, means, sds = zip(*columns)
     centre = np.array([0.0, *means])
-    tiles = find_neighbors(points, [Search(EARLIER, m)], model.space, counts[0], tile_size)
+    tiles = find_neighbors(points, [Search(EARLIER, m)], model.space, {0: counts[0]}, tile_size)
     (sums,) = evaluate(tiles, [Trial(0, model.covariance, centre)])
     return _Design(counts[0], sums.gram / model.variance, centre, np.array([0.0, *sds]))

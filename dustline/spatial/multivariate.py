@@ -3,10 +3,8 @@
 Inputs have a row per ``id`` and named ``outcome``. The outcomes need not share their places.
 """
 
-import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import combinations
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,36 +12,32 @@ from pyspark.sql import functions as F
 
 from dustline.spatial.fit import fit_groups
 from dustline.spatial.frames import with_ordered_ids
-from dustline.spatial.kernels.covariance import Covariance, Family, Parameters
 from dustline.spatial.model import FEWEST_SAMPLES, Fit, FitError, Settings, matern_terms
 
-log = logging.getLogger(__name__)
-
-# How far, beyond sampling error, a fitted cross-correlation may be from what the residuals show.
-_LARGEST_MISFIT = 0.1
-
 
 @dataclass(frozen=True)
 class JointFit:
-    """The joint covariance, the factor on each outcome's share of it, and their coefficients."""
+    """The fit of all rows, the factor on each outcome's share of its covariance, and their coefficients."""
 
-    covariance: Covariance
+    fit: Fit
     scales: np.ndarray
     coefficients: np.ndarray
     n_samples: Sequence[int]
-    iterations: int
-    converged: bool
+
+    @property
+    def converged(self) -> bool:
+        return self.fit.converged
 
     @property
     def cross_correlation(self) -> np.ndarray:
         """The correlations of the outcomes' spatial effects at one place."""
-        sill = self.covariance.terms.sill
+        sill = self.fit.model.covariance.terms.sill
         return sill / np.sqrt(np.outer(np.diag(sill), np.diag(sill)))
 
     def terms(self, outcome: int, covariates: Sequence[str], range_names: Sequence[str]) -> dict[str, float]:
         return {
             **dict(zip(["intercept", *covariates], self.coefficients[outcome].tolist(), strict=True)),
-            **matern_terms(self.covariance, float(self.scales[outcome]), range_names, outcome),
+            **matern_terms(self.fit.model.covariance, float(self.scales[outcome]), range_names, outcome),
             "n_samples": float(self.n_samples[outcome]),
         }
 
@@ -51,26 +45,21 @@ class JointFit:
 def fit_multivariate(
     stacked: DataFrame, outcomes: Sequence[str], settings: Settings = Settings()
 ) -> JointFit:
-    """Fit all outcomes at once, each row conditioned on its nearest earlier rows of any outcome.
+    """Fit all terms of all outcomes at once, by the likelihood of :mod:`dustline.spatial.stacking`.
 
-    The model takes the outcomes' noise to be unrelated. Where it is not, as when many samples repeat
-    one place, the joint likelihood bends the spatial terms to make up for that, and the fitted
-    cross-correlation departs from that of the residuals. Each outcome is then estimated by its own
-    likelihood, and the cross-correlation from the residuals.
+    Outcomes are related through their spatial effects and, within one sample, through their noise.
+    Without the latter, errors that a sample's outcomes share would bend the spatial terms.
     """
     numbers = (F.when(F.col("outcome") == name, k) for k, name in enumerate(outcomes))
     known = stacked.withColumn("outcome", F.coalesce(*numbers)).dropna(subset=["outcome", "y"])
     rows = known.select(F.col("id").alias("sample"), "outcome", "loc", "x", "y")
     rows = with_ordered_ids(rows, ["sample", "outcome"])
 
-    fit = _fit_together(rows, len(outcomes), settings)
-    shown, error = _shown_correlation(rows, fit)
-    if (np.abs(fit.cross_correlation - shown) > _LARGEST_MISFIT + 3 * error).any():
-        log.warning("The joint likelihood misses the outcomes' correlation; fitting them in two steps.")
-        fit = _fit_in_two_steps(rows, len(outcomes), settings)
-    if not fit.covariance.is_positive_definite():
-        raise FitError("The joint covariance of the outcomes is not positive definite.")
-    return fit
+    joint = _fit_together(rows, len(outcomes), settings)
+    if not joint.fit.model.covariance.is_positive_definite():
+        size = joint.fit.n_samples
+        raise FitError("The joint covariance of the outcomes is not positive definite.", Fit(size, size))
+    return joint
 
 
 def _fit_together(rows: DataFrame, count: int, settings: Settings) -> JointFit:
@@ -79,7 +68,8 @@ def _fit_together(rows: DataFrame, count: int, settings: Settings) -> JointFit:
     found = {outcome: rest for outcome, *rest in figures.collect()}
     sizes, means, sds, widths = map(list, zip(*(found.get(k, (0, 0, 0, 0)) for k in range(count))))
     if min(sizes) < FEWEST_SAMPLES or not min(sds):
-        raise Fit(min(sizes), min(sizes)).failure()
+        needed = f"A joint fit needs at least {FEWEST_SAMPLES} observed outcomes of each kind, not all equal"
+        raise FitError(f"{needed}, but there are {sizes}.", Fit(sum(sizes), sum(sizes)))
 
     outcome, own = F.col("outcome"), [F.lit(1.0), *(F.get("x", j) for j in range(widths[0]))]
     blocks = [F.when(outcome == k, term).otherwise(0.0) for k in range(count) for term in own]
@@ -92,49 +82,5 @@ def _fit_together(rows: DataFrame, count: int, settings: Settings) -> JointFit:
     coefficients = np.reshape(slopes, (count, -1)) * np.array(sds)[:, None]
     coefficients[:, 0] += means + shared * np.array(sds)
     scales = model.scale.item() * np.square(sds)
-    return JointFit(model.covariance, scales, coefficients, sizes, fit.iterations, fit.converged)
-
-
-def _fit_in_two_steps(rows: DataFrame, count: int, settings: Settings) -> JointFit:
-    by_group = fit_groups(rows.withColumn("group", F.col("outcome").cast("long")), settings).by_group
-    fits, family = [by_group[k] for k in range(count)], Family(settings.axes, count)
-    models = [fit.require_model() for fit in fits]
-    own = Family(settings.axes).unpack(np.array([model.covariance.theta for model in models]))
-    margins = Parameters(*(part.ravel() for part in own[:3]), own.log_stretch.mean(axis=0))
-
-    def joined(covariance: Covariance) -> JointFit:
-        return JointFit(
-            covariance,
-            np.array([model.scale.item() for model in models]),
-            np.array([model.coefficients() for model in models]),
-            [fit.n_samples for fit in fits],
-            max(fit.iterations for fit in fits),
-            all(fit.converged for fit in fits),
-        )
-
-    unrelated = Covariance(family, family.pack(margins))
-    shown, _ = _shown_correlation(rows, joined(unrelated))
-    return joined(unrelated.with_cross_correlation(shown.clip(-1, 1)))
-
-
-def _shown_correlation(rows: DataFrame, fit: JointFit) -> tuple[np.ndarray, np.ndarray]:
-    """The cross-correlations that would explain the residuals of shared samples, and their error."""
-    count = len(fit.coefficients)
-    residuals = []
-    for k, (_, *slopes) in enumerate(fit.coefficients.tolist()):
-        residual = F.col("y") - sum((b * F.get("x", j) for j, b in enumerate(slopes)), F.lit(0.0))
-        residuals.append(F.max(F.when(F.col("outcome") == k, residual)).alias(f"r{k}"))
-
-    figures = []
-    for a, b in combinations([f"r{k}" for k in range(count)], 2):
-        spread = F.sqrt(F.regr_sxx(a, b) * F.regr_syy(a, b))
-        figures += [F.try_divide(F.regr_sxy(a, b), spread), F.regr_count(a, b)]
-    values = rows.groupBy("sample").agg(*residuals).agg(*figures).first()
-
-    shown, error = np.eye(count), np.zeros((count, count))
-    nugget, sill = (np.diag(term) for term in fit.covariance.terms[:2])
-    signal = np.sqrt(sill / (sill + nugget))
-    for (a, b), correlation, n in zip(combinations(range(count), 2), values[::2], values[1::2]):
-        shown[a, b] = shown[b, a] = (correlation or 0.0) / (signal[a] * signal[b])
-        error[a, b] = error[b, a] = np.inf if correlation is None else n**-0.5
-    return shown, error
+    in_own_units = tuple(loglik - float(np.log(sds) @ sizes) for loglik in fit.trace)
+    return JointFit(replace(fit, trace=in_own_units), scales, coefficients, sizes)

@@ -6,7 +6,7 @@
 3. The points that come back join the asking tile as copies, and its open points search again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -28,7 +28,7 @@ def find_neighbors(
     points: DataFrame,
     searches: Sequence[Search],
     space: Space = PLANE,
-    size: int | None = None,
+    sizes: Mapping[int, int] | None = None,
     tile_size: int | None = None,
 ) -> Tiles:
     """Tiles that hold their own points and copies of all their neighbours.
@@ -36,7 +36,7 @@ def find_neighbors(
     Within a group's part of a tile, rows are numbered by ``slot``. Each search adds a column with
     the slots of a row's neighbours, nearest first and filled up with -1.
     """
-    cut = cut_into_tiles(points, space, size, tile_size)
+    cut = cut_into_tiles(points, space, sizes, tile_size)
     found = [StructField(search.name, ArrayType(IntegerType())) for search in searches]
     final = StructType([*cut.frame.schema, StructField("slot", IntegerType()), *found])
     if cut.count == 1:

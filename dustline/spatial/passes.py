@@ -1,5 +1,6 @@
 """Passes over the tiles that reduce all samples to a few numbers per group."""
 
+import math
 from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
@@ -9,14 +10,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.spatial.kernels.arrays import coordinates, group_of, matrix
+from dustline.spatial.kernels.arrays import coordinates, group_of, matrix, split_groups, vector, with_columns
 from dustline.spatial.kernels.conditionals import model_columns, vecchia_sums
 from dustline.spatial.kernels.covariance import Covariance
 from dustline.spatial.kernels.sums import Sums
 from dustline.spatial.search import EARLIER
-from dustline.spatial.tiles import MOST_GROUPS, Space, Tiles, own_rows, tile_of
+from dustline.spatial.stacking import conditioning_sets
+from dustline.spatial.tiles import Space, Tiles, own_rows
 
 SUMS_SCHEMA = "trial int, position int, value double"
+_FIGURES = "group long, position int, n long, total double, low double, high double"
 
 # The sums of more tiles than this are added up on the cluster before they are fetched.
 _DIRECT_FETCH_TILES = 64
@@ -31,7 +34,7 @@ class Trial(NamedTuple):
 
 
 class Overview(NamedTuple):
-    """A group's size, typical values of its model columns, and the typical neighbour distance."""
+    """A group's size, the means of its model columns, and the geometric mean of its neighbour distances."""
 
     n_samples: int
     n_observed: int
@@ -42,29 +45,23 @@ class Overview(NamedTuple):
     @classmethod
     def of(cls, columns: np.ndarray, outcomes: int, distances: np.ndarray) -> "Overview":
         """From the model columns, of which the last are the outcomes, and the neighbours' distances."""
-        # A median leaves a constant column exactly zero, so that it is recognised as empty.
-        known = [column[np.isfinite(column)] for column in columns.T[1:]]
-        centre = np.array([0.0, *(np.median(column) if len(column) else 0.0 for column in known)])
-        apart = distances[np.isfinite(distances) & (distances > 0)]
-        observed = int(np.isfinite(columns[:, -outcomes:]).any(axis=1).sum())
-        return cls(len(columns), observed, outcomes, centre, float(np.median(apart)) if len(apart) else 1.0)
+        return cls.of_figures(_figures(columns, outcomes, distances))
+
+    @classmethod
+    def of_figures(cls, figures: pa.Table) -> "Overview":
+        figures = figures.sort_by("position")
+        n, total, low, high = (vector(figures, name) for name in ("n", "total", "low", "high"))
+        # Clipping leaves a constant column exactly zero, so that it is recognised as empty.
+        _, *means, outcomes, log_spacing = np.where(n > 0, np.clip(total / np.maximum(n, 1), low, high), 0)
+        return cls(int(n[0]), int(n[-2]), int(outcomes), np.array([0.0, *means]), math.exp(log_spacing))
 
 
 def overview(tiles: Tiles, space: Space) -> dict[int, Overview]:
-    """Describe each group. Typical values only steady the arithmetic, so its fullest tile gives them."""
-    schema = (
-        "group long, tile int, n_samples long, n_observed long, n_outcomes int, centre array<double>, "
-        "spacing double"
-    )
-    fullest = F.max(F.struct("n_observed", "tile", "n_outcomes", "centre", "spacing"))
-    parts = tiles.map(partial(_describe, space), schema).groupBy("group")
-    groups = parts.agg(F.sum("n_samples"), F.sum("n_observed"), fullest).take(MOST_GROUPS + 1)
-    if len(groups) > MOST_GROUPS:
-        raise ValueError(f"Work on at most {MOST_GROUPS} groups at a time.")
-    return {
-        group: Overview(n, observed, tile.n_outcomes, np.array(tile.centre), tile.spacing)
-        for group, n, observed, tile in groups
-    }
+    """Describe each group, by figures that add up to the same however it is tiled."""
+    parts = tiles.map(partial(_describe, space), _FIGURES)
+    merges = {"n": F.sum, "total": F.sum, "low": F.min, "high": F.max}
+    merged = parts.groupBy("group", "position").agg(*(merge(name).alias(name) for name, merge in merges.items()))
+    return {group_of(figures): Overview.of_figures(figures) for figures in split_groups(merged.toArrow())}
 
 
 def evaluate(tiles: Tiles, trials: Sequence[Trial], slopes: bool = False) -> list[Sums]:
@@ -85,8 +82,11 @@ def sums_of_part(
     for number, trial in enumerate(trials):
         if trial.group == group:
             columns = model_columns(part) - trial.centre
-            sums = vecchia_sums(trial.covariance, part, rows, matrix(part, EARLIER)[rows], columns, slopes)
-            flat = np.append(sums.flatten(), extra)
+            sums = [
+                vecchia_sums(trial.covariance, part, rows, neighbors[rows], columns, slopes).flatten()
+                for neighbors in conditioning_sets(part, trial.covariance.family.outcomes)
+            ]
+            flat = np.append(np.mean(sums, axis=0), extra)
             labels = {"trial": np.full(len(flat), number), "position": np.arange(len(flat))}
             results.append(pa.table({**labels, "value": flat}))
     return pa.concat_tables(results) if results else None
@@ -113,5 +113,21 @@ def as_sums(trial: Trial, total: np.ndarray, slopes: bool) -> Sums:
 def _describe(space: Space, part: pa.Table) -> pa.Table:
     rows, coords, slots = own_rows(part), coordinates(part), matrix(part, EARLIER)
     distances = space.of(group_of(part)).length(coords[:, slots] - coords[:, :, None])
-    seen = Overview.of(model_columns(part)[rows], matrix(part, "y").shape[1], distances[slots >= 0])
-    return pa.Table.from_pylist([{"group": group_of(part), "tile": tile_of(part), **seen._asdict()}])
+    figures = _figures(model_columns(part)[rows], matrix(part, "y").shape[1], distances[slots >= 0])
+    return with_columns(figures, {"group": np.full(len(figures), group_of(part))})
+
+
+def _figures(columns: np.ndarray, outcomes: int, distances: np.ndarray) -> pa.Table:
+    """A row for each model column, one for the outcomes per observed sample, and one for log distances."""
+    observed = np.isfinite(columns[:, -outcomes:]).any(axis=1)
+    series = [*columns.T, np.full(observed.sum(), float(outcomes)), np.log(distances[distances > 0])]
+    known = [values[np.isfinite(values)] for values in series]
+    return pa.table(
+        {
+            "position": range(len(known)),
+            "n": [len(values) for values in known],
+            "total": [values.sum() for values in known],
+            "low": [values.min(initial=np.inf) for values in known],
+            "high": [values.max(initial=-np.inf) for values in known],
+        }
+    )

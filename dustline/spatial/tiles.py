@@ -21,9 +21,6 @@ from dustline.spatial.kernels.geometry import Metric, z_order
 LARGEST_TILE = 100_000
 SMALLEST_TILE = 2_500
 
-# Bounds the list of tiles that searches share. Beyond a hundred billion points, tiles grow instead.
-MOST_TILES = 1_000_000
-
 # The application keeps some figures for every group, so jobs with more groups work in batches.
 MOST_GROUPS = 512
 
@@ -102,25 +99,36 @@ def with_group(points: DataFrame) -> DataFrame:
     return points if "group" in points.columns else points.withColumn("group", F.lit(0).cast("long"))
 
 
+def group_sizes(points: DataFrame) -> dict[int, int]:
+    """The number of points in each of at most ``MOST_GROUPS`` groups."""
+    sizes = dict(with_group(points).groupBy("group").count().orderBy("group").take(MOST_GROUPS + 1))
+    if len(sizes) > MOST_GROUPS:
+        raise ValueError(f"Work on at most {MOST_GROUPS} groups at a time.")
+    return sizes
+
+
 def cut_into_tiles(
-    points: DataFrame, space: Space, size: int | None = None, tile_size: int | None = None
+    points: DataFrame, space: Space, sizes: Mapping[int, int] | None = None, tile_size: int | None = None
 ) -> Tiles:
-    """Cut the ``size`` points into equal ranges of the Z-order curve.
+    """Cut the points, whose groups have these ``sizes``, into equal ranges of the Z-order curve.
 
-    The ranges follow the data, so a dense cluster, or even one crowded place, gets many tiles.
+    The ranges follow the data, so a dense cluster, or even one crowded place, gets many tiles. A small
+    group is never cut, and nor are the rows of one ``sample``.
     """
     spark = points.sparkSession
     ship_library(spark)
-    points = with_group(points)
-    size = points.count() if size is None else size
-    count = max(math.ceil(size / (tile_size or LARGEST_TILE)), 1)
-    count = min(max(count, min(size // SMALLEST_TILE, spark.sparkContext.defaultParallelism)), MOST_TILES)
+    points, sizes = with_group(points), group_sizes(points) if sizes is None else sizes
+    size, largest = sum(sizes.values()), tile_size or LARGEST_TILE
+    count = max(math.ceil(size / largest), min(size // SMALLEST_TILE, spark.sparkContext.defaultParallelism), 1)
     if count == 1:
         ranges = points.repartition(1)
     else:
         curve = F.arrow_udf(lambda group, loc: _curve_keys(space, group, loc), "binary")
+        is_large = F.col("group").isin([group for group in sizes if sizes[group] > min(SMALLEST_TILE, largest)])
+        unit = "sample" if "sample" in points.columns else "id"
+        within_group = (F.when(is_large, F.col(name)) for name in ("curve", "loc", unit))
         keyed = points.withColumn("curve", curve("group", "loc"))
-        ranges = keyed.repartitionByRange(count, "group", "curve", "loc", "id").drop("curve")
+        ranges = keyed.repartitionByRange(count, "group", *within_group).drop("curve")
     return Tiles(ranges.withColumns({"tile": F.spark_partition_id(), "home": F.spark_partition_id()}), count)
 
 

@@ -7,7 +7,7 @@ import pytest
 from dustline.plans import models
 from dustline.spatial import dense, likelihood
 from dustline.spatial.dense import patches
-from dustline.spatial.kernels import conditionals, matern
+from dustline.spatial.kernels import conditionals, lasso, matern
 from dustline.spatial.kernels.arrays import lists
 from dustline.spatial.kernels.covariance import Covariance, Family
 from dustline.spatial.kernels.truncation import settle, truncated_mean
@@ -38,19 +38,27 @@ def test_truncated_mean():
     np.testing.assert_allclose(truncated_mean(np.ones(8), np.full(8, 2.0), limits), expected, atol=1e-4)
 
 
-def test_unknown_outcomes_that_push_each_other_away_are_stopped():
+@pytest.mark.parametrize(("weight", "diverges"), [(0.97, False), (1.1, True)])
+def test_unknown_outcomes_agree_or_are_reported_as_diverged(weight, diverges):
     residuals, each_other = np.zeros((2, 1)), np.array([[1], [0]])
-    system = (np.zeros((2, 1)), each_other, np.full((2, 1), 1.1), np.ones(2), np.eye(1), np.array([6.0]))
-    settle(residuals, np.arange(2), *system)
-    np.testing.assert_allclose(residuals, -6.0, atol=0.01)
-    assert settle(residuals, np.arange(2), *system).max() < 0.01
+    system = (np.zeros((2, 1)), each_other, np.full((2, 1), weight), np.ones(2), np.eye(1), 1.0)
+    settling = settle(residuals, np.arange(2), *system)
+    gap = abs(brute_force.truncated_mean(weight * residuals.item(1), 1.0, 0.0) - residuals.item(0))
+    assert settling.gap == pytest.approx(gap, abs=1e-4)
+    assert settling.diverged.all() == diverges == (gap > 0.01)
+
+
+def test_a_lasso_that_runs_out_of_sweeps_says_so():
+    with mock.patch.object(lasso, "_MAX_SWEEPS", 0), pytest.raises(ArithmeticError, match="did not converge"):
+        lasso.solve_lasso(np.eye(2), np.ones(2), np.zeros(2))
 
 
 @pytest.mark.parametrize("family", [Family((0, 0, 0)), Family((0, 0, 1)), Family((0, 1, 2), outcomes=3)])
 def test_gradient_matches_differences(family):
     random, size = np.random.default_rng(2), 14
     loc, columns = random.normal(size=(size, 3)), random.normal(size=(size, 3))
-    part = pa.table({"loc": lists(loc), "outcome": np.arange(size) % family.outcomes})
+    sample, outcome = np.divmod(np.arange(size), family.outcomes)
+    part = pa.table({"loc": lists(loc), "sample": sample, "outcome": outcome})
     all_earlier = np.where(np.tri(size, size - 1, -1), np.arange(size - 1), -1)
     theta = family.at([1.0] * (max(family.axes) + 1), 1.2, 0.3).theta
     theta += random.uniform(-0.4, 0.4, len(theta))

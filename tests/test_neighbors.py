@@ -1,10 +1,12 @@
+from unittest import mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from dustline.plans import models
-from dustline.spatial import neighbors
+from dustline.spatial import exchange, neighbors
 from dustline.spatial.kernels.geometry import Metric, Points, nearest, z_order
 from dustline.spatial.tiles import Space
 from tests import brute_force
@@ -75,6 +77,27 @@ def test_the_quick_search_is_complete_and_nearly_exact(spark, medium_dir):
     assert (quick.distance <= quick.id.map(exact.groupby("id").distance.max())).mean() > 0.98
 
 
+def test_the_quick_search_sends_far_fewer_requests(spark):
+    table, sent, real = points(spark, _RANDOM.random((12_000, 2))), [], exchange.address_requests
+
+    def counted(*arguments):
+        requests = real(*arguments)
+        sent.append(requests.count())
+        return requests
+
+    with mock.patch.object(exchange, "address_requests", counted):
+        for share in (1.0, models.QUICK_SEARCH):
+            neighbors.ordered_neighbors(table, thoroughness=share, tile_size=1_500)
+    assert sent[1] < 0.7 * sent[0]
+
+
+@pytest.mark.parametrize("layout", ["far clusters", "one crowded place", "ordered along a line"])
+def test_requests_find_their_tiles_through_several_levels_of_boxes(spark, layout):
+    with mock.patch.object(exchange, "_BOXES_PER_RUN", 4):
+        found = neighbors.ordered_neighbors(points(spark, LAYOUTS[layout]), tile_size=25)
+    assert edges(found) == expected_edges(LAYOUTS[layout])
+
+
 @settings(deadline=None, max_examples=40, database=None, derandomize=True)
 @given(st.integers(0, 10**6), st.integers(1, 600), st.integers(1, 40), st.integers(1, 12), st.booleans())
 def test_search_within_a_tile(seed, size, extent, m, earlier_only):
