@@ -1,16 +1,18 @@
 """The six models of soil moisture, nitrogen and acidity, and the study that compares them."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dustline.jobs.diagnostics import SUMMARY, ModelRun, diagnose_fields, run_of
 from dustline.jobs.stages import run_stage
 from dustline.operators.relational import stack_tables
 from dustline.operators.sampling import mask_random
+from dustline.operators.wide import melt_matrix
 from dustline.runtime.scratch import materialize
-from dustline.runtime.session import local_table, run_together
+from dustline.runtime.session import run_together
 from dustline.sources.outputs import save_table
 from dustline.sources.tables import ACIDITY_TABLE, MOISTURE_TABLE, read_table, table_path
 from dustline.spatial import dense, frames, multivariate
@@ -36,20 +38,6 @@ CENSORED_SHARE = 0.1
 
 STUDY = "soil_study"
 
-_SUMMARY = "field_id long, outcome string, term string, estimate double"
-_FACTS = "model string, n_rows long, n_covariates int, n_coordinates int, iterations int, converged boolean"
-
-
-@dataclass(frozen=True)
-class ModelRun:
-    """A model's input, its estimates in long form, how its fit went, and any completed outcomes."""
-
-    points: DataFrame
-    summary: DataFrame
-    iterations: int | None = None
-    converged: bool | None = None
-    completed: DataFrame | None = None
-
 
 def moisture_frame(samples: DataFrame) -> DataFrame:
     return frames.model_frame(samples, ["sample_id", "field_id"], "moisture", MOISTURE_COVARIATES, PLACE)
@@ -69,15 +57,8 @@ def acidity_points(profiles: DataFrame) -> DataFrame:
     return frame.withColumnRenamed("sample_id", "id").where(F.col("y").isNotNull())
 
 
-def model_summary(spark: SparkSession, terms: dict[str, dict[str, float | None]]) -> DataFrame:
-    """One row per outcome and term, for a model of all fields together."""
-    rows = [(None, outcome, *entry) for outcome, entries in terms.items() for entry in entries.items()]
-    return local_table(spark, rows, _SUMMARY)
-
-
 def _moisture_run(points: DataFrame, fit: Fit, completed: DataFrame | None = None) -> ModelRun:
-    summary = model_summary(points.sparkSession, {"moisture": fit.terms(MOISTURE_COVARIATES, PLANE_RANGE)})
-    return ModelRun(points, summary, fit.iterations, fit.converged, completed)
+    return run_of(points, fit, {"moisture": fit.terms(MOISTURE_COVARIATES, PLANE_RANGE)}, completed)
 
 
 def sparse_moisture(samples: DataFrame) -> ModelRun:
@@ -118,8 +99,8 @@ def imputation_accuracy(samples: DataFrame) -> DataFrame:
     runs = run_together(
         samples.sparkSession,
         {
-            "missing": lambda: moisture_with_missing(samples).completed,
-            "censored": lambda: moisture_with_censored(samples).completed,
+            "missing": lambda: moisture_with_missing(samples).result,
+            "censored": lambda: moisture_with_censored(samples).result,
         },
     )
     observed_mean = runs["missing"].where(~F.col("imputed")).agg(F.avg("y")).first()[0]
@@ -145,78 +126,74 @@ def imputation_accuracy(samples: DataFrame) -> DataFrame:
     )
 
 
-def exact_moisture_by_field(samples: DataFrame) -> DataFrame:
-    """The dense moisture model of every field, one row each."""
-    points = moisture_points(samples).withColumnRenamed("field_id", "group")
-    return dense.fit_exact_by_group(points, PLANE_RANGE).withColumnRenamed("group", "field_id")
-
-
-def _exact_moisture_run(samples: DataFrame) -> ModelRun:
-    names = ["intercept", *MOISTURE_COVARIATES]
-    fitted = (
-        materialize(exact_moisture_by_field(samples))
-        .where(F.col("loglik").isNotNull())
-        .withColumns({name: F.col("coefficients")[k] for k, name in enumerate(names)})
-        .withColumn("outcome", F.lit("moisture"))
-        .drop("coefficients")
-    )
-    summary = fitted.unpivot(["field_id", "outcome"], None, "term", "estimate")
-    return ModelRun(moisture_points(samples), summary)
+def exact_moisture(samples: DataFrame) -> ModelRun:
+    """The dense moisture model of every field. Its result has a row for each."""
+    points = moisture_points(samples)
+    fits = dense.fit_exact_by_group(points.withColumnRenamed("field_id", "group"), PLANE_RANGE)
+    fits = materialize(fits.withColumnRenamed("group", "field_id"))
+    coefficients = {name: F.col("coefficients")[k] for k, name in enumerate(["intercept", *MOISTURE_COVARIATES])}
+    fitted = fits.where(F.col("loglik").isNotNull()).withColumns({**coefficients, "outcome": F.lit("moisture")})
+    summary = melt_matrix(fitted, ["field_id", "outcome"], name="term").withColumnRenamed("value", "estimate")
+    return ModelRun(points, summary, diagnose_fields(fits), fits.drop("converged", "trace"))
 
 
 def joint_nitrogen(samples: DataFrame) -> ModelRun:
     """Nitrate and ammonium in one process, with the correlation of their spatial effects."""
     points = nitrogen_frame(samples).withColumnRenamed("sample_id", "id")
-    fit = multivariate.fit_multivariate(points, NITROGEN_OUTCOMES)
-    shared = {"cross_correlation": fit.cross_correlation.item(0, 1)}
+    joint = multivariate.fit_multivariate(points, NITROGEN_OUTCOMES)
+    shared = {"cross_correlation": joint.cross_correlation.item(0, 1)}
     terms = {
-        name: fit.terms(k, NITROGEN_COVARIATES, PLANE_RANGE) | shared
+        name: joint.terms(k, NITROGEN_COVARIATES, PLANE_RANGE) | shared
         for k, name in enumerate(NITROGEN_OUTCOMES)
     }
-    summary = model_summary(samples.sparkSession, terms)
-    return ModelRun(points, summary, fit.iterations, fit.converged)
+    return run_of(points, joint.fit, terms)
 
 
 def scaled_acidity(profiles: DataFrame) -> ModelRun:
     """pH on eighteen assays, with one range horizontally and another along elevation."""
     points, (across, upward) = acidity_points(profiles), TERRAIN_SCALES
     fit = fit_vecchia(points, Settings(axes=TERRAIN_AXES, stretch=(upward / across,)))
-    summary = model_summary(profiles.sparkSession, {"ph": fit.terms(ASSAYS, TERRAIN_RANGES)})
-    return ModelRun(points, summary, fit.iterations, fit.converged)
+    return run_of(points, fit, {"ph": fit.terms(ASSAYS, TERRAIN_RANGES)})
 
 
-_MODELS: dict[str, tuple[str, Callable[[DataFrame], ModelRun]]] = {
+MODELS: dict[str, tuple[str, Callable[[DataFrame], ModelRun]]] = {
     "fit_vecchia": (MOISTURE_TABLE, sparse_moisture),
     "fit_impute_missing": (MOISTURE_TABLE, moisture_with_missing),
     "fit_impute_censored": (MOISTURE_TABLE, moisture_with_censored),
-    "fit_exact_by_group": (MOISTURE_TABLE, _exact_moisture_run),
+    "fit_exact_by_group": (MOISTURE_TABLE, exact_moisture),
     "fit_multivariate": (MOISTURE_TABLE, joint_nitrogen),
     "fit_scaled": (ACIDITY_TABLE, scaled_acidity),
 }
+_IMPUTING = ("fit_impute_missing", "fit_impute_censored")
+
+
+def fit_model(spark: SparkSession, input_dir: str, name: str) -> ModelRun:
+    """Fit one of ``MODELS`` to its table."""
+    table, fit = MODELS[name]
+    return fit(read_table(spark, input_dir, table))
 
 
 def run_soil_study(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Fit all six models into ``output_dir/soil_study``, unless that is up to date.
 
-    Writes and returns ``summary``. Also writes ``fits``, with each model's dimensions and
-    convergence, and the completed outcomes of the two imputing models.
+    Writes and returns ``summary``. Also writes ``fits``, with the dimensions and convergence of each
+    fit, and the completed outcomes of the two imputing models.
     """
     folder = f"{output_dir}/{STUDY}"
 
-    def run_model(name: str) -> tuple[DataFrame, tuple]:
-        table, fit = _MODELS[name]
-        run = fit(read_table(spark, input_dir, table))
-        if run.completed is not None:
-            save_table(run.completed, folder, f"{name}_outcomes")
-        facts = (name, *frames.frame_dimensions(run.points), run.iterations, run.converged)
-        return run.summary.select(F.lit(name).alias("model"), "*"), facts
+    def run_model(name: str) -> tuple[DataFrame, DataFrame]:
+        run, label = fit_model(spark, input_dir, name), F.lit(name).alias("model")
+        if name in _IMPUTING:
+            save_table(run.result, folder, f"{name}_outcomes")
+        _, n_covariates, n_coordinates = map(F.lit, frames.frame_dimensions(run.points))
+        facts = run.diagnostics.withColumns({"n_covariates": n_covariates, "n_coordinates": n_coordinates})
+        return run.summary.select(label, "*"), facts.select(label, "*")
 
     def study() -> None:
-        runs = run_together(spark, {name: lambda name=name: run_model(name) for name in _MODELS})
-        summaries, facts = zip(*runs.values())
-        save_table(local_table(spark, facts, _FACTS).coalesce(1), folder, "fits")
-        save_table(stack_tables(*summaries).hint("rebalance"), folder, "summary")
+        runs = run_together(spark, {name: partial(run_model, name) for name in MODELS})
+        for name, tables in zip(("summary", "fits"), zip(*runs.values())):
+            save_table(stack_tables(*tables).hint("rebalance"), folder, name)
 
     inputs = [table_path(input_dir, name) for name in (MOISTURE_TABLE, ACIDITY_TABLE)]
     run_stage(spark, output_dir, STUDY, inputs, study)
-    return spark.read.schema(f"model string, {_SUMMARY}").parquet(f"{folder}/summary")
+    return spark.read.schema(f"model string, {SUMMARY}").parquet(f"{folder}/summary")

@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dustline.operators.relational import distinct_rows, first_per_key, join_null_safe, sort_keys
+from dustline.runtime.scratch import broadcast_if_small, materialize
 from dustline.schema import DEFAULT_SEED
 
 _MANTISSA_BITS = 53
 
+# Keys are ranked in at most 2^16 ranges, which bounds the table of where each starts.
+_RANGE_BITS = 16
+
 
 def preview(df: DataFrame, order: Sequence[str], n: int = 10) -> DataFrame:
     """The first ``n`` rows, numbered by ``sort_position``."""
@@ -33,22 +37,37 @@ def sample_per_group(
     drawn separately but cannot be told apart, so their times are generated already sorted: of
     ``c`` copies the first waits an exponential time divided by ``c``, the next a further one
     divided by ``c - 1``, and so on. At most ``n`` of them can win, so the rest are never laid out.
+
+    The draw shuffles only hashes; the winning rows are fetched afterwards.
     """
     # The hash skips nulls, so the flags keep a value from passing for one in another column.
     identity = F.xxhash64(F.lit(seed), *df.columns, *(F.col(name).isNull() for name in df.columns))
-    copies = distinct_rows(df, count_as="_copies").select(
-        "*",
-        identity.alias("_identity"),
-        F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(n)) - 1)).alias("_copy"),
-    )
+    rows = df.withColumn("_identity", identity)
+    counts = materialize(distinct_rows(rows, [*by, "_identity"], count_as="_copies"))
+    copies = counts.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(n)) - 1)))
     waiting_time = F.aggregate(
         F.sequence(F.lit(0), "_copy"),
         F.lit(0.0),
         lambda time, k: time + _exponential(F.col("_identity"), k) / (F.col("_copies") - k),
     )
     drawn = first_per_key(copies.withColumn("_time", waiting_time), by, ["_time", "_identity"], n)
-    population = distinct_rows(df, by, count_as="n_population")
-    return join_null_safe(drawn.select(df.columns), population, by)
+    population = counts.groupBy(*by).agg(F.sum("_copies").alias("n_population"))
+    wins = drawn.groupBy(*by, "_identity").agg(F.collect_list("_copy").alias("_wins"))
+    winners = join_null_safe(rows, broadcast_if_small(join_null_safe(wins, population, by)), [*by, "_identity"])
+    return winners.distinct().withColumn("_copy", F.explode("_wins")).select(*df.columns, "n_population")
+
+
+def deal_into_folds(df: DataFrame, key: str, n_folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Each distinct ``key`` with a random ``fold`` from 1. The folds' sizes differ by one at most.
+
+    The keys are ranked in parallel ranges of their hash, each of which starts where the last one ended.
+    """
+    hashed = df.select(key).distinct().withColumn("_hash", F.xxhash64(F.lit(seed), key))
+    hashed = hashed.withColumn("_range", F.shiftright("_hash", 64 - _RANGE_BITS))
+    earlier = F.sum("count").over(Window.orderBy("_range")) - F.col("count")
+    starts = hashed.groupBy("_range").count().select("_range", earlier.alias("_start"))
+    rank = F.col("_start") + F.row_number().over(Window.partitionBy("_range").orderBy("_hash", key))
+    return hashed.join(F.broadcast(starts), "_range").select(key, ((rank - 1) % n_folds + 1).cast("int").alias("fold"))
 
 
 def mask_random(

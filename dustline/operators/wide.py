@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dustline.operators.relational import distinct_rows, numeric_columns
+from dustline.operators.relational import distinct_rows, numeric_columns, select_present
 from dustline.operators.skew import colocate
 from dustline.runtime.session import ship_library
 from dustline.schema import ELEMENT_COLUMNS, SITE_DAY
@@ -39,7 +39,7 @@ def melt_matrix(
     name: str = "column_name",
 ) -> DataFrame:
     """One row per cell of the numeric columns: the keys, the column's name and its ``value``."""
-    columns = columns or [column for column in numeric_columns(wide) if column not in keys]
+    columns = columns or select_present(wide, exclude=keys, numeric_only=True).columns
     return wide.unpivot(list(keys), list(columns), name, "value")
 
 

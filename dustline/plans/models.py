@@ -1,18 +1,23 @@
 """Spatial models of the soil tables and of the archive's readings."""
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
+from datetime import date
+from functools import partial
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dustline.jobs import air_models, soil_models
+from dustline.jobs import air_models, air_predictions, diagnostics, soil_models
+from dustline.jobs.diagnostics import ModelRun
 from dustline.operators import sampling
 from dustline.operators.filters import for_param, for_param_year
 from dustline.runtime.scratch import scratch_folder
 from dustline.runtime.session import local_table
 from dustline.schema import CHLORINE_CODE, CHLORINE_NAME, STUDY_YEAR
+from dustline.sources.outputs import save_table
 from dustline.sources.tables import ACIDITY_TABLE, MOISTURE_TABLE, read_archive, read_table
 from dustline.spatial import dense, frames, likelihood, neighbors
 from dustline.spatial.kernels.geometry import Metric
@@ -55,6 +60,29 @@ def _by_sample(result: DataFrame) -> DataFrame:
     return result.drop("group").withColumnRenamed("id", "sample_id")
 
 
+def _chlorine_frame(spark: SparkSession, data_dir: str) -> DataFrame:
+    year = for_param_year(read_archive(spark, data_dir), CHLORINE_CODE, STUDY_YEAR)
+    return frames.censored_air_frame(for_param(year, CHLORINE_NAME))
+
+
+def _fit_chlorine(spark: SparkSession, data_dir: str) -> ModelRun:
+    frame = _chlorine_frame(spark, data_dir)
+    completed, fit = air_models.fit_censored_slice(frame)
+    terms = {CHLORINE_NAME: fit.terms([], air_models.RANGES)}
+    return diagnostics.run_of(frame, fit, terms, completed.drop("longitude", "latitude"))
+
+
+def _models(spark: SparkSession, data_dir: str) -> dict[str, Callable[[], ModelRun]]:
+    soil = {name: partial(soil_models.fit_model, spark, data_dir, name) for name in soil_models.MODELS}
+    return soil | {"fit_chlorine_censored": partial(_fit_chlorine, spark, data_dir)}
+
+
+def _fit(spark: SparkSession, data_dir: str, output_dir: str | None, name: str) -> ModelRun:
+    """Fit a model, and save its estimates with its rounds and status."""
+    run = _models(spark, data_dir)[name]()
+    return diagnostics.save_run(run, output_dir or scratch_folder(spark, "fits"), name)
+
+
 def model_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome, covariates and coordinates of the moisture models; logs their dimensions."""
     frame = soil_models.moisture_frame(_samples(spark, data_dir))
@@ -135,19 +163,19 @@ def predict_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_sample(likelihood.predict_missing(points, MOISTURE_MODEL))
 
 
-def fit_vecchia(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_vecchia(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Coefficients and Matern parameters of the sparse regression of moisture."""
-    return soil_models.sparse_moisture(_samples(spark, data_dir)).summary.select("term", "estimate")
+    return _fit(spark, data_dir, output_dir, "fit_vecchia").summary.select("term", "estimate")
 
 
-def fit_impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_impute_missing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Moisture with its missing and twenty hidden outcomes imputed, and the final model."""
-    return soil_models.moisture_with_missing(_samples(spark, data_dir)).completed
+    return _fit(spark, data_dir, output_dir, "fit_impute_missing").result
 
 
-def fit_impute_censored(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_impute_censored(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Moisture with its censored and missing outcomes imputed, and the final model."""
-    return soil_models.moisture_with_censored(_samples(spark, data_dir)).completed
+    return _fit(spark, data_dir, output_dir, "fit_impute_censored").result
 
 
 def imputation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,20 +183,19 @@ def imputation_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return soil_models.imputation_accuracy(_samples(spark, data_dir))
 
 
-def fit_exact_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_exact_by_group(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The exact, dense regression of moisture in every field."""
-    return soil_models.exact_moisture_by_field(_samples(spark, data_dir))
+    return _fit(spark, data_dir, output_dir, "fit_exact_by_group").result
 
 
-def fit_multivariate(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_multivariate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The terms of nitrate and ammonium in their joint model, and their cross-correlation."""
-    return soil_models.joint_nitrogen(_samples(spark, data_dir)).summary.drop("field_id")
+    return _fit(spark, data_dir, output_dir, "fit_multivariate").summary.drop("field_id")
 
 
-def fit_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_scaled(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The terms of the sparse regression of pH, with a range of its own along elevation."""
-    run = soil_models.scaled_acidity(read_table(spark, data_dir, ACIDITY_TABLE))
-    return run.summary.select("term", "estimate")
+    return _fit(spark, data_dir, output_dir, "fit_scaled").summary.select("term", "estimate")
 
 
 def fit_penalized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,11 +211,9 @@ def soil_model_study(spark: SparkSession, data_dir: str, output_dir: str | None
     return soil_models.run_soil_study(spark, data_dir, output_dir or scratch_folder(spark, "study"))
 
 
-def fit_chlorine_censored(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_chlorine_censored(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The chlorine readings of 2021 with those below their limit imputed, and the final model."""
-    year = for_param_year(read_archive(spark, data_dir), CHLORINE_CODE, STUDY_YEAR)
-    completed, _ = air_models.fit_censored_slice(frames.censored_air_frame(for_param(year, CHLORINE_NAME)))
-    return completed
+    return _fit(spark, data_dir, output_dir, "fit_chlorine_censored").result
 
 
 def fit_by_param_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -197,7 +222,27 @@ def fit_by_param_year(spark: SparkSession, data_dir: str, output_dir: str | None
     return air_models.fit_by_param_year(frame, output_dir or scratch_folder(spark, "fits"))
 
 
-def fit_all_elements(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_all_elements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """All readings, with the censored ones imputed by one joint model of all elements."""
-    completed, _ = air_models.fit_all_elements(censored_air_frame(spark, data_dir))
+    completed, fit = air_models.fit_all_elements(censored_air_frame(spark, data_dir))
+    folder = output_dir or scratch_folder(spark, "fits")
+    save_table(diagnostics.diagnose(spark, fit).drop("field_id"), folder, "fit_all_elements_diagnostics")
     return completed
+
+
+def fit_diagnostics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Size, rounds, likelihood by round, convergence and unsettled values of each soil and chlorine fit."""
+    return diagnostics.diagnose_all(spark, _models(spark, data_dir), output_dir or scratch_folder(spark, "fits"))
+
+
+def predict_chlorine_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The expected chlorine concentration and its uncertainty, per map cell and day of 2021."""
+    folder = f"{output_dir or scratch_folder(spark, 'fits')}/chlorine_map"
+    air_predictions.save_model(_chlorine_frame(spark, data_dir), folder)
+    return air_predictions.predict_maps(spark, folder, date(STUDY_YEAR, 1, 1), date(STUDY_YEAR, 12, 31))
+
+
+def cross_validate_sites(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Each chlorine reading of 2021 as predicted by a model that has never seen its site."""
+    folder = f"{output_dir or scratch_folder(spark, 'fits')}/cross_validation"
+    return air_predictions.cross_validate_sites(_chlorine_frame(spark, data_dir), folder)

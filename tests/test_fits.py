@@ -4,14 +4,21 @@ from dataclasses import replace
 from unittest import mock
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from dustline.jobs import soil_models
 from dustline.plans import models
 from dustline.spatial import dense, fit, multivariate
-from dustline.spatial.imputation import Imputer
-from dustline.spatial.model import FitError, Settings
+from dustline.spatial.climb import Climb
+from dustline.spatial.imputation import Imputer, flag_unknown, surroundings
+from dustline.spatial.kernels.covariance import Family
+from dustline.spatial.model import FitError, Model, Settings, Unrest
+from dustline.spatial.neighbors import find_neighbors
+from dustline.spatial.passes import Trial, overview
+from dustline.spatial.search import Search
+from dustline.spatial.tiles import PLANE
 from tests import brute_force, soil
 from tests.brute_force import Process, Samples
 from tests.builders import bag, points
@@ -114,6 +121,37 @@ def test_imputed_values_and_model_agree(spark, study, study_dir, rows, model):
     assert errors.max() < 0.02
 
 
+@pytest.mark.parametrize("name", soil_models.MODELS)
+def test_each_query_returns_the_studys_estimates_and_saves_how_it_went(spark, small_dir, study, tmp_path, name):
+    expected = {key[1:]: terms for key, terms in study.items() if key[0] == name}
+    only_outcome = next(iter(expected))[1]
+    result = [row.asDict() for row in getattr(models, name)(spark, small_dir, str(tmp_path)).collect()]
+    for row in result:
+        terms = expected.get((row.get("field_id"), row.get("outcome", only_outcome)), {})
+        found = {row["term"]: row["estimate"]} if "term" in row else {"variance": row["variance"]}
+        assert found == pytest.approx({term: terms.get(term) for term in found})
+    saved = spark.read.parquet(f"{tmp_path}/{name}_estimates").where("status = 'converged' AND rounds > 0")
+    assert result and saved.count() == sum(map(len, expected.values()))
+
+
+def test_diagnostics_describe_every_fit_and_survive_those_that_fail(spark, small_dir, study, rows, tmp_path):
+    for table, size in {"soil_samples": None, "soil_profiles": 5, "archive_readings": 0}.items():
+        pq.write_table(pq.read_table(f"{small_dir}/{table}.parquet")[:size], tmp_path / f"{table}.parquet")
+    found = models.fit_diagnostics(spark, str(tmp_path), str(tmp_path)).collect()
+    assert len(found) == 6 + rows.dropna().field_id.nunique()
+    logliks = {key[:2]: terms.get("loglik") for key, terms in study.items() if key[0] != "fit_scaled"}
+    for row in found:
+        if row[:2] not in logliks:
+            assert row[4:] == ("unfitted", 0, None, None, None)
+            continue
+        assert (row.status, row.rounds, row.n_unsettled) == ("converged", len(row.loglik_trace), 0)
+        assert row.loglik == row.loglik_trace[-1] == pytest.approx(logliks[row[:2]] or row.loglik)
+
+    by_model, framed = {row.model: row for row in found}, rows.dropna(subset=rows.columns.drop("moisture"))
+    assert by_model["fit_impute_missing"][2:4] == (len(framed), framed.moisture.isna().sum() + 20)
+    assert by_model["fit_multivariate"][2:4] == (2 * len(rows.dropna()), 0)
+
+
 def test_imputing_beats_substitution(spark, small_dir):
     scores = {
         (row.hidden_as, row.method): row for row in models.imputation_accuracy(spark, small_dir).collect()
@@ -126,8 +164,10 @@ def test_imputing_beats_substitution(spark, small_dir):
 
 def test_a_finished_study_is_reported_and_not_repeated(spark, study, study_dir, small_dir):
     fits = spark.read.parquet(f"{study_dir}/soil_study/fits")
-    assert bag(fits, "n_covariates", "n_coordinates", "converged") == {
-        (5, 2, True): 3, (5, 2, None): 1, (4, 2, True): 1, (18, 3, True): 1,
+    fitted = fits.where("status <> 'unfitted'")
+    n_fields = sum(model == "fit_exact_by_group" for model, _, _ in study)
+    assert bag(fitted, "n_covariates", "n_coordinates", "status") == {
+        (5, 2, "converged"): 3 + n_fields, (4, 2, "converged"): 1, (18, 3, "converged"): 1,
     }
     with mock.patch.object(soil_models, "run_together", side_effect=AssertionError):
         assert models.soil_model_study(spark, small_dir, study_dir).count() == sum(map(len, study.values()))
@@ -162,6 +202,36 @@ def test_censored_values_settle_across_tiles(spark, simulated):
     assert brute_force.imputation_errors(completed, process, model.coefficients(), upper).max() < 0.03
 
 
+def test_a_wholly_censored_region_gets_the_same_values_for_any_tiling(spark, simulated):
+    y = simulated.y - simulated.x @ [2.0, -0.03] + 2e6
+    upper = np.where((abs(simulated.loc - 32) < 11).all(axis=1), 0.0, np.nan)
+    table = flag_unknown(points(spark, simulated.loc, y=np.where(np.isnan(upper), y, np.nan), limit=upper))
+    process, covariance = Process(4.0, (5.0,), 1.5, 0.25), Family((0, 0)).at([5.0], 1.5, 0.25 / 4)
+    model, values = Model(covariance, np.array([[4.0]]), np.zeros((1, 1)), np.zeros(2)), []
+    for tile_size, passes in ((None, 2), (120, 20)):
+        tiles = find_neighbors(table, [Search(), surroundings(10)], tile_size=tile_size).materialized()
+        with Imputer(tiles, allowed_gap=0.01) as imputer:
+            for _ in range(passes):
+                ((_, unrest),) = imputer.evaluate([Trial(0, covariance, model.centre)], {0: model})
+        y[upper == 0] = np.concatenate(soil.by_id(imputer.values, "id").imputed)
+        completed = Samples(simulated.loc, np.empty((700, 0)), y)
+        assert unrest == (0, 0, 0) and brute_force.imputation_errors(completed, process, [0.0], upper).max() < 0.01
+        values.append(y.copy())
+    assert tiles.frame.where("unknown").select("home").distinct().count() > 1
+    np.testing.assert_allclose(*values, atol=0.09)
+
+
+def test_values_that_run_away_are_counted_and_end_the_fit(spark, simulated):
+    table = points(spark, simulated.loc, y=np.where(np.arange(700) % 3, simulated.y, np.nan), limit=np.zeros(700))
+    tiles = find_neighbors(flag_unknown(table), [Search(), surroundings(10)]).materialized()
+    climb = Climb(0, overview(tiles, PLANE)[0], Family((0, 0)), Settings())
+    with Imputer(tiles, allowed_gap=0.05) as imputer:
+        sums = [sums for sums, _ in imputer.evaluate(climb.trials(), {})]
+    while climb.is_active:
+        climb.observe(sums, Unrest(moving=4, unsettled=3, diverging=2))
+    assert (climb.fit.status, climb.fit.unrest.unsettled, climb.fit.iterations) == ("not converged", 3, 5)
+
+
 def test_imputation_survives_losing_its_cached_tiles(spark, simulated):
     table = points(spark, simulated.loc, y=np.where(np.arange(700) % 5, simulated.y, np.nan))
     settings, evaluate = Settings(tile_size=250, max_iterations=3), Imputer.evaluate
@@ -204,17 +274,26 @@ def test_too_few_outcomes_are_refused(spark, small_dir):
             run(samples.limit(size))
 
 
-def test_a_large_group_is_fitted_in_blocks(spark, simulated):
+def test_a_large_group_gets_the_same_fit_in_blocks(spark, simulated):
     table = points(spark, simulated.loc, group=np.zeros(700, int), x=simulated.x, y=simulated.y)
     table = table.where("id < 300")
     in_one_task, in_blocks = (
-        dense.fit_exact_by_group(table, ["range_m"], block_size=size).first() for size in (300, 110)
+        dense.fit_exact_by_group(table, ["range_m"], block_size=size).first() for size in (300, 160)
     )
     residual = (simulated.y - simulated.design @ in_blocks.coefficients)[:300]
     assert in_blocks.loglik == pytest.approx(
         process_of(in_blocks).dense_loglik(simulated.loc[:300], residual), abs=1e-5
     )
-    assert in_blocks.loglik == pytest.approx(in_one_task.loglik, abs=1.0)
+    assert in_blocks.converged and in_blocks.loglik == pytest.approx(in_one_task.loglik, abs=0.01)
+
+
+@pytest.mark.parametrize("block_size", [60, 59])
+def test_a_dense_fit_that_is_cut_short_says_so_and_is_no_worse_than_independent_errors(spark, block_size):
+    loc, y = np.repeat(np.arange(30.0), 4).reshape(60, 2), np.tile([1.0, -1.0], 30)
+    table = points(spark, loc, group=np.zeros(60, int), y=y)
+    result = dense.fit_exact_by_group(table, ["range"], Settings(max_iterations=1), block_size).first()
+    assert not result.converged and result.trace[-1] == result.loglik
+    assert result.loglik == pytest.approx(-30 * (np.log(2 * np.pi) + 1), abs=0.01)
 
 
 def test_outcomes_at_different_places_can_oppose_each_other(spark):

@@ -28,6 +28,14 @@ def test_copies_have_the_same_chance_as_unique_rows(spark):
     assert drawn[-2,] == pytest.approx(400, abs=70)
 
 
+def test_folds_are_balanced_repeatable_and_depend_on_the_seed(spark):
+    rows = spark.range(2_000).selectExpr("string(id % 103) AS site")
+    folds = bag(sampling.deal_into_folds(rows, "site", 5))
+    assert sorted(fold for _, fold in folds) == sorted([1, 2, 3, 4, 5] * 20 + [1, 2, 3])
+    assert folds == bag(sampling.deal_into_folds(rows.repartition(7), "site", 5))
+    assert folds != bag(sampling.deal_into_folds(rows, "site", 5, seed=1))
+
+
 def test_masking_hides_only_known_values_and_depends_on_the_seed(spark):
     rows = spark.range(100).selectExpr("id", "if(id < 70, null, id) AS y")
 
