@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from dustline.functions import blank_to_null, finite, is_sentinel, pad_code, without_sentinel, year_of
 from dustline.operators.filters import null_sentinels
-from dustline.operators.lookups import Lookups, attach_params, attach_sites
+from dustline.operators.lookups import SITE_KEY, Lookups, attach_params, attach_sites
 from dustline.operators.relational import distinct_rows
 from dustline.operators.replicates import AVERAGED, Aggregate, collapse_replicates
 from dustline.operators.skew import HotKeys
+from dustline.runtime.scratch import materialize
 from dustline.schema import FEED_CODE_COLUMN, MEASUREMENTS, READINGS, SITE_DAY
 
 # Two feed rows that agree in these columns are copies of one reading.
@@ -50,14 +51,23 @@ def scrub_feed(feed: DataFrame) -> DataFrame:
     return null_sentinels(distinct_rows(normalize_feed(feed), FEED_COLUMNS, count_as="n_copies"))
 
 
-def harmonize_scrubbed(scrubbed: DataFrame, lookups: Lookups) -> DataFrame:
-    """Name and place feed rows that are already free of copies and sentinels."""
-    return attach_sites(attach_params(scrubbed, lookups.params), lookups.sites).select(READINGS.names)
+def harmonize_scrubbed(scrubbed: DataFrame, lookups: Lookups, source: DataFrame | None = None) -> DataFrame:
+    """Name and place feed rows that are already free of copies and sentinels.
+
+    If the sites are too many to broadcast, busy ones are looked for in the raw ``source`` of the rows,
+    or else in a stored copy of them.
+    """
+    busy = None
+    if not lookups.sites_are_small:
+        if source is None:
+            source = scrubbed = materialize(scrubbed)
+        busy = HotKeys.find(normalize_feed(source), SITE_KEY)
+    return attach_sites(attach_params(scrubbed, lookups.params), lookups.sites, busy).select(READINGS.names)
 
 
 def harmonize(feed: DataFrame, lookups: Lookups) -> DataFrame:
     """The distinct readings of the listed parameters, with names, units and coordinates."""
-    return harmonize_scrubbed(scrub_feed(listed_readings(feed, lookups)), lookups)
+    return harmonize_scrubbed(scrub_feed(listed_readings(feed, lookups)), lookups, feed)
 
 
 def resolve_feed(
@@ -87,7 +97,7 @@ def clean_measurements(
     """The clean table: one reading per site, day, parameter, units and network.
 
     The rows are those of :func:`harmonize` with their replicates collapsed. Coordinates join last,
-    which keeps them out of the shuffle.
+    which keeps them out of the shuffle; by then the calendar bounds the rows of even the busiest site.
     """
     placed = attach_sites(resolve_feed(feed, lookups.params, carry or {}), lookups.sites)
     return placed.withColumn("fact_year", year_of("fact_date")).select(*MEASUREMENTS.names, *carry or ())

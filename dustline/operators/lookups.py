@@ -1,7 +1,7 @@
 """Lookups with unique keys, and the joins that enrich readings from them.
 
 No join here forces a broadcast. Site lookups grow with the networks, so they are broadcast only
-while they measure below a threshold, and shuffled beyond it.
+while they measure below a threshold, and shuffled beyond it with busy sites split.
 """
 
 from collections.abc import Sequence
@@ -14,13 +14,16 @@ from dustline.functions import first_present, na_to_null, pad_code
 from dustline.functions.text import MISSING_TEXT
 from dustline.operators.filters import allow_params, require_key
 from dustline.operators.relational import first_per_key
-from dustline.runtime.scratch import broadcast_if_small
+from dustline.operators.skew import HotKeys
+from dustline.runtime.scratch import BROADCAST_LIMIT_BYTES, broadcast_if_small, measured
 from dustline.runtime.session import run_together
 from dustline.schema import CSN, ELEMENT_NAMES, FEED_CODE_COLUMN
 
 OWN_CODE = "site"
 ALIAS = "alias"
 
+SITE_KEY = ("network", "site_code")
+
 
 @dataclass(frozen=True)
 class Lookups:
@@ -28,18 +31,25 @@ class Lookups:
 
     sites: DataFrame
     params: DataFrame
+    sites_are_small: bool
 
 
-def lookup_tables(sites: DataFrame, params: DataFrame, names: Sequence[str] = ELEMENT_NAMES) -> Lookups:
+def lookup_tables(
+    sites: DataFrame,
+    params: DataFrame,
+    names: Sequence[str] = ELEMENT_NAMES,
+    broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES,
+) -> Lookups:
     """The lookups of the site and parameter dimensions, limited to the parameters in ``names``.
 
     Each is computed once and measured, and marked for broadcast only if it is small.
     """
     builders = {
-        "sites": lambda: broadcast_if_small(site_coordinates(sites)),
+        "sites": lambda: measured(site_coordinates(sites), broadcast_limit_bytes),
         "params": lambda: broadcast_if_small(param_lookups(params, names)),
     }
-    return Lookups(**run_together(sites.sparkSession, builders))
+    (sites, sites_are_small), params = run_together(sites.sparkSession, builders).values()
+    return Lookups(sites, params, sites_are_small)
 
 
 def _site_keys(sites: DataFrame) -> DataFrame:
@@ -111,6 +121,6 @@ def attach_params(feed: DataFrame, params: DataFrame, how: str = "inner") -> Dat
     return named.withColumn("units", first_present("units", "default_units")).drop("default_units")
 
 
-def attach_sites(readings: DataFrame, sites: DataFrame) -> DataFrame:
+def attach_sites(readings: DataFrame, sites: DataFrame, busy: HotKeys | None = None) -> DataFrame:
     """Add coordinates by site code or alias. Unknown sites stay, without coordinates."""
-    return readings.join(sites, ["network", "site_code"], "left")
+    return (busy or HotKeys(SITE_KEY, None)).join(readings, sites, "left")

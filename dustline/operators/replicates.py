@@ -4,8 +4,8 @@ A POC tells the instruments of one site apart. The lowest-numbered instrument wi
 value, and its readings are averaged. Where no POC is a number, a single row is kept.
 
 Nearly every key has a single row, so aggregating before the shuffle would save nothing: one shuffle
-and one sort do all the work. Hot keys are the exception. They are split off and aggregated first, so
-that their rows never meet in one task.
+and one sort do all the work. Hot keys are the exception. The same shuffle spreads their rows evenly,
+and they are aggregated from there, so that they never meet in one task.
 """
 
 import math
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from dustline.functions import to_double
 from dustline.operators.relational import first_per_key, join_null_safe, stack_tables
 from dustline.operators.skew import HotKeys
-from dustline.runtime.scratch import broadcast_if_small
 from dustline.schema import MEASUREMENT_KEY
 
 Aggregate = Callable[[str], Column]
@@ -40,12 +39,14 @@ def lowest_poc(
     readings: DataFrame, keys: Sequence[str] = MEASUREMENT_KEY, hot_keys: HotKeys | None = None
 ) -> DataFrame:
     """Keep, unchanged, all rows of each key's lowest-numbered instrument."""
-    rows, hot = (hot_keys or HotKeys.find(readings, keys)).split(_with_rank(readings))
+    rows, hot = _shuffle(readings, keys, hot_keys)
     numbered, ranked = F.isnull("fallback"), _key_window(keys).orderBy(*_RANK)
     kept = F.when(numbered, F.rank().over(ranked)).otherwise(F.row_number().over(ranked)) == 1
-    winners = [_with_sort_key(rows, keys).withColumn("_kept", kept).where("_kept")]
+    winners = [rows.withColumn("_kept", kept).where("_kept")]
     if hot is not None:
-        lowest = broadcast_if_small(hot.groupBy(*keys).agg(F.min("instrument").alias("instrument")))
+        # Each share of a hot key learns the key's lowest instrument, so the shares never meet.
+        shares = hot.groupBy("_sort_key", *keys).agg(F.min("instrument").alias("instrument"))
+        lowest = shares.withColumn("instrument", F.min("instrument").over(Window.partitionBy(*keys)))
         contenders = join_null_safe(hot, lowest, lowest.columns, "left_semi")
         winners += [contenders.where(numbered), first_per_key(contenders.where(~numbered), keys, _RANK)]
     return stack_tables(*winners).select(readings.columns)
@@ -65,16 +66,29 @@ def collapse_replicates(
     ``F.min``, ``F.max`` or ``F.sum``, taken over all rows of the key; they don't tell copies apart.
     ``hot_keys``, over any of the keys, is for callers that can find them more cheaply.
     """
-    carry, values, numbered = carry or {}, _value_columns(readings), F.isnull("fallback")
-    rows, hot = (hot_keys or HotKeys.find(readings, keys)).split(_with_rank(readings))
-    rows = rows.withColumn("n_readings", F.lit(1))
+    carry = carry or {}
+    rows, hot = _shuffle(readings, keys, hot_keys)
+    parts = [rows.withColumn("n_readings", F.lit(1))]
     if hot is not None:
-        rows = stack_tables(rows, _reduce_by_instrument(hot, keys, distinct, carry))
-    rows = _with_sort_key(rows, keys)
+        parts.append(_with_sort_key(_reduce_by_instrument(hot.drop("_sort_key"), keys, distinct, carry), keys))
+    identities = [readings.drop(*keys, *carry).columns if distinct else None, None]
+    return stack_tables(*(_collapse(part, keys, identity, carry) for part, identity in zip(parts, identities)))
 
+
+def _shuffle(
+    readings: DataFrame, keys: Sequence[str], hot_keys: HotKeys | None
+) -> tuple[DataFrame, DataFrame | None]:
+    return (hot_keys or HotKeys.find(readings, keys)).shuffle(_with_sort_key(_with_rank(readings), keys), "_sort_key")
+
+
+def _collapse(
+    rows: DataFrame, keys: Sequence[str], identity: Sequence[str] | None, carry: Mapping[str, Aggregate]
+) -> DataFrame:
+    """Rows of one key that agree in the columns ``identity`` count once."""
+    values, numbered = _value_columns(rows), F.isnull("fallback")
     totals = {"n_readings": F.sum}
-    if distinct:
-        in_full = _key_window(keys).orderBy(*_RANK, *readings.drop(*keys, *carry).columns)
+    if identity:
+        in_full = _key_window(keys).orderBy(*_RANK, *identity)
         is_original = F.rank().over(in_full) == F.row_number().over(in_full)
         rows = rows.withColumns({"_kept": is_original, **_over_whole_key(in_full, carry)}).where("_kept")
     else:

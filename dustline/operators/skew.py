@@ -1,9 +1,9 @@
-"""Finding the keys that hold too many rows for one task."""
+"""Finding the keys that hold too many rows for one task, and spreading those rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustline.runtime.scratch import broadcast_if_small
@@ -27,15 +27,40 @@ class HotKeys:
 
     @classmethod
     def find(cls, df: DataFrame, columns: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> "HotKeys":
-        hot = _sampled_hot_keys(df, columns, hot_rows)
-        return cls(columns, None if hot.isEmpty() else broadcast_if_small(hot))
-
-    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """All rows, parted into those of ordinary keys and those of hot ones."""
+        """Scans ``columns`` once."""
+        sample, enough = df.sample(min(_HITS_WHEN_HOT / hot_rows, 1.0), DEFAULT_SEED), min(_HITS_WHEN_HOT, hot_rows)
+        shares = F.floor(F.count("*") / enough).alias("_shares")
+        hot = sample.groupBy(F.xxhash64(*columns).alias("_hot_hash")).agg(shares).where(F.col("_shares") > 0)
+        hot = broadcast_if_small(hot)
+        return cls(columns, None if hot.isEmpty() else hot)
+
+    def shuffle(self, df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of ordinary keys, partitioned by the number ``key``, and the hot rows, spread evenly.
+
+        Both are read from the same shuffle, so ``df`` is computed only once.
+        """
         if self.hashes is None:
             return df, None
-        is_hot = F.xxhash64(*self.columns) == F.col("_hot_hash")
-        return df.join(self.hashes, is_hot, "left_anti"), df.join(self.hashes, is_hot, "left_semi")
+        is_hot = F.col("_shares").isNotNull()
+        spread = self._with_shares(df).withColumn(key, F.col(key).bitwiseXOR(_salt())).repartition(key)
+        # Spark would push a filter on a plain column below the shuffle, and so shuffle each side apart.
+        spread = spread.withColumn("_is_hot", F.explode(F.array(is_hot)))
+        return spread.where("not _is_hot").select(df.columns), spread.where("_is_hot").select(df.columns)
+
+    def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join by shuffle, in which the facts of a hot key meet copies of its lookup rows.
+
+        This needs no adaptive execution, which Spark turns off in the batches of a stateful stream.
+        """
+        if self.hashes is None:
+            return facts.join(lookup, list(self.columns), how)
+        salted = self._with_shares(facts).withColumn("_salt", _salt()).drop("_shares")
+        salts = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_shares") - 1, F.lit(0))))
+        copies = self._with_shares(lookup).withColumn("_salt", salts).drop("_shares")
+        return salted.join(copies, [*self.columns, "_salt"], how).drop("_salt")
+
+    def _with_shares(self, df: DataFrame) -> DataFrame:
+        return df.join(self.hashes, F.xxhash64(*self.columns) == F.col("_hot_hash"), "left").drop("_hot_hash")
 
 
 def colocate(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -43,10 +68,9 @@ def colocate(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     If a key is hot the rows stay where they are, and each aggregation reduces before it shuffles.
     """
-    return df.repartition(*columns) if _sampled_hot_keys(df, columns, HOT_KEY_ROWS).isEmpty() else df
+    return df.repartition(*columns) if HotKeys.find(df, columns).hashes is None else df
 
 
-def _sampled_hot_keys(df: DataFrame, columns: Sequence[str], hot_rows: int) -> DataFrame:
-    sample = df.sample(min(_HITS_WHEN_HOT / hot_rows, 1.0), DEFAULT_SEED)
-    hits = sample.groupBy(F.xxhash64(*columns).alias("_hot_hash")).count()
-    return hits.where(F.col("count") >= min(_HITS_WHEN_HOT, hot_rows)).drop("count")
+def _salt() -> Column:
+    """Zero for ordinary keys. It goes by position, because even equal rows must be parted."""
+    return F.coalesce(F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_shares"), F.lit(0))

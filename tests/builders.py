@@ -50,7 +50,7 @@ def feed(spark, changes: list[dict]) -> DataFrame:
     return local_table(spark, [(_FEED_ROW | change).values() for change in changes], FEED)
 
 
-def lookups(spark) -> Lookups:
+def lookups(spark, **options) -> Lookups:
     sites = local_table(
         spark,
         [("CSN", "7", None, 35.0, -80.0), ("IMPROVE", "PARK1", None, 44.0, -68.0)],
@@ -66,7 +66,7 @@ def lookups(spark) -> Lookups:
         ],
         "sheet_row long, param_code string, param_name string, units string, aqs_param_code string",
     )
-    return lookup_tables(sites, params)
+    return lookup_tables(sites, params, **options)
 
 
 def points(spark, loc: np.ndarray, **columns: np.ndarray) -> DataFrame:
