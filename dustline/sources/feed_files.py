@@ -2,7 +2,7 @@
 
 Spark's CSV reader maps the columns of all files by position, and cannot say why a line is bad. So
 the files are scanned as text, long ones in many splits, and every line is joined to the layout
-that its file's header declares.
+that its file's header declares. The judged lines are stored once, and all results are read from there.
 
 A download is either one file, or a folder ``file_name=<name>`` whose files, in the order of their
 names, are its consecutive parts.
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from dustline.functions import na_to_null, parse_iso_date, partition_value, percent_decode, to_double
 from dustline.operators.harmonize import FEED_COLUMNS
-from dustline.operators.relational import first_per_key
-from dustline.runtime.scratch import broadcast_if_small
+from dustline.operators.relational import first_per_key, stack_tables
+from dustline.operators.skew import HotKeys
+from dustline.runtime.scratch import measured, spool
 from dustline.schema import CSN, IMPROVE
 
 # The headers that a download must have, by the columns that they become.
@@ -72,38 +73,48 @@ def read_feed(spark: SparkSession, paths: str | list[str]) -> FeedFiles:
     return parse_feed(scan_lines(spark, paths))
 
 
-def parse_feed(lines: DataFrame) -> FeedFiles:
+def parse_feed(lines: DataFrame, headers: DataFrame | None = None) -> FeedFiles:
     """Type and judge the lines that :func:`scan_lines` gives. Empty lines are skipped.
 
     Fields lose outer spaces, and are null if empty or ``NA``. Codes and sentinels are unchanged.
+    ``headers``, from :func:`part_headers`, is needed if the lines are only some parts of their downloads.
     """
-    parts = broadcast_if_small(_part_layouts(lines))
-    judged = _judge(lines.where(F.col("line") != "").join(parts, "path"))
+    parts, are_few = measured(_with_layout(part_headers(part_openings(lines)) if headers is None else headers))
+    long_parts = HotKeys(["path"], None) if are_few else HotKeys.find(lines, ["path"])
+    judged = _judge(long_parts.join(lines.where(F.col("line") != ""), parts))
+    is_bad = F.col("reason").isNotNull()
+    bad_line = F.when(is_bad, F.col("line")).alias("line")
+    judged = spool(judged.select("file_name", *FEED_COLUMNS, "reason", bad_line), "lines")
 
     # A header never passes for data, so it is enough to take one copy off the rejected lines.
-    downloads = parts.drop("path").distinct()
-    headers = _judge(downloads.where(F.col("header") != "").withColumn("line", F.col("header")))
     verdict = ["file_name", "reason", "line"]
-    rejected = judged.where(F.col("reason").isNotNull()).select(verdict)
-    return FeedFiles(
-        accepted=judged.where(F.col("reason").isNull()).select("file_name", *FEED_COLUMNS),
-        rejected=rejected.exceptAll(headers.select(verdict)),
-        account=_account(judged, downloads),
-    )
+    header_lines = _judge(parts.where("has_header").withColumn("line", F.col("header"))).select(verdict)
+    accepted = judged.where(~is_bad).select("file_name", *FEED_COLUMNS)
+    rejected = judged.where(is_bad).select(verdict).exceptAll(header_lines)
+    return FeedFiles(accepted, rejected, _account(accepted, rejected, parts))
 
 
-def _part_layouts(lines: DataFrame) -> DataFrame:
-    """For each file on disk: its download's name and header, and where that puts each column."""
+def part_openings(lines: DataFrame) -> DataFrame:
+    """For each file on disk: its ``path``, its download's ``file_name``, and its first line as ``opening``."""
     openings = first_per_key(
         lines.where(F.col("block_start") == 0).withColumn("position", F.monotonically_increasing_id()),
         ["path"],
         [F.col("line") == "", "position"],
     )
     path = percent_decode("path")
-    named = openings.withColumn(
-        "file_name", F.coalesce(partition_value(path, "file_name"), F.substring_index(path, "/", -1))
-    )
-    in_order = Window.partitionBy("file_name").orderBy(F.col("line") == "", F.length("path"), "path")
+    name = F.coalesce(partition_value(path, "file_name"), F.substring_index(path, "/", -1))
+    return openings.select("path", name.alias("file_name"), F.col("line").alias("opening"))
+
+
+def part_headers(openings: DataFrame) -> DataFrame:
+    """Add the ``header`` of each part's download, and whether this is the part that ``has_header``."""
+    in_order = Window.partitionBy("file_name").orderBy(F.col("opening") == "", F.length("path"), "path")
+    is_first = (F.row_number().over(in_order) == 1) & (F.col("opening") != "")
+    return openings.withColumns({"header": F.first("opening").over(in_order), "has_header": is_first})
+
+
+def _with_layout(parts: DataFrame) -> DataFrame:
+    """Add where the header puts each column."""
 
     def position_of(header: str) -> Column:
         return F.array_position(_split("header"), header).cast("int")
@@ -113,16 +124,12 @@ def _part_layouts(lines: DataFrame) -> DataFrame:
     positions["feed_code_at"] = F.when(is_improve, position_of(CODE_HEADERS[IMPROVE])).otherwise(
         position_of(CODE_HEADERS[CSN])
     )
-    return (
-        named.select("path", "file_name", F.first("line").over(in_order).alias("header"))
-        .withColumns(positions)
-        .withColumns(
-            {
-                "network": F.when(is_improve, IMPROVE).otherwise(CSN),
-                "n_fields": F.size(_split("header")),
-                "header_ok": F.least(*positions) > 0,
-            }
-        )
+    return parts.withColumns(positions).withColumns(
+        {
+            "network": F.when(is_improve, IMPROVE).otherwise(CSN),
+            "n_fields": F.size(_split("header")),
+            "header_ok": F.least(*positions) > 0,
+        }
     )
 
 
@@ -159,19 +166,14 @@ def _judge(lines: DataFrame) -> DataFrame:
     return typed.withColumn("reason", F.explode(F.array(F.coalesce(*map(F.when, faults, REASONS)))))
 
 
-def _account(judged: DataFrame, downloads: DataFrame) -> DataFrame:
-    verdicts = judged.groupBy("file_name", F.coalesce("reason", F.lit("accepted")).alias("verdict")).agg(
-        (F.count("*") - F.max((F.col("line") == F.col("header")).cast("int"))).alias("n")
-    )
-
-    def lines_where(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
-
+def _account(accepted: DataFrame, rejected: DataFrame, parts: DataFrame) -> DataFrame:
+    verdicts = stack_tables(accepted.select("file_name", F.lit("accepted").alias("reason")), rejected)
     return (
-        downloads.join(verdicts, "file_name", "left")
-        .groupBy("file_name", "header_ok")
+        stack_tables(verdicts, parts.select("file_name", "header_ok"))
+        .groupBy("file_name")
         .agg(
-            lines_where(F.lit(True)).alias("n_lines"),
-            *(lines_where(F.col("verdict") == name).alias(f"n_{name}") for name in (*REASONS, "accepted")),
+            F.bool_or("header_ok").alias("header_ok"),
+            F.count("reason").alias("n_lines"),
+            *(F.count_if(F.col("reason") == name).alias(f"n_{name}") for name in (*REASONS, "accepted")),
         )
     )

@@ -1,6 +1,10 @@
 """Streams that turn deliveries into stored readings."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dustline.jobs.merge import merge_load
@@ -12,8 +16,10 @@ from dustline.operators.harmonize import (
     normalize_feed,
 )
 from dustline.operators.lookups import Lookups
+from dustline.operators.relational import stack_tables
+from dustline.runtime.scratch import broadcast_if_small
 from dustline.schema import READINGS
-from dustline.sources.feed_files import parse_feed
+from dustline.sources.feed_files import parse_feed, part_headers, part_openings, scan_lines
 from dustline.streaming.sightings import is_new, stamp_batches
 from dustline.streaming.store import LARGE_STATE, read_batches, start_stream, write_batch
 
@@ -22,17 +28,23 @@ _ACCEPTED = (
     "feed_code string, units string, fact_value double, mdl double"
 )
 _REJECTED = "file_name string, reason string, line string"
+_PARTS = "path string, file_name string, opening string, header string, has_header boolean, is_new boolean"
 
 
 def stream_feed_files(lines: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
     """Ingest each download once, keeping its bad lines in a quarantine.
 
-    ``lines`` comes from :func:`dustline.sources.feed_files.watch_lines`. Downloads must arrive
-    whole: all parts of one belong in the same batch.
+    ``lines`` comes from :func:`dustline.sources.feed_files.watch_lines`. The parts of a download
+    may arrive in different batches and in any order. The store remembers how each part begins, so later
+    ones find their header; if the header itself comes late, the parts before it are read again.
     """
 
     def ingest(batch: DataFrame, number: int) -> None:
-        downloads = parse_feed(batch)
+        spark = batch.sparkSession
+        known = _read_current(spark, store, "parts", _PARTS, before=number)
+        parts = write_batch(_parts_to_read(part_openings(batch), known), f"{store}/parts", number)
+        again = [unquote(part.path) for part in parts.where("not is_new").select("path").toLocalIterator()]
+        downloads = parse_feed(batch.union(scan_lines(spark, again)) if again else batch, parts)
         write_batch(downloads.rejected, f"{store}/quarantine", number)
         write_batch(downloads.accepted, f"{store}/accepted", number)
 
@@ -40,11 +52,29 @@ def stream_feed_files(lines: DataFrame, store: str, every: str | None = None) ->
 
 
 def read_accepted(spark: SparkSession, store: str) -> DataFrame:
-    return read_batches(spark, f"{store}/accepted", _ACCEPTED)
+    return _read_current(spark, store, "accepted", _ACCEPTED)
 
 
 def read_quarantine(spark: SparkSession, store: str) -> DataFrame:
-    return read_batches(spark, f"{store}/quarantine", _REJECTED)
+    return _read_current(spark, store, "quarantine", _REJECTED)
+
+
+def _parts_to_read(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """The parts that have arrived, and all known ones of a download whose header is among those."""
+    parts = stack_tables(arrived.withColumn("is_new", F.lit(True)), known.withColumn("is_new", F.lit(False)))
+    has_new_header = F.bool_or(F.col("is_new") & F.col("has_header")).over(Window.partitionBy("file_name"))
+    return part_headers(parts).withColumn("due", F.col("is_new") | has_new_header).where("due").drop("due")
+
+
+def _read_current(spark: SparkSession, store: str, table: str, schema: str, before: float = math.inf) -> DataFrame:
+    """A table's rows, except those of a download that a later batch has read again."""
+    rows, parts = (
+        read_batches(spark, f"{store}/{name}", columns).where(F.col("batch") < before)
+        for name, columns in ((table, schema), ("parts", _PARTS))
+    )
+    reread = parts.where("not is_new").groupBy("file_name").agg(F.max("batch")).toDF("download", "reread_in")
+    is_outdated = (F.col("file_name") == F.col("download")) & (F.col("batch") < F.col("reread_in"))
+    return rows.join(broadcast_if_small(reread), is_outdated, "left_anti").drop("batch")
 
 
 def stream_harmonize(
@@ -65,7 +95,7 @@ def stream_harmonize(
 
 
 def read_harmonized(spark: SparkSession, store: str) -> DataFrame:
-    return read_batches(spark, f"{store}/readings", READINGS)
+    return read_batches(spark, f"{store}/readings", READINGS.toDDL()).drop("batch")
 
 
 def stream_measurements(

@@ -14,7 +14,7 @@ from dustline.streaming.sightings import is_new, is_newly_repeated, stamp_batche
 from dustline.streaming.store import LARGE_STATE, read_snapshot, start_stream, write_batch
 
 # A summary has a few thousand rows however many it sums up, and every state partition costs files.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+STATE_PARTITIONS = 2
 
 _MONTHLY_MEANS = (
     "param_name string, year_month date, n_obs bigint, mean_value double, prop_below_mdl double"
@@ -33,17 +33,20 @@ def _snapshots(store: str) -> str:
     return f"{store}/snapshots"
 
 
-def _keep_current(summary: DataFrame, store: str, every: str | None) -> StreamingQuery:
+def _keep_current(summary: DataFrame, store: str, every: str | None, state_partitions: int) -> StreamingQuery:
     def save(snapshot: DataFrame, number: int) -> None:
         write_batch(snapshot, _snapshots(store), number)
 
-    with session_settings(summary.sparkSession, _SMALL_STATE, force=True):
+    partitioning = {"spark.sql.shuffle.partitions": str(state_partitions)}
+    with session_settings(summary.sparkSession, partitioning, force=True):
         return start_stream(summary, store, save, mode="complete", every=every)
 
 
-def stream_monthly_means(readings: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
+def stream_monthly_means(
+    readings: DataFrame, store: str, every: str | None = None, state_partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
     """Keep each parameter's monthly mean and censored share current."""
-    return _keep_current(monthly_profile(coded_readings(readings)), store, every)
+    return _keep_current(monthly_profile(coded_readings(readings)), store, every, state_partitions)
 
 
 def read_monthly_means(spark: SparkSession, store: str) -> DataFrame:
@@ -63,9 +66,11 @@ def feed_quality(feed: DataFrame) -> DataFrame:
     )
 
 
-def stream_feed_quality(feed: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
+def stream_feed_quality(
+    feed: DataFrame, store: str, every: str | None = None, state_partitions: int = STATE_PARTITIONS
+) -> StreamingQuery:
     """Keep :func:`feed_quality` current."""
-    return _keep_current(feed_quality(feed), store, every)
+    return _keep_current(feed_quality(feed), store, every, state_partitions)
 
 
 def read_feed_quality(spark: SparkSession, store: str) -> DataFrame:

@@ -49,11 +49,11 @@ def write_batch(rows: DataFrame, table: str, batch: int) -> DataFrame:
     return save_table(rows, table, f"{_BATCH_PREFIX}{batch}")
 
 
-def read_batches(spark: SparkSession, table: str, schema: StructType | str) -> DataFrame:
-    """The rows of all batches of an append-only table."""
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The rows of all batches of an append-only table, each with its ``batch``."""
     if not files.exists(spark, table):
-        return local_table(spark, [], schema)
-    return spark.read.schema(schema).parquet(table).drop("batch")
+        return local_table(spark, [], f"{schema}, batch long")
+    return spark.read.schema(f"{schema}, batch long").parquet(table)
 
 
 def read_snapshot(

@@ -94,6 +94,23 @@ def test_feed_files(spark, inbox):
     assert_same_rows(ingest.read_quarantine(spark, inbox.store), feed_files.read_feed(spark, folder).rejected)
 
 
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_a_download_may_land_part_by_part_between_restarts(spark, tmp_path, order):
+    good, header = "7|1|2021-03-04|88115|u|0.5|1", "SiteCode|POC|FactDate|AQSParamCode|Units|FactValue|MDL"
+    # The cut line is corrupted on purpose for the test.
+    parts = [[header, good, good], [good, "cut", good], [good, header]]
+    folder, store = tmp_path / "downloads" / "file_name=in parts%2F", str(tmp_path / "store")
+    folder.mkdir(parents=True)
+    for number in order:
+        (folder / f"part-{number}").write_text("\n".join(parts[number]))
+        ingest.stream_feed_files(feed_files.watch_lines(spark, str(folder.parent), 1), store).awaitTermination()
+
+    whole = feed_files.read_feed(spark, str(folder.parent))
+    assert (whole.accepted.count(), whole.rejected.count()) == (5, 2)
+    assert_same_rows(ingest.read_accepted(spark, store), whole.accepted)
+    assert_same_rows(ingest.read_quarantine(spark, store), whole.rejected)
+
+
 def test_harmonize(spark, inbox, lookups):
     check_stream(
         inbox,
