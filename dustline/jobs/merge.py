@@ -1,60 +1,67 @@
 """Keeping the clean table current as new, late, resent and revised readings are delivered.
 
-A clean row is a mean over distinct readings, so it cannot be revised from itself. The store
-therefore keeps a ledger of the readings of every load beside the clean table. A load is first
-written to the ledger under its number; then the parameter-years that it touches are computed from
-the ledger and replaced. Both steps overwrite what they wrote before, so a load that is repeated,
-also after a stop, loses and doubles nothing.
+A clean row is a mean over distinct readings, so it cannot be revised from itself. The store therefore
+keeps a ledger of all distinct readings beside the clean table. A load adds to the ledger what it lacks,
+cleans the readings of just the keys that the load names, and carries the other clean rows of their
+parameter-years over unchanged.
+
+The new parameter-years are stored in full before they replace the old ones, and adding a reading twice
+changes nothing. So a load that is repeated, also after a stop at any point, loses and doubles nothing.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from dustline.functions import year_of
-from dustline.operators.harmonize import FEED_COLUMNS, clean_measurements
+from dustline.functions import first_present, year_of
+from dustline.operators.harmonize import FEED_COLUMNS, clean_measurements, normalize_feed
 from dustline.operators.lookups import Lookups, attach_params
 from dustline.operators.relational import join_null_safe
-from dustline.runtime.scratch import broadcast_if_small
-from dustline.schema import MEASUREMENTS, PARTITION_KEY
-from dustline.sources.outputs import table_to_replace
+from dustline.runtime import files
+from dustline.runtime.scratch import broadcast_if_small, materialize
+from dustline.schema import MEASUREMENT_KEY, MEASUREMENTS, PARTITION_KEY
+from dustline.sources.outputs import save_table
 from dustline.sources.release import read_release, write_measurements
 
 # The numbers of the earliest and the latest load that brought a reading for a clean row's key.
 LOAD_COLUMNS = {"first_load": F.min, "last_load": F.max}
 _STORED = StructType([*MEASUREMENTS, *(StructField(name, LongType()) for name in LOAD_COLUMNS)])
 
+_STAGED, _STATE = "staged", "_state"
+_PUBLISHING, _PUBLISHED = b"publishing", b"published"
+
 
 def merge_load(feed: DataFrame, lookups: Lookups, store: str, load: int) -> None:
     """Merge raw feed rows into ``store`` as load number ``load``, rewriting only what they touch.
 
-    Each number stands for one set of rows, and all loads of a store use the same parameters.
+    Later loads have higher numbers, and all loads of a store use the same lookups.
     """
-    spark = feed.sparkSession
-    codes = lookups.params.select("network", "feed_code", "aqs_param_code")
-    entries = (
-        feed.select(*FEED_COLUMNS)
-        .join(codes, ["network", "feed_code"])
-        .withColumn("fact_year", year_of("fact_date"))
-    )
-    # Folders by year and rows sorted by code let later loads skip what they don't touch, without
-    # a file for every parameter-year of every load.
-    load_path = table_to_replace(spark, f"{store}/ledger", f"load={load}")
-    (
-        entries.sortWithinPartitions("fact_year", "aqs_param_code")
-        .write.option("partitionOverwriteMode", "static")
-        .parquet(load_path, mode="overwrite", partitionBy="fact_year")
-    )
-
-    reader = spark.read.schema(entries.schema)
-    touched = broadcast_if_small(reader.parquet(load_path).select(*PARTITION_KEY).distinct())
-    years = [row.fact_year for row in touched.select("fact_year").distinct().collect()]
+    spark, ledger_path = feed.sparkSession, f"{store}/ledger"
+    for folder in (ledger_path, f"{store}/measurements"):
+        files.make_folder(spark, folder)
+    _publish_staged(spark, store)
+
+    entries = materialize(_ledger_entries(feed, lookups).withColumn("load", F.lit(load).cast("long")))
+    keys, partitions = (broadcast_if_small(entries.select(*by).distinct()) for by in (["key"], PARTITION_KEY))
+    years = [row.fact_year for row in partitions.select("fact_year").distinct().collect()]
     in_years = F.col("fact_year").isin(years) | (F.col("fact_year").isNull() & F.lit(None in years))
-    ledger_schema = StructType([*entries.schema, StructField("load", LongType())])
-    ledger = spark.read.schema(ledger_schema).parquet(f"{store}/ledger").where(in_years)
-    affected = join_null_safe(ledger, touched, PARTITION_KEY, "left_semi")
-    labelled = affected.withColumns(dict.fromkeys(LOAD_COLUMNS, F.col("load")))
-    write_measurements(clean_measurements(labelled, lookups, LOAD_COLUMNS), f"{store}/measurements")
+
+    def touched(table: DataFrame) -> DataFrame:
+        return join_null_safe(table.where(in_years), partitions, PARTITION_KEY, "left_semi")
+
+    ledger = touched(spark.read.schema(entries.schema).parquet(ledger_path))
+    history = materialize(ledger.join(keys, "key", "left_semi"))
+    unseen = join_null_safe(entries, history, FEED_COLUMNS, "left_anti")
+    # Folders by year and rows sorted by code let a load skip what it doesn't touch, in few files.
+    unseen = unseen.hint("rebalance", "fact_year").sortWithinPartitions("fact_year", "aqs_param_code")
+    unseen.write.parquet(ledger_path, mode="append", partitionBy="fact_year")
+
+    stored = materialize(touched(read_merged(spark, store)).withColumn("key", _key()))
+    carried = stored.join(keys, "key", "left_anti").drop("key")
+    revised = _clean(history.unionByName(entries), lookups, stored.join(keys, "key", "left_semi"))
+    save_table(carried.unionByName(revised), store, _STAGED)
+    files.write_bytes(spark, f"{store}/{_STATE}", _PUBLISHING)
+    _publish_staged(spark, store)
 
 
 def touched_partitions(feed: DataFrame, lookups: Lookups) -> DataFrame:
@@ -66,3 +73,30 @@ def touched_partitions(feed: DataFrame, lookups: Lookups) -> DataFrame:
 def read_merged(spark: SparkSession, store: str) -> DataFrame:
     """The store's clean table, with each row's ``first_load`` and ``last_load``."""
     return read_release(spark, f"{store}/measurements", _STORED)
+
+
+def _key(**replacements: Column) -> Column:
+    """A hash of the clean row's key. Keys of one parameter-year that share it are merely cleaned together."""
+    return F.xxhash64(*(replacements.get(name, name) for name in MEASUREMENT_KEY))
+
+
+def _ledger_entries(feed: DataFrame, lookups: Lookups) -> DataFrame:
+    named = normalize_feed(feed.select(*FEED_COLUMNS)).join(lookups.params, ["network", "feed_code"])
+    key = _key(units=first_present("units", "default_units")).alias("key")
+    return named.select(*FEED_COLUMNS, key, "aqs_param_code", year_of("fact_date").alias("fact_year")).distinct()
+
+
+def _clean(readings: DataFrame, lookups: Lookups, replaced: DataFrame) -> DataFrame:
+    """The ledger ignores resends, so a key's latest load may be known only to the row that is replaced."""
+    labelled = readings.withColumns(dict.fromkeys(LOAD_COLUMNS, F.col("load")))
+    before = replaced.select(*MEASUREMENT_KEY, F.col("last_load").alias("before"))
+    clean = join_null_safe(clean_measurements(labelled, lookups, LOAD_COLUMNS), before, MEASUREMENT_KEY, "left")
+    return clean.withColumn("last_load", F.greatest("last_load", "before")).drop("before")
+
+
+def _publish_staged(spark: SparkSession, store: str) -> None:
+    """Let the staged parameter-years replace those of the clean table, unless they already have."""
+    state = f"{store}/{_STATE}"
+    if files.exists(spark, state) and files.read_bytes(spark, state) == _PUBLISHING:
+        write_measurements(spark.read.schema(_STORED).parquet(f"{store}/{_STAGED}"), f"{store}/measurements")
+        files.write_bytes(spark, state, _PUBLISHED)
