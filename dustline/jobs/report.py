@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustline.operators import audit, distributions, profile, wide
+from dustline.operators.distributions import zoom
 from dustline.operators.filters import coded_readings, require_rows
+from dustline.operators.relational import join_null_safe
 from dustline.runtime import files
+from dustline.runtime.scratch import materialize
 from dustline.runtime.session import run_together
 from dustline.schema import CHLORINE_NAME
 from dustline.sources.outputs import save_table
@@ -18,6 +21,8 @@ log = logging.getLogger(__name__)
 
 NO_CORRELATIONS = "Fewer than two parameters vary, so there is nothing to correlate."
 
+_DIMENSIONS = ("fact_date", "site_code", "poc")
+
 
 def write_report(
     release: DataFrame, folder: str, focus: str = CHLORINE_NAME
@@ -25,9 +30,23 @@ def write_report(
     """Write the report's tables into ``folder`` and return them, as stored, by name.
 
     Readings without a parameter code are left out. The site counts are those of ``focus``.
+
+    The release is reduced three ways: to totals by day, site and instrument, to a tally of values and
+    limits, and to the wide table. Every table of the report is derived from one of those.
     """
-    spark = release.sparkSession
-    readings = require_rows(coded_readings(release), "No reading has a parameter code.")
+    spark, readings, by = release.sparkSession, coded_readings(release), ["param_name"]
+    reductions = {
+        "totals": lambda: materialize(profile.margins(readings, _DIMENSIONS)),
+        "tally": lambda: distributions.values_and_limits(readings, by),
+        "correlations": lambda: materialize(wide.pairwise_corr(wide.pivot_params(readings))),
+    }
+    totals, (values, limits), correlations = run_together(spark, reductions).values()
+    require_rows(totals, "No reading has a parameter code.")
+    days, sites, instruments = (totals.where(F.col("margin") == name) for name in _DIMENSIONS)
+
+    def value_stats() -> DataFrame:
+        moments = join_null_safe(days.select(by).distinct(), profile.moments_of_tally(values), by, "left")
+        return join_null_safe(moments, limits, by, "left")
 
     def save_all(builders: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         def save(name: str) -> DataFrame:
@@ -37,20 +56,20 @@ def write_report(
 
     tables = save_all(
         {
-            "poc_counts": lambda: audit.poc_counts(readings),
-            "summary_by_param": lambda: profile.summary_by_param(readings),
-            "value_stats": lambda: profile.value_stats(readings),
-            "pairwise_corr": lambda: wide.pairwise_corr(wide.pivot_params(readings)),
-            "date_histogram": lambda: distributions.date_histogram(readings),
-            "monthly_means": lambda: profile.monthly_means(readings),
-            "site_counts": lambda: profile.site_counts(readings, focus),
+            "poc_counts": lambda: instruments.groupBy(*audit.POC_KEY).agg(F.sum("n_obs").alias("n_obs")),
+            "summary_by_param": lambda: profile.summary_of_margins(totals),
+            "value_stats": value_stats,
+            "pairwise_corr": lambda: correlations,
+            "date_histogram": lambda: distributions.date_histogram(days, weight="n_obs"),
+            "monthly_means": lambda: profile.monthly_means_of_days(days),
+            "site_counts": lambda: profile.site_counts(sites, focus, weight="n_obs"),
+            "density": lambda: distributions.density_of_tally(values, limits, by),
         }
     )
     stats = tables["value_stats"]
     tables |= save_all(
         {
-            "density": lambda: distributions.density(readings, limits=stats),
-            "density_zoomed": lambda: distributions.density_zoomed(readings, limits=stats),
+            "density_zoomed": lambda: distributions.density_of_tally(zoom(values, stats, by), stats, by),
             "poc_usage": lambda: audit.poc_usage(tables["poc_counts"]),
             "multi_poc_params": lambda: audit.multi_poc_params(tables["poc_counts"]),
             "site_count_histogram": lambda: distributions.site_count_histogram(tables["site_counts"]),

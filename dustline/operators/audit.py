@@ -14,7 +14,9 @@ from dustline.operators.lookups import attach_sites
 from dustline.operators.relational import distinct_rows, sort_keys, sort_report, stack_tables
 from dustline.operators.replicates import instrument_number
 from dustline.operators.skew import colocate
-from dustline.schema import AUDIT_KEY, MEASUREMENT_KEY, SITE_DAY
+from dustline.schema import AUDIT_KEY, MEASUREMENT_KEY, PARTITION_KEY, SITE_DAY
+
+POC_KEY = ("aqs_param_code", "param_name", "poc")
 
 
 def _total(amount: Column | str) -> Column:
@@ -54,6 +56,33 @@ def compare_duplicates(datasets: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per parameter and year, the duplicate audit of two releases and what became of the keys.
+
+    A key is resolved if it has several old rows and one new. Each release is audited by its own key
+    columns, and keys are matched between them on the columns that both have.
+    """
+    releases = {"old": old, "new": new}
+    keys = {label: list(dict.fromkeys([*PARTITION_KEY, *audit_key(rows)])) for label, rows in releases.items()}
+    both = stack_tables(*(rows.select(*keys[label], F.lit(1).alias(label)) for label, rows in releases.items()))
+    counts = both.groupBy(both.drop(*releases).columns).agg(*(F.count(label).alias(label) for label in releases))
+
+    figures = {}
+    for label, n in zip(releases, map(F.col, releases)):
+        own = {"rows": n, "keys": n > 0, "dup_keys": n > 1, "extra_rows": F.greatest(n - 1, F.lit(0))}
+        figures |= {f"{label}_{name}": figure.cast("long") for name, figure in own.items()}
+    counts, sums = counts.withColumns(figures), [F.sum(name).alias(name) for name in figures]
+    if keys["old"] != keys["new"]:
+        counts = counts.groupBy([name for name in keys["old"] if name in keys["new"]]).agg(*sums)
+    before, after = F.col("old_rows"), F.col("new_rows")
+    return counts.groupBy(*PARTITION_KEY).agg(
+        *sums,
+        F.count_if((before > 1) & (after == 1)).alias("n_resolved"),
+        F.count_if(after == 0).alias("n_dropped"),
+        F.count_if(before == 0).alias("n_added"),
+    )
+
+
 def duplicate_keys(readings: DataFrame, keys: Sequence[str] = AUDIT_KEY) -> DataFrame:
     """The repeated keys. ``n_values`` above one marks a conflict rather than harmless copies."""
     return (
@@ -71,7 +100,7 @@ def duplicate_keys(readings: DataFrame, keys: Sequence[str] = AUDIT_KEY) -> Data
 
 def poc_counts(readings: DataFrame) -> DataFrame:
     """Readings per parameter and instrument."""
-    return distinct_rows(readings, ["aqs_param_code", "param_name", "poc"], count_as="n_obs")
+    return distinct_rows(readings, POC_KEY, count_as="n_obs")
 
 
 def poc_usage(counts: DataFrame) -> DataFrame:

@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.operators.profile import median_mdl, within_sd
-from dustline.operators.quantiles import quantiles_of_tally, tally
+from dustline.operators.profile import is_within_sd, moments_of_tally
+from dustline.operators.quantiles import quantiles_of_tally, tallies
 from dustline.operators.relational import join_null_safe
 from dustline.runtime.scratch import broadcast_if_small, materialize
 
+CURVE_POINTS = 512
+
 # The Gaussian kernel is below 1e-8 of its peak this many bandwidths from its centre.
 KERNEL_REACH = 6.1
 
@@ -18,20 +20,36 @@ KERNEL_REACH = 6.1
 BINS_PER_BANDWIDTH = 32
 
 
-def density(
-    readings: DataFrame,
-    by: Sequence[str] = ("param_name",),
-    points: int = 512,
-    limits: DataFrame | None = None,
-) -> DataFrame:
+def density(readings: DataFrame, by: Sequence[str] = ("param_name",), points: int = CURVE_POINTS) -> DataFrame:
     """A Gaussian kernel density of each group's values, with its median detection limit.
 
     The curve has ``points`` evenly spaced points that span the values and the limit. Groups with
-    fewer than two different values have none. ``limits`` supplies ``median_mdl`` per group, which
-    by default is that of ``readings``.
+    fewer than two different values have none.
     """
-    limits = median_mdl(readings, by) if limits is None else limits
-    counts = tally(readings, by, "fact_value")
+    return density_of_tally(*values_and_limits(readings, by), by, points)
+
+
+def density_zoomed(
+    readings: DataFrame, by: Sequence[str] = ("param_name",), points: int = CURVE_POINTS
+) -> DataFrame:
+    """The density of the values within one standard deviation; the limit is still that of all."""
+    counts, limits = values_and_limits(readings, by)
+    return density_of_tally(zoom(counts, moments_of_tally(counts, by), by), limits, by, points)
+
+
+def values_and_limits(readings: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The tally of each group's values, and its ``median_mdl``, from a single scan."""
+    values, limits = tallies(readings, by, ["fact_value", "mdl"])
+    return values, quantiles_of_tally(limits, by, {"median_mdl": 0.5}).drop("n_values")
+
+
+def zoom(counts: DataFrame, moments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The part of a tally that lies within one standard deviation of its group's mean."""
+    return join_null_safe(counts, broadcast_if_small(moments), by).where(is_within_sd("value")).select(counts.columns)
+
+
+def density_of_tally(counts: DataFrame, limits: DataFrame, by: Sequence[str], points: int = CURVE_POINTS) -> DataFrame:
+    """Like :func:`density`, from a tally and each group's ``median_mdl``."""
     curves = broadcast_if_small(_curve_settings(counts, limits.select(*by, "median_mdl"), by, points))
     sums = _kernel_sums(join_null_safe(counts, curves, by), by, points)
     grid = curves.withColumn("point_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
@@ -47,17 +65,6 @@ def density(
     )
 
 
-def density_zoomed(
-    readings: DataFrame,
-    by: Sequence[str] = ("param_name",),
-    points: int = 512,
-    limits: DataFrame | None = None,
-) -> DataFrame:
-    """The density of the values within one standard deviation; the limit is still that of all."""
-    limits = median_mdl(readings, by) if limits is None else limits
-    return density(within_sd(readings, by), by, points, limits)
-
-
 def _curve_settings(counts: DataFrame, limits: DataFrame, by: Sequence[str], points: int) -> DataFrame:
     """Each group's grid, and its bandwidth by Silverman's rule of thumb."""
     quartiles = broadcast_if_small(quantiles_of_tally(counts, by, {"q25": 0.25, "q75": 0.75}))
@@ -105,17 +112,18 @@ def _kernel_sums(counts: DataFrame, by: Sequence[str], points: int) -> DataFrame
 
 
 def date_histogram(
-    readings: DataFrame, by: Sequence[str] = ("param_name",), width: int = 30
+    readings: DataFrame, by: Sequence[str] = ("param_name",), width: int = 30, weight: str | None = None
 ) -> DataFrame:
     """Readings per group in bins of ``width`` days that all groups share, empty ones included.
 
-    Bins are centred on multiples of the width since 1970 and closed on the right.
+    Bins are centred on multiples of the width since 1970 and closed on the right. A row may stand for
+    ``weight`` readings.
     """
     index = F.ceil((F.unix_date("fact_date") - width / 2) / width).cast("int")
     counts = materialize(
         readings.where(F.col("fact_date").isNotNull())
         .groupBy(*by, index.alias("bin"))
-        .agg(F.count("*").alias("n_obs"))
+        .agg((F.sum(weight) if weight else F.count("*")).alias("n_obs"))
     )
     first, last = counts.agg(F.min("bin"), F.max("bin")).first()
     span = F.sequence(F.lit(first or 0), F.lit(last or 0))

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustline.functions import is_finite, is_sentinel, month_floor, year_of
 from dustline.operators.filters import for_param
 from dustline.operators.quantiles import exact_quantiles
-from dustline.operators.relational import distinct_rows, join_null_safe, sort_report
+from dustline.operators.relational import join_null_safe, sort_report
 from dustline.runtime.scratch import broadcast_if_small
 
 PARAM_KEY = ("aqs_param_code", "param_name", "units")
@@ -30,22 +30,31 @@ def share_below_mdl() -> Column:
     return F.avg(below_mdl().cast("int"))
 
 
-def _gap_days(by: Sequence[str]) -> Column:
-    """Days since the group's previous date. Meant for distinct dates, which the calendar bounds."""
-    previous = F.lag("fact_date").over(Window.partitionBy(*by).orderBy("fact_date"))
-    return F.datediff("fact_date", previous)
+def _with_gaps(calendars: DataFrame) -> DataFrame:
+    """Add the median and the longest gap between the distinct ``days``, which the calendar bounds."""
+    following = F.slice("days", 2, F.size("days"))
+    gaps = F.array_compact(F.zip_with(following, "days", lambda later, day: F.datediff(later, day)))
+    last = F.size("gaps") - 1
+    middle = [F.get("gaps", rounded(last / 2).cast("int")) for rounded in (F.floor, F.ceil)]
+    return (
+        calendars.withColumn("days", F.sort_array("days"))
+        .withColumn("gaps", F.sort_array(gaps))
+        .withColumns({"time_res_days": (middle[0] + middle[1]) / 2, "max_gap_days": F.array_max("gaps")})
+        .drop("gaps")
+    )
 
 
-def summary_by_param(readings: DataFrame, by: Sequence[str] = PARAM_KEY) -> DataFrame:
-    """Readings, sites, days, ranges, censored share and sampling interval of each parameter.
+def margins(readings: DataFrame, dimensions: Sequence[str], by: Sequence[str] = PARAM_KEY) -> DataFrame:
+    """Counts, sums and extremes of each group along each of several dimensions, from a single scan.
 
-    One scan reduces the readings to a row per day and a row per site of each parameter; all the
-    rest works on those. A null site or date counts as one.
+    ``margin`` names a row's dimension; the other dimensions are null there.
     """
-    day_rows, site_rows = [*by, "fact_date"], [*by, "site_code"]
-    margins = readings.groupingSets([day_rows, site_rows], *by, "fact_date", "site_code").agg(
-        (F.grouping("site_code") == 1).alias("is_day"),
+    margin = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in dimensions))
+    return readings.groupingSets([[*by, name] for name in dimensions], *by, *dimensions).agg(
+        margin.alias("margin"),
         F.count("*").alias("n_obs"),
+        F.count("fact_value").alias("n_values"),
+        F.sum("fact_value").alias("sum_values"),
         F.count(below_mdl()).alias("n_compared"),
         F.count_if(below_mdl()).alias("n_below"),
         F.min("fact_value").alias("min_value"),
@@ -54,26 +63,36 @@ def summary_by_param(readings: DataFrame, by: Sequence[str] = PARAM_KEY) -> Data
         F.max("mdl").alias("max_mdl"),
     )
 
-    def over_days(name: str) -> Column:
-        return F.sum(F.when(F.col("is_day"), F.col(name)))
 
-    return (
-        margins.withColumn("gap", _gap_days(by))
-        .groupBy(*by)
-        .agg(
-            over_days("n_obs").alias("n_obs"),
-            F.count_if(~F.col("is_day")).alias("n_sites"),
-            F.count_if("is_day").alias("n_days"),
-            F.min("fact_date").alias("first_date"),
-            F.max("fact_date").alias("last_date"),
-            F.min("min_value").alias("min_value"),
-            F.max("max_value").alias("max_value"),
-            F.min("min_mdl").alias("min_mdl"),
-            F.max("max_mdl").alias("max_mdl"),
-            F.try_divide(over_days("n_below"), over_days("n_compared")).alias("prop_below_mdl"),
-            F.median("gap").alias("time_res_days"),
-        )
+def summary_by_param(readings: DataFrame, by: Sequence[str] = PARAM_KEY) -> DataFrame:
+    """Readings, sites, days, ranges, censored share and sampling interval of each parameter.
+
+    A null site or date counts as one.
+    """
+    return summary_of_margins(margins(readings, ["fact_date", "site_code"], by), by)
+
+
+def summary_of_margins(totals: DataFrame, by: Sequence[str] = PARAM_KEY) -> DataFrame:
+    """Like :func:`summary_by_param`, from :func:`margins` that include day and site."""
+    is_day = F.col("margin") == "fact_date"
+
+    def over_days(name: str) -> Column:
+        return F.sum(F.when(is_day, F.col(name)))
+
+    summary = totals.groupBy(*by).agg(
+        over_days("n_obs").alias("n_obs"),
+        F.count_if(F.col("margin") == "site_code").alias("n_sites"),
+        F.count_if(is_day).alias("n_days"),
+        F.min("fact_date").alias("first_date"),
+        F.max("fact_date").alias("last_date"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        F.min("min_mdl").alias("min_mdl"),
+        F.max("max_mdl").alias("max_mdl"),
+        F.try_divide(over_days("n_below"), over_days("n_compared")).alias("prop_below_mdl"),
+        F.collect_list("fact_date").alias("days"),
     )
+    return _with_gaps(summary).drop("days", "max_gap_days")
 
 
 def approx_summary(readings: DataFrame, by: Sequence[str] = PARAM_KEY) -> DataFrame:
@@ -118,17 +137,8 @@ def prop_below_mdl(readings: DataFrame, by: Sequence[str]) -> DataFrame:
 def sampling_interval(readings: DataFrame, by: Sequence[str]) -> DataFrame:
     """The number of sample days of each group, and the median and longest gap between them."""
     # Each task reduces a group to its distinct days, and the calendar bounds how many there are.
-    calendars = readings.groupBy(*by).agg(F.sort_array(F.collect_set("fact_date")).alias("days"))
-    following = F.slice("days", 2, F.size("days"))
-    gaps = F.array_compact(F.zip_with(following, "days", lambda later, day: F.datediff(later, day)))
-    last = F.size("gaps") - 1
-    middle = [F.get("gaps", rounded(last / 2).cast("int")) for rounded in (F.floor, F.ceil)]
-    return calendars.withColumn("gaps", F.sort_array(gaps)).select(
-        *by,
-        F.size("days").cast("long").alias("n_dates"),
-        ((middle[0] + middle[1]) / 2).alias("time_res_days"),
-        F.array_max("gaps").alias("max_gap_days"),
-    )
+    calendars = _with_gaps(readings.groupBy(*by).agg(F.collect_set("fact_date").alias("days")))
+    return calendars.select(*by, F.size("days").cast("long").alias("n_dates"), "time_res_days", "max_gap_days")
 
 
 def median_mdl(readings: DataFrame, by: Sequence[str] = ("param_name",)) -> DataFrame:
@@ -145,6 +155,15 @@ def value_moments(
     return readings.groupBy(*by).agg(mean.alias("mean_value"), F.stddev_samp(column).alias("sd_value"))
 
 
+def moments_of_tally(counts: DataFrame, by: Sequence[str] = ("param_name",)) -> DataFrame:
+    """Like :func:`value_moments`, from a tally of values. A group without any is absent."""
+    value, weight = F.col("value"), F.col("count")
+    mean = F.greatest(F.min(value), F.least(F.max(value), F.sum(weight * value) / F.sum(weight)))
+    centred = join_null_safe(counts, broadcast_if_small(counts.groupBy(*by).agg(mean.alias("mean_value"))), by)
+    squares = F.sum(weight * (value - F.col("mean_value")) ** 2)
+    return centred.groupBy(*by, "mean_value").agg(F.sqrt(F.try_divide(squares, F.sum(weight) - 1)).alias("sd_value"))
+
+
 def value_stats(readings: DataFrame, by: Sequence[str] = ("param_name",)) -> DataFrame:
     """Mean, standard deviation and median detection limit of each group."""
     return join_null_safe(value_moments(readings, by), median_mdl(readings, by), by, "left")
@@ -164,15 +183,18 @@ def within_sd(
     k: float = 1.0,
 ) -> DataFrame:
     """The rows at most ``k`` standard deviations from their group's mean; none of a lone value."""
+    return attach_group_stats(readings, by, column).where(is_within_sd(column, k))
+
+
+def is_within_sd(column: str, k: float = 1.0) -> Column:
     mean, reach = F.col("mean_value"), k * F.col("sd_value")
-    return attach_group_stats(readings, by, column).where(
-        F.col(column).between(mean - reach, mean + reach)
-    )
+    return F.col(column).between(mean - reach, mean + reach)
 
 
-def site_counts(readings: DataFrame, param_name: str) -> DataFrame:
-    """One parameter's readings per site, the largest count first."""
-    counts = distinct_rows(for_param(readings, param_name), ["site_code"], count_as="n_obs")
+def site_counts(readings: DataFrame, param_name: str, weight: str | None = None) -> DataFrame:
+    """One parameter's readings per site, the largest count first. A row may stand for ``weight`` readings."""
+    count = F.sum(weight) if weight else F.count("*")
+    counts = for_param(readings, param_name).groupBy("site_code").agg(count.alias("n_obs"))
     return sort_report(counts, ["-n_obs", "site_code"])
 
 
@@ -188,3 +210,9 @@ def monthly_profile(readings: DataFrame) -> DataFrame:
 def monthly_means(readings: DataFrame) -> DataFrame:
     """Each parameter's mean per month; months without readings are absent."""
     return monthly_profile(readings).select("param_name", "year_month", "mean_value")
+
+
+def monthly_means_of_days(days: DataFrame) -> DataFrame:
+    """Like :func:`monthly_means`, from the :func:`margins` by day."""
+    mean = F.try_divide(F.sum("sum_values"), F.sum("n_values")).alias("mean_value")
+    return days.groupBy("param_name", month_floor("fact_date").alias("year_month")).agg(mean)

@@ -24,6 +24,12 @@ def tally(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     return materialize(counted)
 
 
+def tallies(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> list[DataFrame]:
+    """The :func:`tally` of each of several columns, from a single scan."""
+    counts = tally(df.select(*by, F.posexplode(F.array(*columns))), [*by, "pos"], "col")
+    return [counts.where(F.col("pos") == position).drop("pos") for position in range(len(columns))]
+
+
 def exact_quantiles(
     df: DataFrame, by: Sequence[str], column: str, probabilities: Mapping[str, float]
 ) -> DataFrame:

@@ -1,20 +1,26 @@
 """The shapes of the plans that decide how the jobs behave on a cluster."""
 
 import re
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dustline.jobs.build import build_measurements
 from dustline.jobs.dimensions import dimensions_from_sheets
-from dustline.operators.harmonize import clean_measurements
+from dustline.jobs.report import write_report
+from dustline.operators.harmonize import clean_measurements, harmonize, harmonize_scrubbed, scrub_feed
 from dustline.operators.replicates import collapse_replicates
 from dustline.operators.skew import colocate
 from dustline.plans import audits, cleaning, profiles
 from dustline.runtime.scratch import broadcast_if_small, scratch_folder, scratch_root
 from dustline.runtime.session import session_settings
-from dustline.sources.tables import read_feeds
-from tests.builders import readings
+from dustline.sources.feed_files import parse_feed, scan_lines
+from dustline.sources.tables import read_archive, read_feeds
+from tests import builders
+from tests.builders import bag, readings
 
 
 @pytest.fixture
@@ -65,7 +71,7 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, plan_of):
     assert "GreaterThanOrEqual(fact_date,2021-01-01)" in plan_of(profiles.preview_slice(spark, small_dir))
 
 
-def test_a_hot_key_is_aggregated_before_any_shuffle(spark, plan_of):
+def test_a_hot_key_is_aggregated_before_its_rows_meet(spark, plan_of):
     hot = readings(spark, [{}]).withColumn("fact_value", F.explode(F.sequence(F.lit(1), F.lit(99_999))))
     collapsed = collapse_replicates(hot)
     assert colocate(hot, ["site_code"]) is hot
@@ -73,6 +79,62 @@ def test_a_hot_key_is_aggregated_before_any_shuffle(spark, plan_of):
     assert collapsed.select("fact_value", "n_replicates").collect() == [(50_000, 99_999)]
 
 
+def counting_reads(table: DataFrame):
+    """The same rows, and a function that tells how many times over they have been read."""
+    seen, size = table.sparkSession.sparkContext.accumulator(0), table.count()
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema), lambda: seen.value / size
+
+
+def with_hot_key(table: DataFrame, like: DataFrame) -> DataFrame:
+    values = F.explode(F.sequence(F.lit(1), F.lit(60_000)).cast("array<double>"))
+    return table.unionByName(like.withColumn("fact_value", values))
+
+
+def test_the_build_reads_feeds_with_a_hot_key_twice(spark, small_dir, tmp_path):
+    feed, reads = counting_reads(with_hot_key(read_feeds(spark, small_dir), builders.feed(spark, [{}])))
+    path = build_measurements(feed, builders.lookups(spark), str(tmp_path))
+    assert reads() <= 2 and spark.read.parquet(path).where("fact_value = 30000.5").count() == 1
+
+
+def test_the_report_reads_a_release_with_a_hot_key_four_times(spark, small_dir, tmp_path):
+    release, reads = counting_reads(with_hot_key(read_archive(spark, small_dir), readings(spark, [{}])))
+    write_report(release, str(tmp_path))
+    assert reads() <= 4
+
+
+def test_feed_lines_are_scanned_for_their_headers_and_then_parsed_once(spark, tmp_path):
+    (tmp_path / "feed.txt").write_text("SiteCode|POC|FactDate|ParamCode|Units|FactValue|MDL\n7|1||CLf|u|2|1\n|\n")
+    lines, reads = counting_reads(scan_lines(spark, str(tmp_path)))
+    feed = parse_feed(lines)
+    assert [table.count() for table in (feed.accepted, feed.rejected, feed.account)] == [1, 1, 1]
+    assert reads() <= 2
+
+
+def test_a_busy_site_is_split_when_sites_are_too_many_to_broadcast(spark):
+    lookups = builders.lookups(spark, broadcast_limit_bytes=1)
+    feed = with_hot_key(builders.feed(spark, [dict(site_code="8")]), builders.feed(spark, [{}]))
+    plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, plain, force=True):
+        for placed in (harmonize(feed, lookups), harmonize_scrubbed(scrub_feed(feed), lookups)):
+            assert bag(placed, "latitude") == {(35.0,): 60_000, (None,): 1}
+            assert max(bag(placed.select("latitude", F.spark_partition_id().alias("task"))).values()) < 30_000
+
+
+def test_threads_share_a_setting_until_the_last_is_done(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as later:
+        with session_settings(spark, {key: "7"}):
+            later.enter_context(session_settings(spark, {key: "7"}))
+        assert spark.conf.get(key) == "7"
+    assert spark.conf.get(key, None) is None
+
+
 def test_only_a_table_that_measures_small_is_broadcast(spark, plan_of):
     names = spark.range(1_000).selectExpr("id", "repeat('x', 1000) AS name")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
