@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dustline.jobs import build, dimensions, report
+from dustline.jobs import build, dimensions, release_audit, report
 from dustline.jobs.air_models import fit_by_param_year
 from dustline.operators.audit import partition_contents
 from dustline.plans import audits, cleaning, models, profiles, releases
@@ -35,6 +35,32 @@ def run_build(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame
     return build.run_all_stages(spark, input_dir, output_dir).summary
 
 
+def run_from_files(
+    spark: SparkSession,
+    csn_xlsx: str,
+    improve_xlsx: str,
+    params_xlsx: str,
+    downloads: str,
+    output_dir: str,
+    earlier_release: str | None = None,
+) -> DataFrame:
+    """Build or resume dimensions, clean table, duplicate audit and report from the networks' own files."""
+    sites = {CSN: csn_xlsx, IMPROVE: improve_xlsx}
+    return build.run_from_files(spark, sites, params_xlsx, downloads, output_dir, earlier_release).summary
+
+
+def run_audit(
+    spark: SparkSession,
+    old_release: str,
+    new_release: str,
+    output_dir: str,
+    code: str | None = None,
+    year: str | None = None,
+) -> DataFrame:
+    """Audit the duplicates of two stored releases, and what became of their keys."""
+    return release_audit.audit_releases(spark, old_release, new_release, output_dir, code, year and int(year))
+
+
 def run_dimensions(
     spark: SparkSession, csn_xlsx: str, improve_xlsx: str, params_xlsx: str, output_dir: str
 ) -> DataFrame:
@@ -70,12 +96,16 @@ def run_soil_study(spark: SparkSession, input_dir: str, output_dir: str) -> Data
 
 
 def run_query(spark: SparkSession, query: str, input_dir: str, output_dir: str) -> DataFrame:
-    """Run one ready-made query, and save its result under its name."""
-    return save_table(queries()[query](spark, input_dir), output_dir, query)
+    """Run one ready-made query. Its result is saved under its name, beside whatever else it writes."""
+    function = queries()[query]
+    own_outputs = [output_dir] if "output_dir" in inspect.signature(function).parameters else []
+    return save_table(function(spark, input_dir, *own_outputs), output_dir, query)
 
 
 COMMANDS = {
     "build": run_build,
+    "from-files": run_from_files,
+    "audit": run_audit,
     "dimensions": run_dimensions,
     "ingest": run_ingest,
     "report": run_report,
@@ -90,8 +120,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     commands = parser.add_subparsers(dest="command", required=True)
     for name, function in COMMANDS.items():
         command = commands.add_parser(name, help=function.__doc__, description=function.__doc__)
-        for parameter in list(inspect.signature(function).parameters)[1:]:
-            command.add_argument(parameter, choices=queries() if parameter == "query" else None)
+        for parameter in list(inspect.signature(function).parameters.values())[1:]:
+            is_optional = parameter.default is None
+            flag = f"--{parameter.name.replace('_', '-')}" if is_optional else parameter.name
+            command.add_argument(flag, choices=queries() if flag == "query" else None)
     options = vars(parser.parse_args(arguments))
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

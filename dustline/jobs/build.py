@@ -1,23 +1,40 @@
 """From sheets and raw feeds through the dimensions and the clean table to the report."""
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-
-from dustline.jobs.dimensions import dimensions_from_sheets, read_dimensions, write_dimensions
+from pyspark.sql import functions as F
+
+from dustline.jobs.dimensions import (
+    Dimensions,
+    dimensions_from_sheets,
+    dimensions_from_workbooks,
+    read_dimensions,
+    write_dimensions,
+)
+from dustline.jobs.release_audit import compare_slice
 from dustline.jobs.report import write_report
 from dustline.jobs.stages import run_stage
+from dustline.operators.audit import missing_coordinates
 from dustline.operators.harmonize import FEED_COLUMNS, clean_measurements
 from dustline.operators.lookups import Lookups
+from dustline.operators.profile import PARAM_KEY
+from dustline.operators.relational import join_null_safe
 from dustline.sources import tables
 from dustline.sources.feed_files import FeedFiles, read_feed
 from dustline.sources.outputs import save_table
-from dustline.sources.release import read_measurements, rebuild_release
+from dustline.sources.release import read_measurements, rebuild_release, require_release
 
 DIMENSIONS = "dimensions"
 MEASUREMENTS = "measurements"
 QUARANTINE = "quarantine"
 REPORT = "report"
+COORDINATES = "missing_coordinates"
+DUPLICATES = "duplicate_audit"
+
+# The paths that a stage reads, and what it does.
+Stage = tuple[Sequence[str], Callable[[], object]]
 
 
 @dataclass(frozen=True)
@@ -54,28 +71,76 @@ def run_all_stages(spark: SparkSession, input_dir: str, output_dir: str) -> Run:
     Each stage reads what the one before it stored. After a stop or a changed input, only the
     unfinished or affected stages run again.
     """
-    dimensions, measurements, report = (
-        f"{output_dir}/{name}" for name in (DIMENSIONS, MEASUREMENTS, REPORT)
+    sheets, feeds = [*tables.SITE_TABLES.values(), tables.PARAM_TABLE], tables.FEED_TABLES.values()
+    stages = _stages(
+        spark,
+        output_dir,
+        [tables.table_path(input_dir, name) for name in sheets],
+        lambda: dimensions_from_sheets(spark, input_dir),
+        [tables.table_path(input_dir, name) for name in feeds],
+        lambda lookups: build_measurements(tables.read_feeds(spark, input_dir), lookups, output_dir),
+    )
+    return _run(spark, output_dir, stages)
+
+
+def run_from_files(
+    spark: SparkSession,
+    site_workbooks: Mapping[str, str],
+    param_workbook: str,
+    downloads: str,
+    output_dir: str,
+    earlier_release: str | None = None,
+) -> Run:
+    """Like :func:`run_all_stages`, from each network's xlsx site list, the parameter list and the downloads.
+
+    Bad lines go to the quarantine, and the summary also counts the readings that have coordinates. Given
+    an ``earlier_release``, the duplicates in it and in the new clean table are audited side by side.
+    """
+    measurements = f"{output_dir}/{MEASUREMENTS}"
+    stages = _stages(
+        spark,
+        output_dir,
+        [*site_workbooks.values(), param_workbook],
+        lambda: dimensions_from_workbooks(spark, site_workbooks, param_workbook),
+        [downloads],
+        lambda lookups: build_from_feed_files(spark, downloads, lookups, output_dir),
     )
-    sheets = [*tables.SITE_TABLES.values(), tables.PARAM_TABLE]
-    stages = {
-        DIMENSIONS: (
-            [tables.table_path(input_dir, name) for name in sheets],
-            lambda: write_dimensions(dimensions_from_sheets(spark, input_dir), dimensions),
-        ),
-        MEASUREMENTS: (
-            [dimensions, *(tables.table_path(input_dir, name) for name in tables.FEED_TABLES.values())],
-            lambda: build_measurements(
-                tables.read_feeds(spark, input_dir), read_dimensions(spark, dimensions).lookups(), output_dir
-            ),
-        ),
-        REPORT: (
-            [measurements],
-            lambda: write_report(read_measurements(spark, measurements), report),
-        ),
+
+    def count_coordinates() -> None:
+        save_table(missing_coordinates(read_measurements(spark, measurements), PARAM_KEY), output_dir, COORDINATES)
+
+    def audit_duplicates() -> None:
+        save_table(compare_slice(spark, earlier_release, measurements), output_dir, DUPLICATES)
+
+    stages[COORDINATES] = [measurements], count_coordinates
+    if earlier_release:
+        require_release(spark, earlier_release)
+        stages[DUPLICATES] = [earlier_release, measurements], audit_duplicates
+    run = _run(spark, output_dir, stages)
+    n_located = (F.col("n_rows") - F.col("n_missing")).alias("n_located")
+    located = spark.read.parquet(f"{output_dir}/{COORDINATES}").select(*PARAM_KEY, n_located)
+    return Run(join_null_safe(run.summary, located, PARAM_KEY), run.stages_run)
+
+
+def _stages(
+    spark: SparkSession,
+    output_dir: str,
+    sheets: Sequence[str],
+    clean_sheets: Callable[[], Dimensions],
+    feeds: Sequence[str],
+    clean_feeds: Callable[[Lookups], object],
+) -> dict[str, Stage]:
+    dimensions, measurements, report = (f"{output_dir}/{name}" for name in (DIMENSIONS, MEASUREMENTS, REPORT))
+    return {
+        DIMENSIONS: (sheets, lambda: write_dimensions(clean_sheets(), dimensions)),
+        MEASUREMENTS: ([dimensions, *feeds], lambda: clean_feeds(read_dimensions(spark, dimensions).lookups())),
+        REPORT: ([measurements], lambda: write_report(read_measurements(spark, measurements), report)),
     }
+
+
+def _run(spark: SparkSession, output_dir: str, stages: Mapping[str, Stage]) -> Run:
     stages_run = []
     for name, (inputs, action) in stages.items():
         if run_stage(spark, output_dir, name, inputs, action):
             stages_run.append(name)
-    return Run(spark.read.parquet(f"{report}/summary_by_param"), stages_run)
+    return Run(spark.read.parquet(f"{output_dir}/{REPORT}/summary_by_param"), stages_run)

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dustline.functions import year_of
+from dustline.jobs import release_audit
 from dustline.operators import audit
 from dustline.operators.filters import coded_readings, null_non_finite
 from dustline.operators.harmonize import normalize_feed
 from dustline.operators.lookups import attach_params, site_coordinates
 from dustline.operators.sampling import preview
-from dustline.plans.cleaning import clean_sites, param_lookups
+from dustline.plans.cleaning import clean_sites, collapse_replicates, param_lookups
 from dustline.plans.releases import store_archive, store_clean_table
 from dustline.runtime.scratch import broadcast_if_small, scratch_folder
 from dustline.runtime.session import run_together
-from dustline.schema import CHLORINE_CODE, MEASUREMENT_KEY, MEASUREMENTS, PARTITION_KEY, STUDY_YEAR
+from dustline.schema import CHLORINE_CODE, MEASUREMENT_KEY, MEASUREMENTS, PARTITION_KEY, READINGS, STUDY_YEAR
 from dustline.sources.outputs import save_table
-from dustline.sources.release import read_partition
+from dustline.sources.release import read_partition, write_measurements
 from dustline.sources.tables import read_archive, read_feeds
 
 
@@ -34,16 +35,22 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_duplicates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the archive and a new build, and audit the chlorine readings of 2021 in both."""
-    paths = run_together(
-        spark,
-        {
-            "Old parquet": lambda: store_archive(spark, data_dir, output_dir),
-            "New parquet": lambda: store_clean_table(spark, data_dir, output_dir),
-        },
-    )
-    return audit.compare_duplicates(
-        {label: read_partition(spark, path, CHLORINE_CODE, STUDY_YEAR) for label, path in paths.items()}
-    )
+    stores = {
+        "old_path": lambda: store_archive(spark, data_dir, output_dir),
+        "new_path": lambda: store_clean_table(spark, data_dir, output_dir),
+    }
+    return release_audit.compare_slice(spark, **run_together(spark, stores))
+
+
+def audit_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the archive as it is and with its replicates collapsed, and audit the two releases."""
+    output_dir = output_dir or scratch_folder(spark, "audit")
+    collapsed = collapse_replicates(spark, data_dir).select(READINGS.names)
+    stores = {
+        "old_path": lambda: store_archive(spark, data_dir, output_dir),
+        "new_path": lambda: write_measurements(collapsed, f"{output_dir}/collapsed"),
+    }
+    return release_audit.audit_releases(spark, output_dir=output_dir, **run_together(spark, stores))
 
 
 def poc_counts(spark: SparkSession, data_dir: str) -> DataFrame:

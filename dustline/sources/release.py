@@ -60,6 +60,20 @@ def read_release(spark: SparkSession, path: str, schema: StructType = MEASUREMEN
     return spark.read.schema(schema).parquet(path).select(schema.names)
 
 
+def require_release(spark: SparkSession, path: str) -> None:
+    if not any(name.startswith(_CODE_PREFIX) for name in files.child_names(spark, path)):
+        raise NoRowsError(f"There is no release at {path}: it has no parameter folder.")
+
+
+def open_release(spark: SparkSession, path: str, code: str | None = None, year: int | None = None) -> DataFrame:
+    """A release, or its folders of one ``code`` or ``year``, in just the columns that it stores."""
+    require_release(spark, path)
+    stored = select_present(read_release(spark, path), spark.read.parquet(path).columns)
+    for name, wanted in zip(PARTITION_KEY, (code, year)):
+        stored = stored if wanted is None else stored.where(F.col(name) == wanted)
+    return stored
+
+
 def _code_folders(spark: SparkSession, path: str) -> dict[str, str]:
     return {
         unquote(name.removeprefix(_CODE_PREFIX)): f"{path}/{name}"

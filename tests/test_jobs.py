@@ -8,11 +8,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from dustline import cli
-from dustline.jobs import build, merge, report
+from dustline.jobs import build, merge, release_audit, report
 from dustline.operators.filters import NoRowsError
+from dustline.operators.harmonize import clean_measurements
 from dustline.plans.sql import equivalent_sql
+from dustline.schema import NETWORKS
 from dustline.sources import tables
-from dustline.sources.release import read_release
+from dustline.sources.release import read_release, write_measurements
 from dustline.sources.workbooks import PARAM_HEADERS, SITE_HEADERS
 from tests import builders
 from tests.builders import bag, file_states, text_rows, workbook
@@ -98,6 +100,62 @@ def test_merge_revises_keys_and_survives_a_stop(spark, tmp_path):
     assert len(before.items() & file_states(tmp_path / "measurements").items()) == 2
 
 
+def test_a_load_cleans_only_its_own_keys_and_the_ledger_ignores_resends(spark, tmp_path):
+    lookups, store, cleaned = builders.lookups(spark), str(tmp_path), []
+    first = [dict(site_code=f"S{n}", fact_value=value) for n in range(50) for value in (1.0, 2.0, 2.0)]
+    merge.merge_load(builders.feed(spark, first), lookups, store, 1)
+
+    def counted(feed, *arguments):
+        cleaned.append(bag(feed, "site_code"))
+        return clean_measurements(feed, *arguments)
+
+    with mock.patch.object(merge, "clean_measurements", counted):
+        for load in (2, 3, 2):
+            merge.merge_load(builders.feed(spark, [dict(site_code="S7", fact_value=6.0)]), lookups, store, load)
+    assert cleaned[0] == {("S7",): 3} and spark.read.parquet(f"{store}/ledger").count() == 101
+    assert bag(merge.read_merged(spark, store), "fact_value", "last_load") == {(1.5, 1): 49, (3.0, 3): 1}
+
+
+def test_report_tables_equal_their_own_queries(spark, damaged_dir, tmp_path):
+    written = report.write_report(tables.read_archive(spark, damaged_dir), str(tmp_path))
+    for name in written.keys() - {"digest", "density", "density_zoomed"}:
+        assert_same_rows(written[name], run_sql(equivalent_sql(name), damaged_dir))
+    assert_same_rows(written["density_zoomed"], cli.queries()["density_zoomed"](spark, damaged_dir))
+
+
+def test_releases_are_audited_by_the_key_columns_that_they_have(spark, tmp_path):
+    def store(name: str, sites: str, without=(), **extra) -> str:
+        rows = [*(dict(site_code=site) for site in sites), dict(site_code="a", poc="01"), extra]
+        return write_measurements(builders.readings(spark, rows).drop(*without), str(tmp_path / name))
+
+    old = store("old", "aaabbc", aqs_param_code=None, fact_date=None)
+    new, coarse = store("new", "abbd", aqs_param_code="007"), store("coarse", "ab", ["poc"], site_code="e")
+    before, output = file_states(tmp_path), str(tmp_path / "output")
+    assert set(bag(release_audit.audit_releases(spark, old, new, output))) == {
+        ("88115", 2021, 7, 4, 2, 3, 5, 4, 1, 1, 1, 1, 1),
+        (None, None, 1, 1, 0, 0, 0, 0, 0, 0, 0, 1, 0),
+        ("007", 2021, 0, 0, 0, 0, 1, 1, 0, 0, 0, 0, 1),
+    }
+    cli.main(["audit", old, coarse, output, "--code", "88115", "--year", "2021"])
+    assert set(bag(spark.read.parquet(f"{output}/release_audit"))) == {("88115", 2021, 7, 4, 2, 3, 4, 3, 1, 1, 1, 1, 1)}
+    assert ("new", "site_code, fact_date, aqs_param_code") in bag(spark.read.parquet(f"{output}/release_audit_keys"))
+    assert before.items() <= file_states(tmp_path).items()
+    with pytest.raises(NoRowsError, match="no release at"):
+        release_audit.audit_releases(spark, old, output, output)
+
+
+def test_the_command_line_keeps_what_a_query_writes(spark, small_dir, tmp_path):
+    for query in ("drop_constant_columns", "chlorine_year_check"):
+        cli.main(["query", query, small_dir, str(tmp_path)])
+    screen, varying, check, first_ten = (
+        spark.read.parquet(str(tmp_path / name))
+        for name in ("drop_constant_columns", "varying_elements", "chlorine_year_check", "chlorine_preview")
+    )
+    kept = {row.column_name for row in screen.where("kept").collect()}
+    assert set(varying.columns) == {"site_code", "fact_date", *kept} and "rubidium" not in kept
+    assert bag(first_ten, "aqs_param_code", "fact_year") == {("88115", 2021): 10} and check.first().n_rows > 10
+
+
 def test_command_line_builds_from_workbooks_and_downloads(spark, tmp_path, capsys):
     def save(name: str, headers, **cells: str) -> str:
         row = [cells.get(header, "") for header in headers]
@@ -123,3 +181,19 @@ def test_command_line_builds_from_workbooks_and_downloads(spark, tmp_path, capsy
     assert bag(spark.read.parquet(f"{output}/quarantine")) == {("csn.txt", "bad_field_count", "cut off"): 1}
     with pytest.raises(ValueError, match="missing headers"):
         cli.main(["dimensions", *reversed(books), output])
+
+    earlier = write_measurements(builders.readings(spark, [{}, {}]), str(tmp_path / "earlier"))
+    with mock.patch.object(build, "write_report", side_effect=Stop), pytest.raises(Stop):
+        cli.main(["from-files", *books, str(downloads), output, "--earlier-release", earlier])
+
+    def run():
+        result = build.run_from_files(spark, dict(zip(NETWORKS, books)), books[2], str(downloads), output, earlier)
+        return result.stages_run, *bag(result.summary, "n_obs", "n_located")
+
+    later_stages = ["report", "missing_coordinates", "duplicate_audit"]
+    assert run() == (later_stages, (2, 0)) and run() == ([], (2, 0))
+    audit = spark.read.parquet(f"{output}/duplicate_audit")
+    assert set(bag(audit, "dataset", "n_rows", "extra_rows")) == {("Old parquet", 2, 1), ("New parquet", 1, 0)}
+    save("csn.xlsx", SITE_HEADERS, SiteCode="7", Latitude="35", Longitude="-80")
+    (downloads / "more.txt").write_text(f"{header}|ParamCode\nPARK1|1|2020-03-05|u|3|1|CLf\n")
+    assert run() == (["dimensions", "measurements", *later_stages], (3, 1))
