@@ -157,7 +157,7 @@ class _Sweep:
         yield parcels.keep("seating", shard, tables=tables)
         yield parcels.deal(
             "reports",
-            self.layout.value.shard_of_word(words["code"]),
+            self.layout.value.shard_of(words["code"]),
             code=words["code"],
             sender=np.full(size, shard),
             slot=np.arange(size, dtype="i4"),

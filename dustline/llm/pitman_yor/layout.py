@@ -53,12 +53,12 @@ class Layout:
         # The boundary that ends one text is the context of the next one's first word.
         return np.roll(codes, 1), codes, per_text
 
-    def shard_of_word(self, codes: np.ndarray) -> np.ndarray:
+    def shard_of(self, codes: np.ndarray) -> np.ndarray:
         return (mix(codes) % np.uint64(self.n_shards)).view(np.int64)
 
     def shard_of_pair(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         rarer = np.maximum(contexts, words)
-        return self.shard_of_word(np.where(rarer < self.n_busy, contexts << 32 | words, rarer))
+        return self.shard_of(np.where(rarer < self.n_busy, contexts << 32 | words, rarer))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -17,6 +17,8 @@ from dustline.llm.support.batches import Columns, map_batches, numbers
 # A row holds either a payload, or one amount that Spark can add up.
 SCHEMA = "shard long, kind string, payload binary, amount double"
 
+_PORTION_BYTES = 2 << 20
+
 Arrays = dict[str, np.ndarray]
 
 
@@ -45,6 +47,19 @@ def unpack(payloads: Iterable[bytes]) -> Arrays:
     return {name: numbers(rows, name) for name in rows.column_names}
 
 
+def unpack_in_portions(parcels: Iterable[tuple[str, bytes]]) -> Iterator[Arrays]:
+    """The columns of any number of parcels of one kind, a bounded portion at a time."""
+    portion, size = [], 0
+    for _, payload in parcels:
+        portion.append(payload)
+        size += len(payload)
+        if size >= _PORTION_BYTES:
+            yield unpack(portion)
+            portion, size = [], 0
+    if portion:
+        yield unpack(portion)
+
+
 def deliver(
     parcels: DataFrame,
     work: Callable[[int, Iterator[tuple[str, bytes]]], Iterable[Columns]],

@@ -55,7 +55,9 @@ def score_documents(
         sums = [spool(_score_wave(texts, layout, chain, model, wave, waves), "scores") for wave in range(waves)]
 
     rows = spool(texts.select("doc_id", "key"), "documents")
-    totals = _added_up(reduce(DataFrame.union, sums)).join(rows.groupBy("key").count(), "key")
+    totals = reduce(DataFrame.union, sums).groupBy("key").agg(*(F.sum(name).alias(name) for name in _SUMS))
+    # The copies of a row share its key, and so have been added up.
+    totals = totals.join(rows.groupBy("key").count(), "key")
     n_tokens, n_known, base, score = (F.col(name) / F.col("count") for name in _SUMS)
     return rows.join(totals, "key").select(
         "doc_id",
@@ -68,11 +70,6 @@ def score_documents(
     )
 
 
-def _added_up(parts: DataFrame) -> DataFrame:
-    """In floating point, because the copies of a row share its key and their sum may not fit 64 bits."""
-    return parts.groupBy("key").agg(*(F.sum(F.col(name).cast("double")).alias(name) for name in _SUMS))
-
-
 def _score_wave(
     texts: DataFrame, layout: Broadcast[Layout], chain: Chain, model: PitmanYor, wave: int, waves: int
 ) -> DataFrame:
@@ -93,9 +90,9 @@ def _score_wave(
     tokens = tokens.join(lanes, "shard").withColumn("lane", F.pmod(F.xxhash64("payload"), "n_lanes"))
 
     inbox = state.withColumn("is_text", F.lit(False)).union(tokens.withColumn("is_text", F.lit(True)))
-    score = partial(_score_shard, model, [parent for _, parent in chain.samples])
-    schema = ", ".join(f"{name} long" for name in ("key", *_SUMS))
-    return _added_up(parcels.deliver(inbox, score, schema, by=("shard", "lane"), order="is_text"))
+    score = partial(_score_shard, layout, model, [parent for _, parent in chain.samples])
+    shares = parcels.deliver(inbox, score, by=("shard", "lane"), order="is_text")
+    return parcels.deliver(shares, _gather, ", ".join(["key long", *(f"{name} double" for name in _SUMS)]))
 
 
 def _deal(layout: Broadcast[Layout], wave: int, waves: int, rows: pa.RecordBatch) -> Columns:
@@ -106,20 +103,32 @@ def _deal(layout: Broadcast[Layout], wave: int, waves: int, rows: pa.RecordBatch
 
 
 def _score_shard(
-    model: PitmanYor, parents: list[Parent], _shard: int, inbox: Iterator[tuple[str, bytes]]
+    layout: Broadcast[Layout],
+    model: PitmanYor,
+    parents: list[Parent],
+    _shard: int,
+    inbox: Iterator[tuple[str, bytes]],
 ) -> Iterator[Columns]:
-    """The shard's share of the model comes first, and its tokens stream past."""
+    """The shard's share of the model comes first, and its tokens stream past.
+
+    A document has a sum in nearly every shard, up to one per token, so these travel in parcels too.
+    """
     sections = groupby(inbox, lambda parcel: parcel[0] == "tokens")
     predictor = _Predictor(model, parents, parcels.open_all(next(sections)[1]))
-    for _, section in sections:
-        for _, payload in section:
-            tokens = parcels.unpack([payload])
-            counts, probabilities = predictor.predict(tokens["context"], tokens["word"])
-            base = (counts + 1) / (parents[-1].tokens + parents[-1].known_words + 1)
-            terms = [np.ones(len(counts)), counts > 0, np.log10(base) / _UNIT, np.log10(probabilities) / _UNIT]
-            firsts = run_offsets(tokens["key"])[:-1]
-            sums = np.add.reduceat(np.rint(terms).astype(np.int64), firsts, axis=1)
-            yield {"key": tokens["key"][firsts], **dict(zip(_SUMS, sums))}
+    for tokens in parcels.unpack_in_portions(parcel for _, section in sections for parcel in section):
+        counts, probabilities = predictor.predict(tokens["context"], tokens["word"])
+        base = (counts + 1) / (parents[-1].tokens + parents[-1].known_words + 1)
+        terms = np.ones(len(counts)), counts > 0, np.log10(base) / _UNIT, np.log10(probabilities) / _UNIT
+        firsts = run_offsets(tokens["key"])[:-1]
+        sums = {name: np.add.reduceat(np.rint(own).astype(np.int64), firsts) for name, own in zip(_SUMS, terms)}
+        keys = tokens["key"][firsts]
+        yield parcels.deal("sums", layout.value.shard_of(keys), key=keys, **sums)
+
+
+def _gather(_shard: int, inbox: Iterator[tuple[str, bytes]]) -> Iterator[Columns]:
+    for shares in parcels.unpack_in_portions(inbox):
+        owners, keys = pd.factorize(shares["key"])
+        yield {"key": keys, **{name: np.bincount(owners, shares[name]) for name in _SUMS}}
 
 
 class _Predictor:
