@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustline.llm.support import linking
-from dustline.llm.support.arrays import mix, offsets_of, owners_of, ranges, run_offsets
+from dustline.llm.support.arrays import mix, offsets_of, ranges, run_offsets
 from dustline.llm.support.batches import Columns, document_key, map_batches, map_texts, numbers
 from dustline.llm.support.edits import within_edits
 from dustline.llm.support.text import ALPHANUMERIC, TextBatch

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.llm.support.arrays import mix, owners_of, ranges, run_offsets, smallest_connected, sums_by
+from dustline.llm.support.arrays import mix, owners_of, ranges, smallest_connected, sums_by
 from dustline.llm.support.batches import Columns, map_groups, numbers
 from dustline.llm.support.components import connected_components
 from dustline.runtime.scratch import broadcast_if_small, spool

@@ -53,6 +53,7 @@ def link_report(ids: list, links: list[tuple[int, int]]) -> list[tuple]:
     """``(id, number of links, smallest id of the group, whether that is its own)`` for each item."""
     groups, report = groups_of(len(ids), links), []
     for item, own in enumerate(ids):
-        first = min((ids[n] for n, group in enumerate(groups) if group == groups[item] and ids[n] is not None), default=None)
+        fellows = (ids[n] for n, group in enumerate(groups) if group == groups[item])
+        first = min((other for other in fellows if other is not None), default=None)
         report.append((own, sum(item in link for link in links), first, own is not None and own == first))
     return in_order(report)

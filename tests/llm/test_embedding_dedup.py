@@ -30,7 +30,8 @@ def by_brute_force(rows):
         if vector and None not in vector and np.isfinite(vector).all() and any(vector)
     }
     pairs = itertools.combinations(usable.items(), 2)
-    return link_report([row[0] for row in rows], [(m, n) for (m, a), (n, b) in pairs if len(a) == len(b) and a @ b >= 0.95])
+    links = [(m, n) for (m, a), (n, b) in pairs if len(a) == len(b) and a @ b >= 0.95]
+    return link_report([row[0] for row in rows], links)
 
 
 def test_list_decoding_finds_exactly_the_directions_above_the_level():

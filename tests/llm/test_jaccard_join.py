@@ -40,7 +40,8 @@ def test_links_match_brute_force_on_crowds_chains_and_odd_rows(spark, settings):
     texts = [edited(draw, base, draw.randint(0, 3)) for _ in range(110)]
     texts += itertools.accumulate(range(9), lambda last, _: edited(draw, last, 2), initial=prose(draw, WORDS, 150))
     texts += [f"{passage} {prose(draw, WORDS, draw.randint(3, 40))}" for _ in range(60)]
-    texts += [long, edited(draw, long, 200), long[: len(long) // 2] + prose(draw, WORDS, 15_000), "Two words", "two\nWORDS"]
+    texts += [long, edited(draw, long, 200), long[: len(long) // 2] + prose(draw, WORDS, 15_000)]
+    texts += ["Two words", "two\nWORDS"]
     rows = [*enumerate(texts), *ODD_ROWS, (None, base), (8000, ""), (8001, None)]
     docs = documents(spark, rows).withColumns({"node": F.lit(1), "class_id": F.lit(2)})
     assert report(link_documents(docs, settings)) == by_brute_force(rows)

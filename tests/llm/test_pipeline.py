@@ -26,14 +26,15 @@ def folder(spark, tmp_path_factory):
 
     path = tmp_path_factory.mktemp("corpus")
     docs = documents(spark, [*table, table[6]], DOCUMENTS)
-    docs.withColumns({name: F.lit(name) for name in ("n_removed", "key", "score")}).write.parquet(f"{path}/documents.parquet")
+    docs = docs.withColumns({name: F.lit(name) for name in ("n_removed", "key", "score")})
+    docs.write.parquet(f"{path}/documents.parquet")
     documents(spark, [(n, int(100 <= n < 140)) for n in range(200)], LABELS).write.parquet(f"{path}/labels.parquet")
     return str(path)
 
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
     docs = source = spark.read.parquet(f"{folder}/documents.parquet")
-    losses = {"toxicity": range(100, 140), "language": [302, 303, 304], "line_dedup": [300], "near_duplicates": [6, 301]}
+    losses = dict(toxicity=range(100, 140), language=[302, 303, 304], line_dedup=[300], near_duplicates=[6, 301])
     expected = [row.doc_id for row in docs.collect()]
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = spool(stage(spark, docs, folder), name)

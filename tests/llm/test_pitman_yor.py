@@ -103,7 +103,9 @@ def test_shards_agree_with_a_sequential_sampler(spark):
     followers = {word: draw.choices(words, k=4) for word in words}
 
     def text():
-        chain = itertools.accumulate(range(25), lambda word, _: draw.choice(followers[word]), initial=draw.choice(words))
+        chain = [draw.choice(words)]
+        for _ in range(25):
+            chain.append(draw.choice(followers[chain[-1]]))
         return " ".join(chain) + " very" * 12
 
     rows = [(n, text()) for n in range(100)] + [(100, " ".join(draw.choices(words, k=30))), (101, "never seen")]

@@ -49,7 +49,8 @@ def test_odd_rows_and_an_insult_at_the_very_end(spark, model):
     scored = toxicity.score_toxicity(docs, model).collect()
     assert len(scored) == len(ODD_ROWS) + 2 and all(0 <= row.score <= 1 for row in scored)
     assert [row.doc_id for row in scored if row.predicted] == [2]
-    assert [row.score for row in scored if row.doc_id in (9001, 9002)] == [pytest.approx(1 / (1 + np.exp(-model.bias)))] * 2
+    of_bias = pytest.approx(1 / (1 + np.exp(-model.bias)))
+    assert [row.score for row in scored if row.doc_id in (9001, 9002)] == [of_bias, of_bias]
 
 
 def test_features_stay_within_their_text():
@@ -62,7 +63,8 @@ def test_features_stay_within_their_text():
 
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark, rows):
     labels = documents(spark, [(n, int(n % 4 == 0)) for n in range(1600)], LABELS)
-    first, second = (toxicity.fit_toxicity(documents(spark, rows, partitions=n), labels, max_examples=200) for n in (1, 5))
+    tables = (documents(spark, rows, partitions=n) for n in (1, 5))
+    first, second = (toxicity.fit_toxicity(docs, labels, max_examples=200) for docs in tables)
     assert first.weights.tolist() == second.weights.tolist()
     assert len(toxicity.fit_toxicity(documents(spark, rows), labels, max_examples=1).weights) == 0
 

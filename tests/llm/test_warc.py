@@ -83,7 +83,8 @@ def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
     found = scan_archives(spark, folder).collect()
     responses = [(5, "same"), (3, ""), (4, nested), (6, long), (7, "twice"), (8, "tie")]
     revisits = [(1, "same", 5), (None, "same", 5), (2, "", 3), (7, "twice", 7), (8, "tie", 8)]
-    assert in_order((r.page_id, r.record_type, r.refers_to, r.payload_bytes, r.payload_digest, r.payload) for r in found) == in_order(
+    read_back = [(r.page_id, r.record_type, r.refers_to, r.payload_bytes, r.payload_digest, r.payload) for r in found]
+    assert in_order(read_back) == in_order(
         [(n, "response", None, *described(html), html.encode()) for n, html in responses]
         + [(n, "revisit", original, *described(html), None) for n, html, original in revisits]
     )
