@@ -10,7 +10,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
@@ -68,14 +68,16 @@ def measured(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> tuple[D
 
 
 def size_in_bytes(df: DataFrame) -> int:
-    """A generous measure of a table of scalars, texts and arrays of numbers."""
-    row_bytes = sum(map(_field_bytes, df.schema), F.lit(0).cast("long"))
+    """A generous measure of a table of scalars, texts, structs and arrays of numbers."""
+    row_bytes = sum((_value_bytes(df[field.name], field.dataType) for field in df.schema), F.lit(0).cast("long"))
     return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType | BinaryType):
-        return 16 + F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        return 32 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType | BinaryType):
+        return 16 + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, ArrayType):
+        return 32 + 8 * F.coalesce(F.array_size(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
     return F.lit(16)

@@ -11,7 +11,7 @@ _NUMBERS = [None, math.nan, math.inf, -math.inf]
 _VALUES = [*_NUMBERS, -999.0, -777.0, 0.0, -0.0, 0.25]
 _POCS = [None, "", "A", "NA", " 2 ", "01", "1.0", "1e0", "-1", "1d", "NaN", "1e999", "\t1"]
 _SITES = [None, "", "7", "007", " 7", "12345678901", "NA", "123\n", "١٢٣"]
-_CELLS = [None, "", " \t", "NA", "#1", 'a "b", c', "line\nbreak", "cr\r\nlf\rend", "back\\", " é\n"]
+_CELLS = [None, "", " \t", "NA", "#1", 'a "b", c', "line\nbreak", "cr\r\nlf\rend", "back\\", "\u00a0é\n"]
 _DATES = [None, "2/29/2001", "2001-02-03", "Sept 3 2001", "may.,3-68", "1/1/69", "13/1/2001", "1/2/201"]
 _PLACES = [None, "1e1", "+.5", "5.", "1,5", "inf", "0x10", "1e999", "\t12.5 "]
 

@@ -21,7 +21,7 @@ BAD_LINES = {
 
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
-        "a b+%41.txt": "﻿" + "\r\n".join([HEADER, LINE, "", LINE, *BAD_LINES]),
+        "a b+%41.txt": "\ufeff" + "\r\n".join([HEADER, LINE, "", LINE, *BAD_LINES]),
         "improve.txt": (
             "\n\nMDL|MDL|AQSParamCode|ParamCode|FactValue|Units|FactDate|POC|SiteCode\n"
             ' 5e-1 |x|1| CLf |NA|"u\rg|||PARK1\n'

@@ -29,7 +29,7 @@ def test_to_code(spark):
 
 
 def test_white_space(spark):
-    check(spark, fn.squish, {" a \t\n b  c ": "a b c", "  ": None, None: None})
+    check(spark, fn.squish, {" a \t\n b\u00a0\u2003c\u00a0": "a b c", " \u00a0": None, None: None})
     check(spark, fn.clean_cell, {" \ta  b\t": "a  b", "NA": "NA", "\t ": None, "a\n": "a\n"})
     check(spark, fn.na_to_null, {"NA": None, "": None, "na": "na"})
 

@@ -14,7 +14,7 @@ from tests.builders import bag, file_states, readings
 
 
 def test_dimension_round_trip(spark, tmp_path):
-    texts = ["007", "#7", 'a "b", c', '"', "x\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", " é ", "y" * 9_000]
+    texts = ["007", "#7", 'a "b", c', '"', "x\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", " é\u00a0", "y" * 9_000]
     schema = "label string, number double"
     rows = [*((text, 0.1 + 0.2) for text in texts), ("NA", 1e-7), (None, None)]
     write_dimension_csv(local_table(spark, [("stale", 0.0)], schema), str(tmp_path), "things")
