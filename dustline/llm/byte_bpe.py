@@ -6,8 +6,9 @@ buckets are occupied, so three find-first-set steps give the next rank whatever
 """
 
 import base64
+from array import array
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from functools import cached_property
 from heapq import heappop, heappush
 from pathlib import Path
@@ -20,11 +21,12 @@ from pyspark.sql import DataFrame
 
 from dustline.llm.support.arrays import binary_array, list_array, offsets_of
 from dustline.llm.support.batches import Columns, map_batches, map_texts
-from dustline.llm.support.vocabulary import EncodedWords
+from dustline.llm.support.vocabulary import WordCache
 
 # The pre-tokenizer of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_CACHED_PRE_TOKENS = 600_000
 _ROWS_PER_DECODE = 256
 
 
@@ -130,8 +132,8 @@ class Vocabulary:
         return RankQueue(self.size)
 
     @cached_property
-    def _encoded(self) -> EncodedWords:
-        return EncodedWords(lambda piece: self.merge(piece.encode()))
+    def _encoded(self) -> WordCache:
+        return _MergedOnDemand(self.merge)
 
     @cached_property
     def _tokens(self) -> pa.BinaryArray:
@@ -139,6 +141,15 @@ class Vocabulary:
         return pa.array([by_rank.get(rank) for rank in range(self.size)], pa.binary())
 
 
+class _MergedOnDemand(WordCache):
+    def __init__(self, merge: Callable[[bytes], list[int]]):
+        super().__init__(_CACHED_PRE_TOKENS)
+        self._merge = merge
+
+    def __missing__(self, piece: str) -> bytes:
+        return self.offer(piece, array("I", self._merge(piece.encode())).tobytes())
+
+
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and ``ids`` for each row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 

@@ -145,8 +145,7 @@ def link_embeddings(
 
     contents = rows.where(F.col("node").isNotNull()).select("node", "vector")
     passed = spool(map_batches(contents.dropDuplicates(["node"]), plan.filters, linking.COHORT_SCHEMA), "filters")
-    shared = passed.groupBy("cohort").count().where(F.col("count") > 1)
-    cohorts = spool(passed.join(shared, "cohort", "left_semi"), "cohorts")
+    cohorts = spool(linking.in_company(passed, "cohort"), "cohorts")
 
     linked = linking.link_rows(members, contents, cohorts, partial(_comparer, threshold), block_nodes)
     kept = F.coalesce(F.col("id") == F.col("component_id"), F.lit(False))

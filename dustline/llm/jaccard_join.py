@@ -156,8 +156,7 @@ def _search(sketches: DataFrame, settings: ChosenPaths) -> DataFrame:
     walking, small = sketches.withColumn("paths", roots), None
     for _ in range(_SHUFFLES):
         entries = spool(map_batches(walking, partial(_split, settings), "path long, node long"), "paths")
-        sizes = entries.groupBy("path").count().where(F.col("count") > 1)
-        shared = spool(entries.join(sizes, "path"), "buckets")
+        shared = spool(linking.in_company(entries, "path"), "buckets")
         ended = shared.where(F.col("count") <= settings.small_bucket)
         small = ended if small is None else small.union(ended)
         crowded = shared.where(F.col("count") > settings.small_bucket).select("path", "node")

@@ -110,7 +110,7 @@ def repeated_lines(docs: DataFrame, settings: FuzzyLines = FuzzyLines()) -> Data
     grouped = forms.join(linking.components_of(found), "node", "left")
     grouped = grouped.where((F.col("weight") > 1) | F.col("component").isNotNull())
     grouped = spool(grouped.select("node", "place", F.coalesce("component", "node").alias("component")), "groups")
-    firsts = grouped.join(grouped.groupBy("component").agg(F.min("place").alias("first")), "component")
+    firsts = linking.with_total(grouped, "component", F.min("place").alias("first"))
     repeats = lines.join(broadcast_if_small(firsts.select("node", "first")), "node")
     kept = F.col("first.doc_id").alias("kept_doc_id"), F.col("first.line").alias("kept_line")
     return repeats.where(F.col("place") != F.col("first")).select("doc_id", "line", *kept, "key")

@@ -9,6 +9,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,17 +20,18 @@ from pyspark.sql.types import LongType, StructType
 from tokenizers import Tokenizer
 
 from dustline.llm.support.arrays import binary_array, offsets_of, owners_of, ranges
-from dustline.llm.support.batches import Columns, map_texts, numbers
+from dustline.llm.support.batches import Columns, map_texts, numbers, prepare
 from dustline.llm.support.text import TextBatch
-from dustline.llm.support.vocabulary import EncodedWords
+from dustline.llm.support.vocabulary import WordCache
 from dustline.runtime.scratch import spool
-from dustline.runtime.session import ship_library
 
 WINDOW_TOKENS = 2048
 PIECES_PER_POOL = 10_000
 
 _ID_BYTES = 4
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 8 << 20
+_CACHED_WORDS = 1_200_000
+_WORDS_PER_CALL = 256
 
 
 class DocumentTokenizer:
@@ -42,6 +44,7 @@ class DocumentTokenizer:
     def __init__(self, path: str, end_id: int, by_word: bool = False):
         self._definition = Path(path).read_text("utf-8")
         self._end_id, self._by_word = end_id, by_word
+        self._known = WordCache(_CACHED_WORDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each has."""
@@ -49,19 +52,29 @@ class DocumentTokenizer:
         return np.insert(ids, offsets[1:], self._end_id).astype("<u4", copy=False), np.diff(offsets) + 1
 
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(self._ids(text), np.uint32) for text in texts.to_pylist()]
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        ids = [np.array(encoding.ids, np.uint32) for encoding in encodings]
         return np.concatenate(ids), offsets_of(np.array([len(own) for own in ids]))
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         distinct, words, per_text = TextBatch(texts).distinct_words()
-        packed = list(map(self._encoded.__getitem__, distinct.to_numpy(zero_copy_only=False)))
+        distinct = distinct.to_numpy(zero_copy_only=False).tolist()
+        packed = list(map(self._known.get, distinct))
+        for unknown in batched([n for n, ids in enumerate(packed) if ids is None], _WORDS_PER_CALL):
+            for n, ids in zip(unknown, self._encode_together([distinct[n] for n in unknown])):
+                packed[n] = self._known.offer(distinct[n], ids)
         sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // _ID_BYTES
         word_offsets = offsets_of(sizes[words])
         in_order = pa.array(packed, pa.binary()).take(words).buffers()[2]
         return np.frombuffer(in_order, np.uint32, word_offsets[-1]), word_offsets[offsets_of(per_text)]
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """The packed ids of each word, from one call. A token belongs to the word in which it starts."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)
+        bounds = _ID_BYTES * np.searchsorted([start for start, _ in encoding.offsets], word_starts)
+        ids = np.array(encoding.ids, np.uint32).tobytes()
+        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -71,10 +84,6 @@ class DocumentTokenizer:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _encoded(self) -> EncodedWords:
-        return EncodedWords(self._ids)
-
 
 def cut_documents(docs: DataFrame, tokenizer: DocumentTokenizer, capacity: int = WINDOW_TOKENS) -> DataFrame:
     """Tokenize each row of ``docs`` (``doc_id``, ``text``) into pieces of at most ``capacity`` ids.
@@ -111,7 +120,7 @@ def place_pieces(
     except earlier ones with the two new names. Pieces of equal length are placed in input order.
     Sequence ids are unique but not consecutive.
     """
-    ship_library(pieces.sparkSession)
+    prepare(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     # Storing the numbers fixes them, so a task that runs again gets the same pool.
     numbered = pieces.select(F.struct("*").alias("piece"), F.monotonically_increasing_id().alias("number"))

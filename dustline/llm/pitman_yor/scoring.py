@@ -24,11 +24,8 @@ from dustline.runtime.session import session_settings
 _UNIT = 2.0**-32
 _SUMS = ("n_tokens", "n_known", "base", "model")
 
-# Every step is stored, so its shuffle files can go at once. Parcels are large, so few make a batch.
-_FRUGAL = {
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(CHUNK_BYTES),
-}
+# Every step is stored, so its shuffle files can go at once.
+_FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def score_documents(
@@ -53,7 +50,7 @@ def score_documents(
     spark = docs.sparkSession
     learn = F.coalesce(learn_from, F.lit(False)).alias("learn")
     texts = docs.select("doc_id", document_key().alias("key"), "text", learn)
-    with session_settings(spark, _FRUGAL):
+    with session_settings(spark, _FREE_SHUFFLES_EARLY):
         layout = spark.sparkContext.broadcast(Layout.plan(texts, model.tokens_per_shard))
         chain = sample_seatings(texts, layout, model)
         waves = min(waves, layout.value.n_shards)

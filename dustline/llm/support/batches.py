@@ -1,5 +1,7 @@
 """Running NumPy code over a table in pieces of bounded size."""
 
+import ctypes
+import platform
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
@@ -16,6 +18,9 @@ from dustline.runtime.session import ship_library
 
 CHUNK_BYTES = 1 << 20
 
+# A batch is copied several times on its way to Python, all outside the executor's heap.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 Columns = dict[str, np.ndarray | pa.Array | list]
 
 
@@ -32,17 +37,31 @@ def numbers(rows: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:
     return np.asarray(rows[name])
 
 
+def prepare(spark: SparkSession) -> None:
+    """Ready a session for Python tasks on texts. Unless it has chosen a batch size, it gets a small one."""
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would idle at its peak size."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_batches(
     df: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain columns, which are cast to ``schema``."""
-    ship_library(df.sparkSession)
+    prepare(df.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        yield from (pa.RecordBatch.from_pydict(columns, arrow_schema) for columns in work(batches))
+        release_memory()
 
     return df.mapInArrow(run, fields)
 
@@ -70,11 +89,13 @@ def text_function(
     spark: SparkSession, work: Callable[[pa.Array], pa.Array], result: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Callable[[Column | str], Column]:
     """A column function that applies ``work`` a chunk at a time. A null text arrives as empty."""
-    ship_library(spark)
+    prepare(spark)
 
-    def run(texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.string()).fill_null("")
-        return pa.concat_arrays([work(texts[chunk]) for chunk in chunks(texts, chunk_bytes)])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts = batch.cast(pa.string()).fill_null("")
+            yield pa.concat_arrays([work(texts[chunk]) for chunk in chunks(texts, chunk_bytes)])
+        release_memory()
 
     return F.arrow_udf(run, result)
 

@@ -16,7 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dustline.llm.support.arrays import mix, owners_of, ranges, smallest_connected, sums_by
@@ -33,6 +33,20 @@ COHORT_SCHEMA = "cohort long, node long"
 Comparer = Callable[[pa.RecordBatch], Callable[[slice, slice], np.ndarray]]
 
 
+def with_total(rows: DataFrame, key: str, total: Column) -> DataFrame:
+    """Each row with an aggregate over all rows of its ``key``, however many those are.
+
+    A window would bring them into one task. So would a join that reuses the aggregate's partitioning,
+    which Spark cannot split; against stored totals it can.
+    """
+    return rows.join(broadcast_if_small(rows.groupBy(key).agg(total)), key)
+
+
+def in_company(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their ``key`` with another, and the ``count`` of rows that have it."""
+    return rows.join(broadcast_if_small(rows.groupBy(key).count().where(F.col("count") > 1)), key)
+
+
 def pairs_within(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of all pairs in each of some short ranges."""
     members = ranges(starts, sizes)
@@ -58,18 +72,17 @@ def plan_tiles(cohorts: DataFrame, nodes: DataFrame, block_nodes: int = BLOCK_NO
     Adds the node's ``block``, and the blocks of its ``partners``.
     """
     cohorts = cohorts.select("cohort", "node")
-    firsts = cohorts.groupBy("cohort").agg(F.min("node").alias("first"))
-    nearby = cohorts.join(firsts, "cohort").groupBy("node").agg(F.min("first").alias("first"))
+    nearby = with_total(cohorts, "cohort", F.min("node").alias("first"))
+    nearby = nearby.groupBy("node").agg(F.min("first").alias("first"))
     nearby = spool(nearby.join(nodes, "node"), "nearby")
     # Nodes follow their smallest partner, and that one's smallest, which is common to a dense group.
     led = nearby.join(nearby.select("node", "first").toDF("first", "leader"), "first").drop("first")
     needed = F.ceil(F.sum(F.greatest(F.lit(1 / block_nodes), F.col("size") / BLOCK_BYTES))).alias("needed")
     block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "needed")).alias("block")
-    placed = led.join(led.groupBy("leader").agg(needed), "leader").select(*nodes.columns, block)
-    placed = spool(placed, "blocks")
+    placed = spool(with_total(led, "leader", needed).select(*nodes.columns, block), "blocks")
 
     members = cohorts.join(placed.select("node", "block"), "node")
-    spans = members.groupBy("cohort").agg(F.collect_set("block").alias("blocks"))
+    spans = broadcast_if_small(members.groupBy("cohort").agg(F.collect_set("block").alias("blocks")))
     partners = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners")
     return placed.join(cohorts.join(spans, "cohort").groupBy("node").agg(partners), "node")
 
@@ -95,8 +108,8 @@ def components_of(found: DataFrame) -> DataFrame:
 def link_rows(
     members: DataFrame, contents: DataFrame, cohorts: DataFrame, comparer: Comparer, block_nodes: int
 ) -> DataFrame:
-    """Each row of ``members`` (``id``, ``node``, ``size``) with its ``n_links``, its ``component``,
-    and the smallest id there as ``component_id``.
+    """Each row of ``members`` (``id``, ``node``, ``size``) with its ``n_links``, its ``component``
+    (null without links), and the smallest id that it is connected with as ``component_id``.
 
     Rows of one node are copies, and linked with each other. A row with a null node links with nothing.
     ``contents`` has each ``node`` at least once, with what ``comparer`` needs.
@@ -109,12 +122,13 @@ def link_rows(
 
     degrees = found.groupBy("node").agg(F.sum("linked").alias("linked"))
     nodes = nodes.join(degrees, "node", "left").join(components_of(found), "node", "left")
-    nodes = nodes.withColumn("component", F.coalesce("component", "node"))
-    names = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    n_links = (F.col("weight") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")
-    nodes = nodes.join(names, "component").select("node", n_links, "component", "component_id")
-    alone = members.where(F.col("node").isNull()).withColumns({"n_links": F.lit(0), "component_id": F.col("id")})
-    return members.join(nodes, "node").unionByName(alone, allowMissingColumns=True)
+    n_links = F.col("weight") - 1 + F.coalesce("linked", F.lit(0))
+    component = F.coalesce("component", "node").alias("component")
+    nodes = nodes.select("node", "first_id", n_links.alias("n_links"), component)
+    linked = spool(nodes.where(F.col("n_links") > 0), "linked")
+    linked = with_total(linked, "component", F.min("first_id").alias("component_id")).drop("first_id")
+    if_alone = {"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "id")}
+    return members.join(broadcast_if_small(linked), "node", "left").withColumns(if_alone)
 
 
 def _verify(comparer: Comparer, rows: pa.RecordBatch, offsets: np.ndarray) -> Columns:

@@ -1,10 +1,7 @@
 """Finding tokenizer files, and encoding each distinct word only once."""
 
 import os
-from array import array
-from collections.abc import Callable, Iterable
 
-MOST_CACHED_WORDS = 600_000
 _LONGEST_CACHED_WORD = 32
 
 
@@ -16,18 +13,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class EncodedWords(dict[str, bytes]):
-    """Maps a word to its token ids as packed 32-bit integers, and remembers a bounded number of words.
+class WordCache(dict[str, bytes]):
+    """The token ids, as packed 32-bit integers, of up to ``capacity`` short words.
 
     Frequent words turn up early, so a full cache just stops growing.
     """
 
-    def __init__(self, encode: Callable[[str], Iterable[int]]):
+    def __init__(self, capacity: int):
         super().__init__()
-        self._encode = encode
+        self._capacity = capacity
 
-    def __missing__(self, word: str) -> bytes:
-        ids = array("I", self._encode(word)).tobytes()
-        if len(self) < MOST_CACHED_WORDS and len(word) <= _LONGEST_CACHED_WORD:
+    def offer(self, word: str, ids: bytes) -> bytes:
+        if len(self) < self._capacity and len(word) <= _LONGEST_CACHED_WORD:
             self[word] = ids
         return ids

@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dustline.llm.support.arrays import GOLDEN, mix, run_offsets
-from dustline.llm.support.batches import chunks, numbers, text_function, text_or_empty
+from dustline.llm.support.batches import chunks, numbers, prepare, release_memory, text_function, text_or_empty
 from dustline.llm.support.text import ALPHANUMERIC, TextBatch
 from dustline.runtime.scratch import broadcast_if_small
-from dustline.runtime.session import ship_library
 
 MAX_EXAMPLES = 40_000
 EXAMPLES_PER_LEARNER = 5_000
@@ -85,7 +84,7 @@ def fit_toxicity(
     Null labels and ids are ignored. An id with several labels is toxic if any says so, and of several
     texts under one id the smallest is used. Without any example, every text scores close to zero.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") > 0).alias("toxic")).dropna()
     verdicts = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = broadcast_if_small(verdicts.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
@@ -95,12 +94,14 @@ def fit_toxicity(
         examples = examples.sort_by("doc_id")
         weights = _learn(examples["text"].combine_chunks(), numbers(examples, "toxic"), settings)
         used = np.flatnonzero(weights)
+        release_memory()
         return pa.table({"feature": used, "weight": weights[used] * len(examples) / n_examples})
 
     texts = docs.select("doc_id", text_or_empty()).join(sample, "doc_id")
     examples = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    learner = F.pmod(F.hash("doc_id"), F.lit(max(1, math.ceil(n_examples / examples_per_learner))))
-    shares = examples.withColumn("learner", learner).groupBy("learner")
+    learners = max(1, math.ceil(n_examples / examples_per_learner))
+    shares = examples.withColumn("learner", F.pmod(F.hash("doc_id"), F.lit(learners)))
+    shares = shares.repartitionById(learners, "learner").groupBy("learner")
     shares = shares.applyInArrow(learn, "feature long, weight double")
     averaged = shares.groupBy("feature").agg(F.sum("weight").alias("weight")).toArrow().sort_by("feature")
     features, weights = numbers(averaged, "feature"), numbers(averaged, "weight")

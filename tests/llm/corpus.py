@@ -18,7 +18,7 @@ ODD_ROWS = [
     (9005, "one id with one text"),
     (9005, "and with another"),
     (9006, "x" * 30_000),
-    (-7, "Ünï çödé 漢字 😀 nbsp\x00nul\x1cfs sep İstanbul <|endoftext|>"),
+    (-7, "Ünï çödé 漢字 😀\u00a0nbsp\x00nul\x1cfs\u2028sep İstanbul <|endoftext|>"),
 ]
 
 

@@ -34,7 +34,7 @@ def test_the_queue_sorts_by_rank_and_then_position(entries):
 
 
 @settings(deadline=None)
-@given(st.text(st.sampled_from("aeinst'ßé漢😀 019.\n\r\t\x1c\x85  ​́²")))
+@given(st.text(st.sampled_from("aeinst'ßé漢😀 019.\n\r\t\x1c\x85\u00a0\u2003\u200b\u0301²")))
 def test_any_text_is_encoded_as_by_the_library(vocabulary, expected_ids, text):
     assert vocabulary.encode([text]).to_pylist() == [expected_ids(text)]
 

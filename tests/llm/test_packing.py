@@ -4,8 +4,9 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -51,9 +52,22 @@ def test_it_packs_perfectly_where_first_fit_decreasing_needs_a_third_window():
         packing.fill_windows(lengths, 4)
 
 
+@pytest.fixture(scope="module")
+def both_ways():
+    path = tokenizer_file(queries.PACKING_TOKENIZER_FILE)
+    return [packing.DocumentTokenizer(path, 1, by_word) for by_word in (True, False)]
+
+
+@settings(deadline=None)
+@given(st.lists(st.text(st.sampled_from("aEs't1. \n\x0b\x1c\x85\u00a0\u0301\u0323\u0344İΣ한\u1161😀")), min_size=1))
+def test_encoding_word_by_word_gives_the_same_ids(both_ways, texts):
+    by_word, whole = (tokenizer.encode(pa.array(texts)) for tokenizer in both_ways)
+    assert all(map(np.array_equal, by_word, whole))
+
+
 @pytest.mark.parametrize("by_word", [True, False])
 def test_every_id_lies_in_exactly_one_place(spark, by_word):
-    draw, words = random.Random(5), [*vocabulary(5), "It's", "é", "́", "12,5%", "ΟΔΟΣ"]
+    draw, words = random.Random(5), [*vocabulary(5), "It's", "e\u0301", "\u0301", "12,5%", "ΟΔΟΣ"]
     rows = [*ODD_ROWS, *((n, prose(draw, words, draw.randint(1, 60))) for n in range(200)), *[(7, "tie")] * 80]
     tokenizer = packing.DocumentTokenizer(tokenizer_file(queries.PACKING_TOKENIZER_FILE), 1, by_word)
     pieces = packing.cut_documents(documents(spark, rows).withColumn("length", F.lit(0)), tokenizer, 96)
