@@ -6,6 +6,8 @@ import re
 from collections.abc import Mapping
 from typing import NamedTuple
 
+from dustline.llm.warc.storage import Bytes, match, search
+
 VERSION_LINE = re.compile(rb"WARC/[01]\.\d{1,2}\r\n")
 BLANK_LINE = b"\r\n\r\n"
 
@@ -14,6 +16,7 @@ PAGE_ID, REFERS_TO_PAGE_ID, PAYLOAD_LENGTH = "Page-ID", "Refers-To-Page-ID", "Pa
 
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _LONGEST_HEADER = 1 << 20
+_HEADER_END = re.compile(BLANK_LINE)
 _FOLD = re.compile(r"\r\n[ \t]+")
 _INTEGER = re.compile(r"-?[0-9]{1,19}")
 
@@ -43,15 +46,15 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), BLANK_LINE, block, BLANK_LINE])
 
 
-def parse_record(data: bytes, start: int) -> tuple[Record, int]:
+def parse_record(data: Bytes, start: int) -> tuple[Record, int]:
     """The record at ``start`` and where it ends. Checks its header, length, terminator and digest."""
-    version = VERSION_LINE.match(data, start)
-    if not version:
+    fields_start = match(data, VERSION_LINE, start)
+    if fields_start is None:
         raise Damaged("no version line")
-    header_end = data.find(BLANK_LINE, start, start + _LONGEST_HEADER)
-    if header_end < 0:
+    header_end = search(data, _HEADER_END, start, start + _LONGEST_HEADER)
+    if header_end == start + _LONGEST_HEADER:
         raise Damaged("unterminated header")
-    fields = _parse_fields(data[version.end() : header_end])
+    fields = _parse_fields(data[fields_start:header_end])
     length = _integer(fields["content-length"])
     if length is None or length < 0:
         raise Damaged("bad content length")

@@ -9,8 +9,7 @@ import hashlib
 import logging
 import re
 import zlib
-from collections.abc import Callable, Iterator
-from itertools import batched
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,13 +19,14 @@ from pyspark.sql import functions as F
 from dustline.llm.support.batches import Columns, map_batches
 from dustline.llm.warc import records
 from dustline.llm.warc.records import Damaged, Record
+from dustline.llm.warc.storage import Bytes, FileBytes, locate, search
 
 LARGEST_MEMBER_BYTES = 1 << 30
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _MEMBER_OR_RECORD = re.compile(re.escape(_GZIP_MAGIC) + b"|" + records.VERSION_LINE.pattern)
 _INFLATE_STEP = 1 << 14
-_ROWS_PER_BATCH = 256
+_ROWS_PER_BATCH, _BYTES_PER_BATCH = 256, 8 << 20
 _PLACE = {"path": "string", "start": "long", "end": "long", "problem": "string"}
 _CONTENT = {
     "record_id": "string",
@@ -53,7 +53,9 @@ class Finding(NamedTuple):
 
 
 def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records and gaps of all ``.warc`` and ``.warc.gz`` files in ``folder``, one file per task at a time.
+    """The records and gaps of all ``.warc`` and ``.warc.gz`` files in ``folder``.
+
+    Spark lists the files and deals them to tasks. A task streams through each, and holds one member at a time.
 
     Every row has ``path`` and the byte range ``start`` to ``end``; what lies in a gzip member has the
     member's range. A gap has a ``problem`` and nothing more. A revisit has no ``payload``, but the
@@ -62,7 +64,7 @@ def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
     schema = ", ".join(f"`{name}` {kind}" for name, kind in (_PLACE | _CONTENT).items())
-    return map_batches(files.select("path", "content"), _scan_files, schema)
+    return map_batches(files.select("path"), _scan_files, schema)
 
 
 def sound_records(scan: DataFrame) -> DataFrame:
@@ -73,13 +75,13 @@ def quarantined_gaps(scan: DataFrame) -> DataFrame:
     return scan.where(F.col("problem").isNotNull()).select(*_PLACE)
 
 
-def salvage(archive: bytes) -> Iterator[Finding]:
+def salvage(archive: Bytes) -> Iterator[Finding]:
     """All records and gaps of one archive, in order. Compressed and plain records may be mixed."""
     return _resynchronising(archive, _read_member_or_record, _MEMBER_OR_RECORD)
 
 
 def _resynchronising(
-    data: bytes, read: Callable[[bytes, int], tuple[list[Finding], int]], next_start: re.Pattern
+    data: Bytes, read: Callable[[Bytes, int], tuple[list[Finding], int]], next_start: re.Pattern
 ) -> Iterator[Finding]:
     position, gap = 0, None
     while position < len(data):
@@ -87,8 +89,7 @@ def _resynchronising(
             found, end = read(data, position)
         except Damaged as failure:
             gap = gap or Finding(position, len(data), problem=str(failure))
-            candidate = next_start.search(data, position + 1)
-            position = candidate.start() if candidate else len(data)
+            position = search(data, next_start, position + 1, len(data))
             continue
         if gap:
             yield gap._replace(end=position)
@@ -98,20 +99,20 @@ def _resynchronising(
         yield gap
 
 
-def _read_record(data: bytes, start: int) -> tuple[list[Finding], int]:
+def _read_record(data: Bytes, start: int) -> tuple[list[Finding], int]:
     record, end = records.parse_record(data, start)
     return [Finding(start, end, record)], end
 
 
-def _read_member_or_record(data: bytes, start: int) -> tuple[list[Finding], int]:
-    if not data.startswith(_GZIP_MAGIC, start):
+def _read_member_or_record(data: Bytes, start: int) -> tuple[list[Finding], int]:
+    if data[start : start + len(_GZIP_MAGIC)] != _GZIP_MAGIC:
         return _read_record(data, start)
     content, end = _inflate(data, start)
     inside = _resynchronising(content, _read_record, records.VERSION_LINE)
     return [finding._replace(start=start, end=end) for finding in inside], end
 
 
-def _inflate(data: bytes, position: int) -> tuple[bytes, int]:
+def _inflate(data: Bytes, position: int) -> tuple[bytes, int]:
     """The content of a gzip member whose checksum and length are right, and where the member ends."""
     inflater, content = zlib.decompressobj(16 + zlib.MAX_WBITS), bytearray()
     while not inflater.eof:
@@ -129,13 +130,25 @@ def _inflate(data: bytes, position: int) -> tuple[bytes, int]:
 
 
 def _scan_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for findings in batched(salvage(content.as_py()), _ROWS_PER_BATCH):
-                rows = [_describe(path, finding) for finding in findings]
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        system, location = locate(path)
+        with system.open_input_file(location) as file:
+            for rows in _portions(_describe(path, finding) for finding in salvage(FileBytes(file))):
                 yield {name: [row.get(name) for row in rows] for name in _PLACE | _CONTENT}
 
 
+def _portions(rows: Iterable[dict]) -> Iterator[list[dict]]:
+    portion, size = [], 0
+    for row in rows:
+        portion.append(row)
+        size += len(row.get("payload", b""))
+        if len(portion) == _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
 def _describe(path: str, finding: Finding) -> dict:
     start, end, record, problem = finding
     row = {"path": path, "start": start, "end": end, "problem": problem}

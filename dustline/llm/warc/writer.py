@@ -12,12 +12,12 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustline.llm.support.batches import Columns, map_batches
 from dustline.llm.warc import records
+from dustline.llm.warc.storage import locate
 from dustline.runtime import files
 from dustline.runtime.scratch import broadcast_if_small, spool
 
@@ -95,7 +95,7 @@ class _Writer:
 
     def _write_file(self, name: str, pages: Iterable[dict]) -> int:
         """A file gets its name only when it is complete, and a repeated task writes the same bytes."""
-        system, folder = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(self.folder, safe=":/@")))
+        system, folder = locate(self.folder)
         draft, count, previous = f"{folder}/.{uuid.uuid4().hex}.draft", 0, None
         with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
             for count, page in enumerate(pages, 1):

@@ -6,6 +6,7 @@ import hashlib
 from datetime import UTC, datetime
 from itertools import accumulate, pairwise
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from dustline.llm import queries
 from dustline.llm.warc import records
 from dustline.llm.warc.salvage import quarantined_gaps, salvage, scan_archives, sound_records
+from dustline.llm.warc.storage import FileBytes
 from dustline.llm.warc.writer import write_archives
 from dustline.sources.tables import read_table
 from tests.llm.corpus import documents, in_order
@@ -71,6 +73,14 @@ def test_one_member_may_hold_many_records_and_the_last_may_be_cut_off():
     assert [finding.problem for finding in salvage(archive)][1::2] == ["no version line", "truncated gzip member"]
 
 
+@given(st.integers(1, 600), st.integers(4080, 4110))
+def test_a_file_read_through_a_small_window_gives_the_same_findings(window_bytes, n_junk):
+    overlong = record(3).replace(b"Length: 200", b"Length: 99999")
+    archive = b"".join([record(0), bytes(n_junk), record(1), bytes(n_junk), gzip.compress(record(2)), overlong])
+    assert recovered(archive) == [0, 1, 2]
+    assert list(salvage(FileBytes(pa.BufferReader(archive), window_bytes))) == list(salvage(archive))
+
+
 def test_round_trip_with_revisits_and_odd_rows(spark, tmp_path):
     nested, long = record(3).decode() + "\r\n\r\né", "ü" * 400_000
     rows = [(1, "u", "same"), (5, "a\r\nWARC-Type: x", "same"), (None, None, "same"), (2, "u", None), (3, "", "")]
