@@ -47,6 +47,13 @@ class HotKeys:
         spread = spread.withColumn("_is_hot", F.explode(F.array(is_hot)))
         return spread.where("not _is_hot").select(df.columns), spread.where("_is_hot").select(df.columns)
 
+    def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys and those of hot ones, where they lie."""
+        if self.hashes is None:
+            return df, df.limit(0)
+        flagged, is_hot = self._with_shares(df), F.col("_shares").isNotNull()
+        return flagged.where(~is_hot).select(df.columns), flagged.where(is_hot).select(df.columns)
+
     def join(self, facts: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """An inner or left join by shuffle, in which the facts of a hot key meet copies of its lookup rows.
 
