@@ -147,7 +147,9 @@ def link_embeddings(
     passed = spool(map_batches(contents.dropDuplicates(["node"]), plan.filters, linking.COHORT_SCHEMA), "filters")
     cohorts = spool(linking.in_company(passed, "cohort"), "cohorts")
 
-    linked = linking.link_rows(members, contents, cohorts, partial(_comparer, threshold), block_nodes)
+    halfway = math.cos(math.acos(threshold) / 2) + linking.ROUNDING_MARGIN
+    verifier = linking.Verifier(partial(_comparer, threshold), partial(_comparer, halfway), block_nodes)
+    linked = linking.link_rows(members, contents, cohorts, verifier)
     kept = F.coalesce(F.col("id") == F.col("component_id"), F.lit(False))
     return linked.select(F.col("id").alias("vec_id"), "n_links", "component_id", kept.alias("kept"))
 

@@ -9,7 +9,7 @@ brute-forced, and independent runs are added until a pair at the threshold reach
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -73,7 +73,7 @@ def link_documents(docs: DataFrame, settings: ChosenPaths = ChosenPaths()) -> Da
     links with nothing. Repeated rows are linked copies with equal results. A null id never names a
     class, and its row is not kept. Other columns are ignored.
     """
-    linked = _link(docs, settings).withColumnsRenamed({"id": "doc_id", "component_id": "class_id"})
+    linked = _link(docs, settings, count_links=True).withColumnsRenamed({"id": "doc_id", "component_id": "class_id"})
     kept = F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(False))
     return linked.select("doc_id", "class_id", "n_links", kept.alias("kept"))
 
@@ -83,7 +83,7 @@ def drop_near_duplicates(docs: DataFrame, settings: ChosenPaths = ChosenPaths())
 
     That is the row with the smallest id. Exactly one stays even if that id is repeated or all are null.
     """
-    linked = _link(docs, settings).where(F.col("n_links") > 0)
+    linked = _link(docs, settings, count_links=False).where(F.col("n_links") > 0)
     keys = linked.groupBy("component", "id", _row_key("id", "node").alias("key")).count()
     first = F.min(F.struct(F.col("id").isNull(), "id", "key"))["key"].alias("first")
     stays = (F.col("key") == F.col("first")).alias("stays")
@@ -121,13 +121,15 @@ def _row_key(doc_id: str, node: Column | str) -> Column:
     return F.xxhash64(F.col(doc_id).cast("long"), node)
 
 
-def _link(docs: DataFrame, settings: ChosenPaths) -> DataFrame:
+def _link(docs: DataFrame, settings: ChosenPaths, count_links: bool) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("id"), _node().alias("node"), F.col("text").cast("string"))
     sketched = map_texts(texts, partial(_sketch, settings), "id long, node long, size long, sketch binary")
     sketched = spool(sketched, "sketches")
     distinct = spool(sketched.select("node", "sketch").dropna().distinct(), "distinct-sketches")
-    cohorts, comparer = _search(distinct, settings), partial(_comparer, settings)
-    return linking.link_rows(sketched.drop("sketch"), texts.drop("id"), cohorts, comparer, settings.block_nodes)
+    closer = replace(settings, threshold=(1 + settings.threshold) / 2 + linking.ROUNDING_MARGIN)
+    halfway = partial(_comparer, closer) if count_links else None
+    verifier = linking.Verifier(partial(_comparer, settings), halfway, settings.block_nodes)
+    return linking.link_rows(sketched.drop("sketch"), texts.drop("id"), _search(distinct, settings), verifier)
 
 
 def _sketch(settings: ChosenPaths, rows: pa.RecordBatch) -> Columns:

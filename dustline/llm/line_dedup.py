@@ -25,6 +25,7 @@ from dustline.llm.support.arrays import mix, offsets_of, ranges, run_offsets
 from dustline.llm.support.batches import Columns, document_key, map_batches, map_texts, numbers
 from dustline.llm.support.edits import within_edits
 from dustline.llm.support.text import ALPHANUMERIC, TextBatch
+from dustline.operators.skew import HOT_KEY_ROWS, HotKeys
 from dustline.runtime.scratch import broadcast_if_small, spool
 
 _SMALL_BUCKET = 64
@@ -38,13 +39,14 @@ class FuzzyLines:
     """Lines are linked within ``max_bits`` of SimHash and from ``min_similarity`` on.
 
     Similarity is one minus the edit distance over the longer length. A line whose normalised form has
-    fewer than ``min_bytes`` bytes is never removed.
+    fewer than ``min_bytes`` bytes is never removed. The last two settings only divide the work.
     """
 
     max_bits: int = 4
     min_similarity: float = 0.8
     min_bytes: int = 1
     block_nodes: int = linking.BLOCK_NODES
+    hot_bucket: int = HOT_KEY_ROWS
 
 
 class NormalLines:
@@ -103,9 +105,9 @@ def repeated_lines(docs: DataFrame, settings: FuzzyLines = FuzzyLines()) -> Data
     forms = lines.groupBy("node", "simhash", "size").agg(F.min("place").alias("place"), F.count("*").alias("weight"))
     forms = spool(forms, "line-forms")
 
-    cohorts = spool(_close_forms(forms, settings.max_bits), "cohorts")
-    planned = spool(linking.plan_tiles(cohorts, forms, settings.block_nodes), "tiles")
-    found = linking.verify_tiles(_with_forms(planned, keyed, settings), partial(_comparer, settings))
+    cohorts = spool(_close_forms(forms, settings), "cohorts")
+    verifier = linking.Verifier(partial(_comparer, settings), block_nodes=settings.block_nodes)
+    found = linking.find_links(cohorts, forms, partial(_with_forms, keyed, settings), verifier)
 
     grouped = forms.join(linking.components_of(found), "node", "left")
     grouped = grouped.where((F.col("weight") > 1) | F.col("component").isNotNull())
@@ -170,16 +172,18 @@ def _hash_lines(settings: FuzzyLines, rows: pa.RecordBatch) -> Columns:
     }
 
 
-def _close_forms(forms: DataFrame, max_bits: int) -> DataFrame:
+def _close_forms(forms: DataFrame, settings: FuzzyLines) -> DataFrame:
     """Cohorts that hold every pair of forms whose hashes are equal or close. Only distinct hashes are joined."""
     hashes = spool(forms.groupBy("simhash").count(), "simhashes")
-    masks = block_masks(hashes.count(), max_bits)
+    masks = block_masks(hashes.count(), settings.max_bits)
     keys = F.array(*(F.xxhash64(F.col("simhash").bitwiseAND(F.lit(mask)), F.lit(mask)) for mask in masks))
     entries = hashes.select(F.explode(keys).alias("bucket"), "simhash")
+    # A bucket that would swamp its task is a cohort as it is, and is never brought together.
+    entries, hot = HotKeys.find(entries, ["bucket"], settings.hot_bucket).split(entries)
     entries = entries.repartition("bucket").sortWithinPartitions("bucket")
-    close = map_batches(entries, partial(_close_hashes, max_bits), "cohort long, simhash long").distinct()
+    close = map_batches(entries, partial(_close_hashes, settings.max_bits), "cohort long, simhash long").distinct()
     equal = hashes.where(F.col("count") > 1).select(F.xxhash64("simhash"), "simhash")
-    return close.union(equal).join(forms, "simhash").select("cohort", "node")
+    return close.union(hot).union(equal).join(forms, "simhash").select("cohort", "node")
 
 
 def _close_hashes(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -208,8 +212,9 @@ def _bucket_cohorts(buckets: np.ndarray, hashes: np.ndarray, max_bits: int) -> C
     return {"cohort": np.append(cohorts, buckets[crowd]), "simhash": hashes[np.append(positions, crowd)]}
 
 
-def _with_forms(planned: DataFrame, keyed: DataFrame, settings: FuzzyLines) -> DataFrame:
+def _with_forms(keyed: DataFrame, settings: FuzzyLines, planned: DataFrame) -> DataFrame:
     """Read the text of each planned form from the document where it first occurs."""
+    planned = spool(planned, "planned-forms")
 
     def extract(rows: pa.RecordBatch) -> Columns:
         asked = rows["lines"]

@@ -3,14 +3,17 @@
 A candidate search puts *nodes*, which are distinct contents, into *cohorts* whose members should be
 compared. Cohorts overlap heavily, and one may hold a large share of all nodes. So:
 
-1. Nodes that share cohorts are gathered into *blocks* of bounded size.
-2. A node is sent to the *tile* of its own block and another only if it shares a cohort with a member
-   of the other. It thus travels once per block at most, however many partners and cohorts it has.
-3. A tile compares its two sides as a matrix. Every pair has exactly one tile, so link counts add up,
+1. Nodes that share cohorts are gathered into *crowds*, and these are cut into *blocks* of bounded size.
+2. Each block of a large crowd first meets one node of it, the *pivot*. What lies close to the pivot is the
+   crowd's *core*. Its members belong together without being compared, so a tight crowd takes linear work.
+3. For all other pairs, a node is sent to the *tile* of its own block and another only if it shares a cohort
+   with a member of the other. It thus travels once per block at most, however many partners it has.
+4. A tile compares its two sides as a matrix. Every pair has one core or one tile, so link counts add up,
    and a tile returns only those counts and a spanning forest.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -29,17 +32,40 @@ BLOCK_BYTES = 4 << 20
 
 COHORT_SCHEMA = "cohort long, node long"
 
+# Added to a halfway threshold, so that rounding never lets a core hold a pair that is not linked.
+ROUNDING_MARGIN = 1e-9
+
+# In a crowd of fewer blocks, looking for a core costs as much as it could save.
+_BLOCKS_FOR_A_CORE = 3
+
 # Given the rows of some tiles, a function from two slices of them to the matrix of which are linked.
 Comparer = Callable[[pa.RecordBatch], Callable[[slice, slice], np.ndarray]]
 
+# Adds to some nodes the content that a comparer needs.
+Fetch = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Verifier:
+    """How an operator compares its nodes.
+
+    ``halfway`` allows half the distance that ``links`` does. By the triangle inequality, any two nodes that
+    close to a pivot are linked. Without it, a core is all that a block connects with the pivot; components
+    are then as exact, and found sooner, but link counts only tell whether a node has any.
+    """
+
+    links: Comparer
+    halfway: Comparer | None = None
+    block_nodes: int = BLOCK_NODES
+
 
-def with_total(rows: DataFrame, key: str, total: Column) -> DataFrame:
-    """Each row with an aggregate over all rows of its ``key``, however many those are.
+def with_total(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Each row with aggregates over all rows of its ``key``, however many those are.
 
     A window would bring them into one task. So would a join that reuses the aggregate's partitioning,
     which Spark cannot split; against stored totals it can.
     """
-    return rows.join(broadcast_if_small(rows.groupBy(key).agg(total)), key)
+    return rows.join(broadcast_if_small(rows.groupBy(key).agg(*totals)), key)
 
 
 def in_company(rows: DataFrame, key: str) -> DataFrame:
@@ -66,59 +92,73 @@ def cohorts_of(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[
     return positions, names[groups].view(np.int64)
 
 
-def plan_tiles(cohorts: DataFrame, nodes: DataFrame, block_nodes: int = BLOCK_NODES) -> DataFrame:
-    """The rows of ``nodes`` (``node``, ``size`` in bytes, ...) that are in a cohort, with where they must go.
+def find_links(cohorts: DataFrame, nodes: DataFrame, fetch: Fetch, verifier: Verifier) -> DataFrame:
+    """Verify the pairs of ``nodes`` (``node``, ``weight``, ``size`` in bytes, ...) that share a cohort.
 
-    Adds the node's ``block``, and the blocks of its ``partners``.
+    Returns a row for each node and core or tile in which it has links: ``node``, ``other`` (a node that it is
+    connected with, possibly itself) and ``linked`` (the weight of its partners there).
     """
     cohorts = cohorts.select("cohort", "node")
+    placed = cut_into_blocks(gather_crowds(cohorts, nodes), verifier.block_nodes)
+    large = placed.where(F.col("n_blocks") >= _BLOCKS_FOR_A_CORE)
+    if large.isEmpty():
+        return _verify_tiles(fetch(plan_tiles(cohorts, placed)), verifier)
+
+    cores = _find_cores(fetch(large), verifier)
+    parted = placed.select(*nodes.columns, "crowd").join(cores.select("node", "core"), "node", "left")
+    parted = spool(parted.withColumn("crowd", F.xxhash64("crowd", "core")), "crowds")
+    found = _verify_tiles(fetch(plan_tiles(cohorts, cut_into_blocks(parted, verifier.block_nodes))), verifier)
+    cores = with_total(cores, "core", F.sum("weight").alias("total"))
+    return found.union(cores.select("node", "core", F.col("total") - F.col("weight")))
+
+
+def gather_crowds(cohorts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The rows of ``nodes`` that are in a cohort, each with its ``crowd`` and as yet without a ``core``."""
     nearby = with_total(cohorts, "cohort", F.min("node").alias("first"))
     nearby = nearby.groupBy("node").agg(F.min("first").alias("first"))
     nearby = spool(nearby.join(nodes, "node"), "nearby")
     # Nodes follow their smallest partner, and that one's smallest, which is common to a dense group.
-    led = nearby.join(nearby.select("node", "first").toDF("first", "leader"), "first").drop("first")
-    needed = F.ceil(F.sum(F.greatest(F.lit(1 / block_nodes), F.col("size") / BLOCK_BYTES))).alias("needed")
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "needed")).alias("block")
-    placed = spool(with_total(led, "leader", needed).select(*nodes.columns, block), "blocks")
+    led = nearby.join(nearby.select("node", "first").toDF("first", "crowd"), "first")
+    return led.drop("first").withColumn("core", F.lit(None).cast("long"))
 
-    members = cohorts.join(placed.select("node", "block"), "node")
-    spans = broadcast_if_small(members.groupBy("cohort").agg(F.collect_set("block").alias("blocks")))
-    partners = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners")
-    return placed.join(cohorts.join(spans, "cohort").groupBy("node").agg(partners), "node")
 
+def cut_into_blocks(crowds: DataFrame, block_nodes: int) -> DataFrame:
+    """Add each node's ``block``, and the ``n_blocks`` and ``pivot`` of its crowd. The pivot is its smallest node."""
+    n_blocks = F.ceil(F.sum(F.greatest(F.lit(1 / block_nodes), F.col("size") / BLOCK_BYTES))).alias("n_blocks")
+    sized = with_total(crowds, "crowd", n_blocks, F.min("node").alias("pivot"))
+    return spool(sized.withColumn("block", F.xxhash64("crowd", _block_number())), "blocks")
 
-def verify_tiles(planned: DataFrame, comparer: Comparer) -> DataFrame:
-    """Compare planned nodes, which have been given their content and a ``weight``.
 
-    Returns a row for each node and tile in which it has links: ``node``, ``linked`` (the weight of its
-    partners there) and ``other`` (a node that it is connected with, possibly itself).
-    """
-    sent = planned.withColumn("partner", F.explode("partners"))
-    sent = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    schema = "node long, other long, linked long"
-    found = map_groups(sent.drop("partners", "partner"), ["low", "high"], partial(_verify, comparer), schema)
-    return spool(found, "links")
+def plan_tiles(cohorts: DataFrame, placed: DataFrame) -> DataFrame:
+    """The rows of ``placed`` that have partners outside their core, with the blocks of those ``partners``."""
+    members = cohorts.join(placed.select("node", "core", "block"), "node")
+    spans = members.groupBy("cohort", F.col("core").alias("their_core")).agg(F.collect_set("block").alias("blocks"))
+    apart = F.coalesce(F.col("core") != F.col("their_core"), F.lit(True))
+    partners = F.array_distinct(F.flatten(F.collect_list("blocks"))).alias("partners")
+    wanted = members.join(broadcast_if_small(spans), "cohort").where(apart).groupBy("node").agg(partners)
+    return placed.drop("crowd", "core", "n_blocks", "pivot").join(wanted, "node")
 
 
 def components_of(found: DataFrame) -> DataFrame:
-    """``node`` and ``component`` for the nodes that ``verify_tiles`` has linked."""
+    """``node`` and ``component`` for the nodes that ``find_links`` has linked."""
     return connected_components(found.where(F.col("node") != F.col("other")))
 
 
-def link_rows(
-    members: DataFrame, contents: DataFrame, cohorts: DataFrame, comparer: Comparer, block_nodes: int
-) -> DataFrame:
+def link_rows(members: DataFrame, contents: DataFrame, cohorts: DataFrame, verifier: Verifier) -> DataFrame:
     """Each row of ``members`` (``id``, ``node``, ``size``) with its ``n_links``, its ``component``
     (null without links), and the smallest id that it is connected with as ``component_id``.
 
     Rows of one node are copies, and linked with each other. A row with a null node links with nothing.
-    ``contents`` has each ``node`` at least once, with what ``comparer`` needs.
+    ``contents`` has each ``node`` at least once, with what ``verifier`` needs.
     """
+
+    def fetch(some: DataFrame) -> DataFrame:
+        return contents.join(broadcast_if_small(some), "node").dropDuplicates(["node"])
+
     copies = members.where(F.col("node").isNotNull()).groupBy("node")
     nodes = copies.agg(F.count("*").alias("weight"), F.min("id").alias("first_id"), F.max("size").alias("size"))
     nodes = spool(nodes, "nodes")
-    planned = broadcast_if_small(plan_tiles(cohorts, nodes.drop("first_id"), block_nodes))
-    found = verify_tiles(contents.join(planned, "node").dropDuplicates(["node"]), comparer)
+    found = find_links(cohorts, nodes.drop("first_id"), fetch, verifier)
 
     degrees = found.groupBy("node").agg(F.sum("linked").alias("linked"))
     nodes = nodes.join(degrees, "node", "left").join(components_of(found), "node", "left")
@@ -131,6 +171,41 @@ def link_rows(
     return members.join(broadcast_if_small(linked), "node", "left").withColumns(if_alone)
 
 
+def _block_number() -> Column:
+    return F.pmod(F.xxhash64("node"), "n_blocks")
+
+
+def _find_cores(crowds: DataFrame, verifier: Verifier) -> DataFrame:
+    """``node`` and ``weight`` of each member of a ``core``, which is named by its pivot."""
+    every_block = F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)
+    blocks = F.when(F.col("node") == F.col("pivot"), every_block).otherwise(F.array(_block_number()))
+    sent, schema = crowds.withColumn("block", F.explode(blocks)), "node long, weight long, core long"
+    return spool(map_groups(sent, ["pivot", "block"], partial(_near_pivot, verifier), schema), "cores")
+
+
+def _near_pivot(verifier: Verifier, rows: pa.RecordBatch, offsets: np.ndarray) -> Columns:
+    rows = rows.take(np.lexsort((numbers(rows, "node"), owners_of(np.diff(offsets)))))
+    compare = (verifier.halfway or verifier.links)(rows)
+    # The pivot opens every block, but only the first reports it.
+    inside = numbers(rows, "block") == 0
+    for pivot, end in pairwise(offsets.tolist()):
+        block, others = slice(pivot, end), slice(pivot + 1, end)
+        if verifier.halfway:
+            inside[others] = compare(slice(pivot, pivot + 1), others)[0]
+        else:
+            inside[others] = smallest_connected(end - pivot, *np.nonzero(compare(block, block)))[1:] == 0
+    members = rows.select(["node", "weight", "pivot"]).filter(inside)
+    return {"node": members["node"], "weight": members["weight"], "core": members["pivot"]}
+
+
+def _verify_tiles(planned: DataFrame, verifier: Verifier) -> DataFrame:
+    sent = planned.withColumn("partner", F.explode("partners"))
+    sent = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+    schema = "node long, other long, linked long"
+    found = map_groups(sent.drop("partners", "partner"), ["low", "high"], partial(_verify, verifier.links), schema)
+    return spool(found, "links")
+
+
 def _verify(comparer: Comparer, rows: pa.RecordBatch, offsets: np.ndarray) -> Columns:
     on_high_side = numbers(rows, "block") != numbers(rows, "low")
     tiles = owners_of(np.diff(offsets))

@@ -53,6 +53,7 @@ def test_links_match_brute_force_on_crowds_chains_and_odd_rows(spark):
     chain = list(itertools.accumulate(range(6), lambda last, _: at_cosine(random, last, 0.97), initial=centres[0]))
     crowd = at_cosine(random, np.tile(centres[1], (90, 1)), 0.99)
     vectors = [*centres, *chain, *crowd, *[centres[2]] * 50, *at_cosine(random, centres[3:20], 0.9499)]
+    vectors += [row for cosine in (0.999, 0.97) for row in at_cosine(random, np.tile(centres[25], (40, 1)), cosine)]
     vectors += [centres[30] * 1e300, centres[30] * 1e-300, -centres[31], np.append(centres[32], 0)]
     rows = [(n, vector.tolist()) for n, vector in enumerate(vectors)]
     rows += [(n, odd) for odd in (None, [], [0.0] * 32, [1.0, None], [1.0, math.nan], [math.inf]) for n in (900, 901)]

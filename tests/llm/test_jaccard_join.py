@@ -44,7 +44,10 @@ def test_links_match_brute_force_on_crowds_chains_and_odd_rows(spark, settings):
     texts += ["Two words", "two\nWORDS"]
     rows = [*enumerate(texts), *ODD_ROWS, (None, base), (8000, ""), (8001, None)]
     docs = documents(spark, rows).withColumns({"node": F.lit(1), "class_id": F.lit(2)})
-    assert report(link_documents(docs, settings)) == by_brute_force(rows)
+    expected = by_brute_force(rows)
+    assert report(link_documents(docs, settings)) == expected
+    survivors = {row.doc_id for row in drop_near_duplicates(docs, settings).collect()}
+    assert survivors - {None} == {doc_id for doc_id, *_, kept in expected if kept}
 
 
 def test_recall_right_at_the_threshold_and_nothing_just_below(spark):

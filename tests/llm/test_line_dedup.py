@@ -75,7 +75,9 @@ def test_some_choice_of_blocks_avoids_every_differing_bit(n_hashes, bits):
     assert any(mask & sum(1 << bit for bit in bits) == 0 for mask in block_masks(n_hashes, 3))
 
 
-@pytest.mark.parametrize("settings", [FuzzyLines(), FuzzyLines(max_bits=6, min_similarity=0.992, block_nodes=32)])
+@pytest.mark.parametrize(
+    "settings", [FuzzyLines(), FuzzyLines(max_bits=6, min_similarity=0.992, block_nodes=32, hot_bucket=100)]
+)
 def test_it_matches_brute_force_on_a_crowd_of_variants_and_odd_rows(spark, settings):
     draw = random.Random(12)
     footer, shared = prose(draw, WORDS, 50), [prose(draw, WORDS, draw.randint(2, 70)) for _ in range(15)]

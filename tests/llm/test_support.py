@@ -63,7 +63,38 @@ def test_components_of_a_chain_a_hub_and_scattered_edges(spark, edges_per_task):
 def test_a_large_cohort_is_cut_into_bounded_blocks_however_often_it_is_found(spark):
     nodes = spark.range(600).select(F.col("id").alias("node"), F.lit(10).alias("size"))
     cohorts = nodes.select(F.explode(F.sequence(F.lit(1), F.lit(5))).alias("cohort"), "node")
-    planned = linking.plan_tiles(cohorts, nodes, block_nodes=64).collect()
+    placed = linking.cut_into_blocks(linking.gather_crowds(cohorts, nodes), block_nodes=64)
+    planned = linking.plan_tiles(cohorts, placed).collect()
     assert len(planned) == 600
     assert max(np.unique([row.block for row in planned], return_counts=True)[1]) < 100
     assert {len(row.partners) for row in planned} == {10}
+
+
+@pytest.mark.parametrize("count_links", [True, False])
+def test_a_tight_crowd_takes_linear_work_and_loses_no_link(spark, count_links):
+    """Points on a line, linked within a distance of 100: a tight crowd, a chain that leads away, and a loner."""
+
+    def within(distance):
+        def comparer(rows):
+            x = np.asarray(rows["x"])
+            return lambda left, right: abs(x[left, None] - x[right]) <= distance
+
+        return comparer
+
+    def fetch(some):
+        fetched.append(some)
+        return some
+
+    places, fetched = np.array([n % 40 for n in range(600)] + [70, 125, 210, 300, 900]), []
+    weights = np.arange(len(places)) % 3 + 1
+    rows = zip(range(len(places)), places.tolist(), weights.tolist())
+    nodes = local_table(spark, rows, "node long, x long, weight long").withColumn("size", F.lit(10))
+    verifier = linking.Verifier(within(100), within(50) if count_links else None, block_nodes=16)
+    found = linking.find_links(nodes.withColumn("cohort", F.lit(1)), nodes, fetch, verifier)
+
+    assert fetched[-1].agg(F.sum(F.size("partners"))).first()[0] < 2 * len(places)
+    components = dict(linking.components_of(found).collect())
+    assert set(components) == set(range(604)) and len(set(components.values())) == 1
+    if count_links:
+        expected = (abs(places[:, None] - places) <= 100) @ weights - weights
+        assert dict(found.groupBy("node").sum("linked").collect()) == dict(enumerate(expected[:-1]))
