@@ -4,11 +4,12 @@ from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustline.operators.relational import distinct_rows, numeric_columns, select_present
 from dustline.operators.skew import colocate
+from dustline.runtime.scratch import materialize
 from dustline.runtime.session import ship_library
 from dustline.schema import ELEMENT_COLUMNS, SITE_DAY
 
@@ -70,22 +71,21 @@ def pairwise_corr(wide: DataFrame, columns: Mapping[str, str] = ELEMENT_COLUMNS)
 
     ``columns`` maps labels to columns. The result is the melted matrix, with both triangles and
     the diagonal; a correlation is null where either side is constant on the shared rows. Each
-    batch of rows is reduced to its moments where it lies, and only those are shuffled.
+    batch of rows is reduced to its moments where it lies, and those are pooled by partial sums.
     """
     ship_library(wide.sparkSession)
     schema = ", ".join(["first int", "second int", *(f"{name} double" for name in _MOMENTS)])
-    batches = wide.select(*(F.col(name).cast("double") for name in columns.values())).mapInArrow(
-        _batch_moments, schema
-    )
-
-    pair = Window.partitionBy("first", "second")
-    n = F.col("n")
-    shift_1, shift_2 = (
-        F.col(mean) - F.try_divide(F.sum(n * F.col(mean)).over(pair), F.sum(n).over(pair))
-        for mean in ("mean_1", "mean_2")
-    )
+    numbers = wide.select(*(F.col(name).cast("double") for name in columns.values()))
+    batches = materialize(numbers.mapInArrow(_batch_moments, schema))
+
+    n, means = F.col("n"), ("mean_1", "mean_2")
+    overall = (F.try_divide(F.sum(n * F.col(mean)), F.sum(n)).alias(f"overall_{mean}") for mean in means)
+    # One row per pair of columns.
+    centres = F.broadcast(batches.groupBy("first", "second").agg(*overall))
+    shift_1, shift_2 = (F.col(mean) - F.col(f"overall_{mean}") for mean in means)
     pooled = (
-        batches.withColumns(
+        batches.join(centres, ["first", "second"])
+        .withColumns(
             {
                 "squares_1": F.col("squares_1") + n * shift_1 * shift_1,
                 "squares_2": F.col("squares_2") + n * shift_2 * shift_2,
