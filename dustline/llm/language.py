@@ -149,8 +149,9 @@ class LanguageModel:
     def identify(self, spark: SparkSession, text: Column | str = "text") -> Column:
         """A struct of the likeliest language, ``lang_pred``, and its posterior ``score`` under equal priors.
 
-        A tie goes to the first language in sorted order. A text that is null or has no letter is ``und``
-        with score 0, as is every text if no language was learned.
+        The posterior also allows for an unknown language, in which all pieces are equally likely, so text
+        in another script scores low. A tie goes to the first language in sorted order. A text that is null
+        or has no letter is ``und`` with score 0, as is every text if no language was learned.
         """
         shared = spark.sparkContext.broadcast(self)
         result = "struct<lang_pred: string, score: double>"
@@ -161,18 +162,19 @@ class LanguageModel:
         lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\p{L}"))
         if self.languages and len(lettered):
             likelihoods = self.log_likelihoods(texts.take(lettered))
-            best[lettered] = likelihoods.argmax(axis=1)
-            scores[lettered] = 1 / np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True)).sum(axis=1)
+            odds = np.exp(likelihoods - likelihoods.max(axis=1, keepdims=True))
+            best[lettered] = likelihoods[:, :-1].argmax(axis=1)
+            scores[lettered] = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang_pred", "score"])
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """Texts by languages."""
+        """Texts by languages, with the unknown one last."""
         distinct, words, per_text = _lower_case_words(texts)
-        of_words = np.empty((len(self.languages), len(distinct)))
-        for chunk in chunks(distinct, _LATTICE_CELLS // len(self.languages)):
-            lattice = Lattice(distinct[chunk], self.vocabulary)
-            of_words[:, chunk] = lattice.log_likelihoods(self.log_probabilities).T
+        with_unknown = np.column_stack([self.log_probabilities, _smoothed(np.zeros(len(self.vocabulary)))])
+        of_words = np.empty((len(self.languages) + 1, len(distinct)))
+        for chunk in chunks(distinct, _LATTICE_CELLS // len(of_words)):
+            of_words[:, chunk] = Lattice(distinct[chunk], self.vocabulary).log_likelihoods(with_unknown).T
         owners = owners_of(per_text)
         return np.column_stack([np.bincount(owners, own[words], len(texts)) for own in of_words])
 

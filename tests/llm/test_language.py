@@ -58,13 +58,19 @@ def test_made_up_languages_with_the_same_letters_and_odd_rows(spark):
     by_id = {row.doc_id: row for row in found}
     assert [by_id[n].lang_pred for n in (1, 2, 3)] == ["doubled", "mixed", "mixed"]
     assert in_order(row for row in found if row.lang_pred == "und") == [(n, "und", 0) for n in (4, 9001, 9002, 9003)]
-    assert all(0.5 <= row.score <= 1 for row in found if row.lang_pred != "und")
+    assert all(0.99 < by_id[n].score <= 1 for n in (1, 2, 3))
+    # The odd rows are in neither language.
+    assert all(0 <= row.score < 0.01 for row in found if row.doc_id not in (1, 2, 3))
     assert identify_languages(documents(spark, []), model).collect() == []
 
 
 def test_a_tie_goes_to_the_first_language_and_no_language_to_none(spark):
     twins = fit_languages(documents(spark, [(1, "ab", "y"), (2, "ab", "x")], LABELLED), PIECES, rounds=1)
-    assert twins.predict(pa.array(["ab"])).to_pylist() == [{"lang_pred": "x", "score": 0.5}]
+    known, twin, unknown = np.exp(twins.log_likelihoods(pa.array(["ab"]))[0])
+    assert known == twin and unknown == pytest.approx(sum(len(PIECES) ** -len(way) for way in segmentations(b" ab")))
+    short, long = twins.predict(pa.array(["ab", "ab " * 50])).to_pylist()
+    assert short == {"lang_pred": "x", "score": pytest.approx(known / (2 * known + unknown))}
+    assert long == {"lang_pred": "x", "score": 0.5}
     assert math.isclose(np.exp(twins.log_probabilities[:, 0]).sum(), 1)
     nothing = fit_languages(documents(spark, [], LABELLED), PIECES, rounds=1)
     assert nothing.predict(pa.array(["ab"])).to_pylist() == [{"lang_pred": "und", "score": 0}]

@@ -22,6 +22,7 @@ def folder(spark, tmp_path_factory):
     rewrapped = rows[5][0].replace(" ", "\n", 1).replace(" ", "\t", 30).replace(" ", "\n", 1)
     rows |= {300: rows[4], 301: (rewrapped, "bb"), 302: (None, None), 303: ("", "aa"), 304: ("12 34", "aa")}
     rows |= {None: (prose(draw, words["aa"], 40), "aa"), 305: (prose(draw, words["bb"], 20_000), None)}
+    rows |= {306: (prose(draw, vocabulary(3, 300, "бвгджзия"), 60), None)}
     table = [(n, text, lang, None, text and len(text) or 0) for n, (text, lang) in rows.items()]
 
     path = tmp_path_factory.mktemp("corpus")
@@ -34,7 +35,7 @@ def folder(spark, tmp_path_factory):
 
 def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
     docs = source = spark.read.parquet(f"{folder}/documents.parquet")
-    losses = dict(toxicity=range(100, 140), language=[302, 303, 304], line_dedup=[300], near_duplicates=[6, 301])
+    losses = dict(toxicity=range(100, 140), language=[302, 303, 304, 306], line_dedup=[300], near_duplicates=[6, 301])
     expected = [row.doc_id for row in docs.collect()]
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = spool(stage(spark, docs, folder), name)
