@@ -21,12 +21,12 @@ from pyspark.sql import DataFrame
 
 from dustline.llm.support.arrays import binary_array, list_array, offsets_of
 from dustline.llm.support.batches import Columns, map_batches, map_texts
-from dustline.llm.support.vocabulary import WordCache
 
 # The pre-tokenizer of the GPT-2 family of vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CACHED_PRE_TOKENS = 600_000
+_LONGEST_CACHED = 32
 _ROWS_PER_DECODE = 256
 
 
@@ -132,7 +132,7 @@ class Vocabulary:
         return RankQueue(self.size)
 
     @cached_property
-    def _encoded(self) -> WordCache:
+    def _encoded(self) -> dict[str, bytes]:
         return _MergedOnDemand(self.merge)
 
     @cached_property
@@ -141,13 +141,18 @@ class Vocabulary:
         return pa.array([by_rank.get(rank) for rank in range(self.size)], pa.binary())
 
 
-class _MergedOnDemand(WordCache):
+class _MergedOnDemand(dict[str, bytes]):
+    """The ids of pre-tokens, as packed 32-bit integers. Frequent ones turn up early, so a full cache stops growing."""
+
     def __init__(self, merge: Callable[[bytes], list[int]]):
-        super().__init__(_CACHED_PRE_TOKENS)
+        super().__init__()
         self._merge = merge
 
     def __missing__(self, piece: str) -> bytes:
-        return self.offer(piece, array("I", self._merge(piece.encode())).tobytes())
+        ids = array("I", self._merge(piece.encode())).tobytes()
+        if len(self) < _CACHED_PRE_TOKENS and len(piece) <= _LONGEST_CACHED:
+            self[piece] = ids
+        return ids
 
 
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -7,13 +7,14 @@ remaining lengths fills it as closely as possible (Gupta and Ho 1999; Fleszar an
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import batched, pairwise
+from itertools import batched, chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
@@ -22,15 +23,14 @@ from tokenizers import Tokenizer
 from dustline.llm.support.arrays import binary_array, offsets_of, owners_of, ranges
 from dustline.llm.support.batches import Columns, map_texts, numbers, prepare
 from dustline.llm.support.text import TextBatch
-from dustline.llm.support.vocabulary import WordCache
 from dustline.runtime.scratch import spool
 
 WINDOW_TOKENS = 2048
 PIECES_PER_POOL = 10_000
 
 _ID_BYTES = 4
-_CHUNK_BYTES = 8 << 20
-_CACHED_WORDS = 1_200_000
+_CHUNK_BYTES = 3 << 20
+_CACHE_BYTES = 40 << 20
 _WORDS_PER_CALL = 256
 
 
@@ -44,7 +44,7 @@ class DocumentTokenizer:
     def __init__(self, path: str, end_id: int, by_word: bool = False):
         self._definition = Path(path).read_text("utf-8")
         self._end_id, self._by_word = end_id, by_word
-        self._known = WordCache(_CACHED_WORDS)
+        self._known = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and how many each has."""
@@ -58,17 +58,25 @@ class DocumentTokenizer:
 
     def _encode_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         distinct, words, per_text = TextBatch(texts).distinct_words()
-        distinct = distinct.to_numpy(zero_copy_only=False).tolist()
-        packed = list(map(self._known.get, distinct))
-        for unknown in batched([n for n, ids in enumerate(packed) if ids is None], _WORDS_PER_CALL):
-            for n, ids in zip(unknown, self._encode_together([distinct[n] for n in unknown])):
-                packed[n] = self._known.offer(distinct[n], ids)
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // _ID_BYTES
-        word_offsets = offsets_of(sizes[words])
-        in_order = pa.array(packed, pa.binary()).take(words).buffers()[2]
+        packed = self._look_up(distinct)
+        word_offsets = offsets_of((pc.binary_length(packed).to_numpy() // _ID_BYTES)[words])
+        in_order = packed.take(words).buffers()[2]
         return np.frombuffer(in_order, np.uint32, word_offsets[-1]), word_offsets[offsets_of(per_text)]
 
-    def _encode_together(self, words: list[str]) -> list[bytes]:
+    def _look_up(self, words: pa.StringArray) -> pa.BinaryArray:
+        """The packed ids of distinct words. Frequent words turn up early, so a full cache just stops growing."""
+        places = pc.index_in(self._known["word"], words)
+        known, is_new = places.drop_null().to_numpy(), np.ones(len(words), bool)
+        is_new[known] = False
+        new_words = words.filter(is_new)
+        encoded = map(self._encode_together, batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
+        new_ids = pa.array(chain.from_iterable(encoded), pa.binary())
+        ids = pa.concat_arrays([*self._known["ids"].filter(places.is_valid()).chunks, new_ids])
+        if len(new_words) and self._known.nbytes < _CACHE_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table({"word": new_words, "ids": new_ids})])
+        return ids.take(np.argsort(np.append(known, np.flatnonzero(is_new))))
+
+    def _encode_together(self, words: Sequence[str]) -> list[bytes]:
         """The packed ids of each word, from one call. A token belongs to the word in which it starts."""
         encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
         word_starts = offsets_of(np.fromiter(map(len, words), np.int64) + 1)

@@ -1,9 +1,7 @@
-"""Finding tokenizer files, and encoding each distinct word only once."""
+"""Finding tokenizer files."""
 
 import os
 
-_LONGEST_CACHED_WORD = 32
-
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, or else in the one that ``TOKENIZER_DIR`` names.
@@ -11,19 +9,3 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     The file is read where the application starts and then broadcast, so executors don't need it.
     """
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
-class WordCache(dict[str, bytes]):
-    """The token ids, as packed 32-bit integers, of up to ``capacity`` short words.
-
-    Frequent words turn up early, so a full cache just stops growing.
-    """
-
-    def __init__(self, capacity: int):
-        super().__init__()
-        self._capacity = capacity
-
-    def offer(self, word: str, ids: bytes) -> bytes:
-        if len(self) < self._capacity and len(word) <= _LONGEST_CACHED_WORD:
-            self[word] = ids
-        return ids
