@@ -89,7 +89,8 @@ def sample_seatings(texts: DataFrame, layout: Broadcast[Layout], model: PitmanYo
 
 def _distinct_pairs(contexts: np.ndarray, words: np.ndarray, **amounts: np.ndarray) -> Arrays:
     ends, codes = pd.factorize(np.concatenate([contexts, words]))
-    pairs, keys = pd.factorize(ends[: len(words)] * len(codes) + ends[len(words) :])
+    ends = ends[: len(words)] * len(codes) + ends[len(words) :]
+    pairs, keys = pd.factorize(ends)
     sums = {name: sums_by(pairs, values, len(keys)) for name, values in amounts.items()}
     return {"contexts": codes[keys // len(codes)], "words": codes[keys % len(codes)], **sums}
 
@@ -103,11 +104,11 @@ def _deal_pairs(layout: Broadcast[Layout], rows: pa.RecordBatch) -> Columns:
 
 def _build_shard(shard: int, inbox: Iterable[tuple[str, bytes]]) -> Iterator[Columns]:
     """The shard's words in ascending order, and its pairs in ascending order of their words' slots there."""
-    pairs = {}
+    pairs = dict.fromkeys(("contexts", "words", "customers", "tokens"), np.empty(0, np.int64))
     for some in batched(inbox, _PARCELS_PER_MERGE):
         more = parcels.unpack(payload for _, payload in some)
-        pairs = _distinct_pairs(**{name: np.append(pairs.get(name, own[:0]), own) for name, own in more.items()})
-    slots, codes = pd.factorize(np.concatenate([pairs["contexts"], pairs["words"]]), sort=True)
+        pairs = _distinct_pairs(**{name: np.append(pairs.pop(name), more.pop(name)) for name in list(pairs)})
+    slots, codes = pd.factorize(np.concatenate([pairs.pop("contexts"), pairs.pop("words")]), sort=True)
     contexts, dishes = slots.reshape(2, -1)
     order = np.argsort(contexts * len(codes) + dishes)
     contexts, dishes, customers = contexts[order].astype("i4"), dishes[order].astype("i4"), pairs["customers"][order]

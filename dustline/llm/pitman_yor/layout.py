@@ -15,7 +15,7 @@ from dustline.llm.support.batches import Columns, chunks, map_texts, numbers
 from dustline.llm.support.text import TextBatch
 from dustline.runtime.scratch import spool
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 5 << 20
 
 # Only words with at least this share of all tokens are broadcast, so there are at most 1 / share of them.
 _FREQUENT_SHARE = 2**-21

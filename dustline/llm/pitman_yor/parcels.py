@@ -17,7 +17,7 @@ from dustline.llm.support.batches import Columns, map_batches, numbers
 # A row holds either a payload, or one amount that Spark can add up.
 SCHEMA = "shard long, kind string, payload binary, amount double"
 
-_PORTION_BYTES = 2 << 20
+_PORTION_BYTES = 1 << 19
 
 Arrays = dict[str, np.ndarray]
 
@@ -43,8 +43,10 @@ def amounts(shard: int, **values: float) -> Columns:
 def unpack(payloads: Iterable[bytes]) -> Arrays:
     """The columns of some parcels of one kind, end to end."""
     options = pa.ipc.IpcReadOptions(use_threads=False)
-    rows = pa.concat_tables(pa.ipc.open_stream(payload, options=options).read_all() for payload in payloads)
-    return {name: numbers(rows, name) for name in rows.column_names}
+    # Arrow's own allocator would keep what is freed here, where NumPy cannot reuse it.
+    streams = (pa.ipc.open_stream(own, options=options, memory_pool=pa.system_memory_pool()) for own in payloads)
+    batches = [stream.read_next_batch() for stream in streams]
+    return {name: np.concatenate([numbers(batch, name) for batch in batches]) for name in batches[0].column_names}
 
 
 def unpack_in_portions(parcels: Iterable[tuple[str, bytes]]) -> Iterator[Arrays]:
