@@ -9,6 +9,7 @@ not make it less of one.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -91,11 +92,12 @@ def fit_toxicity(
     n_examples = sample.count()
 
     def learn(examples: pa.Table) -> pa.Table:
-        examples = examples.sort_by("doc_id")
-        weights = _learn(examples["text"].combine_chunks(), numbers(examples, "toxic"), settings)
-        used = np.flatnonzero(weights)
+        by_id = np.argsort(numbers(examples, "doc_id"))
+        features = [own for texts in examples["text"].chunks for own in _feature_lists(texts)]
+        used, weights = _learn([features[n] for n in by_id], numbers(examples, "toxic")[by_id], settings)
+        features.clear()
         release_memory()
-        return pa.table({"feature": used, "weight": weights[used] * len(examples) / n_examples})
+        return pa.table({"feature": used, "weight": weights * len(examples) / n_examples})
 
     texts = docs.select("doc_id", text_or_empty()).join(sample, "doc_id")
     examples = texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
@@ -147,14 +149,16 @@ def hashed_features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[
     return np.divmod(keys[run_offsets(keys)[:-1]], N_FEATURES)
 
 
-def _learn(texts: pa.Array, toxic: np.ndarray, settings: Ftrl) -> np.ndarray:
-    """All weights, followed by the bias, which is neither penalised nor kept positive."""
-    examples = []
+def _feature_lists(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The features of each text, followed by the bias."""
     for chunk in chunks(texts):
         owners, features = hashed_features(texts[chunk])
         firsts = np.searchsorted(owners, np.arange(1, chunk.stop - chunk.start))
-        examples += [np.append(own, N_FEATURES).astype(np.int32) for own in np.split(features, firsts)]
+        yield from (np.append(own, N_FEATURES).astype(np.int32) for own in np.split(features, firsts))
 
+
+def _learn(examples: list[np.ndarray], toxic: np.ndarray, settings: Ftrl) -> tuple[np.ndarray, np.ndarray]:
+    """The features that get a weight, and their weights. The last is the bias, neither penalised nor kept positive."""
     shifted_sum, root_of_squares = np.zeros((2, N_FEATURES + 1), np.float32)
 
     def solve(shifted: np.ndarray, roots: np.ndarray) -> np.ndarray:
@@ -172,7 +176,8 @@ def _learn(texts: pa.Array, toxic: np.ndarray, settings: Ftrl) -> np.ndarray:
             grown = np.sqrt(roots**2 + gradient**2)
             shifted_sum[features] = shifted + gradient - (grown - roots) / settings.alpha * weights
             root_of_squares[features] = grown
-    return solve(shifted_sum, root_of_squares).astype(np.float64)
+    used = np.append(np.flatnonzero(shifted_sum[:-1] < -settings.l1), N_FEATURES)
+    return used, solve(shifted_sum[used], root_of_squares[used]).astype(np.float64)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
