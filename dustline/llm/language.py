@@ -37,8 +37,8 @@ MAX_DOCS_PER_LANGUAGE = 4_000
 MOST_LANGUAGES = 256
 
 _PSEUDO_COUNT = 0.1
-_TEXT_CHUNK_BYTES = 8 << 20
-_LATTICE_CELLS = 1 << 19
+_TEXT_CHUNK_BYTES = 4_300_000
+_LATTICE_CELLS = 1 << 18
 _WORD_MARK = "▁"
 
 
