@@ -1,53 +1,59 @@
 """Removing lines that repeat across a corpus, also where they differ by a few characters.
 
-Two lines are linked if the SimHashes of their normalised forms differ in few bits, and the forms
-themselves in few edits. Hashes that differ in at most k bits agree on all but k of any blocks that the
-bits are cut into, so joins on choices of blocks find every such pair (Manku et al. 2007).
+Two lines are linked if their normalised forms differ in few edits. Only forms that share a search key are
+compared, and :mod:`dustline.llm.support.seeds` gives them as many keys as the similarity asked for needs.
 
-Texts are shuffled only for lines that have a close neighbour; all else moves as 64-bit hashes.
+Texts are shuffled only for lines that share a key with another; all else moves as 64-bit hashes.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial
-from itertools import combinations
+from functools import partial, reduce
+from operator import or_
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustline.llm.support import linking
-from dustline.llm.support.arrays import mix, offsets_of, ranges, run_offsets
-from dustline.llm.support.batches import Columns, document_key, map_batches, map_texts, numbers
-from dustline.llm.support.edits import within_edits
+from dustline.llm.support.arrays import offsets_of, ranges, run_offsets
+from dustline.llm.support.batches import Columns, chunks, document_key, map_batches, map_texts
+from dustline.llm.support.edits import allowed_edits, within_edits
+from dustline.llm.support.seeds import TIERS, Tier, search_keys
 from dustline.llm.support.text import ALPHANUMERIC, TextBatch
 from dustline.operators.skew import HOT_KEY_ROWS, HotKeys
 from dustline.runtime.scratch import broadcast_if_small, spool
+from dustline.runtime.session import session_settings
+from dustline.schema import DEFAULT_SEED
 
 _SMALL_BUCKET = 64
-_STRANGERS_PER_BUCKET = 4
-_MOST_TABLES = 256
-_ONE_PER_BYTE = np.uint64(0x0101010101010101)
+_SAMPLED_WHEN_HOT = 10
+_FREE_SHUFFLES_EARLY = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Making search keys takes several 64-bit numbers per character.
+_KEY_CHUNK_BYTES = 1 << 19
 
 
 @dataclass(frozen=True)
 class FuzzyLines:
-    """Lines are linked within ``max_bits`` of SimHash and from ``min_similarity`` on.
+    """Lines are linked from ``min_similarity`` on. The lower it is, the more search keys each line gets.
 
     Similarity is one minus the edit distance over the longer length. A line whose normalised form has
     fewer than ``min_bytes`` bytes is never removed. The last two settings only divide the work.
     """
 
-    max_bits: int = 4
     min_similarity: float = 0.8
     min_bytes: int = 1
     block_nodes: int = linking.BLOCK_NODES
     hot_bucket: int = HOT_KEY_ROWS
 
+    def __post_init__(self):
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("min_similarity must be above 0 and at most 1.")
+
 
 class NormalLines:
     """The lines of some texts in lower case, with one space for each run of ASCII punctuation and spaces.
@@ -74,21 +80,8 @@ class NormalLines:
         return with_gaps.take(np.arange(0, len(with_gaps), 2))
 
     def fingerprints(self) -> np.ndarray:
-        return self._batch.hashes(self._batch.offsets[:-1], self._batch.offsets[1:] - 1).view(np.int64)
-
-    def simhashes(self) -> np.ndarray:
-        """Each bit is the majority of that bit over the hashes of the form's distinct words.
-
-        Counting repeats, or short runs of letters, would make all long lines of a language look alike.
-        """
-        words = self._batch.words()
-        hashes, owners = self._batch.hashes(words.starts, words.ends), words.owners
-        is_new = ~pd.Index(hashes + mix(owners)).duplicated()
-        return _majority_bits(hashes[is_new], np.bincount(owners[is_new]))
-
-    @cached_property
-    def _batch(self) -> TextBatch:
-        return TextBatch(self.forms())
+        batch = TextBatch(self.forms())
+        return batch.hashes(batch.offsets[:-1], batch.offsets[1:] - 1).view(np.int64)
 
 
 def repeated_lines(docs: DataFrame, settings: FuzzyLines = FuzzyLines()) -> DataFrame:
@@ -99,13 +92,13 @@ def repeated_lines(docs: DataFrame, settings: FuzzyLines = FuzzyLines()) -> Data
     the ``key`` that tells documents with one id apart.
     """
     keyed = docs.select("doc_id", document_key().alias("key"), "text")
-    schema = "doc_id long, key long, line int, node long, simhash long, size int"
+    schema = "doc_id long, key long, line int, node long, size int"
     lines = spool(map_texts(keyed, partial(_hash_lines, settings), schema), "lines")
     lines = lines.withColumn("place", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "key", "line"))
-    forms = lines.groupBy("node", "simhash", "size").agg(F.min("place").alias("place"), F.count("*").alias("weight"))
+    forms = lines.groupBy("node", "size").agg(F.min("place").alias("place"), F.count("*").alias("weight"))
     forms = spool(forms, "line-forms")
 
-    cohorts = spool(_close_forms(forms, settings), "cohorts")
+    cohorts = _candidates(keyed.select("text"), settings)
     verifier = linking.Verifier(partial(_comparer, settings), block_nodes=settings.block_nodes)
     found = linking.find_links(cohorts, forms, partial(_with_forms, keyed, settings), verifier)
 
@@ -137,29 +130,6 @@ def drop_repeated_lines(docs: DataFrame, settings: FuzzyLines = FuzzyLines()) ->
     return rows.select(row.alias("row"), n_removed).select("row.*", "n_removed")
 
 
-def block_masks(n_hashes: int, max_bits: int) -> list[int]:
-    """One bit mask for each choice of all but ``max_bits`` blocks, as signed 64-bit integers.
-
-    Any number of blocks finds the same pairs. More blocks mean more joins but longer keys, and just
-    enough are taken for unrelated hashes to meet seldom.
-    """
-    n_blocks, key_bits = max_bits + 1, math.log2(1 + n_hashes / _STRANGERS_PER_BUCKET)
-    while 64 * (1 - max_bits / n_blocks) < key_bits and math.comb(n_blocks + 1, max_bits) <= _MOST_TABLES:
-        n_blocks += 1
-    blocks = [sum(1 << bit for bit in range(first, 64, n_blocks)) for first in range(n_blocks)]
-    masks = [sum(chosen) for chosen in combinations(blocks, n_blocks - max_bits)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
-
-
-def _majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Votes are added eight bits at a time, each in a byte of its own, which holds up to 255 of them."""
-    n_rounds = -(-counts // 255)
-    starts = np.repeat(offsets_of(counts)[:-1], n_rounds) + 255 * ranges(0, n_rounds)
-    tallies = np.column_stack([np.add.reduceat(hashes >> bit & _ONE_PER_BYTE, starts) for bit in range(8)])
-    votes = np.add.reduceat(tallies.view(np.uint8), offsets_of(n_rounds)[:-1], dtype=np.int32)
-    return np.packbits(2 * votes > counts[:, None]).view(np.int64)
-
-
 def _hash_lines(settings: FuzzyLines, rows: pa.RecordBatch) -> Columns:
     lines = NormalLines(rows["text"], settings.min_bytes)
     return {
@@ -167,49 +137,64 @@ def _hash_lines(settings: FuzzyLines, rows: pa.RecordBatch) -> Columns:
         "key": rows["key"].take(lines.owners),
         "line": lines.line_numbers,
         "node": lines.fingerprints(),
-        "simhash": lines.simhashes(),
         "size": lines.sizes,
     }
 
 
-def _close_forms(forms: DataFrame, settings: FuzzyLines) -> DataFrame:
-    """Cohorts that hold every pair of forms whose hashes are equal or close. Only distinct hashes are joined."""
-    hashes = spool(forms.groupBy("simhash").count(), "simhashes")
-    masks = block_masks(hashes.count(), settings.max_bits)
-    keys = F.array(*(F.xxhash64(F.col("simhash").bitwiseAND(F.lit(mask)), F.lit(mask)) for mask in masks))
-    entries = hashes.select(F.explode(keys).alias("bucket"), "simhash")
-    # A bucket that would swamp its task is a cohort as it is, and is never brought together.
-    entries, hot = HotKeys.find(entries, ["bucket"], settings.hot_bucket).split(entries)
-    entries = entries.repartition("bucket").sortWithinPartitions("bucket")
-    close = map_batches(entries, partial(_close_hashes, settings.max_bits), "cohort long, simhash long").distinct()
-    equal = hashes.where(F.col("count") > 1).select(F.xxhash64("simhash"), "simhash")
-    return close.union(hot).union(equal).join(forms, "simhash").select("cohort", "node")
+def _candidates(texts: DataFrame, settings: FuzzyLines) -> DataFrame:
+    """Cohorts that hold every pair of forms that share a search key. One tier's keys are on disk at a time."""
+    sample = texts.sample(min(_SAMPLED_WHEN_HOT / settings.hot_bucket, 1.0), DEFAULT_SEED)
+    hot_keys = HotKeys.find(_entries(sample, settings, TIERS), ["bucket"], min(_SAMPLED_WHEN_HOT, settings.hot_bucket))
 
+    def search(tier: Tier) -> DataFrame:
+        # A bucket that would swamp its task is a cohort as it is, and is never brought together.
+        entries, hot = hot_keys.shuffle(_entries(texts, settings, [tier]).withColumn("part", F.col("bucket")), "part")
+        entries = entries.drop("part").repartition("bucket") if hot is None else entries.drop("part")
+        cohorts = map_batches(entries.sortWithinPartitions("bucket"), _shared_buckets, linking.COHORT_SCHEMA)
+        cohorts = cohorts if hot is None else cohorts.union(hot.drop("part"))
+        with session_settings(texts.sparkSession, _FREE_SHUFFLES_EARLY):
+            return spool(cohorts.distinct(), "cohorts")
 
-def _close_hashes(max_bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The close hashes in each small bucket. A crowded bucket streams through whole, as one cohort."""
-    buckets = hashes = np.empty(0, np.int64)
+    return reduce(DataFrame.union, map(search, TIERS))
+
+
+def _entries(texts: DataFrame, settings: FuzzyLines, tiers: Sequence[Tier]) -> DataFrame:
+    """The ``node`` of each form with each of its search keys, as ``bucket``."""
+
+    def list_keys(rows: pa.RecordBatch) -> Columns:
+        lines = NormalLines(rows["text"], settings.min_bytes)
+        nodes, firsts = np.unique(lines.fingerprints(), return_index=True)
+        owners, keys = search_keys(lines.forms().take(firsts).to_pylist(), settings.min_similarity, tiers)
+        return {"bucket": keys, "node": nodes[owners]}
+
+    return map_texts(texts, list_keys, "bucket long, node long", _KEY_CHUNK_BYTES)
+
+
+def _shared_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """A cohort for each bucket of several forms. A crowded bucket streams through whole."""
+    buckets = nodes = np.empty(0, np.int64)
     for batch in batches:
-        buckets, hashes = np.append(buckets, batch["bucket"]), np.append(hashes, batch["simhash"])
+        buckets, nodes = np.append(buckets, batch["bucket"]), np.append(nodes, batch["node"])
         # The last bucket may go on. Hold back all of it, or enough to know that it is crowded.
         last = run_offsets(buckets)[-2]
         held = max(last, len(buckets) - _SMALL_BUCKET - 1)
-        yield _bucket_cohorts(buckets[:last], hashes[:last], max_bits)
+        yield _bucket_cohorts(buckets[:last], nodes[:last])
         if held > last:
-            yield {"cohort": buckets[last:held], "simhash": hashes[last:held]}
-        buckets, hashes = buckets[held:], hashes[held:]
-    yield _bucket_cohorts(buckets, hashes, max_bits)
+            yield {"cohort": buckets[last:held], "node": nodes[last:held]}
+        buckets, nodes = buckets[held:], nodes[held:]
+    yield _bucket_cohorts(buckets, nodes)
 
 
-def _bucket_cohorts(buckets: np.ndarray, hashes: np.ndarray, max_bits: int) -> Columns:
+def _bucket_cohorts(buckets: np.ndarray, nodes: np.ndarray) -> Columns:
     offsets = run_offsets(buckets)
     starts, sizes = offsets[:-1], np.diff(offsets)
     is_small, is_crowded = (sizes > 1) & (sizes <= _SMALL_BUCKET), sizes > _SMALL_BUCKET
-    left, right = linking.pairs_within(starts[is_small], sizes[is_small])
-    close = np.bitwise_count((hashes[left] ^ hashes[right]).view(np.uint64)) <= max_bits
-    positions, cohorts = linking.cohorts_of(hashes, left[close], right[close])
-    crowd = ranges(starts[is_crowded], sizes[is_crowded])
-    return {"cohort": np.append(cohorts, buckets[crowd]), "simhash": hashes[np.append(positions, crowd)]}
+    small, crowd = ranges(starts[is_small], sizes[is_small]), ranges(starts[is_crowded], sizes[is_crowded])
+    small = small[np.lexsort((nodes[small], buckets[small]))]
+    small = small[run_offsets(buckets[small], nodes[small])[:-1]]
+    together = buckets[small[:-1]] == buckets[small[1:]]
+    positions, cohorts = linking.cohorts_of(nodes, small[:-1][together], small[1:][together])
+    return {"cohort": np.append(cohorts, buckets[crowd]), "node": nodes[np.append(positions, crowd)]}
 
 
 def _with_forms(keyed: DataFrame, settings: FuzzyLines, planned: DataFrame) -> DataFrame:
@@ -228,17 +213,34 @@ def _with_forms(keyed: DataFrame, settings: FuzzyLines, planned: DataFrame) -> D
     return planned.drop("place").join(map_texts(sources, extract, "node long, form string").distinct(), "node")
 
 
+def _keys_per_form(forms: pa.Array, min_similarity: float) -> Iterator[np.ndarray]:
+    for chunk in chunks(forms, _KEY_CHUNK_BYTES):
+        owners, keys = search_keys(forms[chunk].to_pylist(), min_similarity)
+        counts = np.bincount(owners, minlength=chunk.stop - chunk.start)
+        yield from np.split(keys[np.argsort(owners, kind="stable")], offsets_of(counts)[1:-1])
+
+
+def _share_a_key(left: Sequence[np.ndarray], right: Sequence[np.ndarray]) -> np.ndarray:
+    """The matrix of which forms of one side have a key in common with which of the other."""
+    holders, width = defaultdict(int), len(right) // 8 + 1
+    for column, keys in enumerate(right):
+        for key in keys.tolist():
+            holders[key] |= 1 << column
+    rows = (reduce(or_, filter(None, map(holders.get, keys.tolist())), 0).to_bytes(width, "little") for keys in left)
+    packed = np.frombuffer(b"".join(rows), np.uint8).reshape(len(left), width)
+    return np.unpackbits(packed, axis=1, count=len(right), bitorder="little").view(bool)
+
+
 def _comparer(settings: FuzzyLines, rows: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
     """Finds enough links to connect what is connected: lines already in one group are not verified."""
-    hashes, forms = numbers(rows, "simhash").view(np.uint64), rows["form"].to_pylist()
+    keys, forms = list(_keys_per_form(rows["form"], settings.min_similarity)), rows["form"].to_pylist()
     groups = np.arange(len(rows))
 
     def are_similar(first: str, second: str) -> bool:
-        limit = (1 - settings.min_similarity) * max(len(first), len(second))
-        return within_edits(first, second, math.floor(limit + 1e-9))
+        return within_edits(first, second, allowed_edits(max(len(first), len(second)), settings.min_similarity))
 
     def compare(left: slice, right: slice) -> np.ndarray:
-        close = np.bitwise_count(hashes[left, None] ^ hashes[right]) <= settings.max_bits
+        close = _share_a_key(keys[left], keys[right])
         close = np.triu(close, 1) if left == right else close
         linked, tile = np.zeros_like(close), groups[left.start : right.stop]
         for row in np.flatnonzero(close.any(axis=1)).tolist():

@@ -1,8 +1,14 @@
 """Deciding whether two strings lie within a number of edits of each other."""
 
+import math
 from os.path import commonprefix
 
 
+def allowed_edits(longer: int, min_similarity: float) -> int:
+    """The most edits at which two strings, the longer of this length, still have that similarity."""
+    return math.floor((1 - min_similarity) * longer + 1e-9)
+
+
 def within_edits(first: str, second: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one into the other."""
     if abs(len(first) - len(second)) > limit:
@@ -10,7 +16,12 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     for _ in range(2):
         common = len(commonprefix([first, second]))
         first, second = first[common:][::-1], second[common:][::-1]
-    return max(len(first), len(second)) <= limit or edit_distance(first, second) <= limit
+    longer = max(len(first), len(second))
+    # Cutting equally many characters off the end of each never adds edits, and strangers soon run out of them.
+    cut = longer - 2 * limit
+    if cut > limit and edit_distance(first[:-cut], second[:-cut]) > limit:
+        return False
+    return longer <= limit or edit_distance(first, second) <= limit
 
 
 def edit_distance(first: str, second: str) -> int:

@@ -35,6 +35,13 @@ def prose(draw: random.Random, words: list[str], length: int) -> str:
     return " ".join(draw.choices(words, k=length))
 
 
+def reworded(draw: random.Random, words: list[str], line: str, n_changes: int) -> str:
+    changed = line.split(" ")
+    for position in draw.sample(range(len(changed)), n_changes):
+        changed[position] = draw.choice(words)
+    return " ".join(changed)
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(map(tuple, rows), key=repr)
 

@@ -1,8 +1,10 @@
+"""All lines here, and the typos in them, are made up."""
+
 import itertools
 import random
 import re
+from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -10,12 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dustline.llm import queries
-from dustline.llm.line_dedup import FuzzyLines, NormalLines, block_masks, drop_repeated_lines, repeated_lines
+from dustline.llm.line_dedup import FuzzyLines, NormalLines, drop_repeated_lines, repeated_lines
 from dustline.llm.support.edits import edit_distance
-from dustline.llm.support.text import TextBatch
+from dustline.llm.support.seeds import SHORT, search_keys
 from dustline.runtime.session import session_settings
 from dustline.sources.tables import read_table
-from tests.llm.corpus import ODD_ROWS, documents, groups_of, in_order, prose, vocabulary
+from tests.llm.corpus import ODD_ROWS, documents, groups_of, in_order, prose, reworded, vocabulary
 
 WORDS = vocabulary(12, 2000)
 
@@ -24,22 +26,25 @@ def normal(line: str) -> str:
     return " ".join(re.findall(r"[a-z0-9\x80-\U0010ffff]+", line.lower()))
 
 
-def simhash(form: str) -> int:
-    words = TextBatch(pa.array(set(form.split(" "))))
-    hashes = words.hashes(words.offsets[:-1], words.offsets[1:] - 1)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0)
-    return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
+def similarity(first: str, second: str) -> float:
+    return 1 - edit_distance(first, second) / max(len(first), len(second))
+
+
+def similar_pairs(forms, min_similarity):
+    """Every pair by edit similarity. An edit changes the length by one at most, and spoils at most two bigrams."""
+    counted = (Counter(itertools.pairwise(form)) for form in forms)
+    bigrams = [{(bigram, k) for bigram, count in counts.items() for k in range(count)} for counts in counted]
+    for (m, a), (n, b) in itertools.combinations(enumerate(forms), 2):
+        too_many = (1 - min_similarity) * max(len(a), len(b)) + 1
+        is_possible = abs(len(a) - len(b)) < too_many and len(bigrams[m] - bigrams[n]) < 2 * too_many
+        if is_possible and similarity(a, b) >= min_similarity:
+            yield m, n
 
 
 def by_brute_force(rows, settings=FuzzyLines()):
     distinct = sorted(set(map(tuple, rows)), key=lambda row: (row[0] is None, row[0]))
     forms = sorted({normal(line) for _, text in distinct for line in (text or "").split("\n")} - {""})
-    links = [
-        (m, n)
-        for (m, a), (n, b) in itertools.combinations(enumerate(map(simhash, forms)), 2)
-        if (a ^ b).bit_count() <= settings.max_bits
-        and 1 - edit_distance(forms[m], forms[n]) / max(len(forms[m]), len(forms[n])) >= settings.min_similarity
-    ]
+    links = similar_pairs(forms, settings.min_similarity)
     group_of, seen, results = dict(zip(forms, groups_of(len(forms), links))), set(), {}
     for doc_id, text in distinct:
         lines, staying = (text or "").split("\n"), []
@@ -59,25 +64,41 @@ def with_typos(draw, line, n_typos):
 
 
 @given(st.lists(st.text("aB3é ,.\n\x00", max_size=40), min_size=1, max_size=5))
-def test_normal_forms_and_the_distances_of_their_hashes(texts):
+def test_normal_forms_and_their_keys_do_not_depend_on_the_batch(texts):
     texts = [*texts, prose(random.Random(0), WORDS, 300)][: len(texts) + len(texts) % 2]
     lines = NormalLines(pa.array(texts))
     expected = [(m, n, normal(line)) for m, text in enumerate(texts) for n, line in enumerate(text.split("\n"))]
     forms = lines.forms().to_pylist()
     assert list(zip(lines.owners, lines.line_numbers, forms)) == [line for line in expected if line[2]]
-    hashes = lines.simhashes().view(np.uint64).tolist()
-    for (a, first), (b, second) in itertools.pairwise(zip(hashes, forms)):
-        assert (a ^ b).bit_count() == (simhash(first) ^ simhash(second)).bit_count()
-
-
-@given(st.sampled_from([0, 10**3, 10**6, 10**9, 10**12]), st.sets(st.integers(0, 63), max_size=3))
-def test_some_choice_of_blocks_avoids_every_differing_bit(n_hashes, bits):
-    assert any(mask & sum(1 << bit for bit in bits) == 0 for mask in block_masks(n_hashes, 3))
-
-
-@pytest.mark.parametrize(
-    "settings", [FuzzyLines(), FuzzyLines(max_bits=6, min_similarity=0.992, block_nodes=32, hot_bucket=100)]
-)
+    owners, keys = search_keys(forms, 0.8)
+    for n, form in enumerate(forms):
+        assert keys[owners == n].tolist() == search_keys([form], 0.8)[1].tolist() != []
+
+
+@pytest.mark.parametrize("min_similarity", [0.7, 0.8])
+def test_similar_short_lines_always_share_a_key(min_similarity):
+    draw = random.Random(14)
+    forms = sorted({"".join(draw.choices("aé", k=draw.randint(1, SHORT))) for _ in range(400)})
+    owners, keys = search_keys(forms, min_similarity)
+    own, pairs = [set(keys[owners == n]) for n in range(len(forms))], list(similar_pairs(forms, min_similarity))
+    assert len(pairs) > 100 and all(own[m] & own[n] for m, n in pairs)
+
+
+def test_recall_of_changed_words_and_typos_at_every_length(spark):
+    draw, lengths, lines = random.Random(16), (2, 5, 12, 30, 60, 150), []
+    for n_words, _ in itertools.product(lengths, range(30)):
+        first, second = prose(draw, WORDS, n_words), prose(draw, WORDS, n_words)
+        lines += [first, reworded(draw, WORDS, first, max(n_words // 6, 1))]
+        lines += [second, with_typos(draw, second, max(len(second) // 16, 1))]
+    rows = list(enumerate(lines))
+    expected = {doc_id for doc_id, _, n_removed in by_brute_force(rows) if n_removed}
+    found = {row.doc_id for row in repeated_lines(documents(spark, rows)).collect()}
+    assert found <= expected
+    wanted, recalled = (Counter(lengths[doc_id // 120] for doc_id in ids) for ids in (expected, found))
+    assert all(recalled[n] >= 0.98 * wanted[n] > 20 for n in lengths), (recalled, wanted)
+
+
+@pytest.mark.parametrize("settings", [FuzzyLines(), FuzzyLines(min_similarity=0.992, block_nodes=32, hot_bucket=100)])
 def test_it_matches_brute_force_on_a_crowd_of_variants_and_odd_rows(spark, settings):
     draw = random.Random(12)
     footer, shared = prose(draw, WORDS, 50), [prose(draw, WORDS, draw.randint(2, 70)) for _ in range(15)]
