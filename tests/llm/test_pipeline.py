@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dustline.runtime.scratch import spool
-from tests.llm.corpus import documents, prose, vocabulary
+from tests.llm.corpus import documents, prose, reworded, vocabulary
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, toxic int"
@@ -50,6 +50,16 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
     assert {piece.doc_id for piece in corpus_pipeline.pack(spark, docs, folder).collect()} == set(expected)
 
 
+def test_a_near_copy_with_changed_words_in_long_lines_leaves_nothing_to_pack(spark, tmp_path):
+    draw, words = random.Random(17), vocabulary(1, 300, "aeiklmn")
+    texts = [[prose(draw, words, 60) for _ in range(6)] for _ in range(30)]
+    near_copy = [*texts[0][:2], *(reworded(draw, words, line, 5) for line in texts[0][2:])]
+    rows = [(n, text, "aa", None, len(text)) for n, text in enumerate(map("\n".join, [*texts, near_copy]))]
+    documents(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    documents(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(30))
+
+
 def test_empty_tables(spark, tmp_path):
     documents(spark, [], DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     documents(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
