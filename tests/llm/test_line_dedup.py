@@ -144,3 +144,20 @@ def test_empty_table_and_query(spark, small_dir):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
     rows = read_table(spark, small_dir, "documents").select("doc_id", "text").collect()
     assert in_order(queries.deduplicated_lines(spark, small_dir).collect()) == by_brute_force(rows)
+
+
+def test_search_keys_are_shuffled_in_steps_of_about_the_size_of_the_text(spark):
+    draw, shuffled, shared_buckets = random.Random(18), [], line_dedup.shared_buckets
+    lines = [prose(draw, WORDS, n_words) for n_words in (2, 5, 12, 30, 60, 300) for _ in range(10)]
+    lines += [with_typos(draw, line, 1) for line in lines]
+    rows = list(enumerate(lines))
+
+    def measured(texts, list_entries, n_entries):
+        shuffled.append(sum(column.nbytes for column in list_entries(pa.array(lines))))
+        return shared_buckets(texts, list_entries, n_entries)
+
+    with mock.patch.multiple(line_dedup, shared_buckets=measured, _LEAST_STEP_BYTES=1):
+        found = drop_repeated_lines(documents(spark, rows)).collect()
+    assert in_order(found) == by_brute_force(rows)
+    assert max(shuffled) < len("".join(lines).encode()) < sum(shuffled)
+    assert sum(shuffled) == 2 * search_keys(list(set(map(normal, lines))), 0.8)[1].nbytes
