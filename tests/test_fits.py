@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dustline.jobs import soil_models
 from dustline.plans import models
-from dustline.spatial import dense, fit, multivariate
+from dustline.spatial import dense, fit, imputation, multivariate
 from dustline.spatial.climb import Climb
 from dustline.spatial.imputation import Imputer, flag_unknown, surroundings
 from dustline.spatial.kernels.covariance import Family
@@ -246,6 +246,21 @@ def test_imputation_survives_losing_its_cached_tiles(spark, simulated):
     assert_same_rows(disturbed.completed, fit.fit_groups(table, settings, impute=True).completed)
 
 
+def test_a_finished_group_keeps_its_values_and_leaves_the_passes(spark, simulated):
+    y = np.where(np.arange(700) % 5, simulated.y, np.nan)
+    table = flag_unknown(points(spark, simulated.loc, group=np.arange(700) % 2, y=y))
+    tiles = find_neighbors(table, [Search(), surroundings(10)]).materialized()
+    covariance = Family((0, 0)).at([10.0], 1.5, 0.2)
+    trials = [Trial(group, covariance, seen.centre) for group, seen in overview(tiles, PLANE).items()]
+    with Imputer(tiles, 0.05) as imputer:
+        imputer.evaluate(trials, {})
+        before = imputer.values
+        with mock.patch.object(imputation, "materialize", wraps=imputation.materialize) as stored:
+            imputer.evaluate(trials[1:], {})
+        assert set(bag(stored.call_args.args[0].where("owned"), "group")) == {(1,)}
+        assert sorted(imputer.values.collect()) == sorted(before.collect()) and before.count() == 140
+
+
 def test_groups_without_a_maximum_stay_unfitted(spark, simulated):
     groups = np.repeat([0, 1, 2, 3], [19, 100, 100, 481])
     y = np.select([groups == 1, groups == 2], [0.1, simulated.x @ [0.0, 0.3] + 1], simulated.y)
