@@ -12,6 +12,7 @@ import numpy as np
 _CELLS_PER_UNIT = 2.0**20
 _CANDIDATES_PER_LEAF = 64
 _SEEKERS_PER_BLOCK = 192
+_LEAVES_AT_ONCE = 12
 
 
 @dataclass(frozen=True)
@@ -89,9 +90,9 @@ def nearest(
 
     leaves = _Leaves.of(metric, candidates, m)
     best = np.repeat(np.broadcast_to(reach, len(rows))[:, None].astype(float), m, axis=1)
-    found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
     for block in _split(metric.rescale(seekers.coords), np.arange(len(rows)), _SEEKERS_PER_BLOCK):
-        for active, met in leaves.visit(metric, seekers, block, best[:, -1], thoroughness):
+        found = [(np.empty(0, dtype=int), np.empty(0, dtype=int), np.empty(0))]
+        for active, met in leaves.visit(metric, seekers, block, best[:, -1], earlier_only, thoroughness):
             own = seekers.take(active)
             if earlier_only:
                 met = met[candidates.ids[met] < own.ids.max()]
@@ -106,19 +107,20 @@ def nearest(
             i, j = np.unravel_index(hits, lengths.shape)
             found.append((active[i], met[j], lengths.take(hits)))
 
-    seeker, row, length = map(np.concatenate, zip(*found))
-    close = np.flatnonzero(length <= best[seeker, -1])
-    close = close[np.lexsort((candidates.ids[row[close]], length[close], seeker[close]))]
-    rank = np.arange(len(close)) - np.searchsorted(seeker[close], seeker[close])
-    close, rank = close[rank < m], rank[rank < m]
-    rows[seeker[close], rank], distances[seeker[close], rank] = row[close], length[close]
+        seeker, row, length = map(np.concatenate, zip(*found))
+        close = np.flatnonzero(length <= best[seeker, -1])
+        close = close[np.lexsort((candidates.ids[row[close]], length[close], seeker[close]))]
+        rank = np.arange(len(close)) - np.searchsorted(seeker[close], seeker[close])
+        close, rank = close[rank < m], rank[rank < m]
+        rows[seeker[close], rank], distances[seeker[close], rank] = row[close], length[close]
     return rows, distances
 
 
 class _Leaves(NamedTuple):
-    """Candidates in small compact sets, with the corners of each set's bounding box."""
+    """Candidates in small compact sets, with each set's lowest id and the corners of its bounding box."""
 
     members: list[np.ndarray]
+    first_ids: np.ndarray
     lows: np.ndarray
     highs: np.ndarray
 
@@ -127,13 +129,20 @@ class _Leaves(NamedTuple):
         useful = _first_at_each_place(candidates, m + 1)
         members = list(_split(metric.rescale(candidates.coords), useful, _CANDIDATES_PER_LEAF))
         starts = np.cumsum([0, *map(len, members[:-1])])
-        coords = candidates.coords[:, np.concatenate(members)]
-        return cls(members, *(side.reduceat(coords, starts, axis=1) for side in (np.minimum, np.maximum)))
+        ids, coords = candidates.take(np.concatenate(members))
+        corners = (side.reduceat(coords, starts, axis=1) for side in (np.minimum, np.maximum))
+        return cls(members, np.minimum.reduceat(ids, starts), *corners)
 
     def visit(
-        self, metric: Metric, seekers: Points, block: np.ndarray, bounds: np.ndarray, thoroughness: float
+        self,
+        metric: Metric,
+        seekers: Points,
+        block: np.ndarray,
+        bounds: np.ndarray,
+        earlier_only: bool,
+        thoroughness: float,
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Seekers of the block with candidates to meet. The caller tightens ``bounds`` in between."""
+        """Seekers of the block with a few leaves of candidates to meet. The caller tightens ``bounds`` in between."""
         gaps = metric.gap(*seekers.take(block).box(), self.lows, self.highs)
         order, seen = np.argsort(gaps), 0
         while seen < len(order) and len(block := block[bounds[block] * thoroughness >= gaps[order[seen]]]):
@@ -142,9 +151,17 @@ class _Leaves(NamedTuple):
             places = seekers.coords[:, block, None]
             lengths = metric.gap(places, places, self.lows[:, None, batch], self.highs[:, None, batch])
             near = lengths <= bounds[block, None] * thoroughness
-            if near.any():
-                met = [self.members[leaf] for leaf in batch[near.any(axis=0)]]
-                yield block[near.any(axis=1)], np.concatenate(met)
+            asking, wanted = near.any(axis=1), near.any(axis=0)
+            own, lengths, batch = block[asking], lengths[asking][:, wanted], batch[wanted]
+            while len(batch):
+                useful = lengths <= bounds[own, None]
+                if earlier_only:
+                    useful &= self.first_ids[batch] < seekers.ids[own, None]
+                left = np.flatnonzero(useful.any(axis=0))
+                now, left = left[:_LEAVES_AT_ONCE], left[_LEAVES_AT_ONCE:]
+                if len(now):
+                    yield own[useful[:, now].any(axis=1)], np.concatenate([self.members[leaf] for leaf in batch[now]])
+                lengths, batch = lengths[:, left], batch[left]
 
 
 def _first_at_each_place(points: Points, count: int) -> np.ndarray:

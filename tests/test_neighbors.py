@@ -1,3 +1,4 @@
+import tracemalloc
 from unittest import mock
 
 import numpy as np
@@ -109,6 +110,20 @@ def test_search_within_a_tile(seed, size, extent, m, earlier_only):
         assert found[found >= 0].tolist() == brute_force.nearest(loc, row, among, m).tolist()
 
 
+def test_seekers_that_must_look_far_do_not_meet_a_whole_tile_at_once():
+    loc = np.random.default_rng(6).random((60_000, 2))
+    candidates = Points(2 * np.arange(len(loc)), loc.T)
+    # All but the last are so early that they never find ten neighbours.
+    seekers = Points(np.append(np.full(190, 9), 10**6), loc[:191].T)
+    tracemalloc.start()
+    rows, _ = nearest(Metric((0, 0)), seekers, candidates, 10, earlier_only=True)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (np.sort(rows[:-1]) == [-1] * 5 + [0, 1, 2, 3, 4]).all()
+    assert rows[-1].tolist() == np.argsort(np.hypot(*(loc - loc[190]).T))[:10].tolist()
+    assert peak < 20e6
+
+
 def test_the_curve_never_falls_as_coordinates_rise():
     low = _RANDOM.normal(size=(3, 5_000)) * 10.0 ** _RANDOM.integers(-8, 15, (3, 5_000))
     high = low + _RANDOM.choice([0.0, 1e-7, 1.0, np.inf], low.shape)
