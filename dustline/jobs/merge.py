@@ -3,7 +3,8 @@
 A clean row is a mean over distinct readings, so it cannot be revised from itself. The store therefore
 keeps a ledger of all distinct readings beside the clean table. A load adds to the ledger what it lacks,
 cleans the readings of just the keys that the load names, and carries the other clean rows of their
-parameter-years over unchanged.
+parameter-years over unchanged. Most keys of a load are new, so the stored rows are only matched against
+the few that are not.
 
 The new parameter-years are stored in full before they replace the old ones, and adding a reading twice
 changes nothing. So a load that is repeated, also after a stop at any point, loses and doubles nothing.
@@ -14,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from dustline.functions import first_present, year_of
-from dustline.operators.harmonize import FEED_COLUMNS, clean_measurements, normalize_feed
+from dustline.operators.harmonize import FEED_COLUMNS, clean_measurements, listed_readings, normalize_feed
 from dustline.operators.lookups import Lookups, attach_params
-from dustline.operators.relational import join_null_safe
+from dustline.operators.relational import join_null_safe, stack_tables
+from dustline.operators.skew import colocate, reduce_per_key
 from dustline.runtime import files
 from dustline.runtime.scratch import broadcast_if_small, materialize
-from dustline.schema import MEASUREMENT_KEY, MEASUREMENTS, PARTITION_KEY
+from dustline.schema import MEASUREMENT_KEY, MEASUREMENTS, PARTITION_KEY, SITE_DAY
 from dustline.sources.outputs import save_table
 from dustline.sources.release import read_release, write_measurements
 
@@ -27,7 +29,7 @@ from dustline.sources.release import read_release, write_measurements
 LOAD_COLUMNS = {"first_load": F.min, "last_load": F.max}
 _STORED = StructType([*MEASUREMENTS, *(StructField(name, LongType()) for name in LOAD_COLUMNS)])
 
-_STAGED, _STATE = "staged", "_state"
+_ARRIVED, _STAGED, _STATE = "arrived", "staged", "_state"
 _PUBLISHING, _PUBLISHED = b"publishing", b"published"
 
 
@@ -41,8 +43,9 @@ def merge_load(feed: DataFrame, lookups: Lookups, store: str, load: int) -> None
         files.make_folder(spark, folder)
     _publish_staged(spark, store)
 
-    entries = materialize(_ledger_entries(feed, lookups).withColumn("load", F.lit(load).cast("long")))
-    keys, partitions = (broadcast_if_small(entries.select(*by).distinct()) for by in (["key"], PARTITION_KEY))
+    arrived = save_table(listed_readings(normalize_feed(feed.select(*FEED_COLUMNS)), lookups), store, _ARRIVED)
+    entries = _ledger_entries(arrived, lookups, load)
+    partitions = broadcast_if_small(entries.select(*PARTITION_KEY).distinct())
     years = [row.fact_year for row in partitions.select("fact_year").distinct().collect()]
     in_years = F.col("fact_year").isin(years) | (F.col("fact_year").isNull() & F.lit(None in years))
 
@@ -50,15 +53,17 @@ def merge_load(feed: DataFrame, lookups: Lookups, store: str, load: int) -> None
         return join_null_safe(table.where(in_years), partitions, PARTITION_KEY, "left_semi")
 
     ledger = touched(spark.read.schema(entries.schema).parquet(ledger_path))
-    history = materialize(ledger.join(keys, "key", "left_semi"))
-    unseen = join_null_safe(entries, history, FEED_COLUMNS, "left_anti")
-    # Folders by year and rows sorted by code let a load skip what it doesn't touch, in few files.
-    unseen = unseen.hint("rebalance", "fact_year").sortWithinPartitions("fact_year", "aqs_param_code")
+    known_keys = broadcast_if_small(_keys_in_both(ledger, entries))
+    history = materialize(ledger.join(known_keys, "key", "left_semi"))
+    unseen = _ledger_entries(_unseen(arrived, history), lookups, load)
+    # Folders by year and rows sorted by code let a load skip what it doesn't touch.
+    unseen = unseen.sortWithinPartitions("fact_year", "aqs_param_code")
     unseen.write.parquet(ledger_path, mode="append", partitionBy="fact_year")
 
-    stored = materialize(touched(read_merged(spark, store)).withColumn("key", _key()))
-    carried = stored.join(keys, "key", "left_anti").drop("key")
-    revised = _clean(history.unionByName(entries), lookups, stored.join(keys, "key", "left_semi"))
+    stored = touched(read_merged(spark, store)).withColumn("key", _key())
+    carried = stored.join(known_keys, "key", "left_anti").drop("key")
+    replaced = stored.join(known_keys, "key", "left_semi")
+    revised = _clean(arrived.withColumn("load", F.lit(load).cast("long")), history, replaced, lookups)
     save_table(carried.unionByName(revised), store, _STAGED)
     files.write_bytes(spark, f"{store}/{_STATE}", _PUBLISHING)
     _publish_staged(spark, store)
@@ -80,18 +85,42 @@ def _key(**replacements: Column) -> Column:
     return F.xxhash64(*(replacements.get(name, name) for name in MEASUREMENT_KEY))
 
 
-def _ledger_entries(feed: DataFrame, lookups: Lookups) -> DataFrame:
-    named = normalize_feed(feed.select(*FEED_COLUMNS)).join(lookups.params, ["network", "feed_code"])
-    key = _key(units=first_present("units", "default_units")).alias("key")
-    return named.select(*FEED_COLUMNS, key, "aqs_param_code", year_of("fact_date").alias("fact_year")).distinct()
+def _ledger_entries(readings: DataFrame, lookups: Lookups, load: int) -> DataFrame:
+    return readings.join(lookups.params, ["network", "feed_code"]).select(
+        *FEED_COLUMNS,
+        _key(units=first_present("units", "default_units")).alias("key"),
+        "aqs_param_code",
+        year_of("fact_date").alias("fact_year"),
+        F.lit(load).cast("long").alias("load"),
+    )
 
 
-def _clean(readings: DataFrame, lookups: Lookups, replaced: DataFrame) -> DataFrame:
+def _keys_in_both(ledger: DataFrame, entries: DataFrame) -> DataFrame:
+    if ledger.isEmpty():
+        return ledger.select("key")
+    sides = stack_tables(*(rows.select("key", F.lit(n).alias("side")) for n, rows in enumerate([ledger, entries])))
+    keys = colocate(sides, ["key"]).groupBy("key").agg((F.min("side") < F.max("side")).alias("in_both"))
+    return keys.where("in_both").select("key")
+
+
+def _unseen(arrived: DataFrame, history: DataFrame) -> DataFrame:
+    """The distinct readings that have arrived and that the history lacks."""
+
+    def new_ones(rows: DataFrame, site_day: list[str]) -> DataFrame:
+        readings = rows.groupBy(*dict.fromkeys([*site_day, *FEED_COLUMNS])).agg(F.min("load").alias("load"))
+        return readings.where(F.col("load").isNull()).select(*FEED_COLUMNS)
+
+    return reduce_per_key(stack_tables(arrived, history.select(*FEED_COLUMNS, "load")), SITE_DAY, new_ones)
+
+
+def _clean(arrived: DataFrame, history: DataFrame, replaced: DataFrame, lookups: Lookups) -> DataFrame:
     """The ledger ignores resends, so a key's latest load may be known only to the row that is replaced."""
-    labelled = readings.withColumns(dict.fromkeys(LOAD_COLUMNS, F.col("load")))
     before = replaced.select(*MEASUREMENT_KEY, F.col("last_load").alias("before"))
-    clean = join_null_safe(clean_measurements(labelled, lookups, LOAD_COLUMNS), before, MEASUREMENT_KEY, "left")
-    return clean.withColumn("last_load", F.greatest("last_load", "before")).drop("before")
+    named = attach_params(history.select(*FEED_COLUMNS, "load", F.col("units").alias("as_sent")), lookups.params)
+    dated = join_null_safe(named, before, MEASUREMENT_KEY, "left").withColumn("units", F.col("as_sent"))
+    readings = stack_tables(arrived, materialize(dated.select(*FEED_COLUMNS, "load", "before")))
+    labelled = readings.withColumns({"first_load": F.col("load"), "last_load": F.greatest("load", "before")})
+    return clean_measurements(labelled, lookups, LOAD_COLUMNS)
 
 
 def _publish_staged(spark: SparkSession, store: str) -> None:

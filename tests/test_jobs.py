@@ -116,6 +116,21 @@ def test_a_load_cleans_only_its_own_keys_and_the_ledger_ignores_resends(spark, t
     assert bag(merge.read_merged(spark, store), "fact_value", "last_load") == {(1.5, 1): 49, (3.0, 3): 1}
 
 
+def test_a_load_sets_aside_only_the_stored_rows_that_it_revises(spark, tmp_path):
+    lookups, store, set_aside = builders.lookups(spark), str(tmp_path), []
+    merge.merge_load(builders.feed(spark, [dict(site_code=f"S{n}") for n in range(50)]), lookups, store, 1)
+    late = builders.feed(spark, [dict(site_code=f"S{n}", fact_value=3.0) for n in range(48, 90)])
+
+    def counted(rows):
+        set_aside.append(rows.checkpoint())
+        return set_aside[-1]
+
+    with mock.patch.multiple(merge, materialize=counted, broadcast_if_small=counted):
+        merge.merge_load(late, lookups, store, 2)
+    assert max(rows.count() for rows in set_aside) == 2
+    assert bag(merge.read_merged(spark, store), "fact_value") == {(1.0,): 48, (2.0,): 2, (3.0,): 40}
+
+
 def test_report_tables_equal_their_own_queries(spark, damaged_dir, tmp_path):
     written = report.write_report(tables.read_archive(spark, damaged_dir), str(tmp_path))
     for name in written.keys() - {"digest", "density", "density_zoomed"}:
