@@ -16,7 +16,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from dustline.functions import first_present, year_of
 from dustline.operators.harmonize import FEED_COLUMNS, clean_measurements, listed_readings, normalize_feed
-from dustline.operators.lookups import Lookups, attach_params
+from dustline.operators.lookups import Lookups, attach_params, lookups_for
 from dustline.operators.relational import join_null_safe, stack_tables
 from dustline.operators.skew import colocate, reduce_per_key
 from dustline.runtime import files
@@ -120,7 +120,7 @@ def _clean(arrived: DataFrame, history: DataFrame, replaced: DataFrame, lookups:
     dated = join_null_safe(named, before, MEASUREMENT_KEY, "left").withColumn("units", F.col("as_sent"))
     readings = stack_tables(arrived, materialize(dated.select(*FEED_COLUMNS, "load", "before")))
     labelled = readings.withColumns({"first_load": F.col("load"), "last_load": F.greatest("load", "before")})
-    return clean_measurements(labelled, lookups, LOAD_COLUMNS)
+    return clean_measurements(labelled, lookups_for(readings, lookups), LOAD_COLUMNS)
 
 
 def _publish_staged(spark: SparkSession, store: str) -> None:

@@ -52,6 +52,15 @@ def lookup_tables(
     return Lookups(sites, params, sites_are_small)
 
 
+def lookups_for(readings: DataFrame, lookups: Lookups) -> Lookups:
+    """Lookups that serve these normalised readings. Their own sites may be few enough to broadcast."""
+    if lookups.sites_are_small:
+        return lookups
+    named = broadcast_if_small(readings.select(*SITE_KEY).distinct())
+    sites, sites_are_small = measured(lookups.sites.join(named, list(SITE_KEY), "left_semi"))
+    return Lookups(sites, lookups.params, sites_are_small)
+
+
 def _site_keys(sites: DataFrame) -> DataFrame:
     """Each site under its own padded code and, in CSN, under its padded AQS code as an alias.
 

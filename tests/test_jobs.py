@@ -131,6 +131,15 @@ def test_a_load_sets_aside_only_the_stored_rows_that_it_revises(spark, tmp_path)
     assert bag(merge.read_merged(spark, store), "fact_value") == {(1.0,): 48, (2.0,): 2, (3.0,): 40}
 
 
+def test_a_load_broadcasts_its_own_sites_when_all_sites_are_too_many(spark, tmp_path):
+    lookups, feed = builders.lookups(spark, broadcast_limit_bytes=1), builders.feed(spark, [{}, dict(site_code="8")])
+    with mock.patch.object(merge, "clean_measurements", wraps=clean_measurements) as clean:
+        merge.merge_load(feed, lookups, str(tmp_path), 1)
+    used = clean.call_args.args[1]
+    assert used.sites_are_small and used.sites.count() == 1
+    assert bag(merge.read_merged(spark, str(tmp_path)), "latitude") == {(35.0,): 1, (None,): 1}
+
+
 def test_report_tables_equal_their_own_queries(spark, damaged_dir, tmp_path):
     written = report.write_report(tables.read_archive(spark, damaged_dir), str(tmp_path))
     for name in written.keys() - {"digest", "density", "density_zoomed"}:
