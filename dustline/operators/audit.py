@@ -13,7 +13,7 @@ from dustline.operators.harmonize import normalize_feed, resolve_feed
 from dustline.operators.lookups import attach_sites
 from dustline.operators.relational import distinct_rows, sort_keys, sort_report, stack_tables
 from dustline.operators.replicates import instrument_number
-from dustline.operators.skew import colocate
+from dustline.operators.skew import reduce_per_key
 from dustline.schema import AUDIT_KEY, MEASUREMENT_KEY, PARTITION_KEY, SITE_DAY
 
 POC_KEY = ("aqs_param_code", "param_name", "poc")
@@ -85,17 +85,17 @@ def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def duplicate_keys(readings: DataFrame, keys: Sequence[str] = AUDIT_KEY) -> DataFrame:
     """The repeated keys. ``n_values`` above one marks a conflict rather than harmless copies."""
-    return (
-        distinct_rows(colocate(readings, keys), [*keys, "fact_value"], count_as="n")
-        .groupBy(*keys)
-        .agg(
+
+    def count(rows: DataFrame, by: list[str]) -> DataFrame:
+        values = distinct_rows(rows, [*by, "fact_value"], count_as="n")
+        return values.groupBy(*by).agg(
             F.sum("n").alias("n_rows"),
             F.count("fact_value").alias("n_values"),
             F.min("fact_value").alias("min_value"),
             F.max("fact_value").alias("max_value"),
         )
-        .where(F.col("n_rows") > 1)
-    )
+
+    return reduce_per_key(readings, keys, count).where(F.col("n_rows") > 1)
 
 
 def poc_counts(readings: DataFrame) -> DataFrame:
@@ -133,11 +133,12 @@ def multi_poc_params(counts: DataFrame) -> DataFrame:
 def single_reading_share(readings: DataFrame) -> DataFrame:
     """How often a site-day has one reading, repeats of one instrument, or several instruments."""
     by = ["network", "param_name"]
-    site_days = (
-        distinct_rows(colocate(readings, SITE_DAY), [*by, *SITE_DAY, "poc"], count_as="n")
-        .groupBy(*by, *SITE_DAY)
-        .agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_pocs"))
-    )
+
+    def count(rows: DataFrame, site_day: list[str]) -> DataFrame:
+        instruments = distinct_rows(rows, [*by, *site_day, "poc"], count_as="n")
+        return instruments.groupBy(*by, *site_day).agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_pocs"))
+
+    site_days = reduce_per_key(readings, SITE_DAY, count)
     kinds = site_days.groupBy(*by).agg(
         F.count("*").alias("n_site_days"),
         F.count_if(F.col("n_rows") == 1).alias("n_single"),
@@ -149,16 +150,20 @@ def single_reading_share(readings: DataFrame) -> DataFrame:
 
 def colocated_agreement(readings: DataFrame) -> DataFrame:
     """How far each further instrument of a site and day is from the lowest-numbered one."""
-    instruments = (
-        colocate(drop_missing(readings, [*SITE_DAY, "fact_value"]), SITE_DAY)
-        .groupBy(*MEASUREMENT_KEY, instrument_number().alias("instrument"))
-        .agg(F.avg("fact_value").alias("other"))
-        .where(F.col("instrument") < math.inf)
-    )
-    by_number = Window.partitionBy(*MEASUREMENT_KEY).orderBy("instrument")
-    pairs = instruments.withColumns(
-        {"lowest": F.first("other").over(by_number), "position": F.row_number().over(by_number)}
-    ).where(F.col("position") > 1)
+
+    def pair_up(rows: DataFrame, site_day: list[str]) -> DataFrame:
+        key = list(dict.fromkeys([*site_day, *MEASUREMENT_KEY]))
+        instruments = (
+            rows.groupBy(*key, instrument_number().alias("instrument"))
+            .agg(F.avg("fact_value").alias("other"))
+            .where(F.col("instrument") < math.inf)
+        )
+        by_number = Window.partitionBy(*key).orderBy("instrument")
+        return instruments.withColumns(
+            {"lowest": F.first("other").over(by_number), "position": F.row_number().over(by_number)}
+        ).where(F.col("position") > 1)
+
+    pairs = reduce_per_key(drop_missing(readings, [*SITE_DAY, "fact_value"]), SITE_DAY, pair_up)
     difference = F.col("other") - F.col("lowest")
     return pairs.groupBy("param_name", "units").agg(
         F.count("*").alias("n_pairs"),

@@ -1,38 +1,49 @@
 """Finding the keys that hold too many rows for one task, and spreading those rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dustline.runtime.scratch import broadcast_if_small
+from dustline.runtime.scratch import broadcast_if_small, materialize
 from dustline.schema import DEFAULT_SEED
 
 # Keys with about this many rows count as hot. One with ten times as many is all but never missed.
 HOT_KEY_ROWS = 5_000
 
+# Sorting or aggregating this many rows takes a task a few hundred megabytes at most.
+ROWS_PER_TASK = 1_000_000
+
 _HITS_WHEN_HOT = 10
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot values of ``columns``, or None if there are none.
+    """The hashes of the hot values of ``columns``, or None if there are none, and the table's rough size.
 
     They come from a sample, which only decides how a key is processed and never what becomes of it.
     """
 
     columns: Sequence[str]
     hashes: DataFrame | None
+    n_rows: float = 0
 
     @classmethod
     def find(cls, df: DataFrame, columns: Sequence[str], hot_rows: int = HOT_KEY_ROWS) -> "HotKeys":
         """Scans ``columns`` once."""
-        sample, enough = df.sample(min(_HITS_WHEN_HOT / hot_rows, 1.0), DEFAULT_SEED), min(_HITS_WHEN_HOT, hot_rows)
-        shares = F.floor(F.count("*") / enough).alias("_shares")
-        hot = sample.groupBy(F.xxhash64(*columns).alias("_hot_hash")).agg(shares).where(F.col("_shares") > 0)
-        hot = broadcast_if_small(hot)
-        return cls(columns, None if hot.isEmpty() else hot)
+        fraction, enough = min(_HITS_WHEN_HOT / hot_rows, 1.0), min(_HITS_WHEN_HOT, hot_rows)
+        hits = materialize(df.sample(fraction, DEFAULT_SEED).groupBy(F.xxhash64(*columns).alias("_hot_hash")).count())
+        sampled, most = (figure or 0 for figure in hits.agg(F.sum("count"), F.max("count")).first())
+        hot = hits.select("_hot_hash", F.floor(F.col("count") / enough).alias("_shares")).where(F.col("_shares") > 0)
+        return cls(columns, broadcast_if_small(hot) if most >= enough else None, sampled / fraction)
+
+    def repartition(self, df: DataFrame, *columns: str) -> DataFrame:
+        """Shuffle into as many tasks as the table's size calls for. A small table is left to the session."""
+        n_tasks = math.ceil(self.n_rows / ROWS_PER_TASK)
+        is_large = n_tasks > df.sparkSession.sparkContext.defaultParallelism
+        return df.repartition(n_tasks, *columns) if is_large else df.repartition(*columns)
 
     def shuffle(self, df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
         """The rows of ordinary keys, partitioned by the number ``key``, and the hot rows, spread evenly.
@@ -40,9 +51,9 @@ class HotKeys:
         Both are read from the same shuffle, so ``df`` is computed only once.
         """
         if self.hashes is None:
-            return df, None
+            return self.repartition(df, key), None
         is_hot = F.col("_shares").isNotNull()
-        spread = self._with_shares(df).withColumn(key, F.col(key).bitwiseXOR(_salt())).repartition(key)
+        spread = self.repartition(self._with_shares(df).withColumn(key, F.col(key).bitwiseXOR(_salt())), key)
         # Spark would push a filter on a plain column below the shuffle, and so shuffle each side apart.
         spread = spread.withColumn("_is_hot", F.explode(F.array(is_hot)))
         return spread.where("not _is_hot").select(df.columns), spread.where("_is_hot").select(df.columns)
@@ -75,7 +86,21 @@ def colocate(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     If a key is hot the rows stay where they are, and each aggregation reduces before it shuffles.
     """
-    return df.repartition(*columns) if HotKeys.find(df, columns).hashes is None else df
+    hot_keys = HotKeys.find(df, columns)
+    return hot_keys.repartition(df, *columns) if hot_keys.hashes is None else df
+
+
+def reduce_per_key(
+    df: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame, list[str]], DataFrame]
+) -> DataFrame:
+    """``aggregate(rows, by)`` in tasks of bounded size, for aggregations that all group by at least ``by``.
+
+    ``by`` stands for the ``keys``. Ordinary keys take one shuffle in all. The same shuffle spreads the
+    rows of hot keys, and only what is left of those is shuffled again.
+    """
+    rows, hot = HotKeys.find(df, keys).shuffle(df.withColumn("_part", F.hash(*keys).cast("long")), "_part")
+    reduced = aggregate(rows, ["_part", *keys]).drop("_part")
+    return reduced if hot is None else reduced.unionByName(aggregate(hot, list(keys)))
 
 
 def _salt() -> Column:

@@ -3,6 +3,7 @@
 import re
 from contextlib import ExitStack
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from dustline.jobs.build import build_measurements
 from dustline.jobs.dimensions import dimensions_from_sheets
 from dustline.jobs.report import write_report
+from dustline.operators import audit, skew
 from dustline.operators.harmonize import clean_measurements, harmonize, harmonize_scrubbed, scrub_feed
 from dustline.operators.replicates import collapse_replicates
 from dustline.operators.skew import colocate
@@ -96,6 +98,25 @@ def with_hot_key(table: DataFrame, like: DataFrame) -> DataFrame:
     return table.unionByName(like.withColumn("fact_value", values))
 
 
+@pytest.fixture
+def large_table(spark):
+    """Two readings at each of many sites: enough for four tasks per core, with tasks of 2,000 rows."""
+    rows = spark.range(8_000 * spark.sparkContext.defaultParallelism).crossJoin(readings(spark, [{}]))
+    changes = {"site_code": F.expr("string(id div 2)"), "fact_value": F.expr("double(id % 2)")}
+    with mock.patch.object(skew, "ROWS_PER_TASK", 2_000):
+        yield rows.withColumns(changes).drop("id")
+
+
+def largest_task(df: DataFrame) -> int:
+    return max(bag(df.select(F.spark_partition_id().alias("task"))).values())
+
+
+def test_repeated_keys_are_counted_in_tasks_of_bounded_size(large_table):
+    found = audit.duplicate_keys(large_table).checkpoint()
+    assert bag(found, "n_rows", "n_values", "max_value") == {(2, 2, 1.0): large_table.count() // 2}
+    assert largest_task(found) < 2_000
+
+
 def test_the_build_reads_feeds_with_a_hot_key_twice(spark, small_dir, tmp_path):
     feed, reads = counting_reads(with_hot_key(read_feeds(spark, small_dir), builders.feed(spark, [{}])))
     path = build_measurements(feed, builders.lookups(spark), str(tmp_path))
