@@ -65,15 +65,19 @@ def compare_releases(old: DataFrame, new: DataFrame) -> DataFrame:
     releases = {"old": old, "new": new}
     keys = {label: list(dict.fromkeys([*PARTITION_KEY, *audit_key(rows)])) for label, rows in releases.items()}
     both = stack_tables(*(rows.select(*keys[label], F.lit(1).alias(label)) for label, rows in releases.items()))
-    counts = both.groupBy(both.drop(*releases).columns).agg(*(F.count(label).alias(label) for label in releases))
 
     figures = {}
     for label, n in zip(releases, map(F.col, releases)):
         own = {"rows": n, "keys": n > 0, "dup_keys": n > 1, "extra_rows": F.greatest(n - 1, F.lit(0))}
         figures |= {f"{label}_{name}": figure.cast("long") for name, figure in own.items()}
-    counts, sums = counts.withColumns(figures), [F.sum(name).alias(name) for name in figures]
-    if keys["old"] != keys["new"]:
-        counts = counts.groupBy([name for name in keys["old"] if name in keys["new"]]).agg(*sums)
+    sums = [F.sum(name).alias(name) for name in figures]
+
+    def count(rows: DataFrame, shared: list[str]) -> DataFrame:
+        finest = list(dict.fromkeys([*shared, *keys["old"], *keys["new"]]))
+        counts = rows.groupBy(finest).agg(*(F.count(label).alias(label) for label in releases)).withColumns(figures)
+        return counts if finest == shared else counts.groupBy(shared).agg(*sums)
+
+    counts = reduce_per_key(both, [name for name in keys["old"] if name in keys["new"]], count)
     before, after = F.col("old_rows"), F.col("new_rows")
     return counts.groupBy(*PARTITION_KEY).agg(
         *sums,

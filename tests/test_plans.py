@@ -117,6 +117,14 @@ def test_repeated_keys_are_counted_in_tasks_of_bounded_size(large_table):
     assert largest_task(found) < 2_000
 
 
+def test_releases_are_collapsed_and_compared_in_tasks_of_bounded_size(large_table, plan_of):
+    collapsed, n_rows = collapse_replicates(large_table).checkpoint(), large_table.count()
+    compared = audit.compare_releases(*(rows.withColumn("fact_year", F.lit(2021)) for rows in (large_table, collapsed)))
+    assert largest_task(collapsed) < 2_000
+    assert max(map(int, re.findall(r"hashpartitioning\(.*, (\d+)\)", plan_of(compared)))) > n_rows / 2_000
+    assert bag(compared, "old_rows", "n_resolved", "n_dropped") == {(n_rows, n_rows // 2, 0): 1}
+
+
 def test_the_build_reads_feeds_with_a_hot_key_twice(spark, small_dir, tmp_path):
     feed, reads = counting_reads(with_hot_key(read_feeds(spark, small_dir), builders.feed(spark, [{}])))
     path = build_measurements(feed, builders.lookups(spark), str(tmp_path))
