@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustline.operators.relational import distinct_rows, numeric_columns, select_present
-from dustline.operators.skew import colocate
+from dustline.operators.skew import reduce_per_key
 from dustline.runtime.scratch import materialize
 from dustline.runtime.session import ship_library
 from dustline.schema import ELEMENT_COLUMNS, SITE_DAY
@@ -23,14 +23,15 @@ def pivot_params(readings: DataFrame, columns: Mapping[str, str] = ELEMENT_COLUM
 
     Where instruments, networks or units disagree, a cell is the mean of the distinct values.
     """
-    position = F.array_position(F.lit(list(columns)), F.col("param_name"))
-    numbered = colocate(readings.withColumn("position", position), SITE_DAY)
-    values = distinct_rows(numbered, [*SITE_DAY, "position", "fact_value"])
-    # Conditional means need one aggregation fewer than `pivot`.
     position, value = F.col("position"), F.col("fact_value")
-    return values.groupBy(*SITE_DAY).agg(
-        *(F.avg(F.when(position == k, value)).alias(name) for k, name in enumerate(columns.values(), 1))
-    )
+    # Conditional means need one aggregation fewer than `pivot`.
+    means = [F.avg(F.when(position == k, value)).alias(name) for k, name in enumerate(columns.values(), 1)]
+
+    def widen(rows: DataFrame, by: list[str]) -> DataFrame:
+        return distinct_rows(rows, [*by, "position", "fact_value"]).groupBy(*by).agg(*means)
+
+    numbered = readings.withColumn("position", F.array_position(F.lit(list(columns)), F.col("param_name")))
+    return reduce_per_key(numbered, SITE_DAY, widen)
 
 
 def melt_matrix(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dustline.jobs.build import build_measurements
 from dustline.jobs.dimensions import dimensions_from_sheets
 from dustline.jobs.report import write_report
-from dustline.operators import audit, skew
+from dustline.operators import audit, skew, wide
 from dustline.operators.harmonize import clean_measurements, harmonize, harmonize_scrubbed, scrub_feed
 from dustline.operators.replicates import collapse_replicates
 from dustline.operators.skew import colocate
@@ -125,6 +125,12 @@ def test_releases_are_collapsed_and_compared_in_tasks_of_bounded_size(large_tabl
     assert bag(compared, "old_rows", "n_resolved", "n_dropped") == {(n_rows, n_rows // 2, 0): 1}
 
 
+def test_the_wide_table_is_built_in_tasks_of_bounded_size_beside_a_hot_key(spark, large_table):
+    table = wide.pivot_params(with_hot_key(large_table, readings(spark, [{}]))).checkpoint()
+    assert bag(table, "chlorine") == {(0.5,): large_table.count() // 2, (30_000.5,): 1}
+    assert largest_task(table) < 2_000
+
+
 def test_the_build_reads_feeds_with_a_hot_key_twice(spark, small_dir, tmp_path):
     feed, reads = counting_reads(with_hot_key(read_feeds(spark, small_dir), builders.feed(spark, [{}])))
     path = build_measurements(feed, builders.lookups(spark), str(tmp_path))
