@@ -23,8 +23,12 @@ SLICE_COLUMNS = (
 
 _CODE_PREFIX = "aqs_param_code="
 
-# Opening a file costs more than a megabyte of rows, so a small release is not merged into few tasks.
-_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+_WRITE_TASKS = {
+    # Opening a file costs more than a megabyte of rows, so a small release is not merged into few tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    # A task sorts its rows by folder, and they take about ten times their shuffled size in memory.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 
 
 def _write(readings: DataFrame, path: str, overwrite_mode: str) -> None:
@@ -33,7 +37,7 @@ def _write(readings: DataFrame, path: str, overwrite_mode: str) -> None:
         {"aqs_param_code": blank_to_null("aqs_param_code"), "fact_year": year_of("fact_date")}
     )
     writer = keyed.hint("rebalance", *PARTITION_KEY).write.option("partitionOverwriteMode", overwrite_mode)
-    with session_settings(readings.sparkSession, _MANY_FOLDERS):
+    with session_settings(readings.sparkSession, _WRITE_TASKS):
         writer.parquet(path, mode="overwrite", partitionBy=PARTITION_KEY)
 
 

@@ -3,6 +3,7 @@ import math
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dustline.operators.filters import NoRowsError
@@ -83,3 +84,11 @@ def test_an_empty_release_is_refused(spark, tmp_path, rows):
     (tmp_path / "release" / "aqs_param_code=1").mkdir()
     with pytest.raises(NoRowsError, match="no row"):
         release.read_measurements(spark, path)
+
+
+def test_a_large_folder_is_sorted_and_written_by_several_tasks(spark, tmp_path):
+    noise = {name: F.rand(seed) for seed, name in zip((0, 100, 200), ("fact_value", "mdl", "latitude"))}
+    rows = spark.range(0, 900_000, numPartitions=8).crossJoin(readings(spark, [{}])).withColumns(noise).drop("id")
+    stored = release.read_release(spark, release.write_measurements(rows, str(tmp_path)))
+    sizes = [size for _, size in stored.groupBy("_metadata.file_name").count().collect()]
+    assert sum(sizes) == 900_000 and max(sizes) < 600_000
