@@ -1,4 +1,5 @@
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dustline.llm.support import buckets, linking
+from dustline.llm.support import buckets, edits, linking
 from dustline.llm.support.batches import chunks
 from dustline.llm.support.components import connected_components
 from dustline.llm.support.edits import allowed_edits, edit_distance, within_edits
@@ -33,6 +34,31 @@ def test_edit_distance(first, second, limit):
     assert within_edits(first, second, limit) == (distance <= limit)
 
 
+def with_edits(draw: random.Random, string: str, n_edits: int) -> str:
+    for _ in range(n_edits):
+        at = draw.randrange(len(string))
+        string = string[:at] + "_" * draw.randint(0, 5) + string[at + draw.randint(0, 5) :]
+    return string
+
+
+@pytest.mark.parametrize("alphabet", ["aaaaaaaab", "abcdefghijklmnopqrstuvwxyzé語 "])
+def test_near_copies_are_within_exactly_their_edit_distance(alphabet):
+    draw = random.Random(3)
+    for _ in range(300):
+        first = "".join(draw.choices(alphabet, k=draw.randint(40, 200)))
+        second = with_edits(draw, first, draw.randint(0, 6))
+        distance = edit_distance(first, second)
+        assert within_edits(first, second, distance) and not within_edits(first, second, distance - 1)
+
+
+def test_a_long_near_copy_is_recognised_without_a_table_of_distances():
+    draw = random.Random(4)
+    first = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=20_000))
+    with mock.patch.object(edits, "edit_distance", wraps=edit_distance) as table:
+        assert within_edits(first, with_edits(draw, first, 100), allowed_edits(len(first), 0.8))
+    table.assert_not_called()
+
+
 @pytest.mark.parametrize("min_similarity", [0.5, 0.8, 1.0])
 @pytest.mark.parametrize("alphabet", ["aaaaaaaab", "abcdefghijklmnopqrstuvwxyz0é語 "])
 def test_openings_never_rule_out_a_similar_pair(min_similarity, alphabet):
