@@ -1,3 +1,4 @@
+import tracemalloc
 from unittest import mock
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from dustline.plans import models
 from dustline.spatial import dense, likelihood
 from dustline.spatial.dense import patches
-from dustline.spatial.kernels import conditionals, lasso, matern
+from dustline.spatial.kernels import conditionals, lasso, matern, truncation
 from dustline.spatial.kernels.arrays import lists
 from dustline.spatial.kernels.covariance import Covariance, Family
 from dustline.spatial.kernels.truncation import settle, truncated_mean
@@ -48,6 +49,31 @@ def test_unknown_outcomes_agree_or_are_reported_as_diverged(weight, diverges):
     assert settling.diverged.all() == diverges == (gap > 0.01)
 
 
+def censored_columns(size: int, width: int) -> tuple:
+    """The arguments of ``settle`` for a ring of samples, in which half of all cells are censored."""
+    draw, rows = np.random.default_rng(6), np.arange(size)
+    residuals, upper = draw.normal(size=(size, width)), np.where(draw.random((size, width)) < 0.5, 0.0, np.nan)
+    neighbors, weights = (rows[:, None] + np.arange(1, 11)) % size, draw.random((size, 10)) / 20
+    return residuals, rows, upper, neighbors, weights, np.ones(size), np.eye(width) + 0.5, 1.0
+
+
+def test_many_outcomes_settle_without_a_copy_for_each_neighbour():
+    residuals, *system = censored_columns(20_000, 22)
+    tracemalloc.start()
+    settling = settle(residuals, *system)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert settling.gap.max() < 0.002 and peak < 10 * residuals.nbytes
+
+
+def test_settled_values_do_not_depend_on_how_many_are_swept_at_once():
+    whole, in_blocks = censored_columns(300, 5), censored_columns(300, 5)
+    expected = settle(*whole)
+    with mock.patch.object(truncation, "_VALUES_AT_ONCE", 64):
+        np.testing.assert_allclose(settle(*in_blocks), expected, atol=1e-12)
+    np.testing.assert_allclose(in_blocks[0], whole[0], atol=1e-12)
+
+
 def test_a_lasso_that_runs_out_of_sweeps_says_so():
     with mock.patch.object(lasso, "_MAX_SWEEPS", 0), pytest.raises(ArithmeticError, match="did not converge"):
         lasso.solve_lasso(np.eye(2), np.ones(2), np.zeros(2))
