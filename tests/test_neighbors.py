@@ -2,6 +2,7 @@ import tracemalloc
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from dustline.plans import models
 from dustline.spatial import exchange, neighbors
 from dustline.spatial.kernels.geometry import Metric, Points, nearest, z_order
-from dustline.spatial.tiles import Space
+from dustline.spatial.tiles import LARGEST_TILE, Space, _map_tile
 from tests import brute_force
 from tests.builders import bag, points
 
@@ -128,3 +129,18 @@ def test_the_curve_never_falls_as_coordinates_rise():
     low = _RANDOM.normal(size=(3, 5_000)) * 10.0 ** _RANDOM.integers(-8, 15, (3, 5_000))
     high = low + _RANDOM.choice([0.0, 1e-7, 1.0, np.inf], low.shape)
     assert (z_order(low) <= z_order(high)).all()
+
+
+def test_a_worker_holds_its_tile_once_and_hands_it_on_in_bounded_batches():
+    size, held = LARGEST_TILE, []
+    schema = pa.schema({"group": pa.int64(), "id": pa.int64()})
+    arriving = (pa.record_batch([[0] * 1_000, list(range(n, n + 1_000))], schema) for n in range(0, size, 1_000))
+    at_rest = pa.total_allocated_bytes()
+
+    def measure(part: pa.Table) -> pa.Table:
+        held.append((pa.total_allocated_bytes() - at_rest) / part.nbytes)
+        return part
+
+    leaving = [len(batch) for batch in _map_tile(measure, schema, arriving)]
+    assert max(held) < 1.5
+    assert sum(leaving) == size and max(leaving) <= size / 10
