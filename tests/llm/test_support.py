@@ -12,7 +12,7 @@ from dustline.llm.support import buckets, edits, linking
 from dustline.llm.support.batches import chunks
 from dustline.llm.support.components import connected_components
 from dustline.llm.support.edits import allowed_edits, edit_distance, within_edits
-from dustline.llm.support.openings import Openings, openings_of
+from dustline.llm.support.openings import Openings, _edit_distances, openings_of
 from dustline.llm.support.text import TextBatch
 from dustline.runtime.session import local_table
 from tests.llm.corpus import groups_of
@@ -59,6 +59,36 @@ def test_a_long_near_copy_is_recognised_without_a_table_of_distances():
     table.assert_not_called()
 
 
+def test_a_copy_with_a_typo_in_every_other_word_needs_no_table_either():
+    first = "".join(random.Random(5).choices("abcdefghijklmnopqrstuvwxyz ", k=6_500))
+    second = "".join("_" if at % 13 == 5 else char for at, char in enumerate(first))
+    with mock.patch.object(edits, "edit_distance", wraps=edit_distance) as table:
+        assert within_edits(first, second, 500)
+    table.assert_not_called()
+
+
+@pytest.mark.parametrize("alphabet", ["aaaaaaaab", "abcdefghijklmnopqrstuvwxyzé語 "])
+def test_a_limit_changes_no_distance_within_it(alphabet):
+    draw = random.Random(6)
+    for _ in range(100):
+        first, moved = "".join(draw.choices(alphabet, k=draw.randint(90, 200))), draw.randint(0, 30)
+        second = with_edits(draw, first[moved:] + "#" * draw.randint(0, 30), draw.randint(0, 8))
+        distance = levenshtein(first, second)
+        for limit in (0, distance // 2, distance - 1, distance, distance + 1, 500):
+            for pair in ((first, second), (second, first)):
+                assert min(edit_distance(*pair, limit), limit + 1) == min(distance, limit + 1)
+                assert within_edits(*pair, limit) == (distance <= limit)
+
+
+@pytest.mark.parametrize("width", [64, 128, 192])
+def test_distances_between_openings_are_exact(width):
+    draw = np.random.default_rng(7)
+    first, second = (draw.random((2, 20, width)) ** 4 * np.arange(1, 21)[:, None]).astype(np.uint8)
+    sizes = draw.integers(0, width + 1, 20)
+    expected = [levenshtein(bytes(a), bytes(b[:size])) for a, b, size in zip(first, second, sizes)]
+    assert _edit_distances(first, second, sizes).tolist() == expected
+
+
 @pytest.mark.parametrize("min_similarity", [0.5, 0.8, 1.0])
 @pytest.mark.parametrize("alphabet", ["aaaaaaaab", "abcdefghijklmnopqrstuvwxyz0é語 "])
 def test_openings_never_rule_out_a_similar_pair(min_similarity, alphabet):
