@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def vector(table: pa.Table, name: str) -> np.ndarray:
@@ -12,7 +13,7 @@ def vector(table: pa.Table, name: str) -> np.ndarray:
 
 def matrix(table: pa.Table, name: str) -> np.ndarray:
     """A column of numbers or of equally long lists, one row per row. Null becomes NaN."""
-    column = table[name].combine_chunks()
+    column = table[name].chunk(0) if table[name].num_chunks == 1 else table[name].combine_chunks()
     flat = column.flatten() if pa.types.is_list(column.type) else column
     return flat.to_numpy(zero_copy_only=False).reshape(len(table), len(flat) // max(len(table), 1))
 
@@ -33,8 +34,8 @@ def with_columns(table: pa.Table, columns: dict) -> pa.Table:
 
 def split_groups(table: pa.Table) -> Iterator[pa.Table]:
     """The rows of each ``group``, in the order of their ``slot`` if they have one."""
-    order = [(name, "ascending") for name in ("group", "slot") if name in table.column_names]
-    table = table.sort_by(order)
+    order = pc.sort_indices(table, [(name, "ascending") for name in ("group", "slot") if name in table.column_names])
+    table = table.combine_chunks() if np.array_equal(order, np.arange(len(table))) else table.take(order)
     _, starts, sizes = np.unique(vector(table, "group"), return_index=True, return_counts=True)
     return map(table.slice, starts, sizes)
 

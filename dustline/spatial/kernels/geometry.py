@@ -5,6 +5,7 @@ Coordinates are arrays with one row per axis.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -63,9 +64,18 @@ def z_order(coords: np.ndarray) -> np.ndarray:
     dimensions, size = coords.shape
     cells = np.floor(np.clip(coords, -(2.0**42), 2.0**42) * _CELLS_PER_UNIT).astype(np.int64)
     unsigned = (cells ^ np.iinfo(np.int64).min).astype(">i8", order="C")
-    bits = np.unpackbits(unsigned.view(np.uint8).reshape(dimensions, size, 8), axis=2)
-    woven = np.packbits(bits.transpose(1, 2, 0).reshape(size, 64 * dimensions), axis=1)
-    return woven.view(f"S{8 * dimensions}").ravel()
+    woven = np.zeros((8 * size, dimensions), np.uint8)
+    for axis, own in enumerate(unsigned.view(np.uint8)):
+        woven |= _spread_bytes(axis, dimensions).take(own, axis=0)
+    return woven.reshape(size, 8 * dimensions).view(f"S{8 * dimensions}").ravel()
+
+
+@cache
+def _spread_bytes(axis: int, dimensions: int) -> np.ndarray:
+    """For each value of a byte, its bits with room between them for those of the other axes."""
+    bits = np.zeros((256, 8 * dimensions), np.uint8)
+    bits[:, axis::dimensions] = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1)
+    return np.packbits(bits, axis=1)
 
 
 def nearest(
@@ -84,9 +94,8 @@ def nearest(
     farther than ``thoroughness`` times its ``m``-th distance so far.
     """
     rows = np.full((len(seekers.ids), m), -1, dtype=np.int32)
-    distances = np.full(rows.shape, np.inf)
     if not len(seekers.ids) or not len(candidates.ids):
-        return rows, distances
+        return rows, np.full(rows.shape, np.inf)
 
     leaves = _Leaves.of(metric, candidates, m)
     best = np.repeat(np.broadcast_to(reach, len(rows))[:, None].astype(float), m, axis=1)
@@ -112,8 +121,9 @@ def nearest(
         close = close[np.lexsort((candidates.ids[row[close]], length[close], seeker[close]))]
         rank = np.arange(len(close)) - np.searchsorted(seeker[close], seeker[close])
         close, rank = close[rank < m], rank[rank < m]
-        rows[seeker[close], rank], distances[seeker[close], rank] = row[close], length[close]
-    return rows, distances
+        best[block] = np.inf
+        rows[seeker[close], rank], best[seeker[close], rank] = row[close], length[close]
+    return rows, best
 
 
 class _Leaves(NamedTuple):

@@ -86,10 +86,12 @@ def _search_own_tile(searches: Sequence[Search], space: Space, part: pa.Table) -
     return with_columns(part, added)
 
 
-def _search_with_copies(searches: Sequence[Search], space: Space, part: pa.Table) -> pa.Table:
+def _search_with_copies(searches: Sequence[Search], space: Space, arrived: pa.Table) -> pa.Table:
     """Finish the open points, and drop the copies that turn out to be nobody's neighbour."""
     # Copies have no slot and so follow the tile's own rows. Several tasks may have sent the same.
-    part = part.take(np.sort(np.unique(vector(part, "id"), return_index=True)[1]))
+    distinct = np.sort(np.unique(vector(arrived, "id"), return_index=True)[1])
+    wanted = {"group", "tile", "home", "id", "loc", *(name for s in searches for name in (s.candidates, s.reach))}
+    part = arrived.select([name for name in arrived.column_names if name in wanted]).take(distinct)
     metric, own = space.of(group_of(part)), own_rows(part)
     # The extra last entry here and below takes the slot -1 of missing neighbours.
     needed = np.zeros(len(part) + 1, dtype=bool)
@@ -97,14 +99,14 @@ def _search_with_copies(searches: Sequence[Search], space: Space, part: pa.Table
     results = {}
     for search in searches:
         slots = np.full((len(part), search.m), -1, dtype=np.int32)
-        slots[own] = matrix(part.select([search.name]).take(own), search.name)
+        slots[own] = matrix(arrived.select([search.name]).take(distinct[own]), search.name)
         rows = search.open_rows(part)
         slots[rows], _ = search.run(metric, points_of(part).take(rows), part)
         needed[slots] = True
         results[search.name] = slots
-    renumbered = np.append(np.cumsum(needed[:-1]) - 1, -1).astype(np.int32)
-    found = {name: lists(renumbered[slots]) for name, slots in results.items()}
-    return with_columns(part, {"slot": renumbered[:-1], **found}).filter(needed[:-1])
+    kept, renumbered = np.flatnonzero(needed[:-1]), np.append(np.cumsum(needed[:-1]) - 1, -1).astype(np.int32)
+    found = {name: lists(renumbered[slots[kept]]) for name, slots in results.items()}
+    return with_columns(arrived.drop_columns(list(found)).take(distinct[kept]), {"slot": renumbered[kept], **found})
 
 
 def _list_edges(search: Search, space: Space, part: pa.Table) -> pa.Table:

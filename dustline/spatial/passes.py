@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -45,7 +46,7 @@ class Overview(NamedTuple):
     @classmethod
     def of(cls, columns: np.ndarray, outcomes: int, distances: np.ndarray) -> "Overview":
         """From the model columns, of which the last are the outcomes, and the neighbours' distances."""
-        return cls.of_figures(_figures(columns, outcomes, distances))
+        return cls.of_figures(_figures(columns, np.arange(len(columns)), outcomes, distances))
 
     @classmethod
     def of_figures(cls, figures: pa.Table) -> "Overview":
@@ -81,12 +82,7 @@ def sums_of_part(
     group, rows, results = group_of(part), own_rows(part), []
     for number, trial in enumerate(trials):
         if trial.group == group:
-            columns = model_columns(part) - trial.centre
-            sums = [
-                vecchia_sums(trial.covariance, part, rows, neighbors[rows], columns, slopes).flatten()
-                for neighbors in conditioning_sets(part, trial.covariance.family.outcomes)
-            ]
-            flat = np.append(np.mean(sums, axis=0), extra)
+            flat = np.append(_trial_sums(trial, part, rows, slopes), extra)
             labels = {"trial": np.full(len(flat), number), "position": np.arange(len(flat))}
             results.append(pa.table({**labels, "value": flat}))
     return pa.concat_tables(results) if results else None
@@ -110,24 +106,37 @@ def as_sums(trial: Trial, total: np.ndarray, slopes: bool) -> Sums:
     return Sums.unflatten(total, width, slopes * len(trial.covariance.theta))
 
 
+def _trial_sums(trial: Trial, part: pa.Table, rows: np.ndarray, slopes: bool) -> np.ndarray:
+    columns = model_columns(part)
+    columns -= trial.centre
+    sums = [
+        vecchia_sums(trial.covariance, part, rows, neighbors[rows], columns, slopes).flatten()
+        for neighbors in conditioning_sets(part, trial.covariance.family.outcomes)
+    ]
+    return np.mean(sums, axis=0)
+
+
 def _describe(space: Space, part: pa.Table) -> pa.Table:
-    rows, coords, slots = own_rows(part), coordinates(part), matrix(part, EARLIER)
-    distances = space.of(group_of(part)).length(coords[:, slots] - coords[:, :, None])
-    figures = _figures(model_columns(part)[rows], matrix(part, "y").shape[1], distances[slots >= 0])
+    metric, coords, slots = space.of(group_of(part)), coordinates(part), matrix(part, EARLIER)
+    distances = np.column_stack([metric.length(coords.take(own, axis=1) - coords) for own in slots.T])[slots >= 0]
+    figures = _figures(model_columns(part), own_rows(part), matrix(part, "y").shape[1], distances)
     return with_columns(figures, {"group": np.full(len(figures), group_of(part))})
 
 
-def _figures(columns: np.ndarray, outcomes: int, distances: np.ndarray) -> pa.Table:
+def _figures(columns: np.ndarray, rows: np.ndarray, outcomes: int, distances: np.ndarray) -> pa.Table:
     """A row for each model column, one for the outcomes per observed sample, and one for log distances."""
-    observed = np.isfinite(columns[:, -outcomes:]).any(axis=1)
-    series = [*columns.T, np.full(observed.sum(), float(outcomes)), np.log(distances[distances > 0])]
-    known = [values[np.isfinite(values)] for values in series]
-    return pa.table(
-        {
-            "position": range(len(known)),
-            "n": [len(values) for values in known],
-            "total": [values.sum() for values in known],
-            "low": [values.min(initial=np.inf) for values in known],
-            "high": [values.max(initial=-np.inf) for values in known],
-        }
+    observed, apart = np.isfinite(columns[rows, -outcomes:]).any(axis=1), distances[distances > 0]
+    further = np.full(observed.sum(), float(outcomes)), np.log(apart, out=apart)
+    known = (values[np.isfinite(values)] for values in chain((column[rows] for column in columns.T), further))
+    return pa.Table.from_pylist(
+        [
+            {
+                "position": position,
+                "n": len(values),
+                "total": values.sum(),
+                "low": values.min(initial=np.inf),
+                "high": values.max(initial=-np.inf),
+            }
+            for position, values in enumerate(known)
+        ]
     )
