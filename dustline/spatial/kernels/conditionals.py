@@ -5,6 +5,7 @@ The derivatives and the Fisher information are those of Guinness (2021).
 """
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,18 +42,19 @@ def vecchia_sums(
     slopes: bool,
 ) -> Sums:
     """What ``rows`` add to the sums."""
-    width, count = columns.shape[1], slopes * len(covariance.theta)
+    width, count = columns.shape[1], slopes * len(covariance.varied)
     logdet, logdet_slopes = 0.0, np.zeros(count)
     products, information = np.zeros((1 + count, width, width)), np.zeros((count, count))
     for members, weights, scores in _whitening(covariance, part, rows, neighbors, slopes):
-        whitened = np.ascontiguousarray(weights.transpose(2, 0, 1)) @ columns[members.T]
-        products += np.tensordot(whitened, whitened[:, 0], axes=(0, 0))
+        whitened = np.ascontiguousarray(weights.transpose(2, 0, 1)) @ columns.take(members.T, axis=0)
+        products += (whitened.reshape(len(whitened), -1).T @ whitened[:, 0]).reshape(products.shape)
         logdet -= 2 * np.log(weights[0, -1]).sum()
         logdet_slopes += scores[:, -1].sum(axis=1)
         flat = scores.reshape(count, members.size)
         information += flat @ flat.T - scores[:, -1] @ scores[:, -1].T / 2
     gram_slopes = products[1:] + products[1:].transpose(0, 2, 1)
-    return Sums(len(rows), logdet, products[0], logdet_slopes, gram_slopes, information)
+    sums = Sums(len(rows), logdet, products[0], logdet_slopes, gram_slopes, information)
+    return sums.among(len(covariance.theta), covariance.varied) if slopes else sums
 
 
 def dense_sums(
@@ -64,10 +66,8 @@ def dense_sums(
 ) -> Sums:
     """The exact sums of few enough rows to hold their matrix, each the mean of ``repeats`` samples."""
     size = len(columns)
-    row, column = np.tril_indices(size, -1)
+    row, column, layout = _pairs_of(size)
     pairs = covariance.between(coords.take(row, axis=1) - coords.take(column, axis=1), slopes=slopes)
-    layout = np.diag(len(row) + np.arange(size))
-    layout[row, column] = layout[column, row] = np.arange(len(row))
     diagonal = covariance.total(np.zeros(size, dtype=int), slopes, repeats)
     matrices = np.hstack([pairs, diagonal]).take(layout, axis=1)
     logdet = 2 * np.log(np.diag(np.linalg.cholesky(matrices[0]))).sum()
@@ -85,6 +85,15 @@ def dense_sums(
     )
 
 
+@lru_cache(maxsize=1)
+def _pairs_of(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cells below a diagonal, and for every cell its place among these, followed by those on it."""
+    row, column = np.tril_indices(size, -1)
+    layout = np.diag(len(row) + np.arange(size))
+    layout[row, column] = layout[column, row] = np.arange(len(row))
+    return row, column, layout
+
+
 def _whitening(
     covariance: Covariance, part: pa.Table, rows: np.ndarray, neighbors: np.ndarray, slopes: bool
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -100,16 +109,19 @@ def _whitening(
     column, row = np.triu_indices(size, 1)
     below = [slice(*np.searchsorted(column, [j, j + 1])) for j in range(size)]
     step = max(_BATCH_PAIRS // len(row), 1)
+    alike = np.full((size, 1), covariance.outcome or 0)
+    all_outcomes, all_samples = (vector(part, name) if stacked else None for name in ("outcome", "sample"))
     for start in range(0, len(rows), step):
         members = np.vstack([neighbors[start : start + step].T, rows[start : start + step]])
         places = coords.take(members, axis=1)
-        outcomes = vector(part, "outcome")[members] if stacked else np.zeros((size, 1), dtype=int)
+        outcomes = all_outcomes.take(members) if covariance.mixes_outcomes else alike
         offsets = places.take(row, axis=1) - places.take(column, axis=1)
         pairs = covariance.between(offsets, outcomes[row], outcomes[column], slopes)
         if stacked:
-            samples = vector(part, "sample")[members]
-            twins = samples[row] == samples[column]
-            pairs[:, twins] += covariance.shared_noise(outcomes[row][twins], outcomes[column][twins], slopes)
+            samples = all_samples.take(members)
+            twin, owner = np.divmod(np.flatnonzero(samples[row] == samples[column]), members.shape[1])
+            sides = (all_outcomes[members[side[twin], owner]] for side in (row, column))
+            pairs[:, twin, owner] += covariance.shared_noise(*sides, slopes)
         diagonal = covariance.total(outcomes, slopes)
         # A missing neighbour is made independent of all others, which gives it no weight.
         if len(short := np.flatnonzero(members[-2] < 0)):

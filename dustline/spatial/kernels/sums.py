@@ -48,6 +48,12 @@ class Sums(NamedTuple):
     def flatten(self) -> np.ndarray:
         return np.concatenate([np.ravel(part) for part in self])
 
+    def among(self, parameters: int, positions: np.ndarray) -> "Sums":
+        """With the derivatives at these positions among so many parameters, and zero for all others."""
+        spread = np.eye(parameters)[:, positions]
+        slopes = (np.tensordot(spread, own, axes=1) for own in (self.logdet_slopes, self.gram_slopes))
+        return Sums(*self[:3], *slopes, spread @ self.information @ spread.T)
+
     def loglik(self, coefficients: np.ndarray, scale: np.ndarray) -> float:
         """The log-likelihood at the given coefficients and scale."""
         misfit = np.trace(np.linalg.solve(scale, self._residual_squares(self.gram, coefficients)))

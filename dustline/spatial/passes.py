@@ -16,7 +16,7 @@ from dustline.spatial.kernels.conditionals import model_columns, vecchia_sums
 from dustline.spatial.kernels.covariance import Covariance
 from dustline.spatial.kernels.sums import Sums
 from dustline.spatial.search import EARLIER
-from dustline.spatial.stacking import conditioning_sets
+from dustline.spatial.stacking import stacked_sums
 from dustline.spatial.tiles import Space, Tiles, own_rows
 
 SUMS_SCHEMA = "trial int, position int, value double"
@@ -109,11 +109,9 @@ def as_sums(trial: Trial, total: np.ndarray, slopes: bool) -> Sums:
 def _trial_sums(trial: Trial, part: pa.Table, rows: np.ndarray, slopes: bool) -> np.ndarray:
     columns = model_columns(part)
     columns -= trial.centre
-    sums = [
-        vecchia_sums(trial.covariance, part, rows, neighbors[rows], columns, slopes).flatten()
-        for neighbors in conditioning_sets(part, trial.covariance.family.outcomes)
-    ]
-    return np.mean(sums, axis=0)
+    if trial.covariance.mixes_outcomes:
+        return stacked_sums(trial.covariance, part, rows, columns, slopes)
+    return vecchia_sums(trial.covariance, part, rows, matrix(part, EARLIER)[rows], columns, slopes).flatten()
 
 
 def _describe(space: Space, part: pa.Table) -> pa.Table:

@@ -6,12 +6,16 @@ on rows of its own outcome only. It keeps an outcome's own terms true to that ou
 related outcomes do not quite follow the model's cross-covariance.
 """
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dustline.spatial.kernels.arrays import matrix, vector
+from dustline.spatial.kernels.conditionals import vecchia_sums
+from dustline.spatial.kernels.covariance import Covariance
 from dustline.spatial.search import EARLIER, Search
 
 
@@ -25,12 +29,17 @@ def own_outcome_searches(outcomes: int, m: int) -> list[Search]:
     return [Search(f"{EARLIER}_{k}", m, seekers=flag, candidates=flag) for k, flag in enumerate(flags)]
 
 
-def conditioning_sets(part: pa.Table, outcomes: int) -> list[np.ndarray]:
-    """The neighbours of every row, for each likelihood that enters the mean. A single outcome has one."""
-    if outcomes == 1:
-        return [matrix(part, EARLIER)]
-    own = np.max([matrix(part, f"{EARLIER}_{k}") for k in range(outcomes)], axis=0)
-    return [_with_own_sample(part, outcomes), own]
+def stacked_sums(
+    covariance: Covariance, part: pa.Table, rows: np.ndarray, columns: np.ndarray, slopes: bool
+) -> np.ndarray:
+    """What ``rows`` add to the flattened sums of the mean of both likelihoods."""
+    outcomes = covariance.family.outcomes
+    total = vecchia_sums(covariance, part, rows, _with_own_sample(part, outcomes)[rows], columns, slopes).flatten()
+    for k in range(outcomes):
+        own = rows[vector(part, "outcome")[rows] == k]
+        neighbors = matrix(part, f"{EARLIER}_{k}")[own]
+        total += vecchia_sums(replace(covariance, outcome=k), part, own, neighbors, columns, slopes).flatten()
+    return total / 2
 
 
 def _with_own_sample(part: pa.Table, outcomes: int) -> np.ndarray:

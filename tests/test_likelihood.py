@@ -105,6 +105,20 @@ def test_gradient_matches_differences(family):
             np.testing.assert_allclose(ours, theirs, atol=1e-9)
 
 
+@pytest.mark.parametrize(("outcome", "n_varied"), [(0, 4), (1, 5), (2, 5)])
+def test_rows_of_one_outcome_get_the_same_sums_from_fewer_derivatives(outcome, n_varied):
+    random, size, family = np.random.default_rng(3), 14, Family((0, 0, 1), outcomes=3)
+    loc, columns, rows = random.normal(size=(size, 3)), random.normal(size=(size, 3)), np.arange(size)
+    part = pa.table({"loc": lists(loc), "sample": rows, "outcome": np.full(size, outcome)})
+    all_earlier = np.where(np.tri(size, size - 1, -1), np.arange(size - 1), -1)
+    theta = family.at([1.0, 1.0], 1.2, 0.3).theta
+    theta += random.uniform(-0.4, 0.4, len(theta))
+    own, whole = Covariance(family, theta, outcome), Covariance(family, theta)
+    assert len(own.varied) == n_varied and len(whole.varied) == 18
+    both = (conditionals.vecchia_sums(each, part, rows, all_earlier, columns, True) for each in (own, whole))
+    np.testing.assert_allclose(*(sums.flatten() for sums in both), atol=1e-6)
+
+
 def test_conditional_densities(spark, damaged_dir, samples):
     result = soil.by_id(models.vecchia_loglik(spark, damaged_dir))
     sets = [members for stack in samples.sets for members in stack]
