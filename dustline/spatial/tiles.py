@@ -66,12 +66,30 @@ class Tiles:
         return self.frame.mapInArrow(partial(_map_tile, function, to_arrow_schema(schema)), schema)
 
     def rewritten(self, function: PartFunction, schema: StructType) -> "Tiles":
-        return Tiles(self.map(function, schema), self.count)
+        """The tiles that ``function`` makes of these. It keeps a part's group, and gives rows in ``slot`` order."""
+        return _RewrittenTiles(self.map(function, schema), self.count, self, function)
 
     def materialized(self) -> "Tiles":
         return Tiles(materialize(self.frame), self.count)
 
 
+@dataclass(frozen=True)
+class _RewrittenTiles(Tiles):
+    """Tiles that ``rewrite`` has yet to make from those of ``source``."""
+
+    source: Tiles
+    rewrite: PartFunction
+
+    def map(self, function: PartFunction, schema: StructType | str) -> DataFrame:
+        """Both steps run in one call. Apart, each would take a Python worker with its own copy of the tile."""
+        return self.source.map(partial(_in_turn, self.rewrite, to_arrow_schema(self.frame.schema), function), schema)
+
+
+def _in_turn(first: PartFunction, schema: pa.Schema, second: PartFunction, part: pa.Table) -> pa.Table | None:
+    part = combine_tables([first(part)], schema)
+    return second(part) if len(part) else None
+
+
 def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
 

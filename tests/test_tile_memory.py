@@ -12,7 +12,7 @@ from dustline.spatial.kernels.arrays import coordinates, lists, matrix, split_gr
 from dustline.spatial.kernels.covariance import Family
 from dustline.spatial.kernels.geometry import Metric, z_order
 from dustline.spatial.search import EARLIER
-from dustline.spatial.tiles import LARGEST_TILE, Space
+from dustline.spatial.tiles import LARGEST_TILE, Space, Tiles
 
 AXES = (0, 0, 0)
 
@@ -58,3 +58,11 @@ def test_a_tile_is_described_one_column_at_a_time(tile):
 def test_a_pass_holds_the_columns_of_one_trial_at_a_time(tile):
     trials = [passes.Trial(0, Family(AXES).at([0.1], 0.5, 0.2), np.zeros(20))] * 2
     assert peak_bytes(lambda: passes.sums_of_part(trials, False, tile)) < 1.5 * tile.nbytes
+
+
+def test_a_rewritten_tile_is_read_in_the_worker_that_rewrites_it(spark):
+    tiles = Tiles.gather(spark.range(12).selectExpr("id", "id % 3 AS group", "int(id % 2) AS tile"), 2)
+    late = tiles.rewritten(lambda part: part.filter(part["id"].to_numpy() > 7), tiles.frame.schema)
+    read = late.map(lambda part: pa.table({"id": [part["id"][0].as_py()]}), "id long")
+    assert read._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sorted(row.id for row in read.collect()) == [8, 9, 10, 11]
