@@ -2,32 +2,37 @@
 
 Rescanning a pre-token for its best pair after every merge takes quadratic time. Here its parts form a
 linked list, and mergeable positions wait in one bucket per rank. A hierarchy of bitmaps tells which
-buckets are occupied, so three find-first-set steps give the next rank whatever the length.
+buckets are occupied, so three find-first-set steps give the next rank whatever the length. Many pre-tokens
+share one queue, so that those steps are taken once for a whole bucket.
 """
 
 import base64
-from array import array
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cached_property
 from heapq import heappop, heappush
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import DataFrame
 
-from dustline.llm.support.arrays import binary_array, list_array, offsets_of
-from dustline.llm.support.batches import Columns, map_batches, map_texts
-
-# The pre-tokenizer of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from dustline.llm.support.arrays import binary_array, list_array, offsets_of, run_offsets
+from dustline.llm.support.batches import Columns, chunks, map_batches, map_texts
+from dustline.llm.support.pre_tokens import SPLIT_PATTERN, pre_tokens
 
 _CACHED_PRE_TOKENS = 600_000
 _LONGEST_CACHED = 32
 _ROWS_PER_DECODE = 256
+_ID_BYTES = 4
+_NO_RANK = -1
+
+# Enough pre-tokens to fill buckets, and few enough for their linked list to stay in the processor's cache.
+_BYTES_PER_QUEUE = 1 << 13
 
 
 class RankQueue:
@@ -37,13 +42,18 @@ class RankQueue:
         self._buckets: dict[int, list[int]] = defaultdict(list)
         self._leaves = [0] * (n_ranks // 64 + 1)
         self._branches = [0] * (n_ranks // 4096 + 1)
-        self._root = 0
+        self._root = self._lowest = 0
 
     def push(self, rank: int, position: int) -> None:
-        heappush(self._buckets[rank], position)
-        self._leaves[rank >> 6] |= 1 << (rank & 63)
-        self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
-        self._root |= 1 << (rank >> 12)
+        bucket = self._buckets[rank]
+        if not bucket:
+            self._occupy(rank)
+        heappush(bucket, position)
+
+    def fill(self, rank: int, positions: list[int]) -> None:
+        """Push one or more ascending positions into a bucket that is empty."""
+        self._occupy(rank)
+        self._buckets[rank].extend(positions)
 
     def drain(self) -> Iterator[tuple[int, int]]:
         """Yield ``(rank, position)`` until nothing is left, including what is pushed meanwhile."""
@@ -53,16 +63,22 @@ class RankQueue:
             branch_bits = branches[branch]
             leaf = (branch << 6) + (branch_bits & -branch_bits).bit_length() - 1
             leaf_bits = leaves[leaf]
-            rank = (leaf << 6) + (leaf_bits & -leaf_bits).bit_length() - 1
+            self._lowest = rank = (leaf << 6) + (leaf_bits & -leaf_bits).bit_length() - 1
             bucket = buckets[rank]
-            position = heappop(bucket)
+            while bucket and self._lowest == rank:
+                yield rank, heappop(bucket)
             if not bucket:
-                leaves[leaf] = leaf_bits = leaf_bits & (leaf_bits - 1)
-                if not leaf_bits:
-                    branches[branch] = branch_bits = branch_bits & (branch_bits - 1)
-                    if not branch_bits:
-                        self._root = root & (root - 1)
-            yield rank, position
+                leaves[leaf] ^= 1 << (rank & 63)
+                if not leaves[leaf]:
+                    branches[branch] ^= 1 << (leaf & 63)
+                    if not branches[branch]:
+                        self._root ^= 1 << branch
+
+    def _occupy(self, rank: int) -> None:
+        self._leaves[rank >> 6] |= 1 << (rank & 63)
+        self._branches[rank >> 12] |= 1 << (rank >> 6 & 63)
+        self._root |= 1 << (rank >> 12)
+        self._lowest = min(self._lowest, rank)
 
 
 class Vocabulary:
@@ -73,6 +89,7 @@ class Vocabulary:
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes.")
         self.ranks, self.pattern = dict(ranks), regex.compile(pattern)
         self.size = max(ranks.values()) + 1
+        self._broadcasts: dict[SparkContext, Broadcast] = {}
 
     @classmethod
     def read(cls, path: str, pattern: str = SPLIT_PATTERN) -> "Vocabulary":
@@ -83,10 +100,18 @@ class Vocabulary:
     def __reduce__(self):
         return type(self), (self.ranks, self.pattern.pattern)
 
+    def shared(self, context: SparkContext) -> Broadcast:
+        """One broadcast for all steps. A worker drops any that its next task lacks, and with it all it has merged."""
+        if context not in self._broadcasts:
+            self._broadcasts[context] = context.broadcast(self)
+        return self._broadcasts[context]
+
     def encode(self, texts: list[str]) -> pa.ListArray:
-        look_up = self._encoded.__getitem__
-        packed = [b"".join(map(look_up, self.pattern.findall(text))) for text in texts]
-        return list_array(np.array([len(ids) // 4 for ids in packed]), np.frombuffer(b"".join(packed), "i4"))
+        pieces = pre_tokens(texts, self.pattern)
+        distinct = pieces.values.dictionary_encode()
+        packed = pa.array(self._packed_ids(distinct.dictionary), pa.binary()).take(distinct.indices)
+        bounds = offsets_of(pc.binary_length(packed).to_numpy())[pieces.offsets.to_numpy()] // _ID_BYTES
+        return list_array(np.diff(bounds), np.frombuffer(packed.buffers()[2], np.int32, bounds[-1]))
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         tokens = self._tokens.take(ids.flatten())
@@ -95,45 +120,71 @@ class Vocabulary:
         return binary_array(byte_offsets[token_offsets], tokens.buffers()[2])
 
     def merge(self, piece: bytes) -> list[int]:
-        """The ids of one pre-token. A part is known by the position of its first byte."""
-        rank_of, size, queue = self.ranks.get, len(piece), self._queue
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
-        after, before = list(range(1, size + 2)), list(range(-1, size))
-        waiting = [rank_of(piece[start : start + 2]) for start in range(size - 1)] + [None]
-        for start, rank in enumerate(waiting):
-            if rank is not None:
-                queue.push(rank, start)
-
+        """The ids of one pre-token."""
+        return np.frombuffer(self._packed_ids(pa.array([piece]))[0], np.int32).tolist()
+
+    def _packed_ids(self, pieces: pa.BinaryArray) -> list[bytes]:
+        """Each pre-token's ids as 32-bit integers. Frequent ones turn up early, so a full cache stops growing."""
+        known, listed = self._known, pieces.to_numpy(False)
+        packed = list(map(known.get, listed))
+        new = np.array([row for row, ids in enumerate(packed) if ids is None], np.int64)
+        for chunk in chunks(pieces.take(new), _BYTES_PER_QUEUE):
+            some = listed[new[chunk]].tolist()
+            for row, piece, ids in zip(new[chunk].tolist(), some, self._merge_together(some).to_numpy(False)):
+                packed[row] = ids
+                if len(known) < _CACHED_PRE_TOKENS + len(self.ranks) and len(piece) <= _LONGEST_CACHED:
+                    known[piece] = ids
+        return packed
+
+    def _merge_together(self, pieces: Sequence[bytes]) -> pa.BinaryArray:
+        """The packed ids of pre-tokens that are laid end to end. A part is known by the position of its first byte."""
+        data, bounds = b"".join(pieces), offsets_of(np.array([len(piece) for piece in pieces]))
+        values, at_bound = np.frombuffer(data, np.uint8), np.zeros(len(data) + 1, bool)
+        at_bound[bounds] = True
+        pairs = np.where(at_bound[1:], _NO_RANK, self._pair_ranks[values, np.roll(values, -1)])
+        queue, mergeable = RankQueue(self.size), np.flatnonzero(pairs != _NO_RANK)
+        mergeable = mergeable[np.argsort(pairs[mergeable], kind="stable")]
+        ids, waiting, starts = self._byte_ranks[values].tolist(), pairs.tolist(), mergeable.tolist()
+        for first, last in pairwise(run_offsets(pairs[mergeable]).tolist()):
+            queue.fill(waiting[starts[first]], starts[first:last])
+
+        rank_of, push, is_bound = self.ranks.get, queue.push, at_bound.tobytes()
+        before = list(range(-1, len(data) + 1))
+        after = before[2:]
         for rank, start in queue.drain():
             if waiting[start] != rank:
                 continue  # Stale: one of the two parts has been merged since.
-            waiting[start] = waiting[after[start]] = None
-            end = after[start] = after[after[start]]
+            second = after[start]
+            ids[start], ids[second] = rank, _NO_RANK
+            waiting[start] = waiting[second] = None
+            end = after[start] = after[second]
             before[end] = start
-            if end < size:
-                waiting[start] = rank = rank_of(piece[start : after[end]])
+            if not is_bound[end]:
+                waiting[start] = rank = rank_of(data[start : after[end]])
                 if rank is not None:
-                    queue.push(rank, start)
-            if start > 0:
+                    push(rank, start)
+            if not is_bound[start]:
                 left = before[start]
-                waiting[left] = rank = rank_of(piece[left:end])
+                waiting[left] = rank = rank_of(data[left:end])
                 if rank is not None:
-                    queue.push(rank, left)
+                    push(rank, left)
 
-        ids, start = [], 0
-        while start < size:
-            ids.append(rank_of(piece[start : after[start]]))
-            start = after[start]
-        return ids
+        merged = np.array(ids, np.int32)
+        parts = np.flatnonzero(merged != _NO_RANK)
+        return binary_array(_ID_BYTES * np.searchsorted(parts, bounds), merged[parts])
+
+    @cached_property
+    def _known(self) -> dict[bytes, bytes]:
+        """A pre-token that is in the vocabulary is one token, whether or not merges lead to it."""
+        return {b"": b""} | {token: np.int32(rank).tobytes() for token, rank in self.ranks.items()}
 
     @cached_property
-    def _queue(self) -> RankQueue:
-        return RankQueue(self.size)
+    def _byte_ranks(self) -> np.ndarray:
+        return np.array([self.ranks[bytes([byte])] for byte in range(256)])
 
     @cached_property
-    def _encoded(self) -> dict[str, bytes]:
-        return _MergedOnDemand(self.merge)
+    def _pair_ranks(self) -> np.ndarray:
+        return np.array([self.ranks.get(pair.to_bytes(2), _NO_RANK) for pair in range(256 * 256)]).reshape(256, 256)
 
     @cached_property
     def _tokens(self) -> pa.BinaryArray:
@@ -141,20 +192,6 @@ class Vocabulary:
         return pa.array([by_rank.get(rank) for rank in range(self.size)], pa.binary())
 
 
-class _MergedOnDemand(dict[str, bytes]):
-    """The ids of pre-tokens, as packed 32-bit integers. Frequent ones turn up early, so a full cache stops growing."""
-
-    def __init__(self, merge: Callable[[bytes], list[int]]):
-        super().__init__()
-        self._merge = merge
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self._merge(piece.encode())).tobytes()
-        if len(self) < _CACHED_PRE_TOKENS and len(piece) <= _LONGEST_CACHED:
-            self[piece] = ids
-        return ids
-
-
 def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id`` and ``ids`` for each row of ``docs`` (``doc_id``, ``text``; other columns are ignored).
 
@@ -162,7 +199,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     equal rank the leftmost merges first. A null or empty text has no ids. Null and repeated document
     ids are passed through.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = vocabulary.shared(docs.sparkSession.sparkContext)
 
     def encode(rows: pa.RecordBatch) -> Columns:
         return {"doc_id": rows["doc_id"], "ids": shared.value.encode(rows["text"].to_pylist())}
@@ -175,7 +212,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null lists and null ids decode to nothing. An id outside the vocabulary is an error.
     """
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = vocabulary.shared(encoded.sparkSession.sparkContext)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:

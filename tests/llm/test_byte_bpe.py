@@ -1,7 +1,9 @@
 import hashlib
 import random
+from unittest import mock
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dustline.llm import queries
 from dustline.llm.byte_bpe import SPLIT_PATTERN, RankQueue, Vocabulary, decode_documents, encode_documents
+from dustline.llm.support.pre_tokens import pre_tokens
 from dustline.llm.support.vocabulary import tokenizer_file
 from dustline.sources.tables import read_table
 from tests.llm.corpus import ODD_ROWS, documents, in_order
@@ -39,6 +42,44 @@ def test_any_text_is_encoded_as_by_the_library(vocabulary, expected_ids, text):
     assert vocabulary.encode([text]).to_pylist() == [expected_ids(text)]
 
 
+_FRAGMENTS = st.sampled_from([*"''  stmdlrve1².\n\x1c\x85\u2003漢\0", "'re", "'ve", "'ll"]) | st.characters(codec="utf-8")
+
+
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\w+|\s"])
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(_FRAGMENTS).map("".join), max_size=6))
+def test_texts_split_together_give_the_matches_of_each(pattern, texts):
+    expected = [[piece.encode() for piece in regex.findall(pattern, text)] for text in texts]
+    assert pre_tokens(texts, regex.compile(pattern)).to_pylist() == expected
+
+
+def test_new_pre_tokens_share_a_queue_and_are_merged_only_once(vocabulary, expected_ids):
+    draw, fresh = random.Random(5), Vocabulary(vocabulary.ranks)
+    texts = [" ".join("".join(draw.choices("aeiournsté", k=9)) for _ in range(20)) for _ in range(20)] * 5
+    with mock.patch.object(RankQueue, "drain", autospec=True, side_effect=RankQueue.drain) as drain:
+        for _ in range(2):
+            assert fresh.encode(texts).to_pylist() == [expected_ids(text) for text in texts]
+    assert drain.call_count == 1
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_pre_tokens_in_one_queue_merge_as_they_do_alone_under_any_ranks(seed):
+    draw = random.Random(seed)
+    tokens = dict.fromkeys(bytes(draw.choices(b"ab ", k=draw.randint(2, 5))) for _ in range(80))
+    ranks = {bytes([byte]): byte for byte in range(256)} | {token: rank for rank, token in enumerate(tokens, 256)}
+    library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = ["".join(draw.choices("aaaabbb ", k=size)) for size in range(200)]
+    assert Vocabulary(ranks).encode(texts).to_pylist() == [library.encode_ordinary(text) for text in texts]
+
+
+def test_encoding_and_decoding_share_one_broadcast(spark, vocabulary):
+    fresh, context = Vocabulary(vocabulary.ranks), spark.sparkContext
+    with mock.patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+        found = decode_documents(encode_documents(documents(spark, [(1, "fine dust")]), fresh), fresh)
+    broadcast.assert_called_once_with(fresh)
+    assert found.first().decoded == b"fine dust"
+
+
 def test_a_merge_may_open_one_of_lower_rank():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256, b"ab": 257, b"ca": 258}
     assert Vocabulary(ranks).merge(b"abcab") == [256, 257]
