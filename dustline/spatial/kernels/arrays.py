@@ -6,6 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+_ROWS_PER_BLOCK = 2_000
+
 
 def vector(table: pa.Table, name: str) -> np.ndarray:
     return table[name].to_numpy()
@@ -28,6 +30,11 @@ def lists(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, rows.ravel())
 
 
+def row_blocks(size: int) -> Iterator[slice]:
+    """Slices of so many rows, short enough for what is worked out about their neighbours to stay small."""
+    return (slice(start, start + _ROWS_PER_BLOCK) for start in range(0, size, _ROWS_PER_BLOCK))
+
+
 def with_columns(table: pa.Table, columns: dict) -> pa.Table:
     return pa.table({**dict(zip(table.column_names, table.columns)), **columns})
 

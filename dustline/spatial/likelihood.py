@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.spatial.kernels.arrays import group_of, matrix, vector, with_columns
+from dustline.spatial.kernels.arrays import group_of, matrix, row_blocks, vector, with_columns
 from dustline.spatial.kernels.conditionals import kriging
 from dustline.spatial.kernels.covariance import Covariance, Family
 from dustline.spatial.kernels.geometry import Metric
@@ -153,10 +153,12 @@ def _outcomes(points: DataFrame) -> DataFrame:
 
 def _conditionals(model: Matern, search: Search, part: pa.Table) -> pa.Table:
     rows = np.intersect1d(own_rows(part), search.seeker_rows(part), assume_unique=True)
-    neighbors = matrix(part, search.name)[rows]
-    weights, variance = kriging(model.covariance, part, rows, neighbors)
-    residuals = np.append(vector(part, "y") - model.mean, 0.0)[neighbors]
-    mean = model.mean + (weights * residuals).sum(axis=1)
+    slots, residuals = matrix(part, search.name), np.append(vector(part, "y") - model.mean, 0.0)
+    mean, variance = np.empty((2, len(rows)))
+    for some in row_blocks(len(rows)):
+        neighbors = slots[rows[some]]
+        weights, variance[some] = kriging(model.covariance, part, rows[some], neighbors)
+        mean[some] = model.mean + (weights * residuals[neighbors]).sum(axis=1)
     moments = {"cond_mean": mean, "cond_variance": model.variance * variance}
     return with_columns(part.select(["group", "id", "y"]).take(rows), moments)
 

@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dustline.spatial import passes
+from dustline.spatial import likelihood, passes
 from dustline.spatial.kernels.arrays import coordinates, lists, matrix, split_groups
 from dustline.spatial.kernels.covariance import Family
 from dustline.spatial.kernels.geometry import Metric, z_order
-from dustline.spatial.search import EARLIER
+from dustline.spatial.search import EARLIER, Search
 from dustline.spatial.tiles import LARGEST_TILE, Space, Tiles
 
 AXES = (0, 0, 0)
@@ -66,3 +66,9 @@ def test_a_rewritten_tile_is_read_in_the_worker_that_rewrites_it(spark):
     read = late.map(lambda part: pa.table({"id": [part["id"][0].as_py()]}), "id long")
     assert read._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
     assert sorted(row.id for row in read.collect()) == [8, 9, 10, 11]
+
+
+def test_predictions_hold_the_weights_of_few_rows_at_a_time(tile):
+    part, model = tile.append_column("id", tile["slot"]), likelihood.Matern(6.0, (0.1,), 0.5, 1.0, axes=AXES)
+    weight_bytes = 8 * matrix(tile, EARLIER).size
+    assert peak_bytes(lambda: likelihood._conditionals(model, Search(), part)) < 1.5 * weight_bytes
