@@ -99,14 +99,21 @@ def _search_with_copies(searches: Sequence[Search], space: Space, arrived: pa.Ta
     results = {}
     for search in searches:
         slots = np.full((len(part), search.m), -1, dtype=np.int32)
-        slots[own] = matrix(arrived.select([search.name]).take(distinct[own]), search.name)
+        slots[own] = matrix(_ascending_rows(arrived.select([search.name]), distinct[own]), search.name)
         rows = search.open_rows(part)
         slots[rows], _ = search.run(metric, points_of(part).take(rows), part)
         needed[slots] = True
         results[search.name] = slots
     kept, renumbered = np.flatnonzero(needed[:-1]), np.append(np.cumsum(needed[:-1]) - 1, -1).astype(np.int32)
-    found = {name: lists(renumbered[slots[kept]]) for name, slots in results.items()}
-    return with_columns(arrived.drop_columns(list(found)).take(distinct[kept]), {"slot": renumbered[kept], **found})
+    found = {search.name: lists(renumbered[results.pop(search.name)[kept]]) for search in searches}
+    staying = _ascending_rows(arrived.drop_columns(list(found)), distinct[kept])
+    return with_columns(staying, {"slot": renumbered[kept], **found})
+
+
+def _ascending_rows(table: pa.Table, rows: np.ndarray) -> pa.Table:
+    """Those that open the table without a gap, as a tile's own rows do, are not copied."""
+    leading = np.count_nonzero(rows == np.arange(len(rows)))
+    return table[:leading] if leading == len(rows) else pa.concat_tables([table[:leading], table.take(rows[leading:])])
 
 
 def _list_edges(search: Search, space: Space, part: pa.Table) -> pa.Table:

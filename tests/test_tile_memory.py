@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from dustline.spatial import likelihood, passes
-from dustline.spatial.kernels.arrays import coordinates, lists, matrix, split_groups
+from dustline.spatial import likelihood, neighbors, passes
+from dustline.spatial.kernels.arrays import coordinates, lists, matrix, split_groups, with_columns
 from dustline.spatial.kernels.covariance import Family
 from dustline.spatial.kernels.geometry import Metric, z_order
 from dustline.spatial.search import EARLIER, Search
@@ -72,3 +72,14 @@ def test_predictions_hold_the_weights_of_few_rows_at_a_time(tile):
     part, model = tile.append_column("id", tile["slot"]), likelihood.Matern(6.0, (0.1,), 0.5, 1.0, axes=AXES)
     weight_bytes = 8 * matrix(tile, EARLIER).size
     assert peak_bytes(lambda: likelihood._conditionals(model, Search(), part)) < 1.5 * weight_bytes
+
+
+def test_taking_in_copies_leaves_the_own_rows_where_they_are(tile):
+    rows, search = np.arange(len(tile)), Search()
+    # The last three rows are copies, and only the middle one is early enough for the one open row.
+    ids, reach = np.where(rows == len(tile) - 2, -1, rows), np.where(rows == 0, np.inf, np.nan)
+    arrived = with_columns(tile, {"id": ids, "home": (rows >= len(tile) - 3).astype(int), search.reach: reach})
+    found = neighbors._search_with_copies([search], Space(Metric(AXES)), arrived)
+    assert found["id"].to_pylist() == [*range(len(tile) - 3), -1]
+    assert found[EARLIER][0].as_py() == [len(tile) - 3] + [-1] * 9
+    assert np.shares_memory(found["x"].chunk(0).values.to_numpy(), matrix(tile, "x"))
