@@ -69,7 +69,8 @@ def test_a_rewritten_tile_is_read_in_the_worker_that_rewrites_it(spark):
 
 
 def test_predictions_hold_the_weights_of_few_rows_at_a_time(tile):
-    part, model = tile.append_column("id", tile["slot"]), likelihood.Matern(6.0, (0.1,), 0.5, 1.0, axes=AXES)
+    part = with_columns(tile, {"id": tile["slot"], "y": matrix(tile, "y")[:, 0]})
+    model = likelihood.Matern(6.0, (0.1,), 0.5, 1.0, axes=AXES)
     weight_bytes = 8 * matrix(tile, EARLIER).size
     assert peak_bytes(lambda: likelihood._conditionals(model, Search(), part)) < 1.5 * weight_bytes
 
