@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dustline.spatial.kernels.arrays import coordinates, group_of, matrix, split_groups, vector, with_columns
+from dustline.spatial.kernels.arrays import coordinates, group_of, matrix, row_blocks, split_groups, vector, with_columns
 from dustline.spatial.kernels.conditionals import model_columns, vecchia_sums
 from dustline.spatial.kernels.covariance import Covariance
 from dustline.spatial.kernels.sums import Sums
@@ -46,7 +46,7 @@ class Overview(NamedTuple):
     @classmethod
     def of(cls, columns: np.ndarray, outcomes: int, distances: np.ndarray) -> "Overview":
         """From the model columns, of which the last are the outcomes, and the neighbours' distances."""
-        return cls.of_figures(_figures(columns, np.arange(len(columns)), outcomes, distances))
+        return cls.of_figures(_figures(columns, np.arange(len(columns)), outcomes, np.log(distances[distances > 0])))
 
     @classmethod
     def of_figures(cls, figures: pa.Table) -> "Overview":
@@ -115,17 +115,32 @@ def _trial_sums(trial: Trial, part: pa.Table, rows: np.ndarray, slopes: bool) ->
 
 
 def _describe(space: Space, part: pa.Table) -> pa.Table:
-    metric, coords, slots = space.of(group_of(part)), coordinates(part), matrix(part, EARLIER)
-    distances = np.column_stack([metric.length(coords.take(own, axis=1) - coords) for own in slots.T])[slots >= 0]
-    figures = _figures(model_columns(part), own_rows(part), matrix(part, "y").shape[1], distances)
+    figures = _figures(model_columns(part), own_rows(part), matrix(part, "y").shape[1], _log_distances(space, part))
     return with_columns(figures, {"group": np.full(len(figures), group_of(part))})
 
 
-def _figures(columns: np.ndarray, rows: np.ndarray, outcomes: int, distances: np.ndarray) -> pa.Table:
+def _log_distances(space: Space, part: pa.Table) -> np.ndarray:
+    """From each row to those of its neighbours that lie at another place."""
+    metric, coords, slots = space.of(group_of(part)), coordinates(part), matrix(part, EARLIER)
+    logs, filled = np.empty(slots.size), 0
+    for some in row_blocks(len(part)):
+        distances = metric.length(coords.take(slots[some], axis=1) - coords[:, some, None])
+        apart = distances[(slots[some] >= 0) & (distances > 0)]
+        np.log(apart, out=logs[filled : filled + len(apart)])
+        filled += len(apart)
+    return logs[:filled]
+
+
+def _finite(values: np.ndarray) -> np.ndarray:
+    is_finite = np.isfinite(values)
+    return values if is_finite.all() else values[is_finite]
+
+
+def _figures(columns: np.ndarray, rows: np.ndarray, outcomes: int, log_distances: np.ndarray) -> pa.Table:
     """A row for each model column, one for the outcomes per observed sample, and one for log distances."""
-    observed, apart = np.isfinite(columns[rows, -outcomes:]).any(axis=1), distances[distances > 0]
-    further = np.full(observed.sum(), float(outcomes)), np.log(apart, out=apart)
-    known = (values[np.isfinite(values)] for values in chain((column[rows] for column in columns.T), further))
+    observed = np.isfinite(columns[rows, -outcomes:]).any(axis=1)
+    further = np.full(observed.sum(), float(outcomes)), log_distances
+    known = map(_finite, chain((column[rows] for column in columns.T), further))
     return pa.Table.from_pylist(
         [
             {

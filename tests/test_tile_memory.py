@@ -68,6 +68,15 @@ def test_a_rewritten_tile_is_read_in_the_worker_that_rewrites_it(spark):
     assert sorted(row.id for row in read.collect()) == [8, 9, 10, 11]
 
 
+def test_describing_a_tile_holds_its_distances_once(tile):
+    narrow, distance_bytes = tile.drop_columns("x"), 8 * matrix(tile, EARLIER).size
+    assert peak_bytes(lambda: passes._describe(Space(Metric(AXES)), narrow)) < 2 * distance_bytes
+    loc, slots = matrix(tile, "loc"), matrix(tile, EARLIER)
+    distances = np.linalg.norm(loc[slots] - loc[:, None], axis=2)[slots >= 0]
+    seen = passes.Overview.of_figures(passes._describe(Space(Metric(AXES)), narrow))
+    assert seen.spacing == pytest.approx(np.exp(np.log(distances).mean()), rel=1e-12)
+
+
 def test_predictions_hold_the_weights_of_few_rows_at_a_time(tile):
     part = with_columns(tile, {"id": tile["slot"], "y": matrix(tile, "y")[:, 0]})
     model = likelihood.Matern(6.0, (0.1,), 0.5, 1.0, axes=AXES)
