@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import tracemalloc
 from collections import Counter
 from unittest import mock
 
@@ -77,6 +78,15 @@ def test_normal_forms_and_their_keys_do_not_depend_on_the_batch(texts):
         assert keys[owners == n].tolist() == search_keys([form], 0.8)[1].tolist() != []
 
 
+def test_lines_are_measured_without_a_counter_for_every_byte():
+    texts = pa.array([f"{prose(random.Random(19), WORDS, 200)}.\n" * 10] * 100)
+    tracemalloc.start()
+    lines = NormalLines(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(lines.sizes) == 1_000 and peak < 6 * texts.nbytes
+
+
 @pytest.mark.parametrize("min_similarity", [0.7, 0.8])
 def test_similar_short_lines_always_share_a_key(min_similarity):
     draw = random.Random(14)
